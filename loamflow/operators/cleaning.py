@@ -39,8 +39,11 @@ def identified(readings: DataFrame, keys: Sequence[str] = ("sensor",)) -> DataFr
     return readings.where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, "ts")))
 
 
-def filter_sensor(readings: DataFrame, sensor: str | None) -> DataFrame:
-    """The readings of exactly this sensor."""
+def filter_sensor(readings: DataFrame, sensor: str | None = None) -> DataFrame:
+    """The readings of exactly this sensor. Without one, the sensor that arrived first is looked up."""
+    if sensor is None:
+        first = readings.dropna(subset=["sensor"]).orderBy("seq").select("sensor").first()
+        sensor = first.sensor if first else None
     return readings.where(F.col("sensor") == sensor)
 
 

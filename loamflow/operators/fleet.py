@@ -1,12 +1,13 @@
 """Views across many sensors: their sites and stations, light against peers, and sketched totals."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.clock import hour_number
 from loamflow.functions.missing import finite, plausible_vwc
 from loamflow.operators.cleaning import clean_station_values, fallback_temperature, identified, latest_copies
 from loamflow.operators.joins import as_of_join, join_register
+from loamflow.operators.ordered import with_median
 from loamflow.operators.reshape import DEPTHS, stack_aggregates
 from loamflow.operators.timegrid import add_utc_date
 
@@ -45,21 +46,14 @@ def attach_weather(
 
 
 def light_bias(readings: DataFrame, sensors: DataFrame, min_sensors: int = 3, min_lux: float = 1000) -> DataFrame:
-    """Per sensor, the median ratio of its hourly light to the median of its site, over bright hours.
-
-    A site's median is picked by rank, hour by hour, so its sensors need not fit in memory.
-    """
+    """Per sensor, the median ratio of its hourly light to the median of its site, over bright hours."""
     lit = identified(readings).where(finite("lux").isNotNull())
     hourly = with_site(lit.groupBy("sensor", hour_number("ts").alias("hour")).agg(F.avg("lux").alias("lux")), sensors)
-    ascending = Window.partitionBy("site_id", "hour").orderBy("lux")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_middle = F.abs(2 * F.col("rank") - F.col("peers") - 1) <= 1
     return (
-        hourly.withColumns({"rank": F.row_number().over(ascending).cast("bigint"), "peers": F.count("*").over(whole)})
-        .withColumn("median", F.avg(F.when(in_middle, F.col("lux"))).over(whole))
-        .where((F.col("peers") >= min_sensors) & (F.col("median") >= min_lux))
+        with_median(hourly, F.col("lux"), ["site_id", "hour"], "typical", min_sensors)
+        .where(F.col("typical") >= min_lux)
         .groupBy("sensor", "site_id")
-        .agg(F.count("*").alias("n_hours"), F.median(F.col("lux") / F.col("median")).alias("median_ratio"))
+        .agg(F.count("*").alias("n_hours"), F.median(F.col("lux") / F.col("typical")).alias("median_ratio"))
     )
 
 

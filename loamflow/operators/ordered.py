@@ -73,3 +73,19 @@ def number_runs(rows: DataFrame, continues: Column, window: WindowSpec, name: st
         rows.withColumn(name, ~F.coalesce(continues, F.lit(False)))
         .withColumn(name, F.count_if(name).over(window.rowsBetween(Window.unboundedPreceding, 0)))
     )
+
+
+def with_median(rows: DataFrame, value: Column, keys: Sequence[str], name: str, min_values: int = 1) -> DataFrame:
+    """Add ``name``, the exact median of ``value`` among the rows with the same keys; null for too few values.
+
+    It is picked by rank from a sort that can spill, where ``F.median`` would hold the group in memory.
+    """
+    ascending = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_value"))
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_middle = (F.abs(F.col("_rank") - (F.col("_count") + 1) / 2) < 1) & (F.col("_count") >= min_values)
+    return (
+        rows.withColumn("_value", value)
+        .withColumns({"_rank": F.row_number().over(ascending), "_count": F.count("_value").over(whole)})
+        .withColumn(name, F.avg(F.when(in_middle, F.col("_value"))).over(whole))
+        .drop("_value", "_rank", "_count")
+    )

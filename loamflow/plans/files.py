@@ -7,7 +7,7 @@ They read the table ``raw_files``, or with ``downloads`` a folder of files in th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamflow.operators import evapotranspiration, forcing, gapfill, radiation, soil, weather
+from loamflow.operators import evapotranspiration, forcing, gapfill, radiation, soil, timegrid, weather
 from loamflow.plans.deployment import Deployment
 from loamflow.schemas import SENSOR_MEASURES, SOIL_FILE_MEASURES, STATION_MEASURES
 from loamflow.session import run_together
@@ -152,5 +152,5 @@ def et0_from_files(
         lambda: hand_over(filled, f"{folder}/lux_series", {"site_id": "bigint", **gapfill.LUX_SERIES}),
     )
     days = stage(evapotranspiration.daily_et0(written_weather, written_light))
-    write_table_csv(days, f"{folder}/daily_et0", ["site_id", "date"])
+    write_table_csv(timegrid.sort_series(days, ["site_id"]), f"{folder}/daily_et0")
     return days

@@ -9,14 +9,19 @@ from loamflow.plans.weather_sql import gauged_grid, merged_stations, with_vapor_
 
 _CURRENT = "file_id IN (SELECT max(file_id) FROM raw_files GROUP BY site_id, kind, file_name)"
 
-DECODED_FILES = """
-SELECT * EXCLUDE (digits, text),
-    list_filter(regexp_split_to_array(text || chr(10), '\\r?\\n'), lambda line: line <> '') AS lines
+_UTF8_CHARACTER = "[CD].[89AB].|E.([89AB].){1,2}|F.([89AB].){1,3}|.."
+
+DECODED_FILES = f"""
+SELECT * EXCLUDE (digits, characters), list_filter(
+    regexp_split_to_array(array_to_string(list_append(characters, chr(10)), ''), '\\r?\\n'),
+    lambda line: line <> '') AS lines
 FROM (
     SELECT *, regexp_replace(hex(file_bytes), '^EFBBBF', '') AS digits,
-        CASE WHEN kind IN ('export', 'backup') THEN coalesce(array_to_string(
-            list_transform(regexp_extract_all(digits, '..'), lambda pair: chr(('0x' || pair)::INT)), ''), '')
-        ELSE decode(unhex(digits), 'replace') END AS text
+        CASE WHEN kind IN ('export', 'backup')
+            THEN list_transform(regexp_extract_all(digits, '..'), lambda code: chr(('0x' || code)::INT))
+            ELSE list_transform(regexp_extract_all(digits, '{_UTF8_CHARACTER}'),
+                lambda code: coalesce(try(decode(unhex(code))), chr(65533)))
+        END AS characters
     FROM raw_files)
 """
 

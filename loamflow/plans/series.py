@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loamflow.functions.clock import LOCAL_ZONE, UTC
 from loamflow.operators import gapfill, probes
+from loamflow.operators.timegrid import sort_series
 from loamflow.plans.deployment import Deployment
-from loamflow.schemas import SENSOR_DAY
 from loamflow.session import run_together
 from loamflow.sources.csv_tables import hand_over, write_table_csv
 from loamflow.sources.folders import output_folder, stage
@@ -25,12 +25,13 @@ def gap_fill_sensors(
     """
     tables = Deployment(spark, data_dir, sensor_readings=primary_input, backup_readings=backup_input)
     filled = stage(gapfill.gap_fill_sensors(tables.sensor_readings, tables.backup_readings, tz=tz))
+    in_order, report = sort_series(filled, ["sensor"]), gapfill.missingness_by_sensor(filled).orderBy("sensor")
     folder = output_folder(spark, output)
     run_together(
         spark,
-        lambda: write_table_csv(filled, f"{folder}/filled_series", SENSOR_DAY),
-        lambda: write_table_csv(gapfill.lux_series(filled), f"{folder}/lux_series", SENSOR_DAY),
-        lambda: write_table_csv(gapfill.missingness_by_sensor(filled), f"{folder}/missingness_by_sensor", ["sensor"]),
+        lambda: write_table_csv(in_order, f"{folder}/filled_series"),
+        lambda: write_table_csv(gapfill.lux_series(in_order), f"{folder}/lux_series"),
+        lambda: write_table_csv(report, f"{folder}/missingness_by_sensor"),
     )
     return filled
 
@@ -44,7 +45,7 @@ def lux_series(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def missingness_by_sensor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report each sensor's share of days without data, before and after filling, also as a CSV table."""
     report = stage(gapfill.missingness_by_sensor(Deployment(spark, data_dir).filled_series))
-    write_table_csv(report, f"{output_folder(spark, output)}/missingness_by_sensor", ["sensor"])
+    write_table_csv(report.orderBy("sensor"), f"{output_folder(spark, output)}/missingness_by_sensor")
     return report
 
 

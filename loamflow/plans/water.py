@@ -40,7 +40,7 @@ def daily_et0(
 
     light, weather = run_together(spark, read_light, read_weather)
     days = stage(evapotranspiration.daily_et0(weather, fleet.with_site(light, tables.sensors), duration))
-    write_table_csv(days, f"{folder}/daily_et0", ["site_id", "date"])
+    write_table_csv(timegrid.sort_series(days, ["site_id"]), f"{folder}/daily_et0")
     return days
 
 

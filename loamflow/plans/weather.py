@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamflow.operators import fleet, neighbours, stations, weather
+from loamflow.operators.timegrid import sort_series
 from loamflow.plans.deployment import Deployment
 from loamflow.session import run_together
 from loamflow.sources.csv_tables import write_table_csv
@@ -22,7 +23,7 @@ def gap_fill_weather(
     folder = output_folder(spark, output)
     run_together(
         spark,
-        lambda: write_table_csv(combined, f"{folder}/combined_weather", ["site_id", "bin_start"]),
+        lambda: write_table_csv(sort_series(combined, ["site_id"], "bin_start"), f"{folder}/combined_weather"),
         lambda: write_table_csv(weather.missingness_overall(combined, ["site_id"]), f"{folder}/weather_missingness"),
     )
     return combined

@@ -1,6 +1,6 @@
 """Products as CSV: plain tables that can be read back without loss, and model forcing tables."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +40,10 @@ _DIALECT = {
 _ROWS_PER_FILE = 2_000_000
 
 
-def write_table_csv(table: DataFrame, path: str, order: Collection[str] = ()) -> None:
-    """Publish a folder of headed CSV files, with missing values as ``NA``.
-
-    With ``order``, the files in name order hold the rows in that order.
-    """
-    rows = table.orderBy(*order) if order else table
+def write_table_csv(table: DataFrame, path: str) -> None:
+    """Publish a folder of headed CSV files, with missing values as ``NA``. By name, the files keep the rows' order."""
     with publishing(table.sparkSession, path) as draft:
-        rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(draft)
+        table.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(draft)
 
 
 def read_daily_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
