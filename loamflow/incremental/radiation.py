@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamflow.operators.radiation import join_light_days, light_days
-from loamflow.operators.timegrid import add_utc_date
+from loamflow.operators.timegrid import add_utc_date, on_dates_of
 from loamflow.schemas import SENSOR_DAY, doubles
 from loamflow.sources.folders import stage
 from loamflow.sources.store import UpsertTable
@@ -36,7 +36,7 @@ class StoredRadiation:
             return
         day = list(SENSOR_DAY)
         touched = stage(add_utc_date(readings).select(*day).dropna().distinct())
-        same_days = add_utc_date(history).join(touched, day, "left_semi").select(*readings.columns)
+        same_days = on_dates_of(add_utc_date(history), touched).join(touched, day, "left_semi").drop("date")
         other_days = self.days.read().join(touched.select("sensor").distinct(), "sensor").join(touched, day, "left_anti")
         days = light_days(readings.unionByName(same_days)).unionByName(
             other_days.withColumnRenamed("srad", "stored_srad"), allowMissingColumns=True

@@ -1,10 +1,12 @@
 """A robust line per site from the fallback station's temperature to the preferred station's."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loamflow.session import spread
+
 PIVOT_C = 20.0
 HUBER_DELTA_C = 0.5
 
@@ -36,23 +38,22 @@ def huber_line(x: np.ndarray, y: np.ndarray, delta: float) -> np.ndarray:
     return line
 
 
-def _fit_site(pairs: pd.DataFrame) -> pd.DataFrame:
-    level, slope = huber_line(pairs["x"].to_numpy() - PIVOT_C, pairs["y"].to_numpy(), HUBER_DELTA_C)
-    return pairs[["site_id"]].head(1).assign(n_pairs=len(pairs), slope=slope, level=level)
-
-
 def calibrate_stations(paired_hours: DataFrame, min_pairs: int = 24, min_spread: float = 0.1) -> DataFrame:
     """Per site with enough varied hours, the ``slope`` of the line and its ``level`` at ``PIVOT_C``.
 
-    A task holds one site's hours, at most 8,784 a year, however often its stations log.
+    A task holds one site's hours at a time, at most 8,784 a year however often its stations log.
     """
+
+    def fit_site(pairs: pa.Table) -> pa.Table:
+        level, slope = huber_line(pairs["x"].to_numpy() - PIVOT_C, pairs["y"].to_numpy(), HUBER_DELTA_C)
+        return pa.table({"site_id": pairs["site_id"][:1], "n_pairs": [len(pairs)], "slope": [slope], "level": [level]})
+
     site = Window.partitionBy("site_id")
-    enough = (F.count("*").over(site) >= min_pairs) & (F.stddev_pop("x").over(site) >= min_spread)
+    pairs = paired_hours.selectExpr("site_id", "temp_secondary_fallback AS x", "temp_primary_preferred AS y").dropna()
     return (
-        paired_hours.selectExpr("site_id", "temp_secondary_fallback AS x", "temp_primary_preferred AS y")
-        .dropna()
-        .withColumn("enough", enough)
+        spread(pairs, "site_id")
+        .withColumn("enough", (F.count("*").over(site) >= min_pairs) & (F.stddev_pop("x").over(site) >= min_spread))
         .where("enough")
         .groupBy("site_id")
-        .applyInPandas(_fit_site, "site_id bigint, n_pairs bigint, slope double, level double")
+        .applyInArrow(fit_site, "site_id bigint, n_pairs bigint, slope double, level double")
     )

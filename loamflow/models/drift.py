@@ -1,12 +1,12 @@
 """Calibration drift and level shifts of soil probes, found against the other probes of their site.
 
 Median polish gives each site and depth a common daily signal that a faulty minority cannot bend.
-A healthy probe follows that signal with its own offset and gain. What a probe does beyond that is
+A healthy probe follows that signal with its own offset, gain and pace. What a probe does beyond that is
 searched for a lasting step or a steady ramp, which are then taken out of its series.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +17,12 @@ from loamflow.operators.fleet import with_site
 from loamflow.operators.ordered import with_median
 from loamflow.operators.reshape import DEPTHS, stack_aggregates
 from loamflow.operators.timegrid import add_utc_date
+from loamflow.session import spread
 
 MIN_PROBES = 3
+MIN_DAYS = 14
 MIN_DAYS_EACH_SIDE = 5
+MEMORY_DAYS = 7
 MIN_ERROR_VWC = 2.0
 MIN_EXPLAINED = 0.6
 MAX_RAIN_MM = 5.0
@@ -55,49 +58,70 @@ def with_site_signal(days: DataFrame, sweeps: int = 2) -> DataFrame:
     return days
 
 
+def _unexplained(values: np.ndarray, model: np.ndarray) -> np.ndarray:
+    return values - model @ (np.linalg.pinv(model) @ values)
+
+
+def _steady_days(vwc: np.ndarray, signal: np.ndarray) -> np.ndarray:
+    """The places of the days that have a signal, and whose distance from it is like that of the days around."""
+    places = np.flatnonzero(~np.isnan(signal))
+    if len(places) == 0:
+        return places
+    distance = (vwc - signal)[places]
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(distance, 2, mode="reflect"), 5)
+    return places[np.abs(distance - np.median(around, axis=1)) < MIN_ERROR_VWC]
+
+
+def _healthy_model(day: np.ndarray, signal: np.ndarray) -> np.ndarray:
+    """Columns for a probe's own offset, gain and pace, the last being the signal's fading mean over past days."""
+    every_day = np.interp(np.arange(day[0] - 4 * MEMORY_DAYS, day[-1] + 1), day, signal)
+    fading = np.exp(-np.arange(4 * MEMORY_DAYS + 1) / MEMORY_DAYS)
+    remembered = np.convolve(every_day, fading / fading.sum(), "valid")[day - day[0]]
+    return np.column_stack([np.ones(len(day)), signal, remembered])
+
+
 def find_errors(day: np.ndarray, vwc: np.ndarray, signal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The drift and the shift in a probe's value on each day; days whose ``signal`` is NaN take no part in the fit.
 
-    The step or ramp that explains most of what is left is added, as long as it explains at least
+    The ramp or step that explains most of what is left is added, as long as it explains at least
     ``MIN_EXPLAINED`` of it and reaches ``MIN_ERROR_VWC``. The start of the series counts as true.
     """
-    usable = ~np.isnan(signal)
-    onsets = day[usable][MIN_DAYS_EACH_SIDE : 1 - MIN_DAYS_EACH_SIDE]
-    since = day[:, None] - onsets
-    shapes = np.hstack([since.clip(min=0) / (day[-1] - onsets), since >= 0])
-    healthy = np.column_stack([np.ones(len(day)), signal])[usable]
-    candidates, target = shapes[usable], vwc[usable]
-
-    chosen: list[int] = []
-    while len(chosen) < len(onsets) // MIN_DAYS_EACH_SIDE:
-        model = np.hstack([healthy, candidates[:, chosen]])
-        rest, novel = (values - model @ np.linalg.lstsq(model, values)[0] for values in (target, candidates))
+    used = _steady_days(vwc, signal)
+    if len(used) < MIN_DAYS:
+        return np.zeros(len(day)), np.zeros(len(day))
+    onsets = day[used][MIN_DAYS_EACH_SIDE : 1 - MIN_DAYS_EACH_SIDE]
+    since = np.minimum(day, day[used[-1]])[:, None] - onsets
+    shapes = np.hstack([since.clip(min=0) / since[-1], since >= 0])
+    model, candidates = _healthy_model(day[used], signal[used]), shapes[used]
+
+    chosen = []
+    for _ in range(len(used) // MIN_DAYS):
+        rest, novel = _unexplained(vwc[used], model), _unexplained(candidates, model)
         size = rest @ novel / np.maximum((novel**2).sum(axis=0), MIN_SPREAD)
         explained = size * (rest @ novel)
-        best = int(explained.argmax())
+        best = explained.argmax()
         if explained[best] < MIN_EXPLAINED * (rest @ rest) or abs(size[best]) < MIN_ERROR_VWC:
             break
         chosen.append(best)
+        model = np.column_stack([model, candidates[:, best]])
 
     sizes = np.zeros(shapes.shape[1])
-    if chosen:
-        sizes[chosen] = np.linalg.lstsq(np.hstack([healthy, candidates[:, chosen]]), target)[0][2:]
+    sizes[chosen] = np.linalg.lstsq(model, vwc[used])[0][model.shape[1] - len(chosen) :]
     ramps, steps = np.hsplit(shapes * sizes, 2)
     return ramps.sum(axis=1), steps.sum(axis=1)
 
 
-def _correct_probe(days: pd.DataFrame) -> pd.DataFrame:
-    days = days.sort_values("day")
-    drift, shift = find_errors(*(days[column].to_numpy(float) for column in ("day", "vwc", "signal")))
-    return days.drop(columns=["day", "signal"]).assign(drift=drift, shift=shift, corrected=days["vwc"] - drift - shift)
+def _correct_probe(days: pa.Table) -> pa.Table:
+    days = days.sort_by("day")
+    day, vwc, signal = (days[column].to_numpy() for column in ("day", "vwc", "signal"))
+    drift, shift = find_errors(day, vwc, signal)
+    given = {column: days[column] for column in ("sensor", "depth", "date", "vwc")}
+    return pa.table({**given, "drift": drift, "shift": shift, "corrected": vwc - drift - shift})
 
 
 def correct_drift(days: DataFrame) -> DataFrame:
     """Every row of ``probe_days`` with its ``drift`` and ``shift``, 0 if none was found, and ``corrected`` moisture."""
-    signal = F.when(F.col("comparable"), F.col("signal"))
-    return (
-        with_site_signal(days)
-        .select("sensor", "depth", "date", "vwc", F.unix_date("date").alias("day"), signal.alias("signal"))
-        .groupBy("sensor", "depth")
-        .applyInPandas(_correct_probe, _RESULT)
+    series = with_site_signal(days).selectExpr(
+        "sensor", "depth", "date", "vwc", "unix_date(date) AS day", "CASE WHEN comparable THEN signal END AS signal"
     )
+    return spread(series, "sensor", "depth").groupBy("sensor", "depth").applyInArrow(_correct_probe, _RESULT)

@@ -8,12 +8,13 @@ calendar alone, however many sensors the site has.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.models.graph import lowest_linked
 from loamflow.operators.joins import salted_join
+from loamflow.session import spread
 from loamflow.sources.folders import stage
 
 
@@ -35,21 +36,21 @@ def _coupling_corners(days: DataFrame) -> DataFrame:
     )
 
 
-def _date_effects(dates: pd.DataFrame, corners: pd.DataFrame) -> pd.DataFrame:
+def _date_effects(dates: pa.Table, corners: pa.Table) -> pa.Table:
     """One site's date effects. They sum to 0 within each ``chain`` of dates that sensors link."""
-    dates = dates.sort_values("day")
+    dates = dates.sort_by("day")
     size = len(dates)
     places = tuple(np.searchsorted(dates["day"], corners[axis]) for axis in ("row_day", "column_day"))
 
-    def matrix(steps: pd.Series) -> np.ndarray:
+    def matrix(steps: str) -> np.ndarray:
         marks = np.zeros((size + 1, size + 1))
-        np.add.at(marks, places, steps.to_numpy())
+        np.add.at(marks, places, corners[steps].to_numpy())
         return marks.cumsum(0).cumsum(1)[:size, :size]
 
-    chain = lowest_linked(size, *np.nonzero(matrix(corners["links"])))
-    equations = np.diag(dates["n_sensors"]) - matrix(corners["weight"]) + (chain[:, None] == chain)
+    chain = lowest_linked(size, *np.nonzero(np.triu(matrix("links"))))
+    equations = np.diag(dates["n_sensors"]) - matrix("weight") + (chain[:, None] == chain)
     effect = np.linalg.solve(equations, dates["excess"].to_numpy())
-    return dates[["site_id", "date"]].assign(date_effect=effect, chain=chain)
+    return pa.table({"site_id": dates["site_id"], "date": dates["date"], "date_effect": effect, "chain": chain})
 
 
 def peer_effects(day_values: DataFrame) -> DataFrame:
@@ -70,9 +71,10 @@ def peer_effects(day_values: DataFrame) -> DataFrame:
     )
     corners = _coupling_corners(days).withColumnRenamed("site_id", "corner_site_id")
     date_effects = stage(
-        dates.groupBy("site_id")
-        .cogroup(corners.groupBy("corner_site_id"))
-        .applyInPandas(_date_effects, "site_id bigint, date date, date_effect double, chain bigint")
+        spread(dates, "site_id")
+        .groupBy("site_id")
+        .cogroup(spread(corners, "corner_site_id").groupBy("corner_site_id"))
+        .applyInArrow(_date_effects, "site_id bigint, date date, date_effect double, chain bigint")
     )
     sensor_effects = (
         days.join(date_effects, ["site_id", "date"])

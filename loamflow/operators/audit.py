@@ -3,13 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.clock import LOCAL_ZONE, local_day_seconds, seconds_between
 from loamflow.functions.missing import any_of, nan_to_null, other_than
 from loamflow.operators.cleaning import identified
-from loamflow.operators.ordered import greatest_before, with_arrival_blocks
+from loamflow.operators.ordered import greatest, over_earlier_rows, total, with_arrival_blocks
 from loamflow.operators.reshape import relabel_variables, unpivot_series
 from loamflow.operators.timegrid import add_local_date, add_utc_date, calendar_scaffold, span_of_days
 from loamflow.schemas import SENSOR_MEASURES, VWC_MEASURES
@@ -89,9 +89,6 @@ def delivery_quality(readings: DataFrame) -> DataFrame:
         value = F.coalesce(measure, F.lit(math.nan))
         return F.min(value) != F.max(value)
 
-    def total(condition: Column, amount: Column) -> Column:
-        return F.sum(F.when(condition, amount).otherwise(0))
-
     dated, copies = F.col("ts").isNotNull(), F.col("copies")
     repeats = (
         readings.where(F.col("sensor").isNotNull())
@@ -100,13 +97,13 @@ def delivery_quality(readings: DataFrame) -> DataFrame:
         .groupBy("sensor")
         .agg(
             F.sum(copies).alias("n_rows"),
-            total(~dated, copies).alias("n_no_time"),
-            total(dated, copies - 1).alias("n_repeats"),
+            F.sum(F.when(dated, 0).otherwise(copies)).alias("n_no_time"),
+            F.sum(F.when(dated, copies - 1).otherwise(0)).alias("n_repeats"),
             F.count_if(dated & F.col("disputed")).alias("n_conflicts"),
         )
     )
     delays = (
-        greatest_before(with_arrival_blocks(identified(readings)), {"clock": F.col("ts")}, ["sensor"], ["seq"])
+        over_earlier_rows(with_arrival_blocks(identified(readings)), {"clock": greatest("ts")}, ["sensor"], ["seq"])
         .where(F.col("clock") > F.col("ts"))
         .groupBy("sensor")
         .agg(F.count("*").alias("n_late"), F.max(seconds_between("ts", "clock")).alias("max_delay_s"))
@@ -114,34 +111,34 @@ def delivery_quality(readings: DataFrame) -> DataFrame:
     return repeats.join(delays, "sensor", "left").fillna(0)
 
 
-def sampling_intervals(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Per sensor, exact quantiles and the mode of the seconds between its distinct times.
-
-    They are read off a histogram. A sensor's gaps add up to its span, so however many there are,
-    few can differ: under eight million in a year, at microsecond resolution.
-    """
+def gap_histogram(readings: DataFrame) -> DataFrame:
+    """Per sensor and ``gap``, the seconds between two consecutive distinct times, its ``count``."""
     times = identified(readings).select("sensor", "ts").distinct().withColumn("block", F.to_date("ts"))
-    histogram = (
-        greatest_before(times, {"previous": F.col("ts")}, ["sensor"], ["ts"])
+    return (
+        over_earlier_rows(times, {"previous": greatest("ts")}, ["sensor"], ["ts"])
         .where(F.col("previous").isNotNull())
         .groupBy("sensor", seconds_between("previous", "ts").alias("gap"))
         .count()
     )
-    ascending = Window.partitionBy("sensor").orderBy("gap")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = histogram.withColumns(
-        {"rank": F.sum("count").over(ascending), "total": F.sum("count").over(whole), "most": F.max("count").over(whole)}
+
+
+def sampling_profile(histogram: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per sensor, the extremes, exact quantiles and mode of its ``gap_histogram``, beside its set interval."""
+    overall = histogram.groupBy("sensor").agg(
+        F.sum("count").alias("n_gaps"), F.min(F.struct(-F.col("count"), "gap"))["gap"].alias("mode_s")
     )
+    # Jitter can make nearly all of a sensor's gaps differ, so they are ranked in bands about 4% wide.
+    banded = histogram.withColumn("block", F.floor(F.log2("gap") * 16))
+    ranked = over_earlier_rows(banded, {"shorter": total("count")}, ["sensor"], ["gap"]).join(overall, "sensor")
 
-    def smallest_gap(condition: Column) -> Column:
-        return F.min(F.when(condition, F.col("gap")))
+    def percentile(percent: int) -> Column:
+        return F.max(F.when(100 * F.col("shorter") < percent * F.col("n_gaps"), F.col("gap")))
 
-    profile = ranked.groupBy("sensor").agg(
-        F.sum("count").alias("n_gaps"),
+    profile = ranked.groupBy("sensor", "n_gaps").agg(
         F.min("gap").alias("min_s"),
-        smallest_gap(2 * F.col("rank") >= F.col("total")).alias("median_s"),
-        smallest_gap(20 * F.col("rank") >= 19 * F.col("total")).alias("p95_s"),
+        percentile(50).alias("median_s"),
+        percentile(95).alias("p95_s"),
         F.max("gap").alias("max_s"),
-        smallest_gap(F.col("count") == F.col("most")).alias("mode_s"),
+        F.max("mode_s").alias("mode_s"),
     )
     return profile.join(sensors.select("sensor", "interval_s"), "sensor", "left")

@@ -4,14 +4,35 @@ The rows carry a ``block`` that rises with their order. A window runs inside eac
 window runs over one summary row per block, and the two are combined.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loamflow.functions import ColumnLike
 from loamflow.sources.folders import stage
 
-ARRIVAL_BLOCK_BITS = 22
+ARRIVAL_BLOCK_BITS = 20
+SORTED_BLOCK_BITS = 16
+
+
+class Running(NamedTuple):
+    """A value to accumulate: ``aggregate`` pools rows, and ``combine`` pools two results of which either may be null."""
+
+    value: ColumnLike
+    aggregate: Callable[[ColumnLike], Column]
+    combine: Callable[[str, str], Column]
+
+
+def greatest(value: ColumnLike) -> Running:
+    """The running maximum, which is null at first."""
+    return Running(value, F.max, F.greatest)
+
+
+def total(value: ColumnLike) -> Running:
+    """The running sum, which is 0 at first."""
+    return Running(value, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
 
 
 def with_arrival_blocks(readings: DataFrame) -> DataFrame:
@@ -20,51 +41,42 @@ def with_arrival_blocks(readings: DataFrame) -> DataFrame:
 
 
 def with_sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add evenly filled blocks in any unique order. Their bounds are sampled, so the rows are staged to fix them."""
-    return stage(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    """Add blocks of up to 2**SORTED_BLOCK_BITS rows in any unique order.
+
+    A sort's partitions differ from run to run, so the rows are staged to fix their blocks.
+    """
+    return stage(rows.orderBy(*order).withColumn("block", F.shiftright(F.monotonically_increasing_id(), SORTED_BLOCK_BITS)))
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def greatest_before(
+def over_earlier_rows(
     rows: DataFrame,
-    values: Mapping[str, Column],
+    values: Mapping[str, Running],
     keys: Sequence[str],
     order: Sequence[str],
     initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Add, under each name in ``values``, that value's maximum over the key's earlier rows.
+    """Add, under each name in ``values``, that value accumulated over the key's rows before this one.
 
     ``initial`` has the keys and those names, and stands for rows that came before all of these.
     """
     blocks = [*keys, "block"]
-    peaks = rows.groupBy(*blocks).agg(*[F.max(value).alias(name) for name, value in values.items()])
-    carried = peaks.select(*blocks, *[F.max(name).over(_earlier(keys, ["block"])).alias(f"_{name}") for name in values])
-    if initial is not None:
-        carried = carried.join(initial, list(keys), "left").select(
-            *blocks, *[F.greatest(name, f"_{name}").alias(f"_{name}") for name in values]
-        )
-    return (
-        rows.withColumns({name: F.max(value).over(_earlier(blocks, order)) for name, value in values.items()})
-        .join(carried, blocks)
-        .withColumns({name: F.greatest(name, f"_{name}") for name in values})
-        .drop(*[f"_{name}" for name in values])
-    )
-
+    carried_names = [f"_{name}" for name in values]
+    combined = {name: running.combine(name, f"_{name}") for name, running in values.items()}
 
-def count_before(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``name``: the number of the key's earlier rows."""
-    blocks = [*keys, "block"]
-    in_earlier_blocks = F.coalesce(F.sum("count").over(_earlier(keys, ["block"])), F.lit(0))
-    offsets = rows.groupBy(*blocks).count().select(*blocks, in_earlier_blocks.alias("_offset"))
-    return (
-        rows.withColumn(name, F.count("*").over(_earlier(blocks, order)))
-        .join(offsets, blocks)
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop("_offset")
+    summaries = rows.groupBy(*blocks).agg(*[aggregate(value).alias(name) for name, (value, aggregate, _) in values.items()])
+    across = _earlier(keys, ["block"])
+    carried = summaries.select(
+        *blocks, *[running.aggregate(name).over(across).alias(f"_{name}") for name, running in values.items()]
     )
+    if initial is not None:
+        carried = carried.join(initial, list(keys), "left").select(*blocks, *combined.values()).toDF(*carried.columns)
+
+    inside = {name: aggregate(value).over(_earlier(blocks, order)) for name, (value, aggregate, _) in values.items()}
+    return rows.withColumns(inside).join(carried, blocks).withColumns(combined).drop(*carried_names)
 
 
 def number_runs(rows: DataFrame, continues: Column, window: WindowSpec, name: str = "run") -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loamflow.functions.clock import hour_number, hours
-from loamflow.functions.missing import plausible_vwc
+from loamflow.functions.missing import all_of, any_of, plausible_vwc
 from loamflow.functions.stats import correlation
 from loamflow.operators.cleaning import identified, latest_copies, null_non_finite
 from loamflow.operators.ordered import number_runs
@@ -73,21 +73,30 @@ def vwc_spikes(readings: DataFrame, reach: int = 3, threshold: float = 5.0) -> D
     and last few go on to a window over the whole probe, which judges the rest.
     """
 
-    def median(window: WindowSpec) -> Column:
-        around = [F.lag("value", offset).over(window) for offset in range(-reach, reach + 1)]
-        return F.when(around[0].isNotNull() & around[-1].isNotNull(), F.sort_array(F.array(*around))[reach])
+    def strays_from(other: str) -> Column:
+        return F.abs(F.col("value") - F.col(other)) > threshold
+
+    neighbours = {f"neighbour{place}": place - reach for place in range(2 * reach + 1) if place != reach}
+    surrounded = all_of(F.col(name).isNotNull() for name in neighbours)
+    # A value close to all its neighbours is close to their median too, which spares nearly every sort.
+    median = F.when(surrounded & any_of(map(strays_from, neighbours)), F.sort_array(F.array("value", *neighbours))[reach])
+
+    def around(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lead("value", offset).over(window) for name, offset in neighbours.items()}
 
-    spike = F.abs(F.col("value") - F.col("local_median")) > threshold
     moments = latest_copies(readings, ["sensor"], VWC_MEASURES)
     values = _probe_days(moments.withColumns({column: plausible_vwc(column) for column in VWC_MEASURES}))
-
-    in_day = Window.partitionBy(*PROBE_DAY).orderBy("ts")
+    in_day, over_days = (Window.partitionBy(*keys).orderBy("ts") for keys in (PROBE_DAY, PROBE))
     near_edge = F.lag("ts", 2 * reach).over(in_day).isNull() | F.lead("ts", 2 * reach).over(in_day).isNull()
-    kept = values.withColumns({"local_median": median(in_day), "near_edge": near_edge}).where(spike | F.col("near_edge"))
-
-    over_days = Window.partitionBy(*PROBE).orderBy("ts")
-    judged = kept.withColumn("local_median", F.coalesce("local_median", median(over_days)))
-    return judged.where(spike).select(*PROBE, "ts", "value", "local_median")
+    return (
+        values.withColumns({**around(in_day), "near_edge": near_edge})
+        .withColumns({"local_median": median, "judged": surrounded})
+        .where(F.col("near_edge") | strays_from("local_median"))
+        .withColumns(around(over_days))
+        .withColumn("local_median", F.when(F.col("judged"), F.col("local_median")).otherwise(median))
+        .where(strays_from("local_median"))
+        .select(*PROBE, "ts", "value", "local_median")
+    )
 
 
 def depth_lag(readings: DataFrame, change_hours: int = 6, max_lag: int = 12, min_pairs: int = 24) -> DataFrame:

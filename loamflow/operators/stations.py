@@ -1,6 +1,6 @@
 """Checks on weather stations themselves: faulty readings, and where each station has stood."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.geo import coordinate_cell
@@ -43,5 +43,6 @@ def station_locations(readings: DataFrame) -> DataFrame:
             F.count_distinct("date").alias("n_days"),
         )
     )
-    standing = F.row_number().over(Window.partitionBy("station_id").orderBy(F.desc("n_readings"), *cell))
-    return visits.withColumn("is_main", standing == 1)
+    standing = F.struct((-F.col("n_readings")).alias("fewness"), "lat_cell", "lon_cell")
+    main = visits.groupBy("station_id").agg(F.min(standing).alias("main"))
+    return visits.join(main, "station_id").select(*visits.columns, (standing == F.col("main")).alias("is_main"))

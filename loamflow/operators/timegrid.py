@@ -29,6 +29,11 @@ def add_time_bin(readings: DataFrame, step: str = "24 hours") -> DataFrame:
     return readings.withColumn("bin_start", bin_start("ts", step))
 
 
+def on_dates_of(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of ``history`` on a ``date`` that the batch has. The dates are looked up now, to filter the scan."""
+    return history.where(F.col("date").isin([row.date for row in batch.select("date").distinct().collect()]))
+
+
 def span_of_days() -> list[Column]:
     """Aggregates over a daily table: its ``first_date`` and ``last_date``, and ``n_days``, its dated rows."""
     return [F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("date").alias("n_days")]

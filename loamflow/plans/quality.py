@@ -36,7 +36,7 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampling_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each sensor really samples, beside the interval it was set to."""
     tables = Deployment(spark, data_dir)
-    return audit.sampling_intervals(tables.sensor_readings, tables.sensors)
+    return audit.sampling_profile(stage(audit.gap_histogram(tables.sensor_readings)), tables.sensors)
 
 
 def download_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

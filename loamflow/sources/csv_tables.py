@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamflow.schemas import Schema, ddl
+from loamflow.session import spread
 from loamflow.sources.folders import publishing
 
 MISSING = "NA"
@@ -66,15 +67,12 @@ def write_forcing_csv(forcing: DataFrame, path: str, keys: Sequence[str] = ("sit
 
     Rows are in date order behind an unnamed row index, and missing values are empty.
     """
-    spark = forcing.sparkSession
-    # The cost lies in opening files, so the tasks are not merged however few bytes they hold.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = (
-        forcing.repartition(tasks, *keys)
+        spread(forcing, *keys)
         .select(*keys, *[F.col(column).alias(header) for column, header in FORCING_HEADERS.items()])
         .sortWithinPartitions(*keys, "Date")
     )
-    with publishing(spark, path) as draft:
+    with publishing(forcing.sparkSession, path) as draft:
         rows.write.partitionBy(*keys).csv(draft, header=True, emptyValue="")
 
 

@@ -2,7 +2,8 @@
 
 Downloads reorder, drop and add columns, while Spark's CSV source binds all files of a scan by
 position. So each file's header is looked up here, and its lines are bound by their own positions.
-All of it is one pass without a shuffle, whatever the number of files or headers.
+That takes one pass, whatever the number of headers. Lines are dealt out in chunks before they are
+parsed, so that a large file is shared among tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,7 @@ from loamflow.functions.parsing import (
     split_cells,
 )
 from loamflow.schemas import SENSOR_MEASURES, SOIL_FILE_MEASURES, STATION_MEASURES
+from loamflow.session import spread
 
 Headers = Mapping[str, Sequence[str]]
 
@@ -59,6 +61,7 @@ def export_headers(probe: str = DEFAULT_PROBE) -> Headers:
 # Multi-sensor exports are Latin-1; every other kind is UTF-8.
 EXPORT_KINDS = ("export", "backup")
 FILE_KEYS = ("site_id", "kind", "file_name")
+LINES_PER_CHUNK = 10_000
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
@@ -113,13 +116,16 @@ def _cells(files: DataFrame, positions: Mapping[str, Column], require_all: bool
     """One row per data line, with the text of the cell at each of its file's ``positions``."""
     about = [column for column in files.columns if column != "file_bytes"]
     placed = decode_files(files).select(*about, "lines", *[place.alias(column) for column, place in positions.items()])
-    lines = data_lines()
-    if require_all:
-        lines = F.when(all_of(F.col(column).isNotNull() for column in positions), lines)
+    usable = all_of([F.size("lines") > 1, *[F.col(column).isNotNull() for column in positions if require_all]])
+    starts = F.sequence(F.lit(2), F.size("lines"), F.lit(LINES_PER_CHUNK))
+    chunks = F.when(usable, F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK)))
+    line_no = F.col("chunk").cast("bigint") * LINES_PER_CHUNK + F.col("index") + 1
+    texts = [cell_text(F.try_element_at("cells", column)).alias(column) for column in positions]
     return (
-        placed.select(*about, *positions, F.posexplode(lines).alias("index", "line"))
-        .withColumns({"line_no": F.col("index").cast("bigint") + 1, "cells": split_cells("line")})
-        .select(*about, "line_no", *[cell_text(F.try_element_at("cells", column)).alias(column) for column in positions])
+        spread(placed.select(*about, *positions, F.posexplode(chunks).alias("chunk", "lines")), "file_id", "chunk")
+        .select("*", F.posexplode("lines").alias("index", "line"))
+        .withColumn("cells", split_cells("line"))
+        .select(*about, line_no.alias("line_no"), *texts)
     )
 
 

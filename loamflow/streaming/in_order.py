@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.missing import plausible_vwc
 from loamflow.operators.cleaning import identified
-from loamflow.operators.ordered import greatest_before, number_runs, with_arrival_blocks
+from loamflow.operators.ordered import greatest, number_runs, over_earlier_rows, with_arrival_blocks
 from loamflow.operators.radiation import interval_energy, interval_since
+from loamflow.operators.timegrid import on_dates_of
 from loamflow.schemas import SENSOR_DAY
 from loamflow.sources.folders import stage
 from loamflow.sources.store import UpsertTable
@@ -45,7 +46,8 @@ class _ClockedJob(LiveJob):
     def _judged(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Add the ``clock`` that each reading met on arrival, and whether it is ``accepted``."""
         blocked = with_arrival_blocks(identified(readings))
-        timed = greatest_before(blocked, {"clock": F.col("ts")}, ["sensor"], ["seq"], self.clocks.read(before=batch_id))
+        clocks = self.clocks.read(before=batch_id)
+        timed = over_earlier_rows(blocked, {"clock": greatest("ts")}, ["sensor"], ["seq"], initial=clocks)
         return timed.withColumn("accepted", _later("ts", "clock"))
 
     def _advance(self, batch_id: int, summary: DataFrame) -> None:
@@ -74,7 +76,7 @@ class LiveSolarRadiation(_ClockedJob):
             )
         )
         self._advance(batch_id, added)
-        earlier = self.table.read().join(added, list(SENSOR_DAY), "left_semi")
+        earlier = on_dates_of(self.table.read(), added).join(added, list(SENSOR_DAY), "left_semi")
         totals = [F.sum(total).alias(total) for total in _RADIATION_TOTALS]
         self.table.write(batch_id, earlier.unionByName(added.drop("last_accepted")).groupBy(*SENSOR_DAY).agg(*totals))
 
@@ -122,9 +124,9 @@ class LiveDrySoilAlerts(_ClockedJob):
     def _alerts(spells: DataFrame) -> DataFrame:
         """An alert is open wherever the last dry spell is later than the last recovery, which also identifies it."""
         ts, is_dry, recovers = F.col("ts"), F.col("level") == "dry", F.col("level") == "recovered"
-        marks = {"last_dry": F.when(is_dry, ts), "last_recovery": F.when(recovers, ts)}
+        marks = {"last_dry": greatest(F.when(is_dry, ts)), "last_recovery": greatest(F.when(recovers, ts))}
         return (
-            greatest_before(spells, marks, ["sensor"], ["ts"])
+            over_earlier_rows(spells, marks, ["sensor"], ["ts"])
             .where(is_dry | _later("last_dry", "last_recovery"))
             .groupBy("sensor", "last_recovery")
             .agg(

@@ -7,7 +7,7 @@ from loamflow.functions.clock import hours
 from loamflow.functions.missing import all_of, plausible_vwc
 from loamflow.operators.audit import COUNT_LABELS, daily_observation_counts
 from loamflow.operators.cleaning import identified, null_nans
-from loamflow.operators.timegrid import add_utc_date
+from loamflow.operators.timegrid import add_utc_date, on_dates_of
 from loamflow.schemas import INPUTS, SENSOR_DAY, SENSOR_MEASURES, VWC_MEASURES, doubles
 from loamflow.sources.store import AppendTable, UpsertTable
 from loamflow.streaming.job import LiveJob
@@ -52,8 +52,7 @@ class LiveDistinctReadings(LiveJob):
         readings = null_nans(identified(batch), SENSOR_MEASURES).select(*_READING)
         fresh = readings.distinct()
         if self.table.batch_ids():
-            dates = [row.date for row in add_utc_date(readings).select("date").distinct().collect()]
-            fresh = _not_among(fresh, self.table.read().where(F.col("date").isin(dates)))
+            fresh = _not_among(fresh, on_dates_of(self.table.read(), add_utc_date(readings)))
         self.table.write(batch_id, add_utc_date(fresh))
 
     def read(self) -> DataFrame:
