@@ -7,10 +7,10 @@ searched for a lasting step or a steady ramp, which are then taken out of its se
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamflow.functions.missing import plausible_vwc
+from loamflow.functions.missing import plausible_vwc, within
 from loamflow.functions.stats import MIN_SPREAD
 from loamflow.operators.cleaning import identified
 from loamflow.operators.fleet import with_site
@@ -49,12 +49,21 @@ def probe_days(readings: DataFrame, sensors: DataFrame, weather: DataFrame) -> D
 
 
 def with_site_signal(days: DataFrame, sweeps: int = 2) -> DataFrame:
-    """Add ``signal``, the day's median over the site's comparable probes once their usual offsets are removed."""
-    site_day, value = ["site_id", "depth", "date"], F.when(F.col("comparable"), F.col("vwc"))
+    """Add ``signal``, the day's median over the site's comparable probes, freed of their own offsets and gains."""
+    site_day, probe = ["site_id", "depth", "date"], ["sensor", "depth"]
+    value = F.when(F.col("comparable"), F.col("vwc"))
+
+    # The gain is fitted on changes from day to day, which drift and shifts hardly touch.
+    by_date = Window.partitionBy(*probe).orderBy("date")
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changes = {"rise": value - F.lag(value).over(by_date), "site_rise": F.col("signal") - F.lag("signal").over(by_date)}
+    gain = F.coalesce(within(F.regr_slope("rise", "site_rise").over(whole), 0.5, 2), F.lit(1.0))
+
     days = with_median(days, value, site_day, "signal")
     for _ in range(sweeps):
-        days = with_median(days, value - F.col("signal"), ["sensor", "depth"], "offset")
-        days = with_median(days, value - F.col("offset"), site_day, "signal", MIN_PROBES)
+        days = days.withColumns(changes).withColumn("scaled", value / gain)
+        days = with_median(days, F.col("scaled") - F.col("signal"), probe, "offset")
+        days = with_median(days, F.col("scaled") - F.col("offset"), site_day, "signal", MIN_PROBES)
     return days
 
 

@@ -19,8 +19,6 @@ class LiveFileIngest(LiveJob):
     Copies are told apart by SHA-256, so only digests are shuffled to count them.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder, UpsertTable(spark, f"{folder}/ledger", _LEDGER, FILE_KEYS))
         self.copies = AppendTable(spark, f"{folder}/copies", {**_FILE, **_SIZES, "digest": "string"})

@@ -36,8 +36,6 @@ def _later(ts: str, than: str) -> Column:
 class _ClockedJob(LiveJob):
     """Keeps each sensor's clock, the latest time among its readings so far."""
 
-    output_mode = "append"
-
     def __init__(self, folder: str, table: UpsertTable):
         super().__init__(folder, table)
         layout = {"sensor": "string", "clock": "timestamp_ntz"}

@@ -1,19 +1,17 @@
 """What all live jobs share: a checkpoint, and a stored table that takes each micro-batch exactly once."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loamflow.sources.store import AppendTable
 
 
-class LiveJob:
-    """Upserts the rows that a streaming query changes into ``table``.
-
-    A subclass gives the query in ``transform``, or does its work per batch in ``store``, which
-    must write ``table`` last: a batch found there counts as done.
-    """
+class LiveJob(ABC):
+    """A job that works each micro-batch into its stored tables, of which ``table`` holds the result."""
 
-    output_mode = "update"
+    output_mode = "append"
 
     def __init__(self, folder: str, table: AppendTable):
         self.folder = folder
@@ -23,9 +21,9 @@ class LiveJob:
         """The streaming query whose batches go to ``store``."""
         return stream
 
+    @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch to the job's tables."""
-        self.table.write(batch_id, batch)
+        """Apply a batch. After a stop it comes again, and the tables that already hold it ignore it."""
 
     def read(self) -> DataFrame:
         """The job's current result."""
@@ -38,7 +36,7 @@ class LiveJob:
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._take)
+            .foreachBatch(self.store)
             .trigger(**trigger)
             .start()
         )
@@ -48,9 +46,15 @@ class LiveJob:
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
+
+class LiveAggregate(LiveJob):
+    """A job whose ``transform`` is a streaming aggregation, and which upserts the groups that change."""
+
+    output_mode = "update"
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self.table.batch_ids():
             # Stored just before a stop. Spark commits its own state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.store(batch, batch_id)
+            self.table.write(batch_id, batch)

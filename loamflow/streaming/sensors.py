@@ -10,7 +10,7 @@ from loamflow.operators.cleaning import identified, null_nans
 from loamflow.operators.timegrid import add_utc_date, on_dates_of
 from loamflow.schemas import INPUTS, SENSOR_DAY, SENSOR_MEASURES, VWC_MEASURES, doubles
 from loamflow.sources.store import AppendTable, UpsertTable
-from loamflow.streaming.job import LiveJob
+from loamflow.streaming.job import LiveAggregate, LiveJob
 
 _COUNTS = {**SENSOR_DAY, **dict.fromkeys([*COUNT_LABELS, "n_total_rows"], "bigint")}
 _READING = {"sensor": "string", "ts": "timestamp_ntz", **doubles(*SENSOR_MEASURES)}
@@ -24,7 +24,7 @@ def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.alias("new").join(stored.alias("stored"), same, "left_anti")
 
 
-class LiveObservationCounts(LiveJob):
+class LiveObservationCounts(LiveAggregate):
     """Usable observations per sensor and local day."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,8 +41,6 @@ class LiveDistinctReadings(LiveJob):
     The stored table serves as that memory instead, and is searched only on the dates of the batch.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder, AppendTable(spark, f"{folder}/readings", {**_READING, "date": "date"}))
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", INPUTS["sensor_readings"])
@@ -59,12 +57,13 @@ class LiveDistinctReadings(LiveJob):
         return self.table.read().select(*_READING)
 
 
-class LiveSensorStatus(LiveJob):
+class LiveSensorStatus(LiveAggregate):
     """Whether each registered sensor still reports, judged by the latest time seen at its site."""
 
     def __init__(self, spark: SparkSession, folder: str, sensors: DataFrame, max_hours: float = 24):
-        super().__init__(folder, UpsertTable(spark, f"{folder}/status", _STATUS, ["sensor"]))
-        self.last_times = UpsertTable(spark, f"{folder}/last_times", {"sensor": "string", **_LAST_TIMES}, ["sensor"])
+        last_times = UpsertTable(spark, f"{folder}/last_times", {"sensor": "string", **_LAST_TIMES}, ["sensor"])
+        super().__init__(folder, last_times)
+        self.status = UpsertTable(spark, f"{folder}/status", _STATUS, ["sensor"])
         self.sensors = sensors.select("sensor", "site_id")
         self.max_hours = max_hours
 
@@ -74,8 +73,8 @@ class LiveSensorStatus(LiveJob):
         return by_sensor.agg(F.max("ts").alias("last_seen"), F.max(F.when(valid, F.col("ts"))).alias("last_valid"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.last_times.write(batch_id, batch)
-        listed = self.sensors.join(self.last_times.read(), "sensor", "left")
+        super().store(batch, batch_id)
+        listed = self.sensors.join(self.table.read(), "sensor", "left")
         deadlines = listed.groupBy("site_id").agg((F.max("last_seen") - hours(self.max_hours)).alias("deadline"))
         status = (
             F.when(F.col("last_seen").isNull(), "never")
@@ -84,4 +83,7 @@ class LiveSensorStatus(LiveJob):
             .otherwise("no_moisture")
         )
         current = listed.join(deadlines, "site_id").withColumn("status", status).select(*_STATUS)
-        self.table.write(batch_id, _not_among(current, self.table.read()))
+        self.status.write(batch_id, _not_among(current, self.status.read()))
+
+    def read(self) -> DataFrame:
+        return self.status.read()

@@ -9,12 +9,12 @@ from loamflow.operators.timegrid import add_time_bin
 from loamflow.operators.weather import COMBINED_WEATHER, best_available, station_roles, values_by_role
 from loamflow.schemas import SITE_DAY, doubles
 from loamflow.sources.store import UpsertTable
-from loamflow.streaming.job import LiveJob
+from loamflow.streaming.job import LiveAggregate
 
 _FORCING_WEATHER = {**SITE_DAY, **doubles("precipitation", "min_temperature", "max_temperature", "vpeff", "uavg")}
 
 
-class LiveStationForcing(LiveJob):
+class LiveStationForcing(LiveAggregate):
     """Each site's daily forcing weather, from a stream of station readings."""
 
     def __init__(self, spark: SparkSession, folder: str, sites: DataFrame):
@@ -26,7 +26,7 @@ class LiveStationForcing(LiveJob):
         return daily_weather(on_site, ["site_id"])
 
 
-class LiveStationMerge(LiveJob):
+class LiveStationMerge(LiveAggregate):
     """Each site's best-available hourly weather. Both stations' totals are kept, so either may come late."""
 
     def __init__(self, spark: SparkSession, folder: str, sites: DataFrame):

@@ -31,7 +31,21 @@ SITES = [
     (7, -16.5, -179.99, 12, 13),
     (8, -35.2, 149.1, 99, None),
 ]
-SENSORS = ["WS-a", "WS-b", "WS-c", "WS-d", "WS-e", "WS-f", "ws-a", "NA", "", ' WS-"é", x ', "two\r\nlines", "#\\", "WS-x"]
+REGISTER = [
+    ("WS-a", 1, "rested", "ridge", 1),
+    ("WS-b", 1, "grazed", "ridge", 1),
+    ("WS-c", 1, "rested", "ridge", 1),
+    ("WS-d", 1, "rested", "ridge", 1),
+    ("WS-e", 3, "grazed", None, 1),
+    ("WS-f", 1, "grazed", "ridge", None),
+    ("ws-a", 2, "Rested", "gully", 2),
+    ("NA", 1, None, "all", 1),
+    ("", 1, "unknown", "all", 1),
+    (' WS-"é", x ', 4, "rested", "ridge", 1),
+    ("two\r\nlines", 55, "grazed", "gully", 2),
+    ("#\\", 5, "grazed", "gully", 2),
+]
+SENSORS = [*[entry[0] for entry in REGISTER], "WS-unlisted"]
 
 # Both periods hold a change of the clocks in south-eastern Australia.
 PERIODS = [(datetime(2025, 3, 28), 19), (datetime(2025, 10, 3), 3)]
@@ -198,15 +212,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     site_columns = ("site_id", "lat", "lon", "preferred_station", "fallback_station")
     sensors = [
         {
-            "sensor": sensor,
-            "site_id": [1, 1, 1, 1, 3, 1, 2, 1, 1, 4, 55, 5, 8][number],
-            "treatment": _spoil(random, ["rested", "grazed"][number % 2], [None, "all", "unknown"], 0.3),
-            "terrain": _spoil(random, "ridge", [None, "gully"], 0.2),
-            "replicate": _spoil(random, 1, [None, 2], 0.2),
+            **dict(zip(("sensor", "site_id", "treatment", "terrain", "replicate"), entry, strict=True)),
             "installed_on": random.choice([None, date(2025, 3, 1), date(2025, 4, 1)]),
             "interval_s": random.choice([None, 0, -1, 900, 3600]),
         }
-        for number, sensor in enumerate([*SENSORS[:-1], "WS-spare"])
+        for entry in [*REGISTER, ("WS-spare", 8, None, None, None)]
     ]
     checks = [
         {"sensor": row["sensor"] or "WS-gone", "check_date": row["ts"].date(), "faulty": random.choice([True, False, None])}

@@ -43,3 +43,9 @@ def sample_dir(data_root) -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """A small deployment in which much is wrong."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """Each of the two deployments in turn."""
+    return request.getfixturevalue(request.param)

@@ -1,7 +1,12 @@
 """Helpers to build small tables and to compare results."""
 
+import csv
+import io
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -11,6 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from loamflow.schemas import INPUTS, ddl
+from loamflow.sources.folders import FileSystem
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -34,6 +40,11 @@ def day(text: str) -> date:
     return at(text).date()
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows given as tuples under space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table. Unnamed columns are null, and ``seq`` counts up unless it is given."""
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in INPUTS[name].items()])
@@ -63,6 +74,46 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of a written CSV table, in order."""
+    return [row for path in sorted(folder.glob("*.csv")) for row in csv.DictReader(io.StringIO(path.read_text()))]
+
+
+def plan_of(query: DataFrame) -> str:
+    """The query's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        query.explain()
+    return text.getvalue()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some settings of the session for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_at_commit(table_path: str, committed: bool = False) -> Iterator[None]:
+    """Expect a failure, caused just before or just after a batch is committed to the table with this in its path."""
+    touch = FileSystem.touch
+
+    def touch_unless_stopped(files: FileSystem, path: str) -> None:
+        if committed or table_path not in path:
+            touch(files, path)
+        if table_path in path:
+            raise OSError("stopped")
+
+    with patch.object(FileSystem, "touch", touch_unless_stopped), pytest.raises(Exception, match="stopped"):
+        yield
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows, in any order; doubles may differ by rounding."""
     left, right = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
@@ -76,7 +127,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = np.isclose(ours.to_numpy(), theirs.to_numpy(), tolerance, tolerance, equal_nan=True)
             same &= ours.is_null().to_numpy() == theirs.is_null().to_numpy()
         else:
-            same = np.array([ours.equals(theirs)] if ours.equals(theirs) else [a == b for a, b in zip(ours, theirs)])
+            same = np.array(ours.equals(theirs) or [a == b for a, b in zip(ours, theirs, strict=True)])
         if not same.all():
             row = int(np.argmin(same))
             pytest.fail(f"{field.name}: {left.slice(row, 1).to_pylist()} != {right.slice(row, 1).to_pylist()}")
