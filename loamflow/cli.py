@@ -9,7 +9,6 @@ from typing import get_args
 from loamflow.plans.catalog import Job, jobs
 from loamflow.schemas import SchemaError
 from loamflow.session import build_session
-from loamflow.sources.folders import publishing
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
@@ -22,7 +21,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         else:
             shown = None if option.default is None else f"default: {option.default}"
             command.add_argument(flag, type=kind, default=option.default, help=shown)
-    command.add_argument("--save", metavar="PATH", help="store the result as a Parquet table instead of previewing it")
+    command.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table, without a preview")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -51,7 +50,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except SchemaError as fault:
         parser.exit(1, f"{parser.prog}: {fault}\n")
     if save:
-        with publishing(spark, save) as draft:
-            result.write.parquet(draft)
+        result.write.parquet(save)
     else:
         result.show(truncate=False)

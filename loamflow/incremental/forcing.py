@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamflow.operators.fleet import with_site
 from loamflow.operators.forcing import pool_weather_totals, sensor_forcing, site_weather_totals, weather_days
 from loamflow.operators.soil import daily_soil_moisture, date_soil_lines, file_day_totals
+from loamflow.parallel import run_together
 from loamflow.schemas import FORCING, SITE_DAY, doubles
-from loamflow.session import run_together
-from loamflow.sources.folders import stage
+from loamflow.sources.folders import staged
 from loamflow.sources.raw_files import is_sensor_file, sensor_of_file
 from loamflow.sources.store import AppendTable, UpsertTable
 
@@ -53,20 +52,11 @@ class StoredForcing:
             self.spark, lambda: self.weather.write(batch_id, new_weather), lambda: self.soil.write(batch_id, new_soil)
         )
 
-        weather, soil = self.weather.read(), self.soil.read().withColumn("sensor", sensor_of_file())
         in_batch = F.col("batch_id") == batch
-        by_weather = self.sensors.join(weather.where(in_batch), "site_id", "left_semi")
-        by_soil = self.sensors.join(soil.where(in_batch), "sensor", "left_semi")
-        affected = stage(by_weather.unionByName(by_soil).distinct())
-
-        site_totals = pool_weather_totals(weather.join(affected.select("site_id").distinct(), "site_id"), ["site_id"])
-        file_days = (
-            soil.join(affected, "sensor", "left_semi")
-            .groupBy("file_name", "date")
-            .agg(*[F.sum(total).alias(total) for total in ("profile_sum", "n_totals", "n_faults")])
-        )
-        tables = sensor_forcing(weather_days(site_totals), with_site(daily_soil_moisture(file_days), affected))
-        self.forcing.write(batch_id, tables, withdraw=affected)
+        by_weather = self.sensors.join(self.weather.read().where(in_batch), "site_id", "left_semi")
+        by_soil = self.sensors.join(self._soil_totals().where(in_batch), "sensor", "left_semi")
+        with staged(by_weather.unionByName(by_soil).distinct()) as affected:
+            self.forcing.write(batch_id, self._tables_of(affected), withdraw=affected)
 
     def read(self) -> DataFrame:
         """The forcing tables over all input applied so far."""
@@ -76,3 +66,17 @@ class StoredForcing:
         """The rejected files, each with the batch and the line that brought its first unreadable time."""
         faulty = self.soil.read().where(F.col("n_faults") > 0).groupBy("file_name")
         return faulty.agg(F.min("batch_id").alias("batch_id"), F.min("first_bad_line").alias("first_bad_line"))
+
+    def _soil_totals(self) -> DataFrame:
+        return self.soil.read().withColumn("sensor", sensor_of_file())
+
+    def _tables_of(self, sensors: DataFrame) -> DataFrame:
+        weather = self.weather.read().join(sensors.select("site_id").distinct(), "site_id")
+        file_days = (
+            self._soil_totals()
+            .join(sensors, "sensor")
+            .groupBy("site_id", "file_name", "date")
+            .agg(*[F.sum(total).alias(total) for total in ("profile_sum", "n_totals", "n_faults")])
+        )
+        site_days = weather_days(pool_weather_totals(weather, ["site_id"]))
+        return sensor_forcing(site_days, daily_soil_moisture(file_days, ["site_id"]))

@@ -7,7 +7,7 @@ from loamflow.operators.cleaning import clean_sensor_values, identified
 from loamflow.operators.gapfill import FILLED_VALUES, backfill_series, daily_sensor_means, fill_provenance
 from loamflow.operators.timegrid import add_utc_date
 from loamflow.schemas import SENSOR_DAY, SENSOR_MEASURES, doubles
-from loamflow.sources.folders import stage
+from loamflow.sources.folders import staged
 from loamflow.sources.store import AppendTable, UpsertTable
 
 _TOTALS = {
@@ -29,14 +29,17 @@ class StoredGapFill:
         """Upsert the days that the readings fall on, and the days by which they widen a sensor's span."""
         if batch_id in self.days.batch_ids():
             return
-        arrived = stage(
-            add_utc_date(clean_sensor_values(identified(readings)))
-            .groupBy(*SENSOR_DAY)
-            .agg(
-                *[F.sum(measure).alias(f"{measure}_sum") for measure in SENSOR_MEASURES],
-                *[F.count(measure).alias(f"{measure}_count") for measure in SENSOR_MEASURES],
-            )
-        )
+        sums = [F.sum(measure).alias(f"{measure}_sum") for measure in SENSOR_MEASURES]
+        counts = [F.count(measure).alias(f"{measure}_count") for measure in SENSOR_MEASURES]
+        by_day = add_utc_date(clean_sensor_values(identified(readings))).groupBy(*SENSOR_DAY)
+        with staged(by_day.agg(*sums, *counts)) as arrived:
+            self.days.write(batch_id, self._changed_days(arrived))
+
+    def read(self) -> DataFrame:
+        """The series over all readings applied so far."""
+        return self.days.read().select(*SENSOR_DAY, *FILLED_VALUES)
+
+    def _changed_days(self, arrived: DataFrame) -> DataFrame:
         sensors = arrived.select("sensor").distinct()
         stored = self.days.read().join(sensors, "sensor", "left_semi")
         primary = (
@@ -48,8 +51,4 @@ class StoredGapFill:
         )
         filled = fill_provenance(backfill_series(primary, self.backup.read().join(sensors, "sensor", "left_semi")))
         is_new = F.col("touched").isNull()
-        self.days.write(batch_id, filled.where(is_new | F.col("touched")))
-
-    def read(self) -> DataFrame:
-        """The series over all readings applied so far."""
-        return self.days.read().select(*SENSOR_DAY, *FILLED_VALUES)
+        return filled.where(is_new | F.col("touched"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loamflow.operators.radiation import join_light_days, light_days
 from loamflow.operators.timegrid import add_utc_date, on_dates_of
 from loamflow.schemas import SENSOR_DAY, doubles
-from loamflow.sources.folders import stage
+from loamflow.sources.folders import staged
 from loamflow.sources.store import UpsertTable
 
 _DAYS = {
@@ -34,14 +34,17 @@ class StoredRadiation:
         """
         if batch_id in self.days.batch_ids():
             return
-        day = list(SENSOR_DAY)
-        touched = stage(add_utc_date(readings).select(*day).dropna().distinct())
-        same_days = on_dates_of(add_utc_date(history), touched).join(touched, day, "left_semi").drop("date")
-        other_days = self.days.read().join(touched.select("sensor").distinct(), "sensor").join(touched, day, "left_anti")
-        days = light_days(readings.unionByName(same_days)).unionByName(
-            other_days.withColumnRenamed("srad", "stored_srad"), allowMissingColumns=True
-        )
-        self.days.write(batch_id, join_light_days(days).where(~F.col("srad").eqNullSafe(F.col("stored_srad"))))
+        with staged(add_utc_date(readings).select(*SENSOR_DAY).dropna().distinct()) as touched:
+            same_days = on_dates_of(add_utc_date(history), touched).join(touched, list(SENSOR_DAY), "left_semi")
+            rebuilt = light_days(readings.unionByName(same_days.drop("date")))
+            other_days = (
+                self.days.read()
+                .join(touched.select("sensor").distinct(), "sensor", "left_semi")
+                .join(touched, list(SENSOR_DAY), "left_anti")
+                .withColumnRenamed("srad", "stored_srad")
+            )
+            days = join_light_days(rebuilt.unionByName(other_days, allowMissingColumns=True))
+            self.days.write(batch_id, days.where(~F.col("srad").eqNullSafe(F.col("stored_srad"))))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The daily radiation now, or as it was before a batch."""

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamflow.session import spread
+from loamflow.parallel import spread
 
 PIVOT_C = 20.0
 HUBER_DELTA_C = 0.5

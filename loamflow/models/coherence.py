@@ -71,8 +71,9 @@ def _tile_pairs(series: DataFrame, sensors_per_tile: int) -> DataFrame:
     """Each two tiles that may hold near sensors, once, with the ``sensors`` and ``other_sensors`` in them."""
     # A site without a position is near only to itself, so it gets a cell of its own beyond the globe.
     beyond_globe = 2 * EARTH_RADIUS_M // NEAR_M
-    apart = F.struct(F.lit(beyond_globe).alias("x"), F.lit(0).alias("y"), F.shiftright(F.xxhash64("site_id"), 1).alias("z"))
-    placed = series.withColumn("cell", F.when(F.col("lat").isNull(), apart).otherwise(grid_cell("lat", "lon", NEAR_M + 1.0)))
+    apart = F.expr(f"named_struct('x', {beyond_globe}, 'y', 0, 'z', shiftright(xxhash64(site_id), 1))")
+    cell = F.when(F.col("lat").isNull(), apart).otherwise(grid_cell("lat", "lon", NEAR_M + 1.0))
+    placed = series.withColumn("cell", cell)
     cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / sensors_per_tile).alias("n_tiles"))
     tiles = (
         placed.join(cells, "cell")
@@ -108,6 +109,8 @@ def coherent_groups(day_values: DataFrame, sites: DataFrame, sensors_per_tile: i
     components = connected_components(links.where(F.col("left") != F.col("right"))).withColumnRenamed("node", "sensor")
     members = series.join(components, "sensor", "left").withColumn("component", F.coalesce("component", "sensor"))
     groups = members.groupBy("component").agg(
-        F.min("sensor").alias("group_id"), F.count("*").alias("group_size"), F.count_distinct("site_id").alias("n_sites")
+        F.min("sensor").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.count_distinct("site_id").alias("n_sites"),
     )
     return members.join(groups, "component").select("sensor", "group_id", "group_size", "n_sites")

@@ -17,7 +17,7 @@ from loamflow.operators.fleet import with_site
 from loamflow.operators.ordered import with_median
 from loamflow.operators.reshape import DEPTHS, stack_aggregates
 from loamflow.operators.timegrid import add_utc_date
-from loamflow.session import spread
+from loamflow.parallel import spread
 
 MIN_PROBES = 3
 MIN_DAYS = 14

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loamflow.models.graph import lowest_linked
 from loamflow.operators.joins import salted_join
-from loamflow.session import spread
+from loamflow.parallel import spread
 from loamflow.sources.folders import stage
 
 

@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamflow.operators.reshape import DEPTHS
 from loamflow.operators.soil import plausible_means
 from loamflow.operators.timegrid import add_utc_date
 from loamflow.sources.folders import stage
@@ -19,13 +18,15 @@ _ATTEMPTS = 20
 
 def moisture_profiles(readings: DataFrame, min_days: int = 7) -> DataFrame:
     """Per sensor with ``min_days`` day values at both depths, their means and standard deviations."""
-    moments = {"mean": F.avg, "sd": F.stddev_pop}
     return (
         plausible_means(add_utc_date(readings), "date")
         .groupBy("sensor")
         .agg(
-            *[moment(column).alias(f"{name}{depth}") for depth, column in DEPTHS.items() for name, moment in moments.items()],
-            F.least(*map(F.count, DEPTHS.values())).alias("n_days"),
+            F.avg("vwc1").alias("mean1"),
+            F.stddev_pop("vwc1").alias("sd1"),
+            F.avg("vwc2").alias("mean2"),
+            F.stddev_pop("vwc2").alias("sd2"),
+            F.least(F.count("vwc1"), F.count("vwc2")).alias("n_days"),
         )
         .where(F.col("n_days") >= min_days)
         .drop("n_days")

@@ -48,13 +48,13 @@ def fill_vapor_pressure(grid: DataFrame, model_path: str) -> DataFrame:
             F.avg("es").alias("es_mean"),
             F.max("es").alias("es_high"),
             F.bool_or(F.col("rain") > 0).alias("wet_day"),
-            F.avg(known).alias("known_vp"),
+            F.sum(known).alias("known_sum"),
             F.count(known).alias("n_known"),
         )
         .withColumns(
             {
-                "station_vp": F.sum(F.col("known_vp") * F.col("n_known")).over(station) / F.sum("n_known").over(station),
-                "adjacent_vp": _from_adjacent_days(F.col("known_vp")),
+                "station_vp": F.sum("known_sum").over(station) / F.sum("n_known").over(station),
+                "adjacent_vp": _from_adjacent_days(F.try_divide("known_sum", "n_known")),
                 "adjacent_es": _from_adjacent_days(F.when(F.col("n_known") > 0, F.col("es_mean"))),
             }
         )

@@ -4,10 +4,13 @@ Temperatures are in °C, pressures in kPa, wind in m/s and radiation in MJ/m² a
 null input, a zero divisor or a non-finite result gives null.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.missing import finite
+from loamflow.functions.stats import clamp
 
 # Tetens' equation: es = TETENS_KPA * exp(TETENS_SLOPE * t / (t + TETENS_OFFSET_C)).
 TETENS_KPA = 0.6108
@@ -23,11 +26,24 @@ GAMMA = 0.066
 # 86,400 seconds of a day; with 8 the radiation term all but vanishes.
 ESTABLISHED_DURATION = 8.0
 
+# The solar constant in MJ/m² a minute and Stefan-Boltzmann's in MJ/m²/K⁴ a day.
+SOLAR_CONSTANT = 0.082
+STEFAN_BOLTZMANN = 4.903e-9
+
+# FAO-56's stand-ins for missing measurements: pressure, wind, and Hargreaves' factor for inland sites.
+SEA_LEVEL_KPA = 101.3
+USUAL_WIND_MS = 2.0
+INLAND_RADIATION_FACTOR = 0.16
+
+
+def _tetens(temperature: str) -> Column:
+    t = F.col(temperature)
+    return finite(TETENS_KPA * F.exp(F.try_divide(TETENS_SLOPE * t, t + TETENS_OFFSET_C)))
+
 
 def saturation_vapor_pressure(weather: DataFrame, temperature: str = "air_temp") -> DataFrame:
     """Add ``es``, the vapour pressure of saturated air."""
-    t = F.col(temperature)
-    return weather.withColumn("es", finite(TETENS_KPA * F.exp(F.try_divide(TETENS_SLOPE * t, t + TETENS_OFFSET_C))))
+    return weather.withColumn("es", _tetens(temperature))
 
 
 def impute_vapor_pressure(weather: DataFrame) -> DataFrame:
@@ -51,7 +67,7 @@ def vapor_pressure_slope(days: DataFrame) -> DataFrame:
     return days.withColumn("delta", finite(F.try_divide(4098 * F.col("es"), (F.col("t") + TETENS_OFFSET_C) ** 2)))
 
 
-def penman_monteith_et0(days: DataFrame, gamma: float = GAMMA) -> DataFrame:
+def penman_monteith_et0(days: DataFrame, gamma: Column | float = GAMMA) -> DataFrame:
     """Add ``et0`` in mm a day (equation 6, without soil heat flux). It is not floored at 0."""
     t, u2, delta = F.col("t"), F.col("u2"), F.col("delta")
     by_radiation = 0.408 * delta * F.col("rn")
@@ -64,3 +80,44 @@ def evapotranspiration_terms(days: DataFrame, duration: float = ESTABLISHED_DURA
     """From ``t``, ``u2``, ``ea`` and ``lux``, add ``et0`` and every term on the way to it."""
     saturated = saturation_vapor_pressure(net_radiation(days, duration=duration), "t")
     return penman_monteith_et0(vapor_pressure_slope(saturated))
+
+
+def extraterrestrial_radiation(days: DataFrame) -> DataFrame:
+    """Add ``ra``, the sunlight at the top of the atmosphere at ``lat`` on ``date`` (equations 21 to 25)."""
+    season, lat = F.dayofyear("date") * (2 * math.pi / 365), F.radians("lat")
+    declination = 0.409 * F.sin(season - 1.39)
+    sunset = F.acos(clamp(-F.tan(lat) * F.tan(declination), -1, 1))
+    exposure = sunset * F.sin(lat) * F.sin(declination) + F.cos(lat) * F.cos(declination) * F.sin(sunset)
+    return days.withColumn("ra", 24 * 60 / math.pi * SOLAR_CONSTANT * (1 + 0.033 * F.cos(season)) * exposure)
+
+
+def standard_evapotranspiration(days: DataFrame) -> DataFrame:
+    """Add ``ra``, ``rn`` and ``et0`` by the full daily procedure, with its radiation balance.
+
+    It needs ``lat``, ``date``, ``t_min`` and ``t_max``. A null ``ea``, ``u2``, ``pressure`` or ``rs``
+    is estimated as the guidelines advise.
+    """
+    t_min, t_max = F.col("t_min"), F.col("t_max")
+    completed = {
+        "t": (t_min + t_max) / 2,
+        "ea": F.coalesce("ea", _tetens("t_min")),
+        "u2": F.coalesce("u2", F.lit(USUAL_WIND_MS)),
+        "pressure": F.coalesce("pressure", F.lit(SEA_LEVEL_KPA)),
+        "rs": F.coalesce("rs", INLAND_RADIATION_FACTOR * F.sqrt(t_max - t_min) * F.col("ra")),
+    }
+    elevation_m = 293 / 0.0065 * (1 - (F.col("pressure") / SEA_LEVEL_KPA) ** (1 / 5.26))
+    clearness = clamp(F.try_divide("rs", (0.75 + 2e-5 * elevation_m) * F.col("ra")), 0.3, 1)
+    emitted = STEFAN_BOLTZMANN * ((t_min + 273.16) ** 4 + (t_max + 273.16) ** 4) / 2
+    net_longwave = emitted * (0.34 - 0.14 * F.sqrt("ea")) * (1.35 * clearness - 0.35)
+    daily_terms = {
+        "rn": finite(ABSORBED_SHARE * F.col("rs") - net_longwave),
+        "es": (_tetens("t_min") + _tetens("t_max")) / 2,
+    }
+    return (
+        extraterrestrial_radiation(days)
+        .withColumns(completed)
+        .transform(saturation_vapor_pressure, "t")
+        .transform(vapor_pressure_slope)
+        .withColumns(daily_terms)
+        .transform(penman_monteith_et0, gamma=0.000665 * F.col("pressure"))
+    )

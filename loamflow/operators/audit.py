@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loamflow.functions.clock import LOCAL_ZONE, local_day_seconds, seconds_between
+from loamflow.functions.clock import DAY_SECONDS, LOCAL_ZONE, local_day_seconds, seconds_between
 from loamflow.functions.missing import any_of, nan_to_null, other_than
 from loamflow.operators.cleaning import identified
 from loamflow.operators.ordered import greatest, over_earlier_rows, total, with_arrival_blocks
@@ -81,6 +81,26 @@ def daily_completeness(readings: DataFrame, sensors: DataFrame, tz: str = LOCAL_
     )
 
 
+def late_readings(readings: DataFrame) -> DataFrame:
+    """The readings that arrived after a later one of their sensor, with that ``clock`` and their ``delay_s``."""
+    timed = over_earlier_rows(with_arrival_blocks(identified(readings)), {"clock": greatest("ts")}, ["sensor"], ["seq"])
+    return timed.where(F.col("clock") > F.col("ts")).withColumn("delay_s", seconds_between("ts", "clock"))
+
+
+def clock_resets(readings: DataFrame, max_delay_days: float = 30) -> DataFrame:
+    """Per sensor and stamped date, the readings too far behind to be merely late, and the clock that they met."""
+    return (
+        add_utc_date(late_readings(readings).where(F.col("delay_s") > max_delay_days * DAY_SECONDS))
+        .groupBy("sensor", "date")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.min("clock").alias("arrived_after"),
+        )
+    )
+
+
 def delivery_quality(readings: DataFrame) -> DataFrame:
     """Per sensor, the readings that came without a time, again, with other values, or after later ones."""
 
@@ -102,12 +122,8 @@ def delivery_quality(readings: DataFrame) -> DataFrame:
             F.count_if(dated & F.col("disputed")).alias("n_conflicts"),
         )
     )
-    delays = (
-        over_earlier_rows(with_arrival_blocks(identified(readings)), {"clock": greatest("ts")}, ["sensor"], ["seq"])
-        .where(F.col("clock") > F.col("ts"))
-        .groupBy("sensor")
-        .agg(F.count("*").alias("n_late"), F.max(seconds_between("ts", "clock")).alias("max_delay_s"))
-    )
+    late = late_readings(readings).groupBy("sensor")
+    delays = late.agg(F.count("*").alias("n_late"), F.max("delay_s").alias("max_delay_s"))
     return repeats.join(delays, "sensor", "left").fillna(0)
 
 

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamflow.functions.clock import DAY_SECONDS
-from loamflow.operators.atmosphere import ESTABLISHED_DURATION, evapotranspiration_terms
+from loamflow.functions.clock import DAY_SECONDS, HOUR_SECONDS
+from loamflow.functions.missing import within
+from loamflow.operators.atmosphere import ESTABLISHED_DURATION, evapotranspiration_terms, standard_evapotranspiration
+from loamflow.operators.ordered import with_median
+from loamflow.operators.timegrid import add_local_date
 
 # Weather columns under their symbols in the Penman-Monteith equation.
 SYMBOLS = {"air_temp": "t", "wind": "u2", "vp": "ea"}
@@ -33,5 +36,38 @@ def daily_et0(weather: DataFrame, light: DataFrame, duration: float = ESTABLISHE
 
 def sensor_et0(weather: DataFrame, light: DataFrame) -> DataFrame:
     """Per sensor and weather date, ET0 from its own light in consistent units, beside the site's ``rain``."""
-    days = light.select("sensor", "site_id", "date", "lux").join(weather.withColumnsRenamed(SYMBOLS), ["site_id", "date"])
+    own_light = light.select("sensor", "site_id", "date", "lux")
+    days = own_light.join(weather.withColumnsRenamed(SYMBOLS), ["site_id", "date"])
     return evapotranspiration_terms(days, DAY_SECONDS).select("sensor", "site_id", "date", "rs", "et0", "rain")
+
+
+def standard_et0(
+    hourly_weather: DataFrame, radiation: DataFrame, sites: DataFrame, tz: str, min_hours: int = 20
+) -> DataFrame:
+    """Per site and local date with ``min_hours`` of temperatures, ET0 by the full FAO-56 procedure.
+
+    ``radiation`` is capped radiation by sensor, with ``site_id``. The site's is the median of the
+    sensors that cover ``min_hours``, which a shaded one cannot drag down; ``rs_measured`` says if there was any.
+    """
+    weather = (
+        add_local_date(hourly_weather.withColumnRenamed("bin_start", "ts"), tz)
+        .groupBy("site_id", "date")
+        .agg(
+            F.count("air_temp").alias("n_hours"),
+            F.min("air_temp").alias("t_min"),
+            F.max("air_temp").alias("t_max"),
+            F.avg("vp").alias("ea"),
+            F.avg("wind").alias("u2"),
+            F.avg("pressure").alias("pressure"),
+        )
+        .where(F.col("n_hours") >= min_hours)
+    )
+    covered = radiation.where(F.col("covered_s") >= min_hours * HOUR_SECONDS)
+    sunlight = with_median(covered, F.col("srad"), ["site_id", "date"], "rs").select("site_id", "date", "rs").distinct()
+    days = (
+        weather.join(sunlight, ["site_id", "date"], "left")
+        .join(sites.select("site_id", within("lat", -90, 90).alias("lat")), "site_id")
+        .withColumn("rs_measured", F.col("rs").isNotNull())
+    )
+    columns = ["site_id", "date", "t_min", "t_max", "ea", "u2", "ra", "rs", "rs_measured", "rn", "et0"]
+    return standard_evapotranspiration(days).select(columns)

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.functions.clock import LOCAL_ZONE, UTC
 from loamflow.functions.missing import all_of, any_of
-from loamflow.functions.stats import pct_missing
+from loamflow.functions.stats import pct_missing, root_mean_square
 from loamflow.operators.cleaning import clean_sensor_values, identified
-from loamflow.operators.reshape import SHORT_LABELS, relabel_variables, stack, unpivot_series
+from loamflow.operators.reshape import SHORT_LABELS, relabel_variables, stack, stack_aggregates, unpivot_series
 from loamflow.operators.timegrid import add_local_date, calendar_scaffold
 from loamflow.schemas import SENSOR_MEASURES, doubles
 
@@ -97,27 +97,45 @@ def missingness_by_sensor(filled: DataFrame, keys: Sequence[str] = ("sensor",))
     return filled.groupBy(*keys).agg(F.count("*").alias("n_days"), *shares)
 
 
-def interpolate_gaps(filled: DataFrame, max_days: int = 7) -> DataFrame:
-    """The long filled series with inner gaps of up to ``max_days`` bridged by straight lines, and each ``source``."""
-    parts = {
-        label: {"known": F.col(column), "restored": F.col(f"filled_{column}")} for column, label in SHORT_LABELS.items()
-    }
-    known = F.col("known").isNotNull()
-    anchor = F.last(F.when(known, F.struct("date", "known")), ignorenulls=True)
-    series = Window.partitionBy("sensor", "variable").rowsBetween(Window.unboundedPreceding, 0)
-    anchored = stack(filled, ["sensor", "date"], "variable", parts).withColumns(
-        {"left": anchor.over(series.orderBy("date")), "right": anchor.over(series.orderBy(F.desc("date")))}
-    )
+def bridge_gaps(long: DataFrame, keys: Sequence[str], max_days: Column | int) -> DataFrame:
+    """In a long daily table, draw straight lines over inner gaps of up to ``max_days`` in ``value``.
+
+    The ``source`` of an empty row becomes ``interpolated`` or ``missing``.
+    """
+    known = F.col("value").isNotNull()
+    anchor = F.last(F.when(known, F.struct("date", "value")), ignorenulls=True)
+    series = Window.partitionBy(*keys, "variable").rowsBetween(Window.unboundedPreceding, 0)
+    anchors = {"left": anchor.over(series.orderBy("date")), "right": anchor.over(series.orderBy(F.desc("date")))}
 
     left, right = F.col("left"), F.col("right")
     width = F.datediff(right["date"], left["date"])
     bridged = ~known & (width <= max_days + 1)
-    line = left["known"] + (right["known"] - left["known"]) * F.datediff("date", left["date"]) / width
-    source = F.when(F.col("restored"), "backup").when(known, "primary").when(bridged, "interpolated")
-    return anchored.select(
-        "sensor",
-        "date",
-        "variable",
-        F.when(bridged, line).otherwise(F.col("known")).alias("value"),
-        source.otherwise("missing").alias("source"),
-    )
+    line = left["value"] + (right["value"] - left["value"]) * F.datediff("date", left["date"]) / width
+    results = {
+        "value": F.when(bridged, line).otherwise(F.col("value")),
+        "source": F.when(known, F.col("source")).when(bridged, "interpolated").otherwise("missing"),
+    }
+    return long.withColumns(anchors).withColumns(results).drop(*anchors)
+
+
+def interpolate_gaps(filled: DataFrame, max_days: int = 7) -> DataFrame:
+    """The long filled series with short gaps bridged, and the ``source`` of each value."""
+    parts = {
+        label: {"value": F.col(column), "source": F.when(F.col(f"filled_{column}"), "backup").otherwise("primary")}
+        for column, label in SHORT_LABELS.items()
+    }
+    return bridge_gaps(stack(filled, ["sensor", "date"], "variable", parts), ["sensor"], max_days)
+
+
+def backfill_agreement(filled: DataFrame) -> DataFrame:
+    """Per sensor and variable, the days that the backup filled, and how it differs on the days that both have."""
+    parts = {}
+    for column, label in SHORT_LABELS.items():
+        difference = F.col(f"{column}_backup") - F.col(f"{column}_primary")
+        parts[label] = {
+            "n_filled_days": F.count_if(f"filled_{column}"),
+            "n_shared_days": F.count(difference),
+            "bias": F.avg(difference),
+            "rmse": root_mean_square(difference),
+        }
+    return stack_aggregates(filled, ["sensor"], "variable", parts)

@@ -1,7 +1,5 @@
 """Joins that stay balanced when one site, station or moment holds much of the data."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

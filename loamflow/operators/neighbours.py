@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.geo import cells_around, great_circle_m, grid_cell
 from loamflow.functions.missing import finite
+from loamflow.operators.gapfill import bridge_gaps
 from loamflow.operators.reshape import unpivot_series
 from loamflow.operators.timegrid import calendar_scaffold
 from loamflow.sources.folders import stage
 
 BORROWED = ("air_temp", "vp", "wind", "rain")
+MAX_DISTANCE_M = 50_000
 SITES_PER_CELL = 32
 
+_SITE_VALUE = ["site_id", "date", "variable"]
 _WANT = ["lat", "lon", "date", "variable"]
 _RADIUS_RATIO = 4
 _RADIUS_STEPS = 8
@@ -38,6 +41,7 @@ def search_radii(positions: DataFrame, max_distance_m: int, sites_per_cell: int)
     radii = sorted({max_distance_m // _RADIUS_RATIO**step for step in range(_RADIUS_STEPS)}, reverse=True)
     fullest = dict(
         positions.select("lat", "lon")
+        .dropna()
         .distinct()
         .withColumn("side", F.explode(F.lit([_cell_side(radius) for radius in radii])))
         .groupBy("side", grid_cell("lat", "lon", "side"))
@@ -70,17 +74,20 @@ def _nearest_within(wants: DataFrame, offers: DataFrame, radius_m: int) -> DataF
     )
 
 
+def site_values(weather: DataFrame, sites: DataFrame) -> DataFrame:
+    """Daily weather as one ``value`` per site, variable and calendar date of its span, with the site's position."""
+    dense = calendar_scaffold(weather.select("site_id", "date", *BORROWED), ["site_id"])
+    return unpivot_series(dense.join(located(sites), "site_id", "left"), ["site_id", "lat", "lon", "date"], BORROWED)
+
+
 def borrow_from_neighbours(
-    weather: DataFrame, sites: DataFrame, max_distance_m: int = 50_000, sites_per_cell: int = SITES_PER_CELL
+    values: DataFrame, max_distance_m: int = MAX_DISTANCE_M, sites_per_cell: int = SITES_PER_CELL
 ) -> DataFrame:
-    """Each missing value of the daily ``weather``, with that of the nearest site that measured it.
+    """Each gap in ``site_values``, with the value of the nearest site that measured it.
 
     Sites at one position search and offer as one. Where sites crowd, the search widens in steps and
     only unanswered gaps go on, so neighbours are never compared all against all.
     """
-    positions = located(sites)
-    dense = calendar_scaffold(weather.select("site_id", "date", *BORROWED), ["site_id"])
-    values = unpivot_series(stage(dense.join(positions, "site_id", "left")), ["site_id", "lat", "lon", "date"], BORROWED)
     gaps = values.where(F.col("value").isNull()).drop("value")
     offers = (
         values.dropna(subset=["lat", "value"])
@@ -89,12 +96,25 @@ def borrow_from_neighbours(
     )
 
     wants = gaps.select(*_WANT).dropna().distinct()
-    *inner_radii, widest = search_radii(positions, max_distance_m, sites_per_cell)
+    *inner_radii, widest = search_radii(values, max_distance_m, sites_per_cell)
     answers = []
     for radius in inner_radii:
         answers.append(stage(_nearest_within(wants, offers, radius)))
         wants = wants.join(answers[-1], _WANT, "left_anti")
     donors = reduce(DataFrame.unionByName, answers, _nearest_within(wants, offers, widest))
-    return gaps.join(donors, _WANT, "left").select(
-        "site_id", "date", "variable", "donor.donor_site_id", "donor.distance_m", "donor.value"
+    answered = gaps.join(donors, _WANT, "left")
+    return answered.select(*_SITE_VALUE, "donor.donor_site_id", "donor.distance_m", "donor.value")
+
+
+def complete_weather(values: DataFrame, max_distance_m: int = MAX_DISTANCE_M, max_days: int = 7) -> DataFrame:
+    """All of ``site_values`` with its ``source``: measured, else a neighbour's, else interpolated, else missing.
+
+    Rain is never interpolated, as the days around say little about it.
+    """
+    borrowed = borrow_from_neighbours(values, max_distance_m).select(*_SITE_VALUE, F.col("value").alias("borrowed"))
+    merged = values.join(borrowed, _SITE_VALUE, "left").select(
+        *_SITE_VALUE,
+        F.coalesce("value", "borrowed").alias("value"),
+        F.when(F.col("value").isNotNull(), "measured").otherwise("neighbour").alias("source"),
     )
+    return bridge_gaps(merged, ["site_id"], F.when(F.col("variable") == "rain", 0).otherwise(max_days))

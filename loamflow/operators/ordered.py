@@ -18,7 +18,7 @@ SORTED_BLOCK_BITS = 16
 
 
 class Running(NamedTuple):
-    """A value to accumulate: ``aggregate`` pools rows, and ``combine`` pools two results of which either may be null."""
+    """A value to accumulate: ``aggregate`` pools rows, and ``combine`` pools two results, which may be null."""
 
     value: ColumnLike
     aggregate: Callable[[ColumnLike], Column]
@@ -45,7 +45,8 @@ def with_sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     A sort's partitions differ from run to run, so the rows are staged to fix their blocks.
     """
-    return stage(rows.orderBy(*order).withColumn("block", F.shiftright(F.monotonically_increasing_id(), SORTED_BLOCK_BITS)))
+    block = F.shiftright(F.monotonically_increasing_id(), SORTED_BLOCK_BITS)
+    return stage(rows.orderBy(*order).withColumn("block", block))
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -64,19 +65,19 @@ def over_earlier_rows(
     ``initial`` has the keys and those names, and stands for rows that came before all of these.
     """
     blocks = [*keys, "block"]
-    carried_names = [f"_{name}" for name in values]
+    pooled = {name: running.aggregate(running.value) for name, running in values.items()}
     combined = {name: running.combine(name, f"_{name}") for name, running in values.items()}
+    earlier_blocks, earlier_in_block = _earlier(keys, ["block"]), _earlier(blocks, order)
 
-    summaries = rows.groupBy(*blocks).agg(*[aggregate(value).alias(name) for name, (value, aggregate, _) in values.items()])
-    across = _earlier(keys, ["block"])
-    carried = summaries.select(
-        *blocks, *[running.aggregate(name).over(across).alias(f"_{name}") for name, running in values.items()]
-    )
+    summaries = rows.groupBy(*blocks).agg(*[value.alias(name) for name, value in pooled.items()])
+    carries = {f"_{name}": running.aggregate(name).over(earlier_blocks) for name, running in values.items()}
+    carried = summaries.withColumns(carries).drop(*values)
     if initial is not None:
-        carried = carried.join(initial, list(keys), "left").select(*blocks, *combined.values()).toDF(*carried.columns)
+        seeded = carried.join(initial, list(keys), "left")
+        carried = seeded.withColumns({f"_{name}": value for name, value in combined.items()}).drop(*values)
 
-    inside = {name: aggregate(value).over(_earlier(blocks, order)) for name, (value, aggregate, _) in values.items()}
-    return rows.withColumns(inside).join(carried, blocks).withColumns(combined).drop(*carried_names)
+    inside = rows.withColumns({name: value.over(earlier_in_block) for name, value in pooled.items()})
+    return inside.join(carried, blocks).withColumns(combined).drop(*carries)
 
 
 def number_runs(rows: DataFrame, continues: Column, window: WindowSpec, name: str = "run") -> DataFrame:

@@ -16,7 +16,12 @@ def treatment_summary(day_values: DataFrame) -> DataFrame:
     sensor_months = (
         day_values.fillna("unknown", subset=list(LABELS))
         .groupBy("site_id", F.trunc("date", "month").alias("month"), *LABELS, "sensor")
-        .agg(F.count("*").alias("days"), F.sum("vwc").alias("total"), F.min("vwc").alias("low"), F.max("vwc").alias("high"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum("vwc").alias("total"),
+            F.min("vwc").alias("low"),
+            F.max("vwc").alias("high"),
+        )
     )
     sets = [["site_id", "month", *labels] for labels in (LABELS, ["treatment"], ["terrain"], [])]
     groups = sensor_months.groupingSets(sets, *sets[0]).agg(

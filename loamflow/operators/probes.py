@@ -79,7 +79,8 @@ def vwc_spikes(readings: DataFrame, reach: int = 3, threshold: float = 5.0) -> D
     neighbours = {f"neighbour{place}": place - reach for place in range(2 * reach + 1) if place != reach}
     surrounded = all_of(F.col(name).isNotNull() for name in neighbours)
     # A value close to all its neighbours is close to their median too, which spares nearly every sort.
-    median = F.when(surrounded & any_of(map(strays_from, neighbours)), F.sort_array(F.array("value", *neighbours))[reach])
+    suspect = surrounded & any_of(map(strays_from, neighbours))
+    median = F.when(suspect, F.sort_array(F.array("value", *neighbours))[reach])
 
     def around(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead("value", offset).over(window) for name, offset in neighbours.items()}

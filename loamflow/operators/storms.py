@@ -95,3 +95,28 @@ def drydown_rates(day_values: DataFrame, weather: DataFrame, min_days: int = 4)
         )
         .where(F.col("n_days") >= min_days)
     )
+
+
+def unrecorded_rain(
+    day_values: DataFrame, forcing: DataFrame, min_rise: float = 2.0, min_sensors: int = 2
+) -> DataFrame:
+    """The site days on which most shallow probes wetted up, with no rain in the forcing table then or the day before.
+
+    ``precipitation`` is that table's for the day, and null where it has no row.
+    """
+    by_date = Window.partitionBy("sensor").orderBy("date")
+    follows = F.datediff("date", F.lag("date").over(by_date)) == 1
+    rainy = forcing.where(F.col("precipitation") > 0)
+    explained = rainy.select("site_id", F.explode(F.array("date", F.date_add("date", 1))).alias("date"))
+    return (
+        day_values.withColumn("rise", F.when(follows, F.col("vwc") - F.lag("vwc").over(by_date)))
+        .groupBy("site_id", "date")
+        .agg(
+            F.count("rise").alias("n_sensors"),
+            F.count_if(F.col("rise") >= min_rise).alias("n_wetted"),
+            F.avg("rise").alias("mean_rise"),
+        )
+        .where((F.col("n_wetted") >= min_sensors) & (2 * F.col("n_wetted") > F.col("n_sensors")))
+        .join(explained, ["site_id", "date"], "left_anti")
+        .join(forcing.select("site_id", "date", "precipitation"), ["site_id", "date"], "left")
+    )

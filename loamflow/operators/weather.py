@@ -139,7 +139,8 @@ def missingness_overall(weather: DataFrame, keys: Sequence[str] = ()) -> DataFra
 def station_agreement(paired: DataFrame) -> DataFrame:
     """Per site and variable, how the two stations compare over the hours in which both have a value."""
     parts = {
-        measure: {role: F.col(f"{measure}_{role}") for role in ROLES} for measure in ("temp_secondary", *SHARED_MEASURES)
+        measure: {role: F.col(f"{measure}_{role}") for role in ROLES}
+        for measure in ("temp_secondary", *SHARED_MEASURES)
     }
     difference = F.col("preferred") - F.col("fallback")
     return (

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamflow.operators import evapotranspiration, forcing, gapfill, radiation, soil, timegrid, weather
+from loamflow.parallel import run_together
 from loamflow.plans.deployment import Deployment
 from loamflow.schemas import SENSOR_MEASURES, SOIL_FILE_MEASURES, STATION_MEASURES
-from loamflow.session import run_together
 from loamflow.sources import raw_files
 from loamflow.sources.csv_tables import hand_over, write_forcing_csv, write_table_csv
 from loamflow.sources.download_folder import read_download_folder
@@ -122,8 +122,7 @@ def solar_radiation_from_files(
     """
     exports = _current(_files(spark, data_dir, downloads), "export")
     write_table_csv(raw_files.incomplete_exports(exports, probe), f"{output_folder(spark, output)}/incomplete_exports")
-    readings = raw_files.export_lines(exports, probe).withColumn("seq", F.struct("file_id", "line_no"))
-    return radiation.daily_solar_radiation(readings, SITE_SENSOR)
+    return radiation.daily_solar_radiation(raw_files.export_lines(exports, probe), SITE_SENSOR)
 
 
 def et0_from_files(

@@ -98,16 +98,17 @@ _STATION_READINGS = f"""
 SELECT site_id, r.* FROM ({READ_STATION_FILES}) r JOIN raw_files USING (file_id) WHERE {_CURRENT}
 """
 
-SENSOR_FORCING_FROM_FILES = "SELECT site_id, * EXCLUDE (site_id) FROM ({})".format(
-    sensor_days(
-        site_days(f"SELECT r.* FROM ({_STATION_READINGS}) r JOIN sites USING (site_id) WHERE station_id = preferred_station"),
-        f"""
-        SELECT site_id, sensor, ts::DATE AS date, avg({LINE_TOTAL}) AS soil_moisture
-        FROM ({READ_SENSOR_FOLDER}) WHERE {_CURRENT} GROUP BY ALL
-        """,
-    )
+_WEATHER_DAYS = site_days(
+    f"SELECT r.* FROM ({_STATION_READINGS}) r JOIN sites USING (site_id) WHERE station_id = preferred_station"
 )
 
+_SOIL_DAYS = f"""
+SELECT site_id, sensor, ts::DATE AS date, avg({LINE_TOTAL}) AS soil_moisture
+FROM ({READ_SENSOR_FOLDER}) WHERE {_CURRENT} GROUP BY ALL
+"""
+
+SENSOR_FORCING_FROM_FILES = f"SELECT site_id, * EXCLUDE (site_id) FROM ({sensor_days(_WEATHER_DAYS, _SOIL_DAYS)})"
+
 _PRIMARY = f"SELECT * FROM ({READ_SENSOR_EXPORTS}) WHERE kind = 'export' AND {_CURRENT}"
 _BACKUP = f"SELECT * FROM ({READ_SENSOR_EXPORTS}) WHERE kind = 'backup' AND {_CURRENT}"
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamflow.operators import forcing, radiation, soil
+from loamflow.parallel import run_together
 from loamflow.plans.deployment import Deployment
-from loamflow.session import run_together
 from loamflow.sources.csv_tables import write_forcing_csv, write_forcing_per_sensor, write_table_csv
 from loamflow.sources.folders import output_folder, stage, stage_together
 

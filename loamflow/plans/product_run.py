@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.operators import audit, evapotranspiration, fleet, forcing, radiation
+from loamflow.parallel import run_together
 from loamflow.plans.deployment import Deployment
-from loamflow.session import run_together
 from loamflow.sources.folders import FileSystem, publishing
 
 INPUT_TABLES = ("sites", "stations", "station_readings", "sensors", "soil_lines", "sensor_readings", "backup_readings")

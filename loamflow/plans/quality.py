@@ -33,6 +33,11 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.delivery_quality(Deployment(spark, data_dir).sensor_readings)
 
 
+def clock_resets(spark: SparkSession, data_dir: str, max_delay_days: float = 30.0) -> DataFrame:
+    """Find readings stamped by a clock that was reset, each of which stretches a filled series by months."""
+    return audit.clock_resets(Deployment(spark, data_dir).sensor_readings, max_delay_days)
+
+
 def sampling_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each sensor really samples, beside the interval it was set to."""
     tables = Deployment(spark, data_dir)

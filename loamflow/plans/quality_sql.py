@@ -52,6 +52,13 @@ SELECT sensor, count(*) AS n_rows, count(*) - count(ts) AS n_no_time, count(ts)
 FROM arrivals GROUP BY sensor
 """
 
+CLOCK_RESETS = f"""
+SELECT sensor, ts::DATE AS date, count(*) AS n_readings, min(seq) AS first_seq, max(seq) AS last_seq,
+    min(clock) AS arrived_after
+FROM (SELECT *, max(ts) OVER (PARTITION BY sensor ORDER BY seq) AS clock FROM ({TIMED_READINGS}))
+WHERE clock > ts + INTERVAL 30 DAY GROUP BY ALL
+"""
+
 SAMPLING_INTERVAL_PROFILE = f"""
 WITH gaps AS (
     SELECT sensor, {seconds("lag(ts) OVER (PARTITION BY sensor ORDER BY ts)", "ts")} AS gap

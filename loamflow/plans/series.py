@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loamflow.functions.clock import LOCAL_ZONE, UTC
 from loamflow.operators import gapfill, probes
 from loamflow.operators.timegrid import sort_series
+from loamflow.parallel import run_together
 from loamflow.plans.deployment import Deployment
-from loamflow.session import run_together
 from loamflow.sources.csv_tables import hand_over, write_table_csv
 from loamflow.sources.folders import output_folder, stage
 
@@ -49,6 +49,11 @@ def missingness_by_sensor(spark: SparkSession, data_dir: str, output: str | None
     return report
 
 
+def backfill_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the two downloads' daily means where both have one, to tell how far the filled days can be trusted."""
+    return gapfill.backfill_agreement(Deployment(spark, data_dir).filled_series)
+
+
 def filled_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the filled daily series to one value per row, for charts and later analyses."""
     return gapfill.long_series(Deployment(spark, data_dir).filled_series)

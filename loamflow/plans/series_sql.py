@@ -39,6 +39,21 @@ def filled_series(primary: str, backup: str, keys: str = "sensor") -> str:
     """
 
 
+def bridged(long: str, key: str, max_days: str) -> str:
+    """A long daily table ``d`` with its short gaps interpolated."""
+    short = f"b.date - a.date - 1 <= {max_days}"
+    return f"""
+    WITH days AS ({long}), known AS (SELECT * FROM days WHERE value IS NOT NULL)
+    SELECT d.{key}, d.date, d.variable,
+        CASE WHEN d.value IS NOT NULL THEN d.value
+            WHEN {short} THEN a.value + (b.value - a.value) * (d.date - a.date) / (b.date - a.date) END AS value,
+        CASE WHEN d.value IS NOT NULL THEN d.source WHEN {short} THEN 'interpolated' ELSE 'missing' END AS source
+    FROM days d
+    ASOF LEFT JOIN known a ON d.{key} = a.{key} AND d.variable = a.variable AND d.date >= a.date
+    ASOF LEFT JOIN known b ON d.{key} = b.{key} AND d.variable = b.variable AND d.date <= b.date
+    """
+
+
 GAP_FILL_SENSORS = filled_series("FROM sensor_readings", BACKUP_VALUES)
 
 LUX_SERIES = f"SELECT sensor, date, lux, lux_primary, lux_backup, filled_lux, filled_day FROM ({GAP_FILL_SENSORS})"
@@ -55,27 +70,24 @@ FROM ({GAP_FILL_SENSORS}) GROUP BY sensor
 """
 
 _LONG = f"""
-WITH filled AS ({GAP_FILL_SENSORS})
-SELECT sensor, date, 'VWC1' AS variable, vwc1 AS value, filled_vwc1 AS restored FROM filled
-UNION ALL SELECT sensor, date, 'VWC2', vwc2, filled_vwc2 FROM filled
-UNION ALL SELECT sensor, date, 'LUX', lux, filled_lux FROM filled
+SELECT sensor, date, unnest(['VWC1', 'VWC2', 'LUX']) AS variable, unnest([vwc1, vwc2, lux]) AS value,
+    unnest([vwc1_primary, vwc2_primary, lux_primary]) AS recent,
+    unnest([vwc1_backup, vwc2_backup, lux_backup]) AS earlier
+FROM ({GAP_FILL_SENSORS})
 """
 
-FILLED_SERIES_LONG = f"SELECT * EXCLUDE (restored) FROM ({_LONG})"
-
-INTERPOLATE_DAILY_GAPS = f"""
-WITH days AS ({_LONG}), known AS (SELECT * FROM days WHERE value IS NOT NULL)
-SELECT d.sensor, d.date, d.variable,
-    CASE WHEN d.value IS NOT NULL THEN d.value
-        WHEN b.date - a.date <= 8 THEN a.value + (b.value - a.value) * (d.date - a.date) / (b.date - a.date)
-    END AS value,
-    CASE WHEN d.restored THEN 'backup' WHEN d.value IS NOT NULL THEN 'primary'
-        WHEN b.date - a.date <= 8 THEN 'interpolated' ELSE 'missing' END AS source
-FROM days d
-ASOF LEFT JOIN known a ON d.sensor = a.sensor AND d.variable = a.variable AND d.date >= a.date
-ASOF LEFT JOIN known b ON d.sensor = b.sensor AND d.variable = b.variable AND d.date <= b.date
+BACKFILL_AGREEMENT = f"""
+SELECT sensor, variable, count(value) - count(recent) AS n_filled_days, count(earlier - recent) AS n_shared_days,
+    avg(earlier - recent) AS bias, sqrt(avg((earlier - recent) ** 2)) AS rmse
+FROM ({_LONG}) GROUP BY ALL
 """
 
+FILLED_SERIES_LONG = f"SELECT sensor, date, variable, value FROM ({_LONG})"
+
+INTERPOLATE_DAILY_GAPS = bridged(
+    f"SELECT *, if(recent IS NULL, 'backup', 'primary') AS source FROM ({_LONG})", "sensor", max_days="7"
+)
+
 DEPTH_MEAN_MOISTURE = f"""
 SELECT *, (vwc1 + vwc2) / 2 AS vwc_mean FROM ({daily_means("FROM sensor_readings", date=SYDNEY_DATE)})
 """

@@ -15,7 +15,8 @@ _MEANS = "vwc1_primary, vwc2_primary, lux_primary, vwc1_backup, vwc2_backup, lux
 FILTER_LOCATION = """
 SELECT site_id, r.* FROM station_readings r JOIN sites s ON station_id = preferred_station
 WHERE NOT coalesce(isfinite(s.lat) AND isfinite(s.lon), false)
-    OR round_even(r.lat * 100, 0) = round_even(s.lat * 100, 0) AND round_even(r.lon * 100, 0) = round_even(s.lon * 100, 0)
+    OR round_even(r.lat * 100, 0) = round_even(s.lat * 100, 0)
+        AND round_even(r.lon * 100, 0) = round_even(s.lon * 100, 0)
 """
 
 NULL_SENTINELS = f"""

@@ -9,7 +9,8 @@ from loamflow.plans.weather_sql import STATION_HOURLY_GRID, merged_stations, wit
 _CLOCK = "max(ts) OVER (PARTITION BY sensor ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 STREAM_FILE_INGEST = f"""
-SELECT site_id, kind, file_name, max(file_id) AS file_id, count(*) AS n_copies, count(DISTINCT file_bytes) AS n_versions,
+SELECT site_id, kind, file_name, max(file_id) AS file_id,
+    count(*) AS n_copies, count(DISTINCT file_bytes) AS n_versions,
     arg_max(octet_length(file_bytes), file_id) AS n_bytes, arg_max(greatest(len(lines) - 1, 0), file_id) AS n_lines
 FROM ({DECODED_FILES}) GROUP BY site_id, kind, file_name
 """

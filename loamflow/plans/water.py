@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamflow.operators import evapotranspiration, fleet, gapfill, probes, storms, timegrid, water
+from loamflow.functions.clock import LOCAL_ZONE
+from loamflow.operators import evapotranspiration, fleet, gapfill, probes, radiation, storms, timegrid, water
 from loamflow.operators.atmosphere import ESTABLISHED_DURATION
-from loamflow.operators.weather import COMBINED_WEATHER
+from loamflow.operators.weather import COMBINED_WEATHER, clean_weather
+from loamflow.parallel import run_together
 from loamflow.plans.deployment import Deployment
-from loamflow.session import run_together
 from loamflow.sources.csv_tables import hand_over, read_daily_table, write_table_csv
 from loamflow.sources.folders import output_folder, stage
 
@@ -56,6 +57,17 @@ def sensor_et0(spark: SparkSession, data_dir: str) -> DataFrame:
     return Deployment(spark, data_dir).sensor_et0.drop("rain")
 
 
+def standard_et0(spark: SparkSession, data_dir: str, tz: str = LOCAL_ZONE) -> DataFrame:
+    """Compute each site's evapotranspiration per local day by the full FAO-56 procedure, comparable with published ET0.
+
+    Unlike ``daily_et0`` it uses the temperature range, measured pressure and the long-wave loss.
+    """
+    tables = Deployment(spark, data_dir)
+    hourly = clean_weather(tables.station_readings, tables.sites, "1 hour")
+    sunlight = fleet.with_site(radiation.capped_solar_radiation(tables.sensor_readings, tz=tz), tables.sensors)
+    return evapotranspiration.standard_et0(hourly, sunlight, tables.sites, tz)
+
+
 def monthly_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set rain, runoff, evapotranspiration and the change in stored water side by side per sensor and month."""
     tables = Deployment(spark, data_dir)
@@ -84,6 +96,12 @@ def rain_event_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return storms.storm_response(events, tables.sensor_readings, tables.sensor_stations)
 
 
+def unrecorded_rain(spark: SparkSession, data_dir: str, min_rise: float = 2.0) -> DataFrame:
+    """Find days on which a site's soil wetted up without rain in its forcing table, as a dead gauge leaves them."""
+    tables = Deployment(spark, data_dir)
+    return storms.unrecorded_rain(tables.day_values, stage(tables.weather_days), min_rise)
+
+
 def drydown_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how fast the soil at each sensor dries during every spell without rain."""
     tables = Deployment(spark, data_dir)

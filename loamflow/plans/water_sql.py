@@ -1,9 +1,24 @@
 """DuckDB statements of the results in ``water``."""
 
-from loamflow.plans.common_sql import DAY_VALUES, LAST_STATION_COPIES, TIMED_READINGS, finite, plausible, saturation
-from loamflow.plans.forcing_sql import SENSOR_FORCING
+from loamflow.plans.common_sql import (
+    DAY_VALUES,
+    LAST_STATION_COPIES,
+    SYDNEY_DATE,
+    TIMED_READINGS,
+    finite,
+    plausible,
+    saturation,
+)
+from loamflow.plans.forcing_sql import SENSOR_FORCING, STATION_FORCING
+from loamflow.plans.radiation_sql import CAPPED_SOLAR_RADIATION
 from loamflow.plans.series_sql import GAP_FILL_SENSORS
-from loamflow.plans.weather_sql import CLEAN_DAILY_WEATHER, GAP_FILL_WEATHER
+from loamflow.plans.weather_sql import (
+    CLEAN_DAILY_WEATHER,
+    GAP_FILL_WEATHER,
+    clean_grid,
+    merged_stations,
+    with_vapor_terms,
+)
 
 _ET0 = """
 (0.408e0 * delta * rn + gamma * (900 / nullif(t + 273, 0)) * u2 * (es - ea))
@@ -48,6 +63,37 @@ _SENSOR_TERMS = et0_terms(
 
 SENSOR_ET0 = f"SELECT sensor, site_id, date, rs, et0 FROM ({_SENSOR_TERMS})"
 
+STANDARD_ET0 = f"""
+WITH hourly AS (
+    SELECT *, bin_start AS ts FROM ({with_vapor_terms(merged_stations(clean_grid(LAST_STATION_COPIES, "1 HOUR")))})
+), weather AS (
+    SELECT site_id, {SYDNEY_DATE} AS date, min(air_temp) AS t_min, max(air_temp) AS t_max, (t_min + t_max) / 2 AS t,
+        coalesce(avg(vp), {saturation("t_min")}) AS ea, coalesce(avg(wind), 2) AS u2,
+        coalesce(avg(pressure), 101.3e0) AS kpa
+    FROM hourly GROUP BY site_id, date HAVING count(air_temp) >= 20
+), sunlight AS (
+    SELECT site_id, date, median(srad) AS srad
+    FROM ({CAPPED_SOLAR_RADIATION}) JOIN sensors USING (sensor) WHERE covered_s >= 72000 GROUP BY ALL
+), sun AS (
+    SELECT *, CASE WHEN isfinite(lat) AND abs(lat) <= 90 THEN radians(lat) END AS phi,
+        2 * pi() * dayofyear(date) / 365 AS season,
+        0.409e0 * sin(season - 1.39e0) AS tilt, acos(greatest(-1, least(1, -tan(phi) * tan(tilt)))) AS omega,
+        1440 / pi() * 0.082e0 * (1 + 0.033e0 * cos(season))
+            * (omega * sin(phi) * sin(tilt) + cos(phi) * cos(tilt) * sin(omega)) AS ra
+    FROM weather JOIN sites USING (site_id) LEFT JOIN sunlight USING (site_id, date)
+), terms AS (
+    SELECT *, coalesce(srad, 0.16e0 * sqrt(t_max - t_min) * ra) AS rs, 0.000665e0 * kpa AS gamma,
+        ({saturation("t_min")} + {saturation("t_max")}) / 2 AS es,
+        4098 * {saturation("t")} / (t + 237.3e0) ** 2 AS delta,
+        (0.75e0 + 2e-5 * 293 / 0.0065e0 * (1 - (kpa / 101.3e0) ** (1 / 5.26e0))) * ra AS clear_sky,
+        CASE WHEN clear_sky <> 0 THEN 0.77e0 * rs - 4.903e-9 * ((t_min + 273.16e0) ** 4 + (t_max + 273.16e0) ** 4) / 2
+            * (0.34e0 - 0.14e0 * ea ** 0.5) * (1.35e0 * greatest(0.3e0, least(1, rs / clear_sky)) - 0.35e0) END AS rn
+    FROM sun)
+SELECT site_id, date, t_min, t_max, ea, u2, ra, rs, srad IS NOT NULL AS rs_measured, {finite("rn")} AS rn,
+    {finite(_ET0)} AS et0
+FROM terms
+"""
+
 MONTHLY_WATER_BALANCE = f"""
 SELECT *, precipitation - runoff - (soil_end - soil_start) AS water_loss FROM (
     SELECT sensor, date_trunc('month', date)::DATE AS month, count(*) AS n_days, sum(precipitation) AS precipitation,
@@ -80,7 +126,8 @@ FROM weather d JOIN weather e ON e.site_id = d.site_id AND e.date <= d.date GROU
 """
 
 RAIN_EVENTS = f"""
-SELECT station_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_wet, sum(rain) AS total_mm, max(rain) AS peak_mm
+SELECT station_id, min(ts) AS start_ts, max(ts) AS end_ts,
+    count(*) AS n_wet, sum(rain) AS total_mm, max(rain) AS peak_mm
 FROM (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY station_id ORDER BY ts) AS storm FROM (
         SELECT *, ts > lag(ts) OVER (PARTITION BY station_id ORDER BY ts) + INTERVAL 6 HOUR AS opens
@@ -99,6 +146,17 @@ SELECT *, vwc_peak - vwc_before AS rise FROM (
     GROUP BY ALL)
 """
 
+UNRECORDED_RAIN = f"""
+WITH days AS ({DAY_VALUES}), forcing AS ({STATION_FORCING}), wettings AS (
+    SELECT a.site_id, a.date, count(*) AS n_sensors, count(*) FILTER (a.vwc - b.vwc >= 2) AS n_wetted,
+        avg(a.vwc - b.vwc) AS mean_rise
+    FROM days a JOIN days b ON a.sensor = b.sensor AND a.date = b.date + 1 GROUP BY ALL)
+SELECT w.*, today.precipitation FROM wettings w
+LEFT JOIN forcing today ON today.site_id = w.site_id AND today.date = w.date
+LEFT JOIN forcing yesterday ON yesterday.site_id = w.site_id AND yesterday.date = w.date - 1
+WHERE n_wetted >= 2 AND n_wetted > n_sensors / 2 AND greatest(today.precipitation, yesterday.precipitation, 0) = 0
+"""
+
 DRYDOWN_RATES = f"""
 WITH spells AS (
     SELECT site_id, min(date) AS start_date, max(date) AS end_date FROM (
@@ -113,7 +171,8 @@ GROUP BY ALL HAVING count(*) >= 4
 
 DEPTH_LAG = f"""
 WITH hourly AS (
-    SELECT sensor, date_trunc('hour', ts) AS bin_start, avg({plausible("vwc1")}) AS vwc1, avg({plausible("vwc2")}) AS vwc2
+    SELECT sensor, date_trunc('hour', ts) AS bin_start,
+        avg({plausible("vwc1")}) AS vwc1, avg({plausible("vwc2")}) AS vwc2
     FROM ({TIMED_READINGS}) GROUP BY ALL
 ), changes AS (
     SELECT a.sensor, a.bin_start, a.vwc1 - b.vwc1 AS shallow, a.vwc2 - b.vwc2 AS deep

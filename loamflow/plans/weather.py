@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamflow.operators import fleet, neighbours, stations, weather
+from loamflow.operators.neighbours import MAX_DISTANCE_M
 from loamflow.operators.timegrid import sort_series
+from loamflow.parallel import run_together
 from loamflow.plans.deployment import Deployment
-from loamflow.session import run_together
 from loamflow.sources.csv_tables import write_table_csv
 from loamflow.sources.folders import output_folder, publishing, stage
 
@@ -51,7 +52,7 @@ def ten_minute_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each site's two stations agree, to judge whether one may fill the other's gaps."""
+    """Measure how well each site's two stations agree, and so whether one may fill the other's gaps."""
     tables = Deployment(spark, data_dir)
     return weather.station_agreement(weather.pair_stations(tables.hourly_grid, tables.sites))
 
@@ -82,10 +83,18 @@ def quarantine_station_readings(spark: SparkSession, data_dir: str, output: str
     return stored.select("seq", "station_id", *stations.FAULTS)
 
 
-def neighbour_site_fill(spark: SparkSession, data_dir: str, max_distance_m: int = 50_000) -> DataFrame:
+def neighbour_site_fill(spark: SparkSession, data_dir: str, max_distance_m: int = MAX_DISTANCE_M) -> DataFrame:
     """Fill the daily weather that both of a site's stations missed from the nearest other site that has it."""
     tables = Deployment(spark, data_dir)
-    return neighbours.borrow_from_neighbours(tables.clean_weather, tables.sites, max_distance_m)
+    values = stage(neighbours.site_values(tables.clean_weather, tables.sites))
+    return neighbours.borrow_from_neighbours(values, max_distance_m)
+
+
+def gapless_daily_weather(spark: SparkSession, data_dir: str, max_distance_m: int = MAX_DISTANCE_M) -> DataFrame:
+    """Give each site weather for every calendar day, as a model run needs: its own, a neighbour's or interpolated."""
+    tables = Deployment(spark, data_dir)
+    values = stage(neighbours.site_values(tables.clean_weather, tables.sites))
+    return neighbours.complete_weather(values, max_distance_m)
 
 
 def readings_with_weather(spark: SparkSession, data_dir: str, max_age_hours: float = 1.0) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements of the results in ``weather``."""
 
 from loamflow.plans.common_sql import LAST_STATION_COPIES, finite, measured, not_nan, saturation
-from loamflow.plans.series_sql import calendar
+from loamflow.plans.series_sql import bridged, calendar
 
 AVERAGED = ("temp_primary", "temp_secondary", "pressure", "rh", "vp", "wind")
 _VALUES = "air_temp, pressure, rh, vp, wind, rain, es, vpd"
@@ -28,7 +28,7 @@ def clean_grid(readings: str, step: str) -> str:
 
 
 def merged_stations(grid: str, belongs: str = "true") -> str:
-    """The preferred station's values, else the fallback's; ``belongs`` further ties a grid row ``g`` to a site ``s``."""
+    """The preferred station's values, else the fallback's; ``belongs`` also ties a grid row ``g`` to a site ``s``."""
     values = f"s.site_id, bin_start, {', '.join(AVERAGED)}, rain"
     return f"""
     WITH g AS ({grid}),
@@ -125,12 +125,15 @@ SELECT a.site_id, b.site_id AS other_site_id, 2 * 6371000 * asin(sqrt(least(1, a
 FROM placed a JOIN placed b ON a.site_id <> b.site_id
 """
 
+_SITE_VALUES = f"""
+WITH weather AS ({CLEAN_DAILY_WEATHER})
+SELECT site_id, date, variable, value
+FROM (SELECT * FROM ({calendar("FROM weather", "site_id")}) LEFT JOIN weather USING (site_id, date))
+UNPIVOT INCLUDE NULLS (value FOR variable IN (air_temp, vp, wind, rain))
+"""
+
 NEIGHBOUR_SITE_FILL = f"""
-WITH weather AS ({CLEAN_DAILY_WEATHER}), cells AS (
-    SELECT site_id, date, variable, value
-    FROM (SELECT * FROM ({calendar("FROM weather", "site_id")}) LEFT JOIN weather USING (site_id, date))
-    UNPIVOT INCLUDE NULLS (value FOR variable IN (air_temp, vp, wind, rain))
-), offers AS (
+WITH cells AS ({_SITE_VALUES}), offers AS (
     SELECT near.site_id, date, variable, other_site_id AS donor_site_id, round(metres)::BIGINT AS distance_m, value
     FROM ({SITE_DISTANCES}) near JOIN cells ON cells.site_id = other_site_id
     WHERE value IS NOT NULL AND round(metres) <= 50000)
@@ -139,6 +142,14 @@ FROM cells LEFT JOIN offers USING (site_id, date, variable) WHERE cells.value IS
 QUALIFY row_number() OVER (PARTITION BY site_id, date, variable ORDER BY distance_m, donor_site_id) = 1
 """
 
+_WITH_BORROWED = f"""
+SELECT site_id, date, variable, coalesce(own.value, other.value) AS value,
+    if(own.value IS NULL, 'neighbour', 'measured') AS source
+FROM ({_SITE_VALUES}) own LEFT JOIN ({NEIGHBOUR_SITE_FILL}) other USING (site_id, date, variable)
+"""
+
+GAPLESS_DAILY_WEATHER = bridged(_WITH_BORROWED, "site_id", "if(d.variable = 'rain', 0, 7)")
+
 READINGS_WITH_WEATHER = f"""
 WITH weather AS ({LAST_STATION_COPIES}), matches AS (
     SELECT r.seq, w.ts AS station_ts, coalesce({measured("temp_secondary")}, {measured("temp_primary")}) AS air_temp,

@@ -1,13 +1,9 @@
-"""A Spark session suited to these jobs, and ways to keep all its cores busy."""
+"""A Spark session suited to these jobs. They also run in any other."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-Result = TypeVar("Result")
+from pyspark import SparkConf, SparkContext
+from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.app.name": "loamflow",
@@ -28,23 +24,8 @@ DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, then those given to ``spark-submit``, then ``DEFAULTS``."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    SparkContext._ensure_initialized(conf=conf)
-    return SparkSession.builder.config(map={**DEFAULTS, **dict(SparkConf().getAll()), **(settings or {})}).getOrCreate()
-
-
-def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, for work that costs far more than its bytes suggest.
-
-    Adaptive execution would merge such partitions, unless their number is given.
-    """
-    spark = table.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return table.repartition(tasks, *keys)
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in started]
+    chosen = dict(settings or {})
+    # What spark-submit was given can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    submitted = dict(SparkConf().getAll())
+    return SparkSession.builder.config(map=DEFAULTS | submitted | chosen).getOrCreate()

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamflow.parallel import spread
 from loamflow.schemas import Schema, ddl
-from loamflow.session import spread
 from loamflow.sources.folders import publishing
 
 MISSING = "NA"
@@ -40,6 +40,9 @@ _DIALECT = {
 # Quoted text may span lines, so a file is read by one task and must stay small.
 _ROWS_PER_FILE = 2_000_000
 
+# On a local disk Hadoop would put a hidden checksum file beside every small table, at twice the cost.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def write_table_csv(table: DataFrame, path: str) -> None:
     """Publish a folder of headed CSV files, with missing values as ``NA``. By name, the files keep the rows' order."""
@@ -73,7 +76,7 @@ def write_forcing_csv(forcing: DataFrame, path: str, keys: Sequence[str] = ("sit
         .sortWithinPartitions(*keys, "Date")
     )
     with publishing(forcing.sparkSession, path) as draft:
-        rows.write.partitionBy(*keys).csv(draft, header=True, emptyValue="")
+        rows.write.options(**_NO_CHECKSUM_FILES).partitionBy(*keys).csv(draft, header=True, emptyValue="")
 
 
 def write_forcing_per_sensor(forcing: DataFrame, path: str) -> None:

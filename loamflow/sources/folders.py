@@ -2,14 +2,14 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamflow.session import run_together
+from loamflow.parallel import run_together
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -45,12 +45,20 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def temporary_folder(self, parent: str) -> str:
-        """Make a new folder in ``parent`` that is removed when the application ends."""
-        folder = f"{parent}/staged-{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+    def new_scratch(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Make a new folder in ``parent``, and return it with a function that removes it.
+
+        If that is never called, the folder is removed when the application ends.
+        """
+        folder = self._path(f"{parent}/staged-{uuid4().hex}")
+        self._fs.mkdirs(folder)
+        self._fs.deleteOnExit(folder)
+
+        def remove() -> None:
+            self._fs.cancelDeleteOnExit(folder)
+            self._fs.delete(folder, True)
+
+        return folder.toString(), remove
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,16 +78,30 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
+def _stage(table: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    spark = table.sparkSession
+    parent = shared_folder(spark)
+    folder, remove = FileSystem(spark, parent).new_scratch(parent)
+    table.write.parquet(f"{folder}/rows")
+    return spark.read.schema(table.schema).parquet(f"{folder}/rows"), remove
+
+
 def stage(table: DataFrame) -> DataFrame:
-    """Compute a table once, into the shared folder, and read it from there.
+    """Compute a table once, into the shared folder, and read it from there until the application ends.
 
     Unlike a cache, the copy outlives executors, and it tells the optimizer the table's true size.
     """
-    spark = table.sparkSession
-    parent = shared_folder(spark)
-    path = f"{FileSystem(spark, parent).temporary_folder(parent)}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _stage(table)[0]
+
+
+@contextmanager
+def staged(table: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, but only for the length of a ``with`` block, as jobs that run batch after batch need."""
+    copy, remove = _stage(table)
+    try:
+        yield copy
+    finally:
+        remove()
 
 
 def stage_together(*tables: DataFrame) -> list[DataFrame]:

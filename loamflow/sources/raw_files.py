@@ -8,7 +8,7 @@ parsed, so that a large file is shared among tasks.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.missing import all_of, finite
@@ -20,8 +20,8 @@ from loamflow.functions.parsing import (
     parse_utc_time,
     split_cells,
 )
+from loamflow.parallel import spread
 from loamflow.schemas import SENSOR_MEASURES, SOIL_FILE_MEASURES, STATION_MEASURES
-from loamflow.session import spread
 
 Headers = Mapping[str, Sequence[str]]
 
@@ -158,11 +158,15 @@ def rain_gauges(files: DataFrame) -> DataFrame:
 
 
 def export_lines(files: DataFrame, probe: str = DEFAULT_PROBE) -> DataFrame:
-    """The data lines of the multi-sensor exports that have all five columns. Unreadable cells are null."""
+    """The data lines of the multi-sensor exports that have all five columns. Unreadable cells are null.
+
+    A line's place among the files serves as its ``seq``, the order of arrival.
+    """
     exports = files.where(F.col("kind").isin(*EXPORT_KINDS))
     cells = _cells(exports, _positions(export_headers(probe)), require_all=True)
     sensor = F.when(~F.col("sensor").isin("", "NA"), F.col("sensor"))
-    return _typed(cells, {"sensor": sensor, "ts": parse_utc_time("ts"), **_numbers(SENSOR_MEASURES)})
+    lines = _typed(cells, {"sensor": sensor, "ts": parse_utc_time("ts"), **_numbers(SENSOR_MEASURES)})
+    return lines.withColumn("seq", F.struct("file_id", "line_no"))
 
 
 def incomplete_exports(files: DataFrame, probe: str = DEFAULT_PROBE) -> DataFrame:
@@ -210,21 +214,19 @@ def skip_bad_files(lines: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Per kind of file and header text: how many files have it, and at which column positions."""
-    cells = (
-        decode_files(files)
-        .groupBy("kind", "header")
-        .agg(F.count("*").alias("files"))
-        .select("*", F.posexplode_outer("header").alias("index", "cell"))
-        .where(F.col("index").isNotNull())
-        .withColumn("position", F.col("index") + 1)
-    )
-    first_mention = F.array_position("header", F.col("cell")) == F.col("position")
-    headers = cells.groupBy("kind", F.col("cell").alias("header")).agg(
-        F.sum(F.when(first_mention, F.col("files"))).alias("n_files"),
-        F.sum(F.when(F.col("position") == 1, F.col("files"))).alias("n_opened"),
-        F.min("position").alias("min_position"),
-        F.max("position").alias("max_position"),
+    layouts = decode_files(files).groupBy("kind", "header").agg(F.count("header").alias("files"))
+    headed = layouts.groupBy("kind").agg(F.sum("files").alias("all_files"))
+    position = F.col("index") + 1
+    first_mention = F.array_position("header", F.col("cell")) == position
+    return (
+        layouts.select("*", F.posexplode("header").alias("index", "cell"))
+        .groupBy("kind", "cell")
+        .agg(
+            F.sum(F.when(first_mention, F.col("files"))).alias("n_files"),
+            F.min(position).alias("min_position"),
+            F.max(position).alias("max_position"),
+        )
+        .join(headed, "kind")
+        .withColumns({"header": F.col("cell"), "pct_files": F.col("n_files") * 100.0 / F.col("all_files")})
+        .select("kind", "header", "n_files", "pct_files", "min_position", "max_position")
     )
-    # Every headed file has exactly one first cell.
-    share = F.col("n_files") * 100.0 / F.sum("n_opened").over(Window.partitionBy("kind"))
-    return headers.select("kind", "header", "n_files", share.alias("pct_files"), "min_position", "max_position")

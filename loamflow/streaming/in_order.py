@@ -11,9 +11,9 @@ from loamflow.functions.missing import plausible_vwc
 from loamflow.operators.cleaning import identified
 from loamflow.operators.ordered import greatest, number_runs, over_earlier_rows, with_arrival_blocks
 from loamflow.operators.radiation import interval_energy, interval_since
-from loamflow.operators.timegrid import on_dates_of
+from loamflow.operators.timegrid import add_utc_date, on_dates_of
 from loamflow.schemas import SENSOR_DAY
-from loamflow.sources.folders import stage
+from loamflow.sources.folders import staged
 from loamflow.sources.store import UpsertTable
 from loamflow.streaming.job import LiveJob
 
@@ -41,7 +41,7 @@ class _ClockedJob(LiveJob):
         layout = {"sensor": "string", "clock": "timestamp_ntz"}
         self.clocks = UpsertTable(table.spark, f"{folder}/clocks", layout, ["sensor"])
 
-    def _judged(self, readings: DataFrame, batch_id: int) -> DataFrame:
+    def _with_clock(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Add the ``clock`` that each reading met on arrival, and whether it is ``accepted``."""
         blocked = with_arrival_blocks(identified(readings))
         clocks = self.clocks.read(before=batch_id)
@@ -60,12 +60,22 @@ class LiveSolarRadiation(_ClockedJob):
         days = UpsertTable(spark, f"{folder}/radiation_days", {**SENSOR_DAY, **_RADIATION_TOTALS}, SENSOR_DAY)
         super().__init__(folder, days)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("seq", "sensor", "ts", "lux")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        with staged(self._day_totals(batch, batch_id)) as added:
+            self._advance(batch_id, added)
+            earlier = on_dates_of(self.table.read(), added).join(added, list(SENSOR_DAY), "left_semi")
+            by_day = earlier.unionByName(added.drop("last_accepted")).groupBy(*SENSOR_DAY)
+            self.table.write(batch_id, by_day.agg(*[F.sum(total).alias(total) for total in _RADIATION_TOTALS]))
+
+    def _day_totals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         accepted = F.col("accepted")
-        timed = self._judged(batch, batch_id).withColumn("interval_s", F.when(accepted, interval_since("clock")))
-        added = stage(
-            interval_energy(timed)
-            .groupBy("sensor", F.to_date("ts").alias("date"))
+        timed = self._with_clock(batch, batch_id).withColumn("interval_s", F.when(accepted, interval_since("clock")))
+        return (
+            add_utc_date(interval_energy(timed))
+            .groupBy(*SENSOR_DAY)
             .agg(
                 F.coalesce(F.sum("energy"), F.lit(0.0)).alias("srad"),
                 F.count_if(accepted).alias("n_accepted"),
@@ -73,10 +83,6 @@ class LiveSolarRadiation(_ClockedJob):
                 F.max(F.when(accepted, F.col("ts"))).alias("last_accepted"),
             )
         )
-        self._advance(batch_id, added)
-        earlier = on_dates_of(self.table.read(), added).join(added, list(SENSOR_DAY), "left_semi")
-        totals = [F.sum(total).alias(total) for total in _RADIATION_TOTALS]
-        self.table.write(batch_id, earlier.unionByName(added.drop("last_accepted")).groupBy(*SENSOR_DAY).agg(*totals))
 
 
 class LiveDrySoilAlerts(_ClockedJob):
@@ -89,23 +95,26 @@ class LiveDrySoilAlerts(_ClockedJob):
         self.dry = dry
         self.recovered = recovered
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("seq", "sensor", "ts", "vwc1").where(plausible_vwc("vwc1").isNotNull())
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        spells = stage(self._spells(batch, batch_id))
-        self._advance(batch_id, spells)
-        still_open = (
-            self.table.read()
-            .where(F.col("closed_ts").isNull())
-            .join(spells.select("sensor").distinct(), "sensor")
-            .withColumns({"ts": F.col("opened_ts"), "level": F.lit("dry"), "block": F.lit(_BEFORE_ALL_BLOCKS)})
-        )
-        self.table.write(batch_id, self._alerts(spells.unionByName(still_open, allowMissingColumns=True)))
+        with staged(self._spells(batch, batch_id)) as spells:
+            self._advance(batch_id, spells)
+            # An alert that is still open takes part as a dry spell ahead of the batch.
+            still_open = (
+                self.table.read()
+                .join(spells.select("sensor").distinct(), "sensor", "left_semi")
+                .where(F.col("closed_ts").isNull())
+                .withColumns({"ts": F.col("opened_ts"), "level": F.lit("dry"), "block": F.lit(_BEFORE_ALL_BLOCKS)})
+            )
+            self.table.write(batch_id, self._alerts(spells.unionByName(still_open, allowMissingColumns=True)))
 
     def _spells(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's accepted readings, reduced to runs at one ``level``: dry, recovered or between."""
         vwc = F.col("vwc1")
         level = F.when(vwc < self.dry, "dry").when(vwc > self.recovered, "recovered").otherwise("between")
-        valid = batch.where(plausible_vwc(vwc).isNotNull())
-        accepted = self._judged(valid, batch_id).where("accepted").withColumn("level", level)
+        accepted = self._with_clock(batch, batch_id).where("accepted").withColumn("level", level)
         in_block = Window.partitionBy("sensor", "block").orderBy("seq")
         return (
             number_runs(accepted, F.lag("level").over(in_block) == F.col("level"), in_block)

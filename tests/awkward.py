@@ -2,13 +2,14 @@
 
 import math
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from random import Random
 
 from loamflow.schemas import SENSOR_MEASURES
 from loamflow.sources.raw_files import SENSOR_FILE_HEADERS, STATION_HEADERS, export_headers
 
 NON_VALUES = [None, None, math.nan, math.inf, -math.inf]
-JUNK_NUMBERS = ["", "NA", "NaN", "nan", "Inf", "12,5", "21f", "1d", "0x1p3", "1e999", "\t7", "7\n", "--", ".", "1e", "٣"]
+JUNK_NUMBERS = ["", "NA", "NaN", "nan", "Inf", "12,5", "21f", "1d", "0x1p3", "1e999", "\t7", "7\n", "-", ".", "1e", "٣"]
 JUNK_TIMES = [
     "clock not set",
     "2025",
@@ -47,6 +48,8 @@ REGISTER = [
 ]
 SENSORS = [*[entry[0] for entry in REGISTER], "WS-unlisted"]
 
+RESET_CLOCK = datetime(2025, 1, 1)
+
 # Both periods hold a change of the clocks in south-eastern Australia.
 PERIODS = [(datetime(2025, 3, 28), 19), (datetime(2025, 10, 3), 3)]
 
@@ -67,12 +70,12 @@ def _spoil(random: Random, value, instead: list, rate: float = 0.08):
 
 
 def _as_delivered(random: Random, rows: list[dict]) -> list[dict]:
-    """The rows in order of arrival, some late or without a time, under a ``seq`` with large gaps."""
+    """The rows in order of arrival, some late or without a true time, under a ``seq`` with large gaps."""
     rows = sorted(rows, key=lambda row: row["ts"] + timedelta(days=_spoil(random, 0, [1, 9])))
     seq = -(10**8)
     for row in rows:
         seq += random.choice([1, 1, 2, 10**5])
-        row.update(seq=seq, ts=_spoil(random, row["ts"], [None], 0.01))
+        row.update(seq=seq, ts=_spoil(random, row["ts"], [None, None, RESET_CLOCK], 0.01))
     random.shuffle(rows)
     return rows
 
@@ -139,7 +142,8 @@ def _in_both_units(random: Random, row: dict) -> dict:
     for column in ("vwc1", "vwc2"):
         percent = row.get(column)
         fraction = None if percent is None else _spoil(random, percent / 100, [0.25, 1])
-        values[column], values[f"{column}_frac"] = random.choice([(percent, None), (None, fraction), (percent, fraction)])
+        logged = random.choice([(percent, None), (None, fraction), (percent, fraction)])
+        values[column], values[f"{column}_frac"] = logged
     return values
 
 
@@ -219,8 +223,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for entry in [*REGISTER, ("WS-spare", 8, None, None, None)]
     ]
     checks = [
-        {"sensor": row["sensor"] or "WS-gone", "check_date": row["ts"].date(), "faulty": random.choice([True, False, None])}
-        for row in sensor_rows[::20]
+        {"sensor": row["sensor"] or "WS-gone", "check_date": row["ts"].date(), "faulty": verdict}
+        for row, verdict in zip(sensor_rows[::20], cycle([True, False, None]))
     ]
     return {
         "sites": [dict(zip(site_columns, site, strict=True)) for site in SITES],

@@ -9,7 +9,7 @@ from loamflow.sources import download_folder, raw_files
 from tests.support import assert_rows, at, csv_rows, day, table, write_tables
 
 STATION = (
-    '﻿\r\nCalculated Fallen Rain (mm),"Remark",Time,Air Temperature Secondary (°C),Time\r\n'
+    '\ufeff\r\nCalculated Fallen Rain (mm),"Remark",Time,Air Temperature Secondary (°C),Time\r\n'
     '2,"lid ""off"", wet",2025-03-01T00:00:00.000Z, -9999 ,ignored\r\n'
     "\r\n"
     '"5",,2025-03-02 00:00:00,20\r\n'
@@ -22,7 +22,8 @@ EXPORT = (
 ).encode("latin-1")
 SENSOR_FILES = {
     "WS-a.csv": (
-        b",Soil Moisture 2 (VWC),Calibrated Counts VWC 1\n2025-03-01 00:00:00,30,0.2\nNA,1,1\n2025-03-02 00:00:00,32,0.2\n"
+        b",Soil Moisture 2 (VWC),Calibrated Counts VWC 1\n"
+        b"2025-03-01 00:00:00,30,0.2\nNA,1,1\n2025-03-02 00:00:00,32,0.2\n"
     ),
     "WS-b.csv": b"Time,Soil Moisture 1 (VWC)\n2025-03-01 00:00:00,20\n2025-03-02 00:00:00,ERR\n",
     "WS-c.csv": b"Time,Soil Moisture 1 (VWC)\n",
@@ -55,7 +56,8 @@ def test_a_station_file_is_bound_by_its_own_header(spark, downloads):
 
 def test_an_export_is_latin_1_and_names_its_probe(spark, downloads):
     readings = download_folder.read_sensor_export(spark, f"{downloads}/1/export", probe="Acme")
-    assert_rows(readings.select("line_no", "sensor", "vwc1", "vwc2", "lux"), [(1, "WS-é", 20, 30, 12_000), (2, None, None, 30, None)])
+    expected = [(1, "WS-é", 20, 30, 12_000), (2, None, None, 30, None)]
+    assert_rows(readings.select("line_no", "sensor", "vwc1", "vwc2", "lux"), expected)
 
 
 def test_one_bad_cell_rejects_a_whole_sensor_file(spark, downloads):
@@ -70,7 +72,8 @@ def test_a_long_file_is_numbered_across_its_chunks(spark):
     count = 2 * raw_files.LINES_PER_CHUNK + 1
     lines = [f"{at('03-01') + timedelta(seconds=number)},{number}" for number in range(1, count + 1)]
     content = "\n".join(["Time,Wind Speed (m/s)", *lines]).encode()
-    readings = raw_files.station_lines(table(spark, "raw_files", [{"file_id": 1, "kind": "station", "file_bytes": content}]))
+    files = table(spark, "raw_files", [{"file_id": 1, "kind": "station", "file_bytes": content}])
+    readings = raw_files.station_lines(files)
     assert readings.count() == readings.where("wind = line_no").count() == count
 
 

@@ -44,7 +44,8 @@ def test_station_days_round_coordinates_half_to_even_and_skip_marks(spark, data_
     days = jobs.station_forcing(spark, data_dir, str(tmp_path))
     assert_rows(days.select(WEATHER), [(day("03-01"), 2.0, 12, 25, 1.2, 2), (day("03-02"), 0, None, None, None, None)])
     (file,) = (tmp_path / "station_forcing" / "site_id=1").glob("*.csv")
-    assert file.read_text().splitlines() == [HEADER, "0,2025-03-01,2.0,,12.0,25.0,,,,1.2,2.0,", "1,2025-03-02,0.0,,,,,,,,,"]
+    expected = [HEADER, "0,2025-03-01,2.0,,12.0,25.0,,,,1.2,2.0,", "1,2025-03-02,0.0,,,,,,,,,"]
+    assert file.read_text().splitlines() == expected
 
 
 def test_a_location_replaces_the_sites_only_when_whole(spark, data_dir):

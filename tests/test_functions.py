@@ -18,13 +18,15 @@ from tests.support import at, day
 
 
 def evaluate(spark, kind, values, expression):
-    return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(expression).collect()]
+    rows = spark.createDataFrame([(value,) for value in values], f"x {kind}")
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 @pytest.mark.parametrize("zone", ["Australia/Sydney", "America/St_Johns", "UTC"])
 def test_local_dates_follow_daylight_saving(spark, zone):
     starts = [at("03-08"), at("04-05"), at("10-04"), at("11-01")]
-    times = [start + timedelta(minutes=30 * step, microseconds=-early) for start in starts for step in range(96) for early in (0, 1)]
+    offsets = [timedelta(minutes=30 * step, microseconds=-early) for step in range(96) for early in (0, 1)]
+    times = [start + offset for start in starts for offset in offsets]
     expected = [ts.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).date() for ts in times]
     assert evaluate(spark, "timestamp_ntz", times, clock.local_date("x", zone)) == expected
 
@@ -38,10 +40,13 @@ def test_the_hour_that_the_sessions_zone_skips_is_an_ordinary_one(spark):
     times = [at("10-05 01:45"), at("10-05 02:15:00.5"), at("10-05 03:15")]
     start = F.expr("TIMESTAMP_NTZ '2025-10-05 01:00:00'")
     assert evaluate(spark, "timestamp_ntz", times, clock.seconds_between(start, "x")) == [2700, 4500.5, 8100]
-    assert evaluate(spark, "timestamp_ntz", times, clock.bin_start("x", "1 hour")) == [at(f"10-05 0{h}:00") for h in "123"]
+    hours = [at("10-05 01:00"), at("10-05 02:00"), at("10-05 03:00")]
+    assert evaluate(spark, "timestamp_ntz", times, clock.bin_start("x", "1 hour")) == hours
 
 
-@pytest.mark.parametrize(("step", "seconds"), [("10 mins", 600), ("1 hour", 3600), ("24 Hours", 86_400), ("1 day", 86_400)])
+@pytest.mark.parametrize(
+    ("step", "seconds"), [("10 mins", 600), ("1 hour", 3600), ("24 Hours", 86_400), ("1 day", 86_400)]
+)
 def test_steps_are_read_in_their_usual_spellings(step, seconds):
     assert clock.step_seconds(step) == seconds
 
@@ -75,16 +80,19 @@ def test_cells_come_back_as_a_csv_writer_wrote_them(spark, rows):
     text = io.StringIO()
     csv.writer(text).writerows(rows)
     cells = F.transform(parsing.split_cells("x"), parsing.cell_text)
-    assert evaluate(spark, "string", text.getvalue().splitlines(), cells) == [[c.strip(" ") for c in row] for row in rows]
+    trimmed = [[cell.strip(" ") for cell in row] for row in rows]
+    assert evaluate(spark, "string", text.getvalue().splitlines(), cells) == trimmed
 
 
 def test_near_positions_lie_in_touching_cells_also_at_the_pole_and_the_date_line(spark):
     random = Random(0)
-    pairs = [
-        tuple(value for _ in range(2) for value in (lat + random.uniform(-0.1, 0.1), (lon + random.gauss(0, width)) % 360 - 180))
-        for lat, lon, width in [(-35, 329, 0.1), (0, 0, 0.1), (89.9, 0, 90)] * 200
-    ]
-    near = spark.createDataFrame(pairs, "a double, b double, c double, d double").where(geo.great_circle_m(*"abcd") < 9000)
+
+    def somewhere_near(lat, lon, width):
+        return lat + random.uniform(-0.1, 0.1), (random.gauss(lon, width) + 180) % 360 - 180
+
+    areas = [(-35, 149, 0.1), (0, 180, 0.1), (89.9, 0, 90)]
+    pairs = [(*somewhere_near(*area), *somewhere_near(*area)) for area in areas * 200]
+    near = spark.createDataFrame(pairs, list("abcd")).where(geo.great_circle_m(*"abcd") < 9000)
     around = geo.cells_around(geo.grid_cell("a", "b", 9000.0), (-1, 0, 1))
     found = near.select(F.array_contains(around, geo.grid_cell("c", "d", 9000.0))).collect()
     assert len(found) > 100

@@ -20,7 +20,8 @@ BACKUP = records(
 
 
 def fill(spark, primary, backup=(), **options):
-    return gapfill.gap_fill_sensors(table(spark, "sensor_readings", primary), table(spark, "backup_readings", backup), **options)
+    downloads = table(spark, "sensor_readings", primary), table(spark, "backup_readings", backup)
+    return gapfill.gap_fill_sensors(*downloads, **options)
 
 
 def test_the_backup_fills_only_within_the_primary_span(spark):

@@ -31,7 +31,9 @@ from tests.support import (
 )
 
 
-@pytest.mark.parametrize("numbers", [[], [5], [-(2**63), -1, 0, 1, 2**63 - 1], [1, 2, 10**6, 10**6 + 1, 10**6 + 2, 10**15]])
+@pytest.mark.parametrize(
+    "numbers", [[], [5], [-(2**63), -1, 0, 1, 2**63 - 1], [1, 2, 10**6, 10**6 + 1, 10**6 + 2, 10**15]]
+)
 def test_deliveries_hold_every_row_once_and_in_order(spark, numbers):
     rows = table(spark, "sensor_readings", [{"seq": number} for number in numbers])
 
@@ -89,7 +91,8 @@ def test_forcing_tables_are_renumbered_gained_and_withdrawn(spark, tmp_path):
 
     def apply(batch_id, rain, lines):
         readings = table(spark, "station_readings", [{"station_id": 7, "ts": at(ts), "rain": 5} for ts in rain])
-        forcing.apply(batch_id, readings, table(spark, "soil_lines", records("file_name line_no time_text vwc1 vwc2", *lines)))
+        soil_lines = table(spark, "soil_lines", records("file_name line_no time_text vwc1 vwc2", *lines))
+        forcing.apply(batch_id, readings, soil_lines)
         return forcing.read().select("sensor", F.dayofmonth("date").alias("day"), "row_index", "runoff")
 
     first_lines = [("WS-a.csv", 1, "2025-03-01 00:00:00", 1, 1), ("WS-a.csv", 2, "2025-03-02 00:00:00", 2, 2)]

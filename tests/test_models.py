@@ -2,7 +2,7 @@
 
 import math
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -67,7 +67,8 @@ def test_coherent_groups_are_those_of_comparing_every_pair(spark, data_root, sca
     data_dir = str(data_root / scale)
     days = run_sql(DAY_VALUES, data_dir).to_pandas()
     site = dict(zip(days["sensor"], days["site_id"], strict=True))
-    near = {(row["site_id"], row["other_site_id"]) for row in run_sql(SITE_DISTANCES, data_dir).to_pylist() if row["metres"] <= 15_000}
+    near_sites = run_sql(f"FROM ({SITE_DISTANCES}) WHERE metres <= 15000", data_dir).to_pylist()
+    near = {(row["site_id"], row["other_site_id"]) for row in near_sites}
     correlation = days.pivot(index="date", columns="sensor", values="vwc").corr(min_periods=14)
     links = [
         (a, b)
@@ -75,7 +76,7 @@ def test_coherent_groups_are_those_of_comparing_every_pair(spark, data_root, sca
         if (site[a] == site[b] or (site[a], site[b]) in near) and correlation.at[a, b] >= 0.95
     ]
     groups = linked_sets([*links, *[(sensor,) for sensor in site]])
-    expected = [(sensor, min(group), len(group), len({site[other] for other in group})) for sensor, group in groups.items()]
+    expected = [(sensor, min(group), len(group), len(set(map(site.get, group)))) for sensor, group in groups.items()]
 
     tables = Deployment(spark, data_dir)
     assert_rows(coherence.coherent_groups(tables.day_values, tables.sites, sensors_per_tile), sorted(expected))
@@ -101,7 +102,7 @@ def test_links_need_nearness_shared_days_and_variation(spark):
 def test_components_span_long_chains_and_stars(spark, edges_per_task):
     nodes = list(range(400))
     Random(4).shuffle(nodes)
-    edges = [*zip(nodes[:249], nodes[1:250], strict=True), *[(nodes[250], leaf) for leaf in nodes[251:398]], tuple(nodes[398:])]
+    edges = [*pairwise(nodes[:250]), *[(nodes[250], leaf) for leaf in nodes[251:398]], tuple(nodes[398:])]
     labels = graph.connected_components(spark.createDataFrame(edges, "left bigint, right bigint"), edges_per_task)
     found = frame(labels).groupby("component")["node"].apply(sorted)
     assert sorted(found) == sorted(sorted(part) for part in (nodes[:250], nodes[250:398], nodes[398:]))
@@ -203,7 +204,8 @@ def test_the_forecast_beats_no_change(spark, sample_dir, tmp_path):
     result = models.moisture_forecast(spark, sample_dir, str(tmp_path))
     rows = f"""
     WITH days AS ({DAY_VALUES})
-    SELECT a.sensor, a.date, if(a.date < DATE '2025-04-12', 'train', 'test') AS split, b.vwc AS previous, a.vwc AS actual
+    SELECT a.sensor, a.date, if(a.date < DATE '2025-04-12', 'train', 'test') AS split,
+        b.vwc AS previous, a.vwc AS actual
     FROM days a JOIN days b ON a.sensor = b.sensor AND a.date = b.date + 1
     """
     assert_same_rows(result.drop("predicted"), run_sql(rows, sample_dir))
@@ -261,7 +263,8 @@ def test_fault_scores_beat_the_share_of_missing_readings(spark, sample_dir, tmp_
 
     assert area("score") > max(0.9, area("baseline"))
     (report,) = csv_rows(tmp_path / "fault_accuracy")
-    assert [float(report["auc"]), float(report["baseline_auc"])] == pytest.approx([area("score"), area("baseline")], abs=1e-3)
+    reported = [float(report["auc"]), float(report["baseline_auc"])]
+    assert reported == pytest.approx([area("score"), area("baseline")], abs=1e-3)
 
 
 def test_test_verdicts_do_not_train_the_classifier(spark, awkward_dir, tmp_path):
@@ -283,7 +286,8 @@ def test_planted_drift_and_shifts_are_removed_and_healthy_probes_left_alone(spar
         measured = true + planted.get(sensor, 0)
         present = days[random.random(120) < 0.9]
         site_id = 2 if number == 7 else 1
-        rows += [(site_id, sensor, 1, day("03-01") + timedelta(days=int(n)), float(measured[n]), True, float(true[n])) for n in present]
+        for n in present.tolist():
+            rows.append((site_id, sensor, 1, day("03-01") + timedelta(n), float(measured[n]), True, float(true[n])))
     layout = "site_id bigint, sensor string, depth int, date date, vwc double, comparable boolean, true_vwc double"
     probe_days = spark.createDataFrame(rows, layout)
 

@@ -49,7 +49,8 @@ def test_six_hours_exactly_neither_end_a_storm_nor_make_an_outage(spark):
 def test_the_deficit_is_limited_every_day(spark):
     days = [(50.0, 0.0), (50.0, 0.0), (None, 9.0), (0.0, 10.0), (1.0, 99.0), (2.0, 0.0)]
     rows = [("WS-a", day(f"03-0{number}"), *values) for number, values in enumerate(days, 1)]
-    deficits = water.soil_water_deficit(spark.createDataFrame(rows[::-1], "sensor string, date date, et0 double, rain double"))
+    layout = "sensor string, date date, et0 double, rain double"
+    deficits = water.soil_water_deficit(spark.createDataFrame(rows[::-1], layout))
     in_order = deficits.orderBy("date").collect()
     assert [row.deficit_mm for row in in_order] == [50, 60, 60, 50, 0, 2]
     assert [row.date for row in in_order if row.carried] == [day("03-03")]
@@ -72,7 +73,8 @@ def test_estimated_quantiles_are_within_a_hundredth_of_their_rank(spark, any_dir
         for estimate, share in [(row.p05, 0.05), (row.p50, 0.5), (row.p95, 0.95)]:
             slack = 0.01 * len(values) + 1
             assert estimate in values
-            assert bisect_left(values, estimate) + 1 - slack <= share * len(values) <= bisect_right(values, estimate) + slack
+            lowest_rank, highest_rank = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            assert lowest_rank - slack <= share * len(values) <= highest_rank + slack
 
 
 def test_estimated_activity_is_within_five_percent(spark, any_dir):
@@ -82,7 +84,8 @@ def test_estimated_activity_is_within_five_percent(spark, any_dir):
             SELECT sensor, ts, ts::DATE AS date
             FROM (SELECT sensor, ts FROM sensor_readings UNION ALL SELECT sensor, ts FROM backup_readings)
             WHERE sensor IS NOT NULL AND ts IS NOT NULL)
-        SELECT date, count(*) AS n_rows, count(DISTINCT sensor) AS n_sensors, count(DISTINCT (sensor, ts)) AS n_readings,
+        SELECT date, count(*) AS n_rows,
+            count(DISTINCT sensor) AS n_sensors, count(DISTINCT (sensor, ts)) AS n_readings,
             (SELECT count(DISTINCT sensor) FROM pooled WHERE date BETWEEN p.date - 6 AND p.date) AS n_sensors_7d
         FROM pooled p GROUP BY date ORDER BY date
         """,

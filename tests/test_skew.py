@@ -69,7 +69,7 @@ def test_the_as_of_join_matches_a_search_of_all_states(spark, tolerance, rows_pe
         return at("03-01") + timedelta(minutes=30 * random.randrange(200))
 
     states = sorted({(random.choice([1, 2]), moment()) for _ in range(60)})
-    probes = [(seq, random.choice([1, 2, 3, None]), random.choice([moment(), states[9][1], None])) for seq in range(900)]
+    probes = [(n, random.choice([1, 2, 3, None]), random.choice([moment(), states[9][1], None])) for n in range(900)]
     joined = joins.as_of_join(
         spark.createDataFrame(probes, "seq bigint, key int, ts timestamp_ntz"),
         spark.createDataFrame(states, "key int, ts timestamp_ntz"),

@@ -1,31 +1,45 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loamflow.plans import steps
 from loamflow.plans.catalog import jobs, statement
 from tests.support import assert_same_rows, run_sql, write_tables
 
-STATED = [job for job in jobs().values() if statement(job)]
-WHOLE_JOBS = [job for job in jobs().values() if job.__module__ != steps.__name__]
+JOBS = jobs()
+STATED = [name for name, job in JOBS.items() if statement(job)]
+WHOLE = [name for name, job in JOBS.items() if job.__module__ != steps.__name__]
 
 
-def name_of(job):
-    return job.__name__
+@pytest.fixture(scope="module")
+def folders(awkward_dir, sample_dir, tmp_path_factory):
+    return {"awkward": awkward_dir, "sample": sample_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
 
 
-@pytest.mark.parametrize("job", STATED, ids=name_of)
-def test_on_awkward_tables(spark, awkward_dir, job):
-    expected = run_sql(statement(job), awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(job(spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The results of the selected cases, computed a few at a time, as one small job leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name, tables):
+        return JOBS[name](spark, folders[tables]).toArrow()
 
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("job", [job for job in WHOLE_JOBS if job in STATED], ids=name_of)
-def test_on_sample_deployment(spark, sample_dir, job):
-    assert_same_rows(job(spark, sample_dir), run_sql(statement(job), sample_dir))
+
+@pytest.mark.parametrize(
+    ("name", "tables"), [(name, "awkward") for name in STATED] + [(name, "sample") for name in STATED if name in WHOLE]
+)
+def test_the_result_is_as_stated(results, folders, name, tables):
+    expected = run_sql(statement(JOBS[name]), folders[tables])
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("job", [job for job in WHOLE_JOBS if job not in STATED], ids=name_of)
-def test_models_and_sketches_accept_empty_tables(spark, tmp_path, job):
-    assert job(spark, write_tables(tmp_path)).collect() == []
+@pytest.mark.parametrize(("name", "tables"), [(name, "empty") for name in WHOLE])
+def test_empty_tables_give_an_empty_result(results, name, tables):
+    assert results[name, tables].result().num_rows == 0

@@ -54,7 +54,8 @@ def test_a_failed_write_leaves_the_published_table_and_a_good_one_keeps_it_aside
 
 def test_a_daily_table_survives_csv_exactly(spark, tmp_path):
     schema = {"sensor": "string", "date": "date", "ts": "timestamp_ntz", "lux": "double", "filled": "boolean"}
-    names = ["NA", "", " ", " a ", "a,b", '"', '""', 'a"b', "é°日", "#x", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\ta", "\0"]
+    names = ["NA", "", " ", " a ", "a,b", '"', '""', 'a"b', "é°日", "#x", "\\", '\\"']
+    names += ["a\nb", "a\r\nb", "a\rb", "\ta", "\0"]
     values = [None, 0.0, 1e-300, 0.1 + 0.2, 1.7976931348623157e308]
     rows = [
         (name, day("10-05"), at("10-05 02:30:00.000001"), values[number % 5], [True, False, None][number % 3])

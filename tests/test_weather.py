@@ -10,12 +10,14 @@ from loamflow.plans import series, water, weather
 from loamflow.plans.deployment import Deployment
 from loamflow.plans.water_sql import DAILY_ET0
 from loamflow.plans.weather_sql import NEIGHBOUR_SITE_FILL
+from loamflow.sources.folders import stage
 from tests.support import (
     arrow_table,
     assert_rows,
     assert_same_rows,
     at,
     csv_rows,
+    day,
     records,
     run_sql,
     write_tables,
@@ -41,7 +43,11 @@ def test_the_preferred_station_wins_even_with_a_dead_gauge(spark, data_dir, tmp_
     combined = weather.gap_fill_weather(spark, data_dir, str(tmp_path))
     assert_rows(
         combined.select("bin_start", "air_temp", "vp", "vpd", "rain"),
-        [(at("03-01"), 20, 1.4, 0.938281, 2), (at("03-02"), 20, 1.169141, 1.169141, 0), (at("03-03"), 10, 1.4, -0.172037, 7)],
+        [
+            (at("03-01"), 20, 1.4, 0.938281, 2),
+            (at("03-02"), 20, 1.169141, 1.169141, 0),
+            (at("03-03"), 10, 1.4, -0.172037, 7),
+        ],
     )
     written = [(row["bin_start"][:10], row["wind"]) for row in csv_rows(tmp_path / "combined_weather")]
     assert written == [("2025-03-01", "NA"), ("2025-03-02", "NA"), ("2025-03-03", "NA")]
@@ -63,7 +69,8 @@ def test_the_step_is_free_and_any_measure_may_be_absent(spark, data_dir):
 def test_every_reading_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     faults = weather.quarantine_station_readings(spark, awkward_dir, str(tmp_path))
     accepted, quarantined = (spark.read.parquet(f"{tmp_path}/validated/{name}") for name in ("accepted", "quarantine"))
-    assert_same_rows(accepted.union(quarantined.select(accepted.columns)), Deployment(spark, awkward_dir).station_readings)
+    together = accepted.union(quarantined.select(accepted.columns))
+    assert_same_rows(together, Deployment(spark, awkward_dir).station_readings)
     assert_same_rows(quarantined.select(faults.columns), faults)
 
 
@@ -80,8 +87,9 @@ def test_a_widening_search_finds_the_same_donors_among_crowded_sites(spark, tmp_
     ]
     data_dir = write_tables(tmp_path, sites=sites, station_readings=readings)
     tables = Deployment(spark, data_dir)
-    assert len(neighbours.search_radii(tables.sites, 50_000, sites_per_cell=12)) > 2
-    borrowed = neighbours.borrow_from_neighbours(tables.clean_weather, tables.sites, sites_per_cell=12)
+    values = stage(neighbours.site_values(tables.clean_weather, tables.sites))
+    assert len(neighbours.search_radii(values, 50_000, sites_per_cell=12)) > 2
+    borrowed = neighbours.borrow_from_neighbours(values, sites_per_cell=12)
     assert_same_rows(borrowed, run_sql(NEIGHBOUR_SITE_FILL, data_dir))
 
 
@@ -103,10 +111,26 @@ def test_evapotranspiration(spark, inputs, duration, expected):
     assert_rows(atmosphere.evapotranspiration_terms(days, duration).select("rs", "et0"), [expected])
 
 
+STANDARD_DAY = "lat double, date date, t_min double, t_max double, ea double, u2 double, pressure double, rs double"
+
+
+def test_the_standard_procedure_gives_the_guidelines_example_for_brussels(spark):
+    days = spark.createDataFrame([(50.8, day("07-06"), 12.3, 21.5, 1.409, 2.078, 100.1, 22.07)], STANDARD_DAY)
+    result = atmosphere.standard_evapotranspiration(days).first()
+    assert [result.ra, result.rn, result.et0] == pytest.approx([41.09, 13.28, 3.88], abs=0.01)
+
+
+def test_the_standard_procedure_gives_the_guidelines_example_from_temperatures_alone(spark):
+    days = spark.createDataFrame([(45.72, day("07-15"), 14.8, 26.6, None, None, 99.0, None)], STANDARD_DAY)
+    result = atmosphere.standard_evapotranspiration(days).first()
+    assert [result.rs, result.et0] == pytest.approx([22.29, 4.56], abs=0.01)
+
+
 def test_evapotranspiration_runs_from_the_tables_that_the_gap_fills_wrote(spark, awkward_dir, tmp_path):
     series.gap_fill_sensors(spark, awkward_dir, str(tmp_path))
     weather.gap_fill_weather(spark, awkward_dir, str(tmp_path))
     register_only = write_tables(tmp_path / "in", sensors=pq.read_table(f"{awkward_dir}/sensors.parquet").to_pylist())
-    days = water.daily_et0(spark, register_only, str(tmp_path), f"{tmp_path}/lux_series", f"{tmp_path}/combined_weather")
+    inputs = {"light_input": f"{tmp_path}/lux_series", "weather_input": f"{tmp_path}/combined_weather"}
+    days = water.daily_et0(spark, register_only, str(tmp_path), **inputs)
     assert_same_rows(days, run_sql(DAILY_ET0, awkward_dir))
     assert len(csv_rows(tmp_path / "daily_et0")) == days.count()
