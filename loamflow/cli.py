@@ -6,10 +6,23 @@ import logging
 from collections.abc import Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
+
 from loamflow.plans.catalog import Job, jobs
-from loamflow.schemas import SchemaError
 from loamflow.session import build_session
 
+_OPTION_HELP = {
+    "output": "folder to write to; default: a new one in spark.checkpoint.dir",
+    "station_input": "Parquet table to read in place of station_readings",
+    "sensor_input": "Parquet table to read in place of the job's sensor lines or readings",
+    "primary_input": "Parquet table to read in place of sensor_readings",
+    "backup_input": "Parquet table to read in place of backup_readings",
+    "light_input": "the CSV table lux_series",
+    "weather_input": "the CSV table combined_weather",
+    "downloads": "folder of CSV files to read in place of raw_files",
+    "files_per_batch": "most input files in a micro-batch; default: all that have landed",
+}
+
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
@@ -19,7 +32,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if kind is bool:
             command.add_argument(flag, action="store_true")
         else:
-            shown = None if option.default is None else f"default: {option.default}"
+            shown = _OPTION_HELP.get(option.name) if option.default is None else f"default: {option.default}"
             command.add_argument(flag, type=kind, default=option.default, help=shown)
     command.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table, without a preview")
 
@@ -44,12 +57,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("loamflow").setLevel(logging.INFO)
 
-    spark = build_session()
     try:
-        result = job(spark, **options)
-    except SchemaError as fault:
+        result = job(build_session(), **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(truncate=False)
+    except (ValueError, AnalysisException) as fault:
         parser.exit(1, f"{parser.prog}: {fault}\n")
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=False)

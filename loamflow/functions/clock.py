@@ -5,6 +5,7 @@ Nothing here depends on the session's time zone. That rules out ``date_trunc`` a
 """
 
 import re
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,10 +35,18 @@ def hour_number(ts: ColumnLike) -> Column:
     return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
 
 
+def _check_zone(tz: str) -> None:
+    try:
+        ZoneInfo(tz)
+    except ZoneInfoNotFoundError:
+        raise ValueError(f"unknown time zone {tz!r}") from None
+
+
 def local_date(ts: ColumnLike, tz: str) -> Column:
     """The calendar date of a UTC time in the zone ``tz``, with daylight saving."""
     if tz == UTC:
         return F.to_date(ts)
+    _check_zone(tz)
     # from_utc_timestamp looks the zone up once per task; convert_timezone would do so for each row.
     since_epoch = as_column(ts) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     shifted = F.from_utc_timestamp(F.timestamp_seconds(since_epoch.cast("long")), tz)

@@ -16,8 +16,7 @@ class ReadingArchive:
     def merge(self, download: DataFrame, primary: bool) -> None:
         """Upsert a download, rewriting only the months that it reaches. Primary values outrank others."""
         stored = self.table.read(months=months_of(identified(download)))
-        version = max(self.table.batch_ids(), default=-1) + 1
-        self.table.write(version, settle(stored.unionByName(claims(download, primary))))
+        self.table.write(self.table.next_batch_id(), settle(stored.unionByName(claims(download, primary))))
 
     def read(self) -> DataFrame:
         """The archived readings, each with the ``source`` that held it."""

@@ -1,4 +1,4 @@
-"""A table's history cut into successive deliveries, to load a stored product in bounded steps."""
+"""A growing table cut into successive deliveries, to load a stored product in bounded steps."""
 
 from itertools import pairwise
 
@@ -8,17 +8,26 @@ from pyspark.sql import functions as F
 _BUCKET_BITS = 14
 
 
-def in_ranges(table: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """The table cut into ``parts`` ascending, equally wide ranges of an integer column."""
-    low, high = (bound or 0 for bound in table.agg(F.min(column), F.max(column)).first())
-    starts = [low + (high + 1 - low) * part // parts for part in range(parts + 1)]
-    return [table.where(F.col(column).between(start, following - 1)) for start, following in pairwise(starts)]
+def arrived_after(readings: DataFrame, seq: int | None) -> DataFrame:
+    """The readings with a higher ``seq``; without one, all."""
+    return readings if seq is None else readings.where(F.col("seq") > seq)
 
 
-def in_halves(table: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The half of the rows, rounded down, that is lowest in a unique integer column, and the rest.
+def in_ranges(table: DataFrame, column: str, parts: int) -> dict[int, DataFrame]:
+    """The table cut into up to ``parts`` equally wide ranges of an integer column, by their ascending upper ends."""
+    if parts < 1:
+        raise ValueError("there must be at least one batch")
+    low, high = table.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return {}
+    starts = sorted({low + (high + 1 - low) * part // parts for part in range(parts + 1)})
+    return {beyond - 1: table.where(F.col(column).between(start, beyond - 1)) for start, beyond in pairwise(starts)}
 
-    The cut is found without sorting: each pass counts a bounded number of buckets and descends into one.
+
+def end_of_lower_half(table: DataFrame, column: str) -> int:
+    """The value of a unique integer column up to which lie half of the rows, rounded down.
+
+    It is found without sorting: each pass counts a bounded number of buckets and descends into one.
     """
     count, low, high = table.agg(F.count("*"), F.min(column), F.max(column)).first()
     below = count // 2
@@ -34,4 +43,4 @@ def in_halves(table: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
                 low, high = first, last
                 break
             below -= size
-    return table.where(F.col(column) < low), table.where(F.col(column) >= low)
+    return low - 1 if count else -(2**63)

@@ -1,8 +1,11 @@
 """The per-sensor forcing tables, kept current as station readings arrive and sensor files grow."""
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamflow.incremental.deliveries import arrived_after, in_ranges
 from loamflow.operators.forcing import pool_weather_totals, sensor_forcing, site_weather_totals, weather_days
 from loamflow.operators.soil import daily_soil_moisture, date_soil_lines, file_day_totals
 from loamflow.parallel import run_together
@@ -13,6 +16,7 @@ from loamflow.sources.store import AppendTable, UpsertTable
 
 _WEATHER_TOTALS = {
     "batch_id": "bigint",
+    "last_seq": "bigint",
     **SITE_DAY,
     **doubles("min_temperature", "max_temperature", "rain_sum", "vp_sum", "wind_sum"),
     "vp_count": "bigint",
@@ -26,6 +30,7 @@ _SOIL_TOTALS = {
     "n_totals": "bigint",
     "n_faults": "bigint",
     "first_bad_line": "bigint",
+    "last_line": "bigint",
 }
 _FORCING = {"sensor": "string", "site_id": "bigint", **FORCING}
 
@@ -46,7 +51,8 @@ class StoredForcing:
         if batch_id in self.forcing.batch_ids():
             return
         batch = F.lit(batch_id).cast("bigint")
-        new_weather = site_weather_totals(station_readings, self.sites).withColumn("batch_id", batch)
+        marks = {"batch_id": batch, "last_seq": station_readings.agg(F.max("seq")).scalar()}
+        new_weather = site_weather_totals(station_readings, self.sites).withColumns(marks)
         new_soil = file_day_totals(date_soil_lines(soil_lines.where(is_sensor_file()))).withColumn("batch_id", batch)
         run_together(
             self.spark, lambda: self.weather.write(batch_id, new_weather), lambda: self.soil.write(batch_id, new_soil)
@@ -58,6 +64,22 @@ class StoredForcing:
         with staged(by_weather.unionByName(by_soil).distinct()) as affected:
             self.forcing.write(batch_id, self._tables_of(affected), withdraw=affected)
 
+    def catch_up(self, station_readings: DataFrame, soil_lines: DataFrame, batches: int) -> None:
+        """Apply, in up to ``batches`` deliveries, the readings and lines of two growing tables that are still new."""
+        no_readings, no_lines = station_readings.limit(0), soil_lines.limit(0)
+        half_applied = self.forcing.next_batch_id()
+        if half_applied in (self.weather.last_batch_id(), self.soil.last_batch_id()):
+            self.apply(half_applied, no_readings, no_lines)
+        if self.forcing.batch_ids():
+            station_readings = arrived_after(station_readings, self.weather.read().agg(F.max("last_seq")).first()[0])
+            file_ends = self.soil.read().groupBy("file_name").agg(F.max("last_line").alias("last_line"))
+            marked = soil_lines.where(is_sensor_file()).join(file_ends, "file_name", "left")
+            soil_lines = marked.where("last_line IS NULL OR line_no > last_line").drop("last_line")
+
+        cuts = in_ranges(station_readings, "seq", batches).values(), in_ranges(soil_lines, "line_no", batches).values()
+        for readings, lines in zip_longest(*cuts):
+            self.apply(self.forcing.next_batch_id(), readings or no_readings, lines or no_lines)
+
     def read(self) -> DataFrame:
         """The forcing tables over all input applied so far."""
         return self.forcing.read()

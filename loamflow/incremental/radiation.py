@@ -23,9 +23,9 @@ class StoredRadiation:
     def __init__(self, spark: SparkSession, folder: str):
         self.days = UpsertTable(spark, f"{folder}/radiation_days", _DAYS, SENSOR_DAY)
 
-    def load(self, readings: DataFrame) -> None:
-        """Store the days of the first delivery, as batch 0."""
-        self.days.write(0, join_light_days(light_days(readings)))
+    def load(self, batch_id: int, readings: DataFrame) -> None:
+        """Store the days of the first delivery."""
+        self.days.write(batch_id, join_light_days(light_days(readings)))
 
     def apply(self, batch_id: int, readings: DataFrame, history: DataFrame) -> None:
         """Upsert the days whose radiation a further delivery can change.

@@ -58,6 +58,7 @@ def file_day_totals(lines: DataFrame, keys: Sequence[str] = ("file_name",)) -> D
             F.sum("profile_mm").alias("profile_sum"),
             F.count("profile_mm").alias("n_totals"),
             F.count("*").alias("n_lines"),
+            F.max("line_no").alias("last_line"),
             F.count("fault").alias("n_faults"),
             F.min(F.when(F.col("fault").isNotNull(), F.col("line_no"))).alias("first_bad_line"),
         )

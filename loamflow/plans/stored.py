@@ -1,9 +1,10 @@
-"""Stored tables that are published once or kept current. Give the same ``output`` again to resume."""
+"""Stored tables that are published once or kept current. Give the same ``output`` again to carry on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loamflow.incremental.archive import ReadingArchive
-from loamflow.incremental.deliveries import in_halves, in_ranges
+from loamflow.incremental.deliveries import arrived_after, end_of_lower_half, in_ranges
 from loamflow.incremental.forcing import StoredForcing
 from loamflow.incremental.gapfill import StoredGapFill
 from loamflow.incremental.radiation import StoredRadiation
@@ -39,37 +40,45 @@ def merge_downloads(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def incremental_gap_fill(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Load the stored gap-filled series batch by batch, in order of arrival, revising days that get late readings."""
+    """Bring the stored gap-filled series up to date, batch by batch, with the readings that it has not seen.
+
+    A batch is numbered by its last ``seq``, so the series itself records how far it has come.
+    """
     tables = Deployment(spark, data_dir)
-    deliveries = in_ranges(tables.sensor_readings, "seq", batches)
+    tables.check("sensor_readings")
     series = StoredGapFill(spark, f"{output_folder(spark, output)}/stored_gap_fill", tables.backup_readings)
-    for batch_id, readings in enumerate(deliveries):
-        series.apply(batch_id, readings)
+    unseen = arrived_after(tables.sensor_readings, series.days.last_batch_id())
+    for last_seq, readings in in_ranges(unseen, "seq", batches).items():
+        series.apply(last_seq, readings)
     return series.read()
 
 
 def incremental_solar_radiation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the radiation of the first half of the readings, refresh it with the rest, and show what changed."""
-    first, second = in_halves(Deployment(spark, data_dir).sensor_readings, "seq")
+    """Refresh the stored daily radiation with the readings that it has not seen, and show which days that revised.
+
+    A new store is first loaded with the half of the readings that arrived first.
+    """
+    readings = Deployment(spark, data_dir).sensor_readings
     stored = StoredRadiation(spark, f"{output_folder(spark, output)}/stored_radiation")
-    stored.load(first)
-    stored.apply(1, second, history=first)
-    return stored.changes_since(1)
+    seen = stored.days.last_batch_id()
+    if seen is None:
+        seen = end_of_lower_half(readings, "seq")
+        stored.load(seen, readings.where(F.col("seq") <= seen))
+    for last_seq, delivery in in_ranges(arrived_after(readings, seen), "seq", 1).items():
+        stored.apply(last_seq, delivery, history=readings.where(F.col("seq") <= seen))
+    return stored.changes_since(stored.days.last_batch_id())
 
 
 def incremental_sensor_forcing(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Load the stored per-sensor forcing tables batch by batch, as station readings arrive and files grow.
+    """Bring the stored per-sensor forcing tables up to date, batch by batch, with new readings and lines.
 
     Files that lost their table on the way are listed in ``withdrawn_files``.
     """
     tables = Deployment(spark, data_dir)
     folder = output_folder(spark, output)
     stored = StoredForcing(spark, f"{folder}/stored_forcing", tables.sites, tables.sensors)
-    readings = in_ranges(tables.station_readings, "seq", batches)
-    lines = in_ranges(tables.soil_lines, "line_no", batches)
-    for batch_id in range(batches):
-        stored.apply(batch_id, readings[batch_id], lines[batch_id])
+    stored.catch_up(tables.station_readings, tables.soil_lines, batches)
     write_table_csv(stored.withdrawn(), f"{folder}/withdrawn_files")
     return stored.read()

@@ -1,5 +1,6 @@
 """A Spark session suited to these jobs. They also run in any other."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark import SparkConf, SparkContext
@@ -27,5 +28,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     chosen = dict(settings or {})
     # What spark-submit was given can be read only once the JVM is up.
     SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
-    submitted = dict(SparkConf().getAll())
-    return SparkSession.builder.config(map=DEFAULTS | submitted | chosen).getOrCreate()
+    merged = DEFAULTS | dict(SparkConf().getAll()) | chosen
+    if merged.get("spark.master", "local").startswith("local"):
+        merged.setdefault("spark.sql.shuffle.partitions", str(os.cpu_count()))
+    return SparkSession.builder.config(map=merged).getOrCreate()

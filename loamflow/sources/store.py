@@ -5,7 +5,6 @@ thus invisible and can be repeated, nothing is overwritten, and the markers reco
 have been applied. A table has one writer at a time.
 """
 
-import re
 from collections.abc import Collection, Iterable
 from datetime import date
 from uuid import uuid4
@@ -32,6 +31,14 @@ class AppendTable:
         """The batches applied so far, in ascending order."""
         return list(self._folders("batch"))
 
+    def last_batch_id(self) -> int | None:
+        """The batch applied last, if any."""
+        return max(self.batch_ids(), default=None)
+
+    def next_batch_id(self) -> int:
+        """The number for a new batch, where batches are simply counted."""
+        return max(self.batch_ids(), default=-1) + 1
+
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Apply a batch, unless one with this number has been applied."""
         self._commit("batch", batch_id, rows.select(*self.schema).write)
@@ -41,17 +48,17 @@ class AppendTable:
         return self._scan(self._folders("batch", before).values(), self.schema)
 
     def _folders(self, kind: str, before: int | None = None) -> dict[int, str]:
-        folders = [path.removesuffix(f"/{_MARKER}") for path in self._files.glob(f"{self.path}/{kind}-*/{_MARKER}")]
-        numbered = {int(re.search(r"(\d+)-\w+$", folder)[1]): folder for folder in folders}
+        folders = [path.removesuffix(f"/{_MARKER}") for path in self._files.glob(f"{self.path}/{kind}_*/{_MARKER}")]
+        numbered = {int(folder.split("_")[-2]): folder for folder in folders}
         return {number: numbered[number] for number in sorted(numbered) if before is None or number < before}
 
     def _commit(self, kind: str, number: int, writer: DataFrameWriter) -> None:
         done = self._folders(kind)
         if number in done:
             return
-        if number < max(done, default=0):
-            raise ValueError(f"{self.path}: batch numbers must ascend from 0; got {number} after {list(done)[-1:]}")
-        folder = f"{self.path}/{kind}-{number:08d}-{uuid4().hex}"
+        if done and number < max(done):
+            raise ValueError(f"{self.path}: batch numbers must ascend; got {number} after {max(done)}")
+        folder = f"{self.path}/{kind}_{number}_{uuid4().hex}"
         writer.parquet(folder)
         self._files.touch(f"{folder}/{_MARKER}")
 
@@ -96,10 +103,11 @@ class UpsertTable(AppendTable):
         self._commit(kind, number, changes.withColumn("_batch", F.lit(number).cast("bigint")).write)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        snapshots = self._folders("snapshot", before)
-        covered = max(snapshots, default=-1)
-        later = [folder for number, folder in self._folders("batch", before).items() if number > covered]
-        return [snapshots[covered], *later] if snapshots else later
+        snapshots, batches = self._folders("snapshot", before), self._folders("batch", before)
+        if not snapshots:
+            return list(batches.values())
+        covered = max(snapshots)
+        return [snapshots[covered], *[folder for number, folder in batches.items() if number > covered]]
 
 
 def _month() -> Column:

@@ -1,12 +1,14 @@
 """Stored products equal a full run after every delivery, whatever is repeated or stopped on the way."""
 
+import shutil
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loamflow.incremental.archive import ReadingArchive
-from loamflow.incremental.deliveries import in_halves, in_ranges
+from loamflow.incremental.deliveries import arrived_after, end_of_lower_half, in_ranges
 from loamflow.incremental.forcing import StoredForcing
 from loamflow.incremental.gapfill import StoredGapFill
 from loamflow.incremental.radiation import StoredRadiation
@@ -31,6 +33,11 @@ from tests.support import (
 )
 
 
+def in_halves(readings):
+    end = end_of_lower_half(readings, "seq")
+    return readings.where(F.col("seq") <= end), arrived_after(readings, end)
+
+
 @pytest.mark.parametrize(
     "numbers", [[], [5], [-(2**63), -1, 0, 1, 2**63 - 1], [1, 2, 10**6, 10**6 + 1, 10**6 + 2, 10**15]]
 )
@@ -40,14 +47,14 @@ def test_deliveries_hold_every_row_once_and_in_order(spark, numbers):
     def contents(deliveries):
         return [sorted(row.seq for row in delivery.collect()) for delivery in deliveries]
 
-    assert sum(contents(in_ranges(rows, "seq", 3)), []) == numbers
-    assert contents(in_halves(rows, "seq")) == [numbers[: len(numbers) // 2], numbers[len(numbers) // 2 :]]
+    assert sum(contents(in_ranges(rows, "seq", 3).values()), []) == numbers
+    assert contents(in_halves(rows)) == [numbers[: len(numbers) // 2], numbers[len(numbers) // 2 :]]
 
 
 def test_the_filled_series_is_right_after_every_batch(spark, awkward_dir, tmp_path):
     tables = Deployment(spark, awkward_dir)
     so_far = tables.sensor_readings.limit(0)
-    for batch_id, readings in enumerate(in_ranges(tables.sensor_readings, "seq", 3)):
+    for batch_id, readings in enumerate(in_ranges(tables.sensor_readings, "seq", 3).values()):
         series = StoredGapFill(spark, str(tmp_path), tables.backup_readings)
         if batch_id == 1:
             with stopped_at_commit("filled_days"):
@@ -62,7 +69,7 @@ def test_a_batch_stores_only_the_days_that_it_changes(spark, tmp_path):
     series = StoredGapFill(spark, str(tmp_path), table(spark, "backup_readings", []))
     for batch_id, times in enumerate([["03-01", "03-20"], ["03-05", "03-22"]]):
         series.apply(batch_id, table(spark, "sensor_readings", [{"sensor": "WS-a", "ts": at(ts)} for ts in times]))
-    changed = spark.read.parquet(f"{tmp_path}/filled_days/batch-00000001-*")
+    changed = spark.read.parquet(f"{tmp_path}/filled_days/batch_1_*")
     assert_rows(changed.select("date"), [(day("03-05"),), (day("03-21"),), (day("03-22"),)])
 
 
@@ -70,7 +77,7 @@ def test_a_late_reading_revises_the_radiation_of_a_later_day(spark, tmp_path):
     times = ["03-01 12:00", "03-03 12:00", "03-04 12:00", "03-02 12:00"]
     readings = table(spark, "sensor_readings", [{"sensor": "WS-a", "ts": at(ts), "lux": 1200} for ts in times])
     radiation = StoredRadiation(spark, str(tmp_path))
-    radiation.load(readings.where("seq < 4"))
+    radiation.load(0, readings.where("seq < 4"))
     for batch_id in (1, 1, 2):
         radiation.apply(batch_id, readings.where("seq = 4"), history=readings)
     assert_rows(
@@ -106,9 +113,34 @@ def test_forcing_tables_are_renumbered_gained_and_withdrawn(spark, tmp_path):
     assert_rows(forcing.withdrawn(), [("WS-a.csv", 2, 3)])
 
 
+@pytest.mark.parametrize(
+    ("job", "stopped_table"),
+    [
+        (stored.incremental_gap_fill, "filled_days"),
+        (stored.incremental_solar_radiation, "radiation_days"),
+        (stored.incremental_sensor_forcing, "soil_totals"),
+    ],
+)
+def test_a_later_run_takes_up_what_has_arrived_since(spark, awkward_dir, tmp_path, job, stopped_table):
+    def grown_to(share):
+        folder = shutil.copytree(awkward_dir, tmp_path / f"in-{share}")
+        orders = {"sensor_readings": "ORDER BY seq", "station_readings": "ORDER BY seq"}
+        for name, order in {**orders, "soil_lines": "PARTITION BY file_name ORDER BY line_no"}.items():
+            first_part = run_sql(f"FROM {name} QUALIFY cume_dist() OVER ({order}) <= {share}", awkward_dir)
+            pq.write_table(first_part, folder / f"{name}.parquet")
+        return str(folder)
+
+    output = str(tmp_path / "out")
+    job(spark, grown_to(0.4), output)
+    with stopped_at_commit(stopped_table):
+        job(spark, grown_to(0.7), output)
+    result = job(spark, awkward_dir, output).drop("srad_before", "outcome")
+    assert_same_rows(result, run_sql(statement(job), awkward_dir).select(result.columns))
+
+
 def test_downloads_merge_alike_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path):
     tables, archive = Deployment(spark, awkward_dir), ReadingArchive(spark, str(tmp_path))
-    earlier, later = in_halves(tables.sensor_readings, "seq")
+    earlier, later = in_halves(tables.sensor_readings)
     archive.merge(later, primary=True)
     before = archive.read()
     with stopped_at_commit("readings"):
