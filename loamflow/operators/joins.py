@@ -29,12 +29,19 @@ def salted_join(rows: DataFrame, register: DataFrame, key: str, spread_by: str,
     return rows.withColumn("_salt", _salt(spread_by, SALTS)).join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def join_register(
-    readings: DataFrame, register: DataFrame, key: str, how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table uncompressed, as neither file sizes nor Spark's estimates bound that."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for a broadcast join if it measures small enough, and else for a shuffled one."""
+    return F.broadcast(table) if _fits_broadcast(table) else table.hint("merge")
+
+
+def join_register(readings: DataFrame, register: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Look raw readings up in a register: by broadcast if it measures small enough, else by a salted shuffle."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    if (register.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
+    if _fits_broadcast(register):
         return readings.join(F.broadcast(register), key, how)
     return salted_join(readings, register, key, "seq", how)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.clock import HOUR_SECONDS, hour_number, hours, seconds_between
 from loamflow.operators.cleaning import identified
+from loamflow.operators.joins import broadcast_if_small
 from loamflow.operators.timegrid import add_utc_date
 
 
@@ -31,7 +32,7 @@ def count_recoverable(outages: DataFrame, backup: DataFrame) -> DataFrame:
     days = outages.withColumn("date", F.explode(F.sequence(F.to_date("last_seen"), F.to_date("next_seen"))))
     found = (
         add_utc_date(identified(backup))
-        .join(days, ["sensor", "date"])
+        .join(broadcast_if_small(days.drop("hours")), ["sensor", "date"])
         .where((F.col("ts") > F.col("last_seen")) & (F.col("ts") < F.col("next_seen")))
         .groupBy("sensor", "last_seen")
         .agg(F.count_distinct("ts").alias("n_recoverable"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loamflow.functions.clock import hour_number, hours
 from loamflow.functions.missing import finite, plausible_vwc
 from loamflow.operators.cleaning import identified, latest_copies
-from loamflow.operators.joins import salted_join
+from loamflow.operators.joins import broadcast_if_small, salted_join
 from loamflow.operators.ordered import number_runs
 from loamflow.operators.timegrid import add_utc_date
 
@@ -35,21 +35,23 @@ def rain_events(readings: DataFrame, max_lull_hours: int = 6) -> DataFrame:
     return storms.agg(*[pool(column).alias(column) for column, pool in pooling.items()]).drop("run")
 
 
-def storm_response(
-    events: DataFrame, readings: DataFrame, sensor_stations: DataFrame, before_hours: int = 6, after_hours: int = 24
-) -> DataFrame:
-    """Per sensor and storm at its station: shallow moisture just before, its peak during or after, and the rise.
+def storms_at_sensors(events: DataFrame, sensor_stations: DataFrame) -> DataFrame:
+    """Each of the ``rain_events`` once for every sensor that its station serves."""
+    return salted_join(events, sensor_stations, "station_id", "start_ts")
+
+
+def storm_response(storms: DataFrame, readings: DataFrame, before_hours: int = 6, after_hours: int = 24) -> DataFrame:
+    """Per row of ``storms_at_sensors``: shallow moisture just before, its peak during or after, and the rise.
 
     A storm's window is cut into dates, so that readings find it by an equi-join on sensor and date.
     """
     storm = ["sensor", "start_ts"]
     ts, start = F.col("ts"), F.col("start_ts")
     opens, closes = start - hours(before_hours), F.col("end_ts") + hours(after_hours)
-    storms = salted_join(events, sensor_stations, "station_id", "start_ts")
     dates = storms.select(*storm, "end_ts", F.explode(F.sequence(F.to_date(opens), F.to_date(closes))).alias("date"))
     observed = (
         add_utc_date(identified(readings).where(plausible_vwc("vwc1").isNotNull()))
-        .join(dates, ["sensor", "date"])
+        .join(broadcast_if_small(dates), ["sensor", "date"])
         .where(ts.between(opens, closes))
         .groupBy(*storm)
         .agg(

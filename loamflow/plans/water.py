@@ -92,8 +92,8 @@ def rain_events(spark: SparkSession, data_dir: str, max_lull_hours: int = 6) ->
 def rain_event_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far and how fast the soil at each sensor wets up after every storm at its site."""
     tables = Deployment(spark, data_dir)
-    events = stage(storms.rain_events(tables.station_readings))
-    return storms.storm_response(events, tables.sensor_readings, tables.sensor_stations)
+    at_sensors = stage(storms.storms_at_sensors(storms.rain_events(tables.station_readings), tables.sensor_stations))
+    return storms.storm_response(at_sensors, tables.sensor_readings)
 
 
 def unrecorded_rain(spark: SparkSession, data_dir: str, min_rise: float = 2.0) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loamflow.operators import joins, ordered
+from loamflow.plans.catalog import jobs, statement
 from loamflow.sources.tables import Tables
-from tests.support import assert_rows, assert_same_rows, at, configured, plan_of
+from tests.support import assert_rows, assert_same_rows, at, configured, plan_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -44,14 +45,25 @@ def test_the_median_by_rank_is_the_median(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_register_too_large_to_broadcast_is_joined_with_salt(spark, awkward_dir, readings, how):
+def test_a_register_too_large_to_broadcast_is_joined_with_salt(spark, awkward_dir, readings, how, monkeypatch):
     register = Tables(spark, awkward_dir).sensors
-    small, large = (joins.join_register(readings, register, "sensor", how, limit) for limit in (10**6, 10))
+    small = joins.join_register(readings, register, "sensor", how)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
+    large = joins.join_register(readings, register, "sensor", how)
     assert "BroadcastHashJoin" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
     assert_same_rows(large, small)
 
 
+@pytest.mark.parametrize(
+    "name", ["sensor_outages", "rain_event_response", "readings_with_weather", "stream_station_merge"]
+)
+def test_jobs_give_the_same_result_when_nothing_fits_a_broadcast(spark, awkward_dir, name, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
+    job = jobs()[name]
+    assert_same_rows(job(spark, awkward_dir), run_sql(statement(job), awkward_dir))
+
+
 def test_salt_spreads_one_key_over_all_tasks(spark):
     busy = spark.range(4_000).select(F.col("id").alias("seq"), (F.col("id") * 0).alias("key"))
     joined = joins.salted_join(busy, spark.range(1).toDF("key"), "key", "seq")
