@@ -1,6 +1,6 @@
 """Groups of nearby sensors whose daily soil moisture moves together.
 
-Each pair is judged on the dates that it shares, so no index on the series could rule a pair out
+Each pair is compared on the dates that it shares, so no index on the series could rule a pair out
 exactly. Only position prunes: sensors are packed into tiles of bounded size within grid cells, and
 tiles of the same or touching cells are compared by matrix products. A comparison emits at most one
 link per sensor, enough to span the groups it found, so pairs never become rows.

@@ -1,8 +1,8 @@
 """Calibration drift and level shifts of soil probes, found against the other probes of their site.
 
 Median polish gives each site and depth a common daily signal that a faulty minority cannot bend.
-A healthy probe follows that signal with its own offset, gain and pace. What a probe does beyond that is
-searched for a lasting step or a steady ramp, which are then taken out of its series.
+A healthy probe follows that signal with its own offset, gain and pace. What a probe does beyond
+that is searched for a lasting step or a steady ramp, which are then taken out of its series.
 """
 
 import numpy as np
@@ -19,13 +19,20 @@ from loamflow.operators.reshape import DEPTHS, stack_aggregates
 from loamflow.operators.timegrid import add_utc_date
 from loamflow.parallel import spread
 
+# A day has a signal only with this many probes, and no more than this much rain.
 MIN_PROBES = 3
+MAX_RAIN_MM = 5.0
+
+# The days with a signal that each error needs: in all, and both before and after its onset.
 MIN_DAYS = 14
 MIN_DAYS_EACH_SIDE = 5
-MEMORY_DAYS = 7
+
+# An error must reach this many percentage points, and explain this share of the remaining variance.
 MIN_ERROR_VWC = 2.0
 MIN_EXPLAINED = 0.6
-MAX_RAIN_MM = 5.0
+
+# How long slow-draining soil stays behind the site's signal.
+MEMORY_DAYS = 7
 
 _RESULT = "sensor string, depth int, date date, vwc double, drift double, shift double, corrected double"
 

@@ -13,8 +13,8 @@ from loamflow.operators.timegrid import add_utc_date
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
-# Ranks are right to within 0.2% of the count; distinct counts have a standard error of 0.8%.
-_QUANTILE_ACCURACY = 500
+# The standard error of a rank is then about 0.1% of the count, and that of a distinct count 0.8%.
+_QUANTILE_SKETCH_SIZE = 1_000
 _SKETCH_BITS = 14
 
 
@@ -59,15 +59,13 @@ def light_bias(readings: DataFrame, sensors: DataFrame, min_sensors: int = 3, mi
 
 def moisture_quantiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per site and depth, ``QUANTILES`` of all plausible values. Only sketches are shuffled."""
+    values = {depth: plausible_vwc(column) for depth, column in DEPTHS.items()}
     parts = {
-        depth: {
-            "n_values": F.count(plausible_vwc(column)),
-            "levels": F.percentile_approx(plausible_vwc(column), list(QUANTILES.values()), _QUANTILE_ACCURACY),
-        }
-        for depth, column in DEPTHS.items()
+        depth: {"n_values": F.count(value), "sketch": F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE)}
+        for depth, value in values.items()
     }
     placed = join_register(readings, sensors.select("sensor", "site_id"), "sensor")
-    levels = [F.col("levels")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    levels = [F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in QUANTILES.items()]
     sketched = stack_aggregates(placed, ["site_id"], "depth", parts)
     return sketched.where(F.col("n_values") > 0).select("site_id", "depth", "n_values", *levels)
 

@@ -69,8 +69,8 @@ def stuck_probes(readings: DataFrame, min_readings: int = 6, min_hours: float =
 def vwc_spikes(readings: DataFrame, reach: int = 3, threshold: float = 5.0) -> DataFrame:
     """Plausible values more than ``threshold`` from the median of themselves and ``reach`` neighbours each side.
 
-    Values are judged within their day where it holds all their neighbours. Only each day's first
-    and last few go on to a window over the whole probe, which judges the rest.
+    Values are checked within their day where it holds all their neighbours. Only each day's first
+    and last few go on to a window over the whole probe, which checks the rest.
     """
 
     def strays_from(other: str) -> Column:
@@ -91,10 +91,10 @@ def vwc_spikes(readings: DataFrame, reach: int = 3, threshold: float = 5.0) -> D
     near_edge = F.lag("ts", 2 * reach).over(in_day).isNull() | F.lead("ts", 2 * reach).over(in_day).isNull()
     return (
         values.withColumns({**around(in_day), "near_edge": near_edge})
-        .withColumns({"local_median": median, "judged": surrounded})
+        .withColumns({"local_median": median, "checked": surrounded})
         .where(F.col("near_edge") | strays_from("local_median"))
         .withColumns(around(over_days))
-        .withColumn("local_median", F.when(F.col("judged"), F.col("local_median")).otherwise(median))
+        .withColumn("local_median", F.when(F.col("checked"), F.col("local_median")).otherwise(median))
         .where(strays_from("local_median"))
         .select(*PROBE, "ts", "value", "local_median")
     )

@@ -90,10 +90,15 @@ def best_available(paired: DataFrame) -> DataFrame:
 
 
 def gauged_grid(
-    readings: DataFrame, stations: DataFrame, step: str = "24 hours", keys: Sequence[str] = ("station_id",)
+    readings: DataFrame,
+    stations: DataFrame,
+    step: str = "24 hours",
+    keys: Sequence[str] = ("station_id",),
+    empty_sum: float | None = 0.0,
 ) -> DataFrame:
     """``resample_to_grid`` with null rain for the stations known to have no gauge."""
-    grid = resample_to_grid(readings, step, keys).join(stations.select(*keys, "has_rain_gauge"), list(keys), "left")
+    gauges = stations.select(*keys, "has_rain_gauge")
+    grid = resample_to_grid(readings, step, keys, empty_sum).join(gauges, list(keys), "left")
     gauged = F.coalesce("has_rain_gauge", F.lit(True))
     return grid.withColumn("rain", F.when(gauged, F.col("rain"))).drop("has_rain_gauge")
 
@@ -104,12 +109,13 @@ def gap_fill_weather(
     stations: DataFrame,
     step: str = "24 hours",
     keys: Sequence[str] = ("station_id",),
+    empty_sum: float | None = 0.0,
 ) -> DataFrame:
     """The established combined series: repeats count, -9999 is a value, and a dead gauge's 0 wins.
 
-    ``clean_weather`` corrects all three.
+    An ``empty_sum`` of None lets the other gauge through; ``clean_weather`` corrects all three.
     """
-    paired = pair_stations(gauged_grid(readings, stations, step, keys), sites, keys)
+    paired = pair_stations(gauged_grid(readings, stations, step, keys, empty_sum), sites, keys)
     return best_available(paired).select(*COMBINED_WEATHER)
 
 

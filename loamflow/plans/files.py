@@ -75,7 +75,10 @@ def read_sensor_folder(
 
 
 def header_drift_report(spark: SparkSession, data_dir: str, downloads: str | None = None) -> DataFrame:
-    """Show which headers occur in the downloaded files, how often and where, before a drift breaks a job."""
+    """Show which headers occur in the downloaded files, how often and where, before a drift breaks a job.
+
+    One row per kind of file and header text. A share below 100% or a range of positions is a drift.
+    """
     return raw_files.header_drift(_files(spark, data_dir, downloads))
 
 

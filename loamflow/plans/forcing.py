@@ -59,7 +59,10 @@ def sensor_forcing(
 
 
 def forcing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the days in each sensor's forcing table, and those among them that carry soil moisture."""
+    """Count the days in each sensor's forcing table, and those among them that carry soil moisture.
+
+    One row per sensor that has a table. A live sensor that never overlaps its station has 0 soil days.
+    """
     return forcing.forcing_coverage(Deployment(spark, data_dir).sensor_forcing)
 
 
@@ -86,17 +89,29 @@ def daily_soil_moisture(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def sensor_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each per-sensor file whether the forcing job can use it, and if not, why."""
+    """Tell for each per-sensor file whether the forcing job can use it, and if not, why.
+
+    A file is ``ignored`` unless it is named ``WS-*.csv``, ``rejected`` for a single unreadable time,
+    and has ``no_moisture`` without a dated line that is valid at both depths.
+    """
     return soil.file_status(Deployment(spark, data_dir).file_days).withColumnRenamed("n_faults", "n_bad_times")
 
 
 def unit_switch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each per-sensor file moved from percent to fraction, and the values lost in the overlap."""
+    """Show where each per-sensor file moved from percent to fraction, and the values lost in the overlap.
+
+    One row per file and depth. ``n_hidden`` counts the lines on which an impossible percentage takes
+    the place of a good fraction.
+    """
     return soil.unit_switches(Deployment(spark, data_dir).soil_lines)
 
 
 def validated_export_vwc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range-check the soil moisture of every exported reading and express it in millimetres of water."""
+    """Range-check the soil moisture of every exported reading and express it in millimetres of water.
+
+    Every reading keeps its row. A percentage outside 0 to 100 is blanked, and with it the profile's
+    total.
+    """
     return soil.stored_water(Deployment(spark, data_dir).sensor_readings).selectExpr(
         "seq", "sensor", "ts", "vwc1 AS vwc1_pct", "vwc2 AS vwc2_pct", "layer1_mm", "layer2_mm", "profile_mm"
     )

@@ -13,29 +13,47 @@ from loamflow.sources.folders import output_folder
 
 
 def peer_effects_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each sensor's missing days from the other sensors of its site, allowing for its usual offset."""
+    """Estimate each sensor's missing days from the other sensors of its site, allowing for its usual offset.
+
+    One row per listed sensor and date on which any sensor of its site has shallow moisture.
+    """
     return peers.peer_effects(Deployment(spark, data_dir).day_values)
 
 
 def coherent_sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group nearby sensors whose soil moisture moves together, to find which can stand in for each other."""
+    """Group nearby sensors whose soil moisture moves together, to find which can stand in for each other.
+
+    Sensors of one site or within 15 km are linked if their daily shallow moisture correlates at 0.95 or
+    more over at least 14 shared days. One row per sensor, with the group that chains of links put it
+    in.
+    """
     tables = Deployment(spark, data_dir)
     return coherence.coherent_groups(tables.day_values, tables.sites)
 
 
 def robust_station_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each site's correction from fallback to preferred temperature, in a way that sunlit spikes can't distort."""
+    """Fit each site's correction from fallback to preferred temperature, in a way that sunlit spikes can't distort.
+
+    The corrected temperature is ``level + slope * (fallback - 20)``.
+    """
     tables = Deployment(spark, data_dir)
     return calibration.calibrate_stations(pair_stations(tables.hourly_grid, tables.sites))
 
 
 def moisture_regime_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Cluster all sensors into soil moisture regimes by how wet and how variable both depths are."""
+    """Cluster all sensors into soil moisture regimes by how wet and how variable both depths are.
+
+    One row per sensor with a week of days at both depths. Cluster 0 is the driest near the surface.
+    """
     return regimes.cluster_profiles(regimes.moisture_profiles(Deployment(spark, data_dir).sensor_readings), clusters)
 
 
 def probe_drift_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find slow drift and sudden level shifts in each probe's daily series, against its neighbours, and remove them."""
+    """Find slow drift and sudden level shifts in each probe's daily series, against its neighbours, and remove them.
+
+    One row per listed sensor, depth and date. ``corrected`` is ``vwc`` less ``drift`` and ``shift``,
+    which are 0 for healthy probes and where a site has too few probes to tell.
+    """
     tables = Deployment(spark, data_dir)
     return drift.correct_drift(drift.probe_days(tables.sensor_readings, tables.sensors, tables.clean_weather))
 

@@ -7,21 +7,35 @@ from loamflow.plans.deployment import Deployment
 
 
 def treatment_moisture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise shallow moisture by treatment and terrain, with subtotals, per site and month."""
+    """Summarise shallow moisture by treatment and terrain, with subtotals, per site and month.
+
+    Every sensor day weighs the same, so a fast logger gains nothing. A label that is not grouped by
+    reads ``all``, and a missing one ``unknown``.
+    """
     return plots.treatment_summary(Deployment(spark, data_dir).day_values)
 
 
 def treatment_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much wetter rested plots are than their grazed partners, comparing like with like."""
+    """Estimate how much wetter rested plots are than their grazed partners, comparing like with like.
+
+    One row per site and terrain, over the dates on which both plots of a replicate have a value.
+    """
     return plots.treatment_contrast(Deployment(spark, data_dir).day_values)
 
 
 def plot_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stitch broken sensors and their replacements into one daily moisture series per plot."""
+    """Stitch broken sensors and their replacements into one daily moisture series per plot.
+
+    Where sensors overlap, the one installed last wins. ``switched`` marks the days on which the sensor
+    changes.
+    """
     return plots.plot_series(Deployment(spark, data_dir).day_values)
 
 
 def approx_moisture_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the dry, typical and wet moisture levels of every site and depth from all raw readings."""
+    """Estimate the dry, typical and wet moisture levels of every site and depth from all raw readings.
+
+    The 5th, 50th and 95th percentiles are real readings, whose ranks are right to well within 1%.
+    """
     tables = Deployment(spark, data_dir)
     return fleet.moisture_quantiles(tables.sensor_readings, tables.sensors)

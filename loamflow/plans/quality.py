@@ -17,62 +17,98 @@ def observation_audit(spark: SparkSession, data_dir: str, count_zeros: bool = Fa
 
 
 def sensor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every sensor known to the register or either download, with its span and volume."""
+    """List every sensor known to the register or either download, with its span and volume.
+
+    A null ``site_id`` marks a sensor that reports without being registered; zero counts mark a spare.
+    """
     tables = Deployment(spark, data_dir)
     return audit.sensor_inventory(tables.sensors, tables.sensor_readings, tables.backup_readings)
 
 
 def daily_completeness(spark: SparkSession, data_dir: str, tz: str = LOCAL_ZONE) -> DataFrame:
-    """Compare the readings of each local day with those the sensor should have sent, silent days included."""
+    """Compare the readings of each local day with those the sensor should have sent, silent days included.
+
+    One row per listed sensor and day of its span. Repeats don't count, and a day may last 23 or 25
+    hours.
+    """
     tables = Deployment(spark, data_dir)
     return audit.daily_completeness(tables.sensor_readings, tables.sensors, tz)
 
 
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sensor's readings that came without a time, twice, changed or late."""
+    """Count each sensor's readings that came without a time, twice, changed or late.
+
+    A reading is late if one with a later time arrived before it.
+    """
     return audit.delivery_quality(Deployment(spark, data_dir).sensor_readings)
 
 
 def clock_resets(spark: SparkSession, data_dir: str, max_delay_days: float = 30.0) -> DataFrame:
-    """Find readings stamped by a clock that was reset, each of which stretches a filled series by months."""
+    """Find readings stamped by a clock that was reset, each of which stretches a filled series by months.
+
+    One row per sensor and date stamped on readings that arrived more than ``max_delay_days`` behind.
+    """
     return audit.clock_resets(Deployment(spark, data_dir).sensor_readings, max_delay_days)
 
 
 def sampling_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each sensor really samples, beside the interval it was set to."""
+    """Show how often each sensor really samples, beside the interval it was set to.
+
+    One row per sensor with two distinct times or more. The median and the 95th percentile are exact.
+    """
     tables = Deployment(spark, data_dir)
     return audit.sampling_profile(stage(audit.gap_histogram(tables.sensor_readings)), tables.sensors)
 
 
 def download_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two downloads reading by reading, to find what the recent one lost or changed."""
+    """Compare the two downloads reading by reading, to find what the recent one lost or changed.
+
+    One row per sensor. A time counts once however often it was sent.
+    """
     tables = Deployment(spark, data_dir)
     return downloads.reconcile(tables.sensor_readings, tables.backup_readings)
 
 
 def sensor_outages(spark: SparkSession, data_dir: str, min_hours: int = 6) -> DataFrame:
-    """List every long silence of a sensor, and how many readings of it the earlier download can restore."""
+    """List every long silence of a sensor, and how many readings of it the earlier download can restore.
+
+    One row per two consecutive readings that lie more than ``min_hours`` apart.
+    """
     tables = Deployment(spark, data_dir)
     return outages.count_recoverable(stage(outages.silences(tables.sensor_readings, min_hours)), tables.backup_readings)
 
 
 def site_wide_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find periods missing for all of a site's sensors at once, and tell a faulty download from a real outage."""
+    """Find periods missing for all of a site's sensors at once, and tell a faulty download from a real outage.
+
+    One row per site and run of absent days. The cause is the ``download`` if the earlier one has all of
+    them, an ``outage`` if it has none, and else ``mixed``.
+    """
     tables = Deployment(spark, data_dir)
     return outages.site_wide_gaps(tables.sensor_readings, tables.backup_readings, tables.sensors)
 
 
 def stuck_probes(spark: SparkSession, data_dir: str, min_readings: int = 6, min_hours: float = 12.0) -> DataFrame:
-    """Find stretches in which a soil probe kept reporting the same value."""
+    """Find stretches in which a soil probe kept reporting the same value.
+
+    One row per probe and stretch. Missing values and outages don't end one.
+    """
     return probes.stuck_probes(Deployment(spark, data_dir).sensor_readings, min_readings, min_hours)
 
 
 def vwc_spikes(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
-    """Find moisture readings that pass the range check but jump away from their neighbours."""
+    """Find moisture readings that pass the range check but jump away from their neighbours.
+
+    One row per value more than ``threshold`` points from the median of the seven values around it.
+    """
     return probes.vwc_spikes(Deployment(spark, data_dir).sensor_readings, threshold=threshold)
 
 
 def approx_fleet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for each day how many sensors reported and how many distinct readings they sent, in either download."""
+    """Estimate for each day how many sensors reported and how many distinct readings they sent, in either download.
+
+    Rows are counted exactly. The distinct counts, one of them over the last seven days, are good to
+    about 1%.
+    """
     tables = Deployment(spark, data_dir)
     return fleet.fleet_activity(tables.sensor_readings, tables.backup_readings)

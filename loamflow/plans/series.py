@@ -37,38 +37,61 @@ def gap_fill_sensors(
 
 
 def lux_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the filled daily light to the CSV table ``lux_series``, and return it as its reader will see it."""
+    """Write the filled daily light to the CSV table ``lux_series``, and return it as its reader will see it.
+
+    One row per sensor and day of the filled series; the trip through CSV changes nothing.
+    """
     light = gapfill.lux_series(Deployment(spark, data_dir).filled_series)
     return hand_over(light, f"{output_folder(spark, output)}/lux_series", gapfill.LUX_SERIES)
 
 
 def missingness_by_sensor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report each sensor's share of days without data, before and after filling, also as a CSV table."""
+    """Report each sensor's share of days without data, before and after filling, also as a CSV table.
+
+    The shares are of all calendar days from the sensor's first reading to its last.
+    """
     report = stage(gapfill.missingness_by_sensor(Deployment(spark, data_dir).filled_series))
     write_table_csv(report.orderBy("sensor"), f"{output_folder(spark, output)}/missingness_by_sensor")
     return report
 
 
 def backfill_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two downloads' daily means where both have one, to tell how far the filled days can be trusted."""
+    """Compare the two downloads' daily means where both have one, to tell how far the filled days can be trusted.
+
+    One row per sensor and variable. ``bias`` is the earlier download's mean excess over the recent one.
+    """
     return gapfill.backfill_agreement(Deployment(spark, data_dir).filled_series)
 
 
 def filled_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape the filled daily series to one value per row, for charts and later analyses."""
+    """Reshape the filled daily series to one value per row, for charts and later analyses.
+
+    Three rows per sensor and day, labelled VWC1, VWC2 and LUX. Missing values keep theirs, so gaps
+    show.
+    """
     return gapfill.long_series(Deployment(spark, data_dir).filled_series)
 
 
 def interpolate_daily_gaps(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
-    """Bridge the short gaps that the earlier download could not fill, and name every value's source."""
+    """Bridge the short gaps that the earlier download could not fill, and name every value's source.
+
+    One row per sensor, day and variable. A gap longer than ``max_days``, or at either end, stays wholly
+    empty.
+    """
     return gapfill.interpolate_gaps(Deployment(spark, data_dir).filled_series, max_days)
 
 
 def depth_mean_moisture(spark: SparkSession, data_dir: str, tz: str = LOCAL_ZONE) -> DataFrame:
-    """Average each sensor's local days and its two depths, for comparison with modelled soil moisture."""
+    """Average each sensor's local days and its two depths, for comparison with modelled soil moisture.
+
+    One row per sensor and local date with a reading. ``vwc_mean`` needs both depths.
+    """
     return gapfill.depth_means(Deployment(spark, data_dir).sensor_readings, tz)
 
 
 def chart_envelope(spark: SparkSession, data_dir: str, step: str = "6 hours") -> DataFrame:
-    """Reduce the raw series to four points per bin that chart like the full data, spikes included."""
+    """Reduce the raw series to four points per bin that chart like the full data, spikes included.
+
+    One row per sensor, variable and bin with a value: its low, high, opening and closing.
+    """
     return probes.chart_envelope(Deployment(spark, data_dir).sensor_readings, step)

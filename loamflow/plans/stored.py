@@ -30,7 +30,11 @@ def resumable_product_run(
 
 
 def merge_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the earlier download and upsert the recent one, so that whatever either held is kept once."""
+    """Archive the earlier download and upsert the recent one, so that whatever either held is kept once.
+
+    One row per sensor and time. Each measure is the last one that the recent download delivered, else
+    the earlier download's. Merging again changes nothing.
+    """
     tables = Deployment(spark, data_dir)
     tables.check("backup_readings", "sensor_readings")
     archive = ReadingArchive(spark, f"{output_folder(spark, output)}/archive")

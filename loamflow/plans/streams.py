@@ -1,7 +1,9 @@
 """Live jobs, run until they have caught up with the files of their input table.
 
 Give the same ``output`` again to take only the files that have landed since. ``files_per_batch``
-bounds the size of a micro-batch. To keep a job running, use ``start`` of its class.
+bounds the size of a micro-batch; the two jobs that depend on ``seq`` order have no bound by default,
+since a table that was not written by arrival has its files in any order. To keep a job running,
+use ``start`` of its class.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,53 +15,76 @@ from loamflow.streaming.in_order import LiveDrySoilAlerts, LiveSolarRadiation
 from loamflow.streaming.sensors import LiveDistinctReadings, LiveObservationCounts, LiveSensorStatus
 from loamflow.streaming.weather import LiveStationForcing, LiveStationMerge
 
+FILES_PER_BATCH = 10_000
+
 
 def stream_file_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Ingest downloaded files as they land, letting a newer copy replace an older one, and return the ledger."""
+    """Ingest downloaded files as they land, letting a newer copy replace an older one, and return the ledger.
+
+    One row per site, kind and file name. The copy with the highest ``file_id`` is current, whenever it
+    arrives.
+    """
     job = LiveFileIngest(spark, f"{output_folder(spark, output)}/live_files")
     return job.catch_up(Tables(spark, data_dir).stream("raw_files", files_per_batch))
 
 
 def stream_station_forcing(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep each site's daily forcing weather current as station readings stream in, however late."""
+    """Keep each site's daily forcing weather current as station readings stream in, however late.
+
+    The days and their values are those of ``station_forcing``.
+    """
     tables = Tables(spark, data_dir)
     job = LiveStationForcing(spark, f"{output_folder(spark, output)}/live_station_forcing", tables.sites)
     return job.catch_up(tables.stream("station_readings", files_per_batch))
 
 
 def stream_station_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Merge the live feeds of each site's two stations into best-available hourly weather."""
+    """Merge the live feeds of each site's two stations into best-available hourly weather.
+
+    A value of the preferred station displaces the fallback's however late it comes.
+    """
     tables = Tables(spark, data_dir)
     job = LiveStationMerge(spark, f"{output_folder(spark, output)}/live_station_merge", tables.sites)
     return job.catch_up(tables.stream("station_readings", files_per_batch))
 
 
 def stream_observation_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep live counts of usable observations per sensor and local day."""
+    """Keep live counts of usable observations per sensor and local day.
+
+    The counts are those of ``observation_audit``, side by side. A late reading counts towards its own
+    day.
+    """
     job = LiveObservationCounts(spark, f"{output_folder(spark, output)}/live_observation_counts")
     return job.catch_up(Tables(spark, data_dir).stream("sensor_readings", files_per_batch))
 
 
 def stream_distinct_readings(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Pass each sensor reading on once, although devices send some again, and quarantine the anonymous ones."""
+    """Pass each sensor reading on once, although devices send some again, and quarantine the anonymous ones.
+
+    A reading that comes again with another value is passed on again.
+    """
     job = LiveDistinctReadings(spark, f"{output_folder(spark, output)}/live_distinct_readings")
     return job.catch_up(Tables(spark, data_dir).stream("sensor_readings", files_per_batch))
 
 
 def stream_silent_sensors(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep a live status of every registered sensor, to show those that stopped reporting or giving moisture."""
+    """Keep a live status of every registered sensor, to show those that stopped reporting or giving moisture.
+
+    A sensor is ``silent``, or has ``no_moisture``, once it is more than a day behind the latest reading
+    at its site. The wall clock plays no part.
+    """
     tables = Tables(spark, data_dir)
     job = LiveSensorStatus(spark, f"{output_folder(spark, output)}/live_sensor_status", tables.sensors)
     return job.catch_up(tables.stream("sensor_readings", files_per_batch))
@@ -68,7 +93,11 @@ def stream_silent_sensors(
 def stream_solar_radiation(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Integrate light into daily radiation live, never going back for a reading that arrives out of order."""
+    """Integrate light into daily radiation live, never going back for a reading that arrives out of order.
+
+    One row per sensor and UTC date. ``n_skipped`` counts the repeats and late readings that were passed
+    over.
+    """
     job = LiveSolarRadiation(spark, f"{output_folder(spark, output)}/live_solar_radiation")
     return job.catch_up(Tables(spark, data_dir).stream("sensor_readings", files_per_batch))
 
@@ -76,6 +105,10 @@ def stream_solar_radiation(
 def stream_dry_soil_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raise an alert when a sensor's soil turns dry, and clear it only once the soil has clearly recovered."""
+    """Raise an alert when a sensor's soil turns dry, and clear it only once the soil has clearly recovered.
+
+    One row per alert. It opens below 18% at the shallow probe and closes above 22%, so noise can't
+    toggle it.
+    """
     job = LiveDrySoilAlerts(spark, f"{output_folder(spark, output)}/live_dry_soil_alerts")
     return job.catch_up(Tables(spark, data_dir).stream("sensor_readings", files_per_batch))

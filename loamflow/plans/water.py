@@ -46,14 +46,20 @@ def daily_et0(
 
 
 def et0_first_days(spark: SparkSession, data_dir: str, days: int = 6) -> DataFrame:
-    """Preview the first days of evapotranspiration at every site."""
+    """Preview the first days of evapotranspiration at every site.
+
+    These are the earliest rows of ``daily_et0``, including any without a result.
+    """
     tables = Deployment(spark, data_dir)
     et0 = evapotranspiration.daily_et0(tables.combined_weather(), tables.site_light)
     return timegrid.first_days(et0.select("site_id", "date", "et0"), ["site_id"], days)
 
 
 def sensor_et0(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute daily evapotranspiration at every sensor from its own light, with radiation in consistent units."""
+    """Compute daily evapotranspiration at every sensor from its own light, with radiation in consistent units.
+
+    One row per listed sensor and day of its filled series that has clean weather at its site.
+    """
     return Deployment(spark, data_dir).sensor_et0.drop("rain")
 
 
@@ -69,28 +75,46 @@ def standard_et0(spark: SparkSession, data_dir: str, tz: str = LOCAL_ZONE) -> Da
 
 
 def monthly_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set rain, runoff, evapotranspiration and the change in stored water side by side per sensor and month."""
+    """Set rain, runoff, evapotranspiration and the change in stored water side by side per sensor and month.
+
+    ``water_loss`` is the rain that neither ran off nor stayed in the soil, to be compared with ``et0``.
+    """
     tables = Deployment(spark, data_dir)
     return water.monthly_water_balance(tables.sensor_forcing, tables.sensor_et0)
 
 
 def soil_water_deficit(spark: SparkSession, data_dir: str, capacity_mm: float = 60.0) -> DataFrame:
-    """Carry each sensor's soil water deficit from day to day, for irrigation and grazing decisions."""
+    """Carry each sensor's soil water deficit from day to day, for irrigation and grazing decisions.
+
+    The deficit starts at 0, grows by the sensor's ET0, shrinks by rain, and never exceeds
+    ``capacity_mm``.
+    """
     return water.soil_water_deficit(Deployment(spark, data_dir).sensor_et0, capacity_mm)
 
 
 def rolling_dryness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each site's recent rain and evaporative demand, to show when it is no longer well watered."""
+    """Track each site's recent rain and evaporative demand, to show when it is no longer well watered.
+
+    One row per site and day of clean weather. The windows are the 7 and 30 calendar days up to that
+    day.
+    """
     return water.rolling_dryness(Deployment(spark, data_dir).clean_weather)
 
 
 def rain_events(spark: SparkSession, data_dir: str, max_lull_hours: int = 6) -> DataFrame:
-    """Cut each station's rain record into separate storms."""
+    """Cut each station's rain record into separate storms.
+
+    One row per station and storm, which ends when no rain follows within ``max_lull_hours``.
+    """
     return storms.rain_events(Deployment(spark, data_dir).station_readings, max_lull_hours)
 
 
 def rain_event_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far and how fast the soil at each sensor wets up after every storm at its site."""
+    """Measure how far and how fast the soil at each sensor wets up after every storm at its site.
+
+    One row per listed sensor and storm of the preferred station. Shallow moisture in the 6 hours before
+    is set against its peak up to 24 hours after.
+    """
     tables = Deployment(spark, data_dir)
     at_sensors = stage(storms.storms_at_sensors(storms.rain_events(tables.station_readings), tables.sensor_stations))
     return storms.storm_response(at_sensors, tables.sensor_readings)
@@ -103,11 +127,19 @@ def unrecorded_rain(spark: SparkSession, data_dir: str, min_rise: float = 2.0) -
 
 
 def drydown_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit how fast the soil at each sensor dries during every spell without rain."""
+    """Fit how fast the soil at each sensor dries during every spell without rain.
+
+    One row per listed sensor and dry spell with at least four days of moisture. A ``retention`` of 0.97
+    means that 3% of the water goes each day.
+    """
     tables = Deployment(spark, data_dir)
     return storms.drydown_rates(tables.day_values, tables.clean_weather)
 
 
 def depth_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many hours water takes from each sensor's shallow probe to its deep one."""
+    """Estimate how many hours water takes from each sensor's shallow probe to its deep one.
+
+    Six-hour changes at the two depths are correlated at delays of up to 12 hours, and the best delay is
+    given.
+    """
     return probes.depth_lag(Deployment(spark, data_dir).sensor_readings)

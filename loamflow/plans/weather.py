@@ -31,34 +31,55 @@ def gap_fill_weather(
 
 
 def weather_missingness(spark: SparkSession, data_dir: str, step: str = "24 hours") -> DataFrame:
-    """Report how much of each variable is still missing at each site once its stations are combined."""
+    """Report how much of each variable is still missing at each site once its stations are combined.
+
+    Days on which neither station reported don't count, and a dead gauge's 0 counts as rain data.
+    """
     return weather.missingness_overall(Deployment(spark, data_dir).combined_weather(step), ["site_id"])
 
 
 def station_hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample every station's irregular readings to whole hours, without missing-value marks."""
+    """Resample every station's irregular readings to whole hours, without missing-value marks.
+
+    One row per station and UTC hour with a reading. Rain is summed, and all else averaged.
+    """
     return Deployment(spark, data_dir).hourly_grid
 
 
 def clean_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine each site's stations by day, without repeats, marks or dead gauges, and name the sources."""
+    """Combine each site's stations by day, without repeats, marks or dead gauges, and name the sources.
+
+    One row per site and UTC date. The last copy of a reading counts, and each variable comes from the
+    preferred station if it has any value that day.
+    """
     return Deployment(spark, data_dir).clean_weather
 
 
 def ten_minute_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine each site's stations on a ten-minute grid, so that outages shorter than a day are filled too."""
+    """Combine each site's stations on a ten-minute grid, so that outages shorter than a day are filled too.
+
+    The rules are those of ``clean_daily_weather``. Empty bins are not created, and nothing is carried
+    over.
+    """
     tables = Deployment(spark, data_dir)
     return weather.clean_weather(tables.station_readings, tables.sites, "10 minutes").select(*weather.COMBINED_WEATHER)
 
 
 def station_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each site's two stations agree, and so whether one may fill the other's gaps."""
+    """Measure how well each site's two stations agree, and so whether one may fill the other's gaps.
+
+    One row per site and variable, over the hours in which both stations have a value.
+    """
     tables = Deployment(spark, data_dir)
     return weather.station_agreement(weather.pair_stations(tables.hourly_grid, tables.sites))
 
 
 def station_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where each station has stood and when, to choose the location filter for forcing."""
+    """Find where each station has stood and when, to choose the location filter for forcing.
+
+    One row per station and cell of a hundredth of a degree. ``is_main`` marks the cell with most
+    readings.
+    """
     return stations.station_locations(Deployment(spark, data_dir).station_readings)
 
 
@@ -84,20 +105,30 @@ def quarantine_station_readings(spark: SparkSession, data_dir: str, output: str
 
 
 def neighbour_site_fill(spark: SparkSession, data_dir: str, max_distance_m: int = MAX_DISTANCE_M) -> DataFrame:
-    """Fill the daily weather that both of a site's stations missed from the nearest other site that has it."""
+    """Fill the daily weather that both of a site's stations missed from the nearest other site that has it.
+
+    One row per missing value within a site's span, with the donor and its distance, or nulls if there
+    is none in reach. Only measured values are lent.
+    """
     tables = Deployment(spark, data_dir)
     values = stage(neighbours.site_values(tables.clean_weather, tables.sites))
     return neighbours.borrow_from_neighbours(values, max_distance_m)
 
 
 def gapless_daily_weather(spark: SparkSession, data_dir: str, max_distance_m: int = MAX_DISTANCE_M) -> DataFrame:
-    """Give each site weather for every calendar day, as a model run needs: its own, a neighbour's or interpolated."""
+    """Give each site weather for every calendar day, as a model run needs: its own, a neighbour's or interpolated.
+
+    One row per site, date and variable. What none of these can supply has the source ``missing``.
+    """
     tables = Deployment(spark, data_dir)
     values = stage(neighbours.site_values(tables.clean_weather, tables.sites))
     return neighbours.complete_weather(values, max_distance_m)
 
 
 def readings_with_weather(spark: SparkSession, data_dir: str, max_age_hours: float = 1.0) -> DataFrame:
-    """Attach to every sensor reading the latest weather that its site's preferred station had measured."""
+    """Attach to every sensor reading the latest weather that its site's preferred station had measured.
+
+    Every reading keeps its row. The weather is null if the station's latest reading is too old.
+    """
     tables = Deployment(spark, data_dir)
     return fleet.attach_weather(tables.sensor_readings, tables.station_readings, tables.sensor_stations, max_age_hours)

@@ -9,7 +9,7 @@ from loamflow.sources.store import AppendTable
 
 
 class LiveJob(ABC):
-    """A job that works each micro-batch into its stored tables, of which ``table`` holds the result."""
+    """A job that works each micro-batch into stored tables in ``folder``, the chief of which is ``table``."""
 
     output_mode = "append"
 

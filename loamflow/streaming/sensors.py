@@ -58,7 +58,7 @@ class LiveDistinctReadings(LiveJob):
 
 
 class LiveSensorStatus(LiveAggregate):
-    """Whether each registered sensor still reports, judged by the latest time seen at its site."""
+    """Whether each registered sensor still reports, going by the latest time seen at its site."""
 
     def __init__(self, spark: SparkSession, folder: str, sensors: DataFrame, max_hours: float = 24):
         last_times = UpsertTable(spark, f"{folder}/last_times", {"sensor": "string", **_LAST_TIMES}, ["sensor"])

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from loamflow.cli import build_parser, main
@@ -15,6 +17,11 @@ def test_every_job_has_a_command_with_its_options():
     assert (options.lat, options.lon, options.station_input) == (-31.5, None, "elsewhere")
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in listing] == []
+
+
 def test_a_result_is_previewed_or_saved(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "in", sensor_readings=[{"sensor": "WS-a", "ts": at("03-01"), "vwc1": 0}])
     main(["observation_audit", data_dir])

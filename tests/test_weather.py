@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loamflow.operators import atmosphere, neighbours
+from loamflow.operators.weather import gap_fill_weather
 from loamflow.plans import series, water, weather
 from loamflow.plans.deployment import Deployment
 from loamflow.plans.water_sql import DAILY_ET0
@@ -59,6 +60,12 @@ def test_in_the_clean_series_a_dead_gauge_gives_way(spark, data_dir):
     assert [(row.rain, row.rain_source) for row in days] == [(2, "preferred"), (7, "fallback"), (7, "fallback")]
 
 
+def test_the_established_series_can_let_a_dead_gauge_give_way_too(spark, data_dir):
+    tables = Deployment(spark, data_dir)
+    days = gap_fill_weather(tables.station_readings, tables.sites, tables.stations, empty_sum=None)
+    assert_rows(days.select("rain"), [(2,), (7,), (7,)])
+
+
 def test_the_step_is_free_and_any_measure_may_be_absent(spark, data_dir):
     lean = arrow_table("station_readings", READINGS).select(["station_id", "ts", "temp_secondary"])
     pq.write_table(lean, f"{data_dir}/station_readings.parquet")
