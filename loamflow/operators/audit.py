@@ -3,12 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.functions.clock import DAY_SECONDS, LOCAL_ZONE, local_day_seconds, seconds_between
 from loamflow.functions.missing import any_of, nan_to_null, other_than
 from loamflow.operators.cleaning import identified
+from loamflow.operators.moments import distinct_moments, in_block
 from loamflow.operators.ordered import greatest, over_earlier_rows, total, with_arrival_blocks
 from loamflow.operators.reshape import relabel_variables, unpivot_series
 from loamflow.operators.timegrid import add_local_date, add_utc_date, calendar_scaffold, span_of_days
@@ -63,10 +64,13 @@ def sensor_inventory(sensors: DataFrame, primary: DataFrame, backup: DataFrame)
 
 def daily_completeness(readings: DataFrame, sensors: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
     """Per listed sensor and local date of its span, the distinct times received against those expected."""
-    flagged = flag_observations(identified(readings), zero_is_missing=False)
-    times = flagged.groupBy("sensor", "ts").agg(F.bool_or(F.col("has_vwc1") & F.col("has_vwc2")).alias("has_vwc"))
+    has_vwc = F.col("has_vwc1") & F.col("has_vwc2")
+    # A copy with moisture is ranked last, so that it is the one kept.
+    ranked = flag_observations(readings, zero_is_missing=False).withColumns(
+        {"has_vwc": has_vwc, "seq": F.struct(has_vwc, "seq")}
+    )
     days = (
-        add_local_date(times, tz)
+        distinct_moments(ranked, ["sensor"], ["has_vwc"], tz=tz)
         .groupBy("sensor", "date")
         .agg(F.count("*").alias("n_times"), F.count_if("has_vwc").alias("n_vwc_times"))
     )
@@ -129,12 +133,20 @@ def delivery_quality(readings: DataFrame) -> DataFrame:
 
 def gap_histogram(readings: DataFrame) -> DataFrame:
     """Per sensor and ``gap``, the seconds between two consecutive distinct times, its ``count``."""
-    times = identified(readings).select("sensor", "ts").distinct().withColumn("block", F.to_date("ts"))
+    block = in_block("sensor")
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inside = {"gap": seconds_between(F.lag("ts").over(block), "ts"), "block_end": F.max("ts").over(whole_block)}
+    # A block's first time has no gap yet. Those rows form one partition, where each meets the block before it.
+    previous_end = F.lag("block_end").over(Window.partitionBy("sensor", "gap").orderBy("block"))
     return (
-        over_earlier_rows(times, {"previous": greatest("ts")}, ["sensor"], ["ts"])
-        .where(F.col("previous").isNotNull())
-        .groupBy("sensor", seconds_between("previous", "ts").alias("gap"))
-        .count()
+        distinct_moments(readings, ["sensor"])
+        .withColumns(inside)
+        .groupBy("sensor", "block", "block_end", "gap")
+        .agg(F.count("*").alias("count"), F.min("ts").alias("ts"))
+        .withColumn("gap", F.coalesce("gap", seconds_between(previous_end, "ts")))
+        .dropna(subset=["gap"])
+        .groupBy("sensor", "gap")
+        .agg(F.sum("count").alias("count"))
     )
 
 

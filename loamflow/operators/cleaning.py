@@ -107,9 +107,3 @@ def clean_station_values(readings: DataFrame) -> DataFrame:
 def clean_sensor_values(readings: DataFrame) -> DataFrame:
     """Make either download's measures finite numbers or null. Moisture 0 is a fault, but light 0 is night."""
     return null_zeros(null_non_finite(coerce_numbers(readings, SENSOR_MEASURES), SENSOR_MEASURES))
-
-
-def latest_copies(readings: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key and ``ts``, with the values that arrived last. Copies collapse before the shuffle."""
-    latest = [F.max_by(column, "seq").alias(column) for column in columns]
-    return identified(readings, keys).groupBy(*keys, "ts").agg(*latest)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.clock import hour_number
 from loamflow.functions.missing import finite, plausible_vwc
-from loamflow.operators.cleaning import clean_station_values, fallback_temperature, identified, latest_copies
+from loamflow.operators.cleaning import clean_station_values, fallback_temperature, identified
 from loamflow.operators.joins import as_of_join, join_register
+from loamflow.operators.moments import collapse_copies
 from loamflow.operators.ordered import with_median
 from loamflow.operators.reshape import DEPTHS, stack_aggregates
 from loamflow.operators.timegrid import add_utc_date
@@ -38,7 +39,7 @@ def attach_weather(
 ) -> DataFrame:
     """Every sensor reading with the latest reading of its station, which ``stations_of`` names."""
     measures = ["temperature", "rh", "wind"]
-    states = latest_copies(fallback_temperature(clean_station_values(station_readings)), ["station_id"], measures)
+    states = collapse_copies(fallback_temperature(clean_station_values(station_readings)), ["station_id"], measures)
     placed = join_register(readings.select("seq", "sensor", "ts"), stations_of, "sensor", "left")
     return as_of_join(placed, states, "station_id", max_age_hours).selectExpr(
         "seq", "sensor", "ts", "state.ts AS station_ts", "state.temperature AS air_temp", "state.rh", "state.wind"

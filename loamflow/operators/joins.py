@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.functions.clock import hour_number, hours
-from loamflow.sources.folders import stage
+from loamflow.operators.moments import crowded_groups
 
 SALTS = 32
 BROADCAST_BYTES = 32 << 20
-ROWS_PER_TASK = 250_000
 _AS_OF_BLOCK_HOURS = 12
 
 
@@ -46,14 +45,12 @@ def join_register(readings: DataFrame, register: DataFrame, key: str, how: str =
     return salted_join(readings, register, key, "seq", how)
 
 
-def as_of_join(
-    readings: DataFrame, states: DataFrame, key: str, tolerance_hours: float, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def as_of_join(readings: DataFrame, states: DataFrame, key: str, tolerance_hours: float) -> DataFrame:
     """Give each reading ``state``: its key's latest row of ``states`` at or before its ``ts``, if recent enough.
 
     ``states`` has one row per key and ``ts``. Both sides are sorted together in blocks of time, and a
-    state is copied into every block that it can reach. Blocks with more than ``rows_per_task``
-    readings are split further by ``seq``, and readings that cannot match are spread evenly.
+    state is copied into every block that it can reach. Blocks crowded with readings are split
+    further by ``seq``, and readings that cannot match are spread evenly.
     """
 
     def block(ts: Column) -> Column:
@@ -62,23 +59,18 @@ def as_of_join(
     ts, tolerance, blocks = F.col("ts"), hours(tolerance_hours), [key, "_block"]
     matchable = F.col(key).isNotNull() & ts.isNotNull()
     probes = readings.withColumn("_block", block(ts))
-    sizes = probes.where(matchable).groupBy(*blocks).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-    crowded = stage(sizes.where(F.col("_salts") > 1))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    probes = probes.join(crowded, blocks, "left").withColumn(
-        "_salt", F.when(matchable, _salt("seq", salts)).otherwise(F.col("seq"))
-    )
     reach = F.explode(F.sequence(block(ts), block(ts + tolerance)))
-    offers = (
-        states.select(key, "ts", F.struct(*states.drop(key).columns).alias("state"), reach.alias("_block"))
-        .join(crowded, blocks, "left")
-        .withColumn("_salt", _every_salt(salts))
-    )
+    offers = states.select(key, "ts", F.struct(*states.drop(key).columns).alias("state"), reach.alias("_block"))
+
+    salts = F.lit(1)
+    if (crowded := crowded_groups(probes.where(matchable), blocks)) is not None:
+        probes, offers = probes.join(crowded, blocks, "left"), offers.join(crowded, blocks, "left")
+        salts = F.coalesce("n_tasks", salts)
     # States have no seq, so they sort ahead of readings with the same time.
     so_far = Window.partitionBy(*blocks, "_salt").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        probes.unionByName(offers, allowMissingColumns=True)
+        probes.withColumn("_salt", F.when(matchable, _salt("seq", salts)).otherwise(F.col("seq")))
+        .unionByName(offers.withColumn("_salt", _every_salt(salts)), allowMissingColumns=True)
         .withColumn("state", F.last("state", ignorenulls=True).over(so_far))
         .where(F.col("seq").isNotNull())
         .select(*readings.columns, F.when(ts - F.col("state.ts") <= tolerance, F.col("state")).alias("state"))

@@ -1,59 +1,61 @@
 """Soil probe behaviour that shows only in the order of readings: sticking, spiking and lag."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loamflow.functions.clock import hour_number, hours
-from loamflow.functions.missing import all_of, any_of, plausible_vwc
+from loamflow.functions.missing import all_of, any_of, finite, plausible_vwc
 from loamflow.functions.stats import correlation
-from loamflow.operators.cleaning import identified, latest_copies, null_non_finite
+from loamflow.operators.cleaning import identified, null_non_finite
+from loamflow.operators.moments import distinct_moments, in_block
 from loamflow.operators.ordered import number_runs
 from loamflow.operators.reshape import SHORT_LABELS, by_depth, stack_aggregates
 from loamflow.operators.soil import plausible_means
-from loamflow.operators.timegrid import add_time_bin, add_utc_date
+from loamflow.operators.timegrid import add_time_bin
 from loamflow.schemas import SENSOR_MEASURES, VWC_MEASURES
 
 PROBE = ("sensor", "depth")
-PROBE_DAY = ("sensor", "date", "depth")
 
 
-def _probe_days(moments: DataFrame) -> DataFrame:
-    """One row per probe value, partitioned by sensor and day. The depths are split after the shuffle."""
-    return by_depth(add_utc_date(moments).repartition("sensor", "date"), ["sensor", "date", "ts"])
+def _probe_values(readings: DataFrame, usable: Callable[[str], Column]) -> DataFrame:
+    """One row per probe and distinct time with a usable ``value``. The depths are split after the shuffle."""
+    moments = distinct_moments(readings, ["sensor"], VWC_MEASURES)
+    return by_depth(moments.withColumns({column: usable(column) for column in VWC_MEASURES}), ["sensor", "block", "ts"])
 
 
 def stuck_probes(readings: DataFrame, min_readings: int = 6, min_hours: float = 12) -> DataFrame:
     """Runs of exactly equal values that are both long and many enough.
 
-    Runs are found within each day. Those at a day's edge are then joined with their neighbours.
+    Runs are found within each block. Those at a block's edge are then joined with their neighbours.
     """
     stuck = (F.col("n_readings") >= min_readings) & (F.col("end_ts") - F.col("start_ts") >= hours(min_hours))
     value = F.col("value")
-    moments = null_non_finite(latest_copies(readings, ["sensor"], VWC_MEASURES), VWC_MEASURES)
 
-    in_day = Window.partitionBy(*PROBE_DAY).orderBy("ts")
-    compared = _probe_days(moments).withColumns(
-        {"repeats": F.lag(value).over(in_day) == value, "repeated": F.lead(value).over(in_day) == value}
+    block = in_block(*PROBE)
+    compared = _probe_values(readings, finite).withColumns(
+        {"repeats": F.lag(value).over(block) == value, "repeated": F.lead(value).over(block) == value}
     )
-    # Both flags are null at the edges of a day, so only values that surely stand alone are dropped.
+    # Both flags are null at the edges of a block, so only values that surely stand alone are dropped.
     in_runs = compared.where(F.coalesce(F.col("repeats") | F.col("repeated"), F.lit(True)))
     pieces = (
-        number_runs(in_runs, F.col("repeats"), in_day)
-        .groupBy(*PROBE_DAY, "run")
+        number_runs(in_runs, F.col("repeats"), block)
+        .groupBy(*PROBE, "block", "run")
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
             F.min(value).alias("value"),
             F.count("*").alias("n_readings"),
-            F.bool_or(F.col("repeats").isNull()).alias("opens_day"),
-            F.bool_or(F.col("repeated").isNull()).alias("closes_day"),
+            F.bool_or(F.col("repeats").isNull()).alias("opens_block"),
+            F.bool_or(F.col("repeated").isNull()).alias("closes_block"),
         )
-        .where(stuck | F.col("opens_day") | F.col("closes_day"))
+        .where(stuck | F.col("opens_block") | F.col("closes_block"))
     )
 
-    over_days = Window.partitionBy(*PROBE).orderBy("start_ts")
+    whole_probe = Window.partitionBy(*PROBE).orderBy("start_ts")
     return (
-        number_runs(pieces, F.col("opens_day") & (F.lag(value).over(over_days) == value), over_days)
+        number_runs(pieces, F.col("opens_block") & (F.lag(value).over(whole_probe) == value), whole_probe)
         .groupBy(*PROBE, "run")
         .agg(
             F.min("start_ts").alias("start_ts"),
@@ -69,8 +71,8 @@ def stuck_probes(readings: DataFrame, min_readings: int = 6, min_hours: float =
 def vwc_spikes(readings: DataFrame, reach: int = 3, threshold: float = 5.0) -> DataFrame:
     """Plausible values more than ``threshold`` from the median of themselves and ``reach`` neighbours each side.
 
-    Values are checked within their day where it holds all their neighbours. Only each day's first
-    and last few go on to a window over the whole probe, which checks the rest.
+    Values are checked within their block where it holds all their neighbours. Only each block's
+    first and last few go on to a window over the whole probe, which checks the rest.
     """
 
     def strays_from(other: str) -> Column:
@@ -85,15 +87,14 @@ def vwc_spikes(readings: DataFrame, reach: int = 3, threshold: float = 5.0) -> D
     def around(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead("value", offset).over(window) for name, offset in neighbours.items()}
 
-    moments = latest_copies(readings, ["sensor"], VWC_MEASURES)
-    values = _probe_days(moments.withColumns({column: plausible_vwc(column) for column in VWC_MEASURES}))
-    in_day, over_days = (Window.partitionBy(*keys).orderBy("ts") for keys in (PROBE_DAY, PROBE))
-    near_edge = F.lag("ts", 2 * reach).over(in_day).isNull() | F.lead("ts", 2 * reach).over(in_day).isNull()
+    block, whole_probe = in_block(*PROBE), Window.partitionBy(*PROBE).orderBy("ts")
+    near_edge = F.lag("ts", 2 * reach).over(block).isNull() | F.lead("ts", 2 * reach).over(block).isNull()
     return (
-        values.withColumns({**around(in_day), "near_edge": near_edge})
+        _probe_values(readings, plausible_vwc)
+        .withColumns({**around(block), "near_edge": near_edge})
         .withColumns({"local_median": median, "checked": surrounded})
         .where(F.col("near_edge") | strays_from("local_median"))
-        .withColumns(around(over_days))
+        .withColumns(around(whole_probe))
         .withColumn("local_median", F.when(F.col("checked"), F.col("local_median")).otherwise(median))
         .where(strays_from("local_median"))
         .select(*PROBE, "ts", "value", "local_median")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.clock import hour_number, hours
 from loamflow.functions.missing import finite, plausible_vwc
-from loamflow.operators.cleaning import identified, latest_copies
+from loamflow.operators.cleaning import identified
 from loamflow.operators.joins import broadcast_if_small, salted_join
+from loamflow.operators.moments import collapse_copies
 from loamflow.operators.ordered import number_runs
 from loamflow.operators.timegrid import add_utc_date
 
@@ -17,7 +18,7 @@ def rain_events(readings: DataFrame, max_lull_hours: int = 6) -> DataFrame:
     Wet readings in one bin of that length always share a storm, so storms are built from bins.
     """
     bins = (
-        latest_copies(readings, ["station_id"], ["rain"])
+        collapse_copies(readings, ["station_id"], ["rain"])
         .where(finite("rain") > 0)
         .groupBy("station_id", F.floor(hour_number("ts") / max_lull_hours))
         .agg(

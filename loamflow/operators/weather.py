@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loamflow.functions.clock import HOUR_SECONDS, step_seconds
 from loamflow.functions.stats import correlation, pct_missing, root_mean_square
 from loamflow.operators.atmosphere import impute_vapor_pressure, saturation_vapor_pressure, vapor_pressure_deficit
-from loamflow.operators.cleaning import clean_station_values, ensure_columns, latest_copies, null_nans, null_non_finite
+from loamflow.operators.cleaning import clean_station_values, ensure_columns, null_nans, null_non_finite
+from loamflow.operators.joins import join_register
+from loamflow.operators.moments import distinct_moments
 from loamflow.operators.reshape import stack
 from loamflow.operators.timegrid import add_time_bin
 from loamflow.schemas import STATION_MEASURES, doubles
@@ -18,7 +21,7 @@ WEATHER_VALUES = ("air_temp", *SHARED_MEASURES, "es", "vpd")
 COMBINED_WEATHER = {"site_id": "bigint", "bin_start": "timestamp_ntz", **doubles(*WEATHER_VALUES)}
 
 
-def bin_value(measure: str, values: Column) -> Column:
+def _bin_value(measure: str, values: Column) -> Column:
     """Aggregate: rain adds up over a bin, and every other measure is averaged."""
     return F.sum(values) if measure == "rain" else F.avg(values)
 
@@ -31,7 +34,7 @@ def resample_to_grid(
     A gauge without values gives ``empty_sum`` of rain, and non-finite results are blanked.
     """
     binned = add_time_bin(null_nans(ensure_columns(readings, STATION_MEASURES), STATION_MEASURES), step)
-    values = [bin_value(measure, F.col(measure)).alias(measure) for measure in STATION_MEASURES]
+    values = [_bin_value(measure, F.col(measure)).alias(measure) for measure in STATION_MEASURES]
     grid = binned.groupBy(*keys, "bin_start").agg(F.count("*").alias("n_readings"), *values)
     if "rain" in readings.columns:
         grid = grid.withColumn("rain", F.coalesce("rain", F.lit(empty_sum)))
@@ -50,10 +53,10 @@ def station_roles(sites: DataFrame) -> DataFrame:
     return stack(sites, ["site_id"], "role", parts).where(F.col("station_id").isNotNull())
 
 
-def values_by_role() -> list[Column]:
+def _values_by_role() -> list[Column]:
     """Aggregates over rows with a ``role``: ``<measure>_preferred`` and ``<measure>_fallback``."""
     return [
-        bin_value(measure, F.when(F.col("role") == role, F.col(measure))).alias(f"{measure}_{role}")
+        _bin_value(measure, F.when(F.col("role") == role, F.col(measure))).alias(f"{measure}_{role}")
         for role in ROLES
         for measure in STATION_MEASURES
     ]
@@ -61,7 +64,13 @@ def values_by_role() -> list[Column]:
 
 def pair_stations(grid: DataFrame, sites: DataFrame, keys: Sequence[str] = ("station_id",)) -> DataFrame:
     """Both stations' values side by side, per site and bin in which either has a row."""
-    return grid.join(station_roles(sites), list(keys)).groupBy("site_id", "bin_start").agg(*values_by_role())
+    return grid.join(station_roles(sites), list(keys)).groupBy("site_id", "bin_start").agg(*_values_by_role())
+
+
+def pair_readings(readings: DataFrame, sites: DataFrame, step: str) -> DataFrame:
+    """``pair_stations`` of ``clean_grid`` in a single aggregation, which is all that a stream may have."""
+    placed = join_register(add_time_bin(clean_station_values(readings), step), station_roles(sites), "station_id")
+    return placed.groupBy("site_id", "bin_start").agg(*_values_by_role())
 
 
 def merge_stations(paired: DataFrame) -> DataFrame:
@@ -121,9 +130,13 @@ def gap_fill_weather(
 
 def clean_weather(readings: DataFrame, sites: DataFrame, step: str) -> DataFrame:
     """The combined series from the last copy of each reading, without marks; a dead gauge gives way."""
-    distinct = latest_copies(readings, ["station_id"], STATION_MEASURES)
-    combined = best_available(pair_stations(clean_grid(distinct, step), sites))
-    return combined.select(*COMBINED_WEATHER, "temp_source", "rain_source")
+    distinct = distinct_moments(readings, ["station_id"], STATION_MEASURES)
+    # Bins shorter than an hour hold about one reading each, so there is nothing to reduce before the join.
+    if step_seconds(step) < HOUR_SECONDS:
+        paired = pair_readings(distinct, sites, step)
+    else:
+        paired = pair_stations(clean_grid(distinct, step), sites)
+    return best_available(paired).select(*COMBINED_WEATHER, "temp_source", "rain_source")
 
 
 def clean_daily_weather(readings: DataFrame, sites: DataFrame) -> DataFrame:

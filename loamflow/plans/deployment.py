@@ -10,7 +10,7 @@ from loamflow.sources.tables import Tables
 
 
 class Deployment(Tables):
-    """The input tables and what follows from them. Everything is lazy, and nothing is written."""
+    """The input tables and what follows from them. Each is planned when first asked for."""
 
     @cached_property
     def forcing_readings(self) -> DataFrame:

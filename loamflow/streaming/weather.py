@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamflow.operators.cleaning import clean_station_values
 from loamflow.operators.forcing import daily_weather, forcing_stations, taken_on_site
 from loamflow.operators.joins import join_register
-from loamflow.operators.timegrid import add_time_bin
-from loamflow.operators.weather import COMBINED_WEATHER, best_available, station_roles, values_by_role
+from loamflow.operators.weather import COMBINED_WEATHER, best_available, pair_readings
 from loamflow.schemas import SITE_DAY, doubles
 from loamflow.sources.store import UpsertTable
 from loamflow.streaming.job import LiveAggregate
@@ -35,6 +33,4 @@ class LiveStationMerge(LiveAggregate):
         self.sites = sites
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        binned = add_time_bin(clean_station_values(stream), "1 hour")
-        placed = join_register(binned, station_roles(self.sites), "station_id")
-        return best_available(placed.groupBy("site_id", "bin_start").agg(*values_by_role()))
+        return best_available(pair_readings(stream, self.sites, "1 hour"))

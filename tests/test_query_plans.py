@@ -7,7 +7,7 @@ import pytest
 from loamflow.plans.catalog import jobs
 from tests.support import configured, plan_of
 
-# Jobs that neither write nor stage, so that their plan is all their work, with the shuffles each may take.
+# Jobs that neither write nor stage, with the shuffles each may take.
 SHUFFLES = {
     "validated_export_vwc": 0,
     "observation_audit": 1,
@@ -18,10 +18,10 @@ SHUFFLES = {
     "approx_fleet_activity": 2,
     "depth_lag": 2,
     "download_reconciliation": 2,
-    "daily_solar_radiation": 3,
-    "capped_solar_radiation": 3,
-    "stuck_probes": 3,
-    "vwc_spikes": 3,
+    "daily_solar_radiation": 2,
+    "capped_solar_radiation": 2,
+    "stuck_probes": 2,
+    "vwc_spikes": 2,
     "rain_events": 3,
     "interpolate_daily_gaps": 3,
 }

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loamflow.operators import joins, ordered
+from loamflow.operators import joins, moments, ordered
 from loamflow.plans.catalog import jobs, statement
 from loamflow.sources.tables import Tables
 from tests.support import assert_rows, assert_same_rows, at, configured, plan_of, run_sql
@@ -37,6 +37,36 @@ def test_copies_of_one_reading_are_cut_into_bounded_blocks(spark):
     assert sizes.agg(F.max("count")).first()[0] <= 2**ordered.SORTED_BLOCK_BITS
 
 
+def test_a_runaway_day_and_a_flood_of_copies_end_up_in_bounded_blocks(spark):
+    flood = spark.range(900_000).selectExpr(
+        "id AS seq", "'WS-a' AS sensor", "TIMESTAMP_NTZ '2025-03-01' + least(id, 400000) * INTERVAL 1 MICROSECOND AS ts"
+    )
+    blocks = moments.distinct_moments(flood, ["sensor"]).groupBy("block").agg(F.count("*"), F.max("seq")).collect()
+    _, sizes, last_seqs = zip(*blocks, strict=True)
+    assert (sum(sizes), max(last_seqs)) == (400_001, 899_999)
+    assert max(sizes) <= 2**ordered.SORTED_BLOCK_BITS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_solar_radiation",
+        "capped_solar_radiation",
+        "solar_radiation_from_files",
+        "stuck_probes",
+        "vwc_spikes",
+        "daily_completeness",
+        "sampling_interval_profile",
+        "clean_daily_weather",
+    ],
+)
+def test_jobs_give_the_same_result_when_days_are_cut_into_blocks(spark, awkward_dir, name, monkeypatch):
+    monkeypatch.setattr(moments, "ROWS_PER_TASK", 3 if "files" in name else 25)
+    monkeypatch.setattr(ordered, "SORTED_BLOCK_BITS", 1 if "files" in name else 3)
+    job = jobs()[name]
+    assert_same_rows(job(spark, awkward_dir), run_sql(statement(job), awkward_dir))
+
+
 def test_the_median_by_rank_is_the_median(spark):
     rows = [("odd", 9.0), ("odd", 1.0), ("odd", None), ("odd", 2.0), ("few", 1.0), ("none", None)]
     values = spark.createDataFrame(rows + [("even", value) for value in (4.0, 1.0, 2.0, 9.0)], "key string, x double")
@@ -74,7 +104,8 @@ def test_salt_spreads_one_key_over_all_tasks(spark):
 
 
 @pytest.mark.parametrize(("tolerance", "rows_per_task"), [(1, 10**6), (1, 7), (30, 7)])
-def test_the_as_of_join_matches_a_search_of_all_states(spark, tolerance, rows_per_task):
+def test_the_as_of_join_matches_a_search_of_all_states(spark, tolerance, rows_per_task, monkeypatch):
+    monkeypatch.setattr(moments, "ROWS_PER_TASK", rows_per_task)
     random = Random(3)
 
     def moment():
@@ -87,7 +118,6 @@ def test_the_as_of_join_matches_a_search_of_all_states(spark, tolerance, rows_pe
         spark.createDataFrame(states, "key int, ts timestamp_ntz"),
         "key",
         tolerance,
-        rows_per_task,
     )
 
     def latest(key, ts):
