@@ -74,10 +74,6 @@ def with_site_signal(days: DataFrame, sweeps: int = 2) -> DataFrame:
     return days
 
 
-def _unexplained(values: np.ndarray, model: np.ndarray) -> np.ndarray:
-    return values - model @ (np.linalg.pinv(model) @ values)
-
-
 def _steady_days(vwc: np.ndarray, signal: np.ndarray) -> np.ndarray:
     """The places of the days that have a signal, and whose distance from it is like that of the days around."""
     places = np.flatnonzero(~np.isnan(signal))
@@ -96,35 +92,56 @@ def _healthy_model(day: np.ndarray, signal: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(day)), signal, remembered])
 
 
+def _best_error(day: np.ndarray, vwc: np.ndarray, model: np.ndarray) -> tuple[bool, int] | None:
+    """The error that explains most of what the model leaves, as whether it is a ramp and its onset; None if too slight.
+
+    Both shapes are 0 before their onset, so sums from the end of the series try all onsets at once.
+    """
+
+    def from_each_day(values: np.ndarray) -> np.ndarray:
+        return values[::-1].cumsum(axis=0)[::-1]
+
+    directions, weights, _ = np.linalg.svd(model, full_matrices=False)
+    basis = directions[:, weights > MIN_SPREAD]
+    rest = vwc - basis @ (basis.T @ vwc)
+    t = (day - day[-1])[:, None].astype(float)
+    columns = np.column_stack([np.ones(len(day)), t, rest, basis])
+    steps = from_each_day(columns)
+    ramps = from_each_day(t * columns) - t * steps
+
+    onsets = slice(MIN_DAYS_EACH_SIDE, 1 - MIN_DAYS_EACH_SIDE)
+    products = np.stack([steps, ramps])[:, onsets]
+    squares = np.stack([steps[:, 0], ramps[:, 1] - t[:, 0] * ramps[:, 0]])[:, onsets]
+    coefficient = products[..., 2] / np.maximum(squares - (products[..., 3:] ** 2).sum(axis=-1), MIN_SPREAD)
+    explained = coefficient * products[..., 2]
+    is_ramp, place = best = np.unravel_index(explained.argmax(), explained.shape)
+    onset = day[onsets][place]
+    size = coefficient[best] * (day[-1] - onset if is_ramp else 1)
+    if explained[best] < MIN_EXPLAINED * (rest @ rest) or abs(size) < MIN_ERROR_VWC:
+        return None
+    return bool(is_ramp), onset
+
+
 def find_errors(day: np.ndarray, vwc: np.ndarray, signal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The drift and the shift in a probe's value on each day; days whose ``signal`` is NaN take no part in the fit.
 
-    The ramp or step that explains most of what is left is added, as long as it explains at least
-    ``MIN_EXPLAINED`` of it and reaches ``MIN_ERROR_VWC``. The start of the series counts as true.
+    Errors are found one at a time and then sized together. The start of the series counts as true.
     """
     used = _steady_days(vwc, signal)
     if len(used) < MIN_DAYS:
         return np.zeros(len(day)), np.zeros(len(day))
-    onsets = day[used][MIN_DAYS_EACH_SIDE : 1 - MIN_DAYS_EACH_SIDE]
-    since = np.minimum(day, day[used[-1]])[:, None] - onsets
-    shapes = np.hstack([since.clip(min=0) / since[-1], since >= 0])
-    model, candidates = _healthy_model(day[used], signal[used]), shapes[used]
-
-    chosen = []
-    for _ in range(len(used) // MIN_DAYS):
-        rest, novel = _unexplained(vwc[used], model), _unexplained(candidates, model)
-        size = rest @ novel / np.maximum((novel**2).sum(axis=0), MIN_SPREAD)
-        explained = size * (rest @ novel)
-        best = explained.argmax()
-        if explained[best] < MIN_EXPLAINED * (rest @ rest) or abs(size[best]) < MIN_ERROR_VWC:
+    healthy = _healthy_model(day[used], signal[used])
+    shapes, is_ramp = np.empty((len(day), 0)), np.empty(0, bool)
+    while len(is_ramp) < len(used) // MIN_DAYS:
+        error = _best_error(day[used], vwc[used], np.hstack([healthy, shapes[used]]))
+        if error is None:
             break
-        chosen.append(best)
-        model = np.column_stack([model, candidates[:, best]])
-
-    sizes = np.zeros(shapes.shape[1])
-    sizes[chosen] = np.linalg.lstsq(model, vwc[used])[0][model.shape[1] - len(chosen) :]
-    ramps, steps = np.hsplit(shapes * sizes, 2)
-    return ramps.sum(axis=1), steps.sum(axis=1)
+        ramp, onset = error
+        since = np.minimum(day, day[used[-1]]) - onset
+        shapes = np.column_stack([shapes, since.clip(min=0) if ramp else since >= 0])
+        is_ramp = np.append(is_ramp, ramp)
+    sizes = np.linalg.lstsq(np.hstack([healthy, shapes[used]]), vwc[used])[0][healthy.shape[1] :]
+    return shapes @ (sizes * is_ramp), shapes @ (sizes * ~is_ramp)
 
 
 def _correct_probe(days: pa.Table) -> pa.Table:

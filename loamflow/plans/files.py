@@ -21,12 +21,16 @@ SITE_SENSOR = ("site_id", "sensor")
 SITE_STATION = ("site_id", "station_id")
 
 
-def _files(spark: SparkSession, data_dir: str, downloads: str | None) -> DataFrame:
-    return read_download_folder(spark, downloads) if downloads else Deployment(spark, data_dir).raw_files
+def _all_copies(spark: SparkSession, data_dir: str, downloads: str | None) -> DataFrame:
+    if downloads:
+        return read_download_folder(spark, downloads)
+    return raw_files.chunk_files(Deployment(spark, data_dir).raw_files)
 
 
-def _current(files: DataFrame, *kinds: str) -> DataFrame:
-    return raw_files.current_copies(files.where(F.col("kind").isin(*kinds)))
+def _current_copies(spark: SparkSession, data_dir: str, downloads: str | None) -> DataFrame:
+    if downloads:
+        return read_download_folder(spark, downloads)
+    return raw_files.chunk_files(raw_files.current_copies(Deployment(spark, data_dir).raw_files))
 
 
 def read_station_files(
@@ -36,7 +40,7 @@ def read_station_files(
 
     Lines without a readable time stay, and are also listed in ``unreadable_times``.
     """
-    lines = raw_files.station_lines(_files(spark, data_dir, downloads))
+    lines = raw_files.station_lines(_all_copies(spark, data_dir, downloads))
     undated = lines.where(F.col("ts").isNull()).select("file_id", "file_name", "line_no", "time_text")
     write_table_csv(undated, f"{output_folder(spark, output)}/unreadable_times")
     return lines.select("file_id", "line_no", "station_id", "ts", "lat", "lon", *STATION_MEASURES)
@@ -54,7 +58,7 @@ def read_sensor_exports(
     ``probe`` is the model name in the moisture headers. Files that lack a column are listed in
     ``incomplete_exports``.
     """
-    files = _files(spark, data_dir, downloads)
+    files = _all_copies(spark, data_dir, downloads)
     write_table_csv(raw_files.incomplete_exports(files, probe), f"{output_folder(spark, output)}/incomplete_exports")
     lines = raw_files.export_lines(files, probe)
     return lines.select("file_id", "line_no", "site_id", "kind", "sensor", "ts", *SENSOR_MEASURES)
@@ -67,7 +71,7 @@ def read_sensor_folder(
 
     A file with an unreadable cell is left out whole, and listed in ``rejected_files``.
     """
-    lines = raw_files.sensor_file_lines(_files(spark, data_dir, downloads))
+    lines = raw_files.sensor_file_lines(_all_copies(spark, data_dir, downloads))
     rejected = stage(raw_files.rejected_files(lines))
     write_table_csv(rejected, f"{output_folder(spark, output)}/rejected_files")
     kept = raw_files.skip_bad_files(lines, rejected)
@@ -79,7 +83,7 @@ def header_drift_report(spark: SparkSession, data_dir: str, downloads: str | Non
 
     One row per kind of file and header text. A share below 100% or a range of positions is a drift.
     """
-    return raw_files.header_drift(_files(spark, data_dir, downloads))
+    return raw_files.header_drift(_all_copies(spark, data_dir, downloads))
 
 
 def sensor_forcing_from_files(
@@ -90,10 +94,10 @@ def sensor_forcing_from_files(
     Writes one CSV table per site and sensor to ``sensor_forcing``, and the files that gave none to
     ``skipped_files``.
     """
-    files, sites = _files(spark, data_dir, downloads), Deployment(spark, data_dir).sites
-    station_files = _current(files, "station").join(forcing.forcing_stations(sites), list(SITE_STATION))
+    files, sites = _current_copies(spark, data_dir, downloads), Deployment(spark, data_dir).sites
+    station_files = raw_files.of_kind(files, "station").join(forcing.forcing_stations(sites), list(SITE_STATION))
     on_site = forcing.taken_on_site(raw_files.station_lines(station_files))
-    sensor_files = _current(files, "sensor").join(sites, "site_id", "left_semi")
+    sensor_files = raw_files.of_kind(files, "sensor").join(sites, "site_id", "left_semi")
     weather_days, file_days = stage_together(
         forcing.weather_days(forcing.weather_totals(on_site, ["site_id"])),
         soil.file_day_totals(raw_files.sensor_file_lines(sensor_files), ["site_id", "file_name"]),
@@ -101,7 +105,7 @@ def sensor_forcing_from_files(
     days = stage(forcing.sensor_forcing(weather_days, soil.daily_soil_moisture(file_days, ["site_id"])))
 
     # Files without a single data line have no days, but belong in the report.
-    all_files = sensor_files.select("site_id", "file_name").join(file_days, ["site_id", "file_name"], "left")
+    all_files = raw_files.file_heads(sensor_files).join(file_days, ["site_id", "file_name"], "left")
     skipped = soil.skipped_files(all_files.fillna(0, ["n_lines", "n_faults"]), ["site_id"])
     folder = output_folder(spark, output)
     run_together(
@@ -123,7 +127,7 @@ def solar_radiation_from_files(
 
     Files that lack a column are listed in ``incomplete_exports``.
     """
-    exports = _current(_files(spark, data_dir, downloads), "export")
+    exports = raw_files.of_kind(_current_copies(spark, data_dir, downloads), "export")
     write_table_csv(raw_files.incomplete_exports(exports, probe), f"{output_folder(spark, output)}/incomplete_exports")
     return radiation.daily_solar_radiation(raw_files.export_lines(exports, probe), SITE_SENSOR)
 
@@ -139,13 +143,13 @@ def et0_from_files(
 
     Writes the CSV tables ``lux_series``, ``combined_weather`` and ``daily_et0``.
     """
-    files, sites = _files(spark, data_dir, downloads), Deployment(spark, data_dir).sites
-    station_files = _current(files, "station")
+    files, sites = _current_copies(spark, data_dir, downloads), Deployment(spark, data_dir).sites
+    station_files = raw_files.of_kind(files, "station")
     combined = weather.gap_fill_weather(
         raw_files.station_lines(station_files), sites, raw_files.rain_gauges(station_files), keys=SITE_STATION
     )
-    primary, backup = (raw_files.export_lines(_current(files, kind), probe) for kind in raw_files.EXPORT_KINDS)
-    filled = gapfill.gap_fill_sensors(primary, backup, SITE_SENSOR)
+    readings = raw_files.export_lines(files, probe)
+    filled = gapfill.gap_fill_sensors(readings.where("kind = 'export'"), readings.where("kind = 'backup'"), SITE_SENSOR)
 
     folder = output_folder(spark, output)
     written_weather, written_light = run_together(

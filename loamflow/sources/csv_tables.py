@@ -40,8 +40,13 @@ _DIALECT = {
 # Quoted text may span lines, so a file is read by one task and must stay small.
 _ROWS_PER_FILE = 2_000_000
 
-# On a local disk Hadoop would put a hidden checksum file beside every small table, at twice the cost.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_MANY_SMALL_FILES = {
+    # Tasks move their own files into place, which is safe in a draft that only success publishes.
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
+    # On a local disk Hadoop would put a hidden checksum file beside each, at twice the cost.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def write_table_csv(table: DataFrame, path: str) -> None:
@@ -76,7 +81,7 @@ def write_forcing_csv(forcing: DataFrame, path: str, keys: Sequence[str] = ("sit
         .sortWithinPartitions(*keys, "Date")
     )
     with publishing(forcing.sparkSession, path) as draft:
-        rows.write.options(**_NO_CHECKSUM_FILES).partitionBy(*keys).csv(draft, header=True, emptyValue="")
+        rows.write.options(**_MANY_SMALL_FILES).partitionBy(*keys).csv(draft, header=True, emptyValue="")
 
 
 def write_forcing_per_sensor(forcing: DataFrame, path: str) -> None:

@@ -1,4 +1,4 @@
-"""CSV files read from a file system, as they were downloaded.
+"""CSV files of any size, read from a file system as they were downloaded.
 
 A whole deployment's folder holds, for each site::
 
@@ -8,51 +8,80 @@ A whole deployment's folder holds, for each site::
     <site_id>/sensor/WS-*.csv               one file per sensor
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loamflow.sources import raw_files
+from loamflow.sources.folders import stage
 
 _LAYOUT = r"/(\d+)/(station|export|backup|sensor)/(?:(\d+)/)?[^/]+$"
 
 
-def _read_files(spark: SparkSession, path: str, site_id: Column, kind: Column, station_id: Column) -> DataFrame:
-    """The files under ``path`` in the layout of the table ``raw_files``, each identified by a hash of its path."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(path)
+def _read_chunks(spark: SparkSession, path: str, is_latin_1: Column) -> DataFrame:
+    """The files under ``path`` as chunks of lines, each file with its ``path`` and a hash of that as ``file_id``.
+
+    Tasks read their own byte ranges of a file. Only the chunks' sizes are brought together, to number the lines.
+    """
+    lines = (
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         .select(
-            F.xxhash64("path").alias("file_id"),
-            site_id.try_cast("bigint").alias("site_id"),
-            kind.alias("kind"),
-            station_id.try_cast("bigint").alias("station_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("content").alias("file_bytes"),
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").cast("binary"),
         )
+        .withColumn("line", F.rtrim(raw_files.decode_text("value", is_latin_1), F.lit("\r")))
+        .where(F.col("line") != "")
+    )
+    chunk = ["path", "offset", "part"]
+    chunks = stage(
+        lines.withColumn("part", F.expr(f"place DIV {raw_files.LINES_PER_CHUNK}"))
+        .groupBy(*chunk)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "line")))["line"].alias("lines"))
+    )
+
+    in_file = Window.partitionBy("path").orderBy("offset", "part")
+    places = chunks.select(*chunk, F.size("lines").alias("size"), F.get("lines", 0).alias("first")).select(
+        *chunk,
+        (F.sum("size").over(in_file) - F.col("size")).alias("lines_before"),
+        F.first("first").over(in_file).alias("header_line"),
+    )
+    opens_file = F.col("lines_before") == 0
+    return chunks.join(places, chunk).select(
+        "path",
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        raw_files.header_cells("header_line").alias("header"),
+        F.greatest("lines_before", F.lit(1)).alias("first_line"),
+        F.slice("lines", F.when(opens_file, 2).otherwise(1), F.size("lines")).alias("lines"),
+        opens_file.alias("opens_file"),
     )
 
 
-def _read_kind(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    return _read_files(spark, path, F.lit(None), F.lit(kind), F.lit(None))
+def _read_kind(spark: SparkSession, path: str, kind: str, latin_1: bool = False) -> DataFrame:
+    about = {"site_id": F.lit(None).cast("bigint"), "kind": F.lit(kind)}
+    return _read_chunks(spark, path, F.lit(latin_1)).withColumns(about)
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files of a deployment's folder. Station files keep their folder in their name, as two may share a name."""
-    files = _read_files(spark, folder, *[F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3)])
-    return files.where(F.col("kind") != "").withColumn("file_name", F.concat_ws("/", "station_id", "file_name"))
+    """All files of a deployment's folder, in the chunks that ``raw_files`` parses."""
+    site_id, kind, station_id = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
+    about = {"site_id": site_id.try_cast("bigint"), "kind": kind, "station_id": station_id.try_cast("bigint")}
+    return _read_chunks(spark, folder, kind.isin(*raw_files.EXPORT_KINDS)).where(kind != "").withColumns(about)
 
 
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
     """The readings in a station export, or in a folder or glob of them."""
-    return raw_files.station_lines(_read_kind(spark, path, "station")).drop("site_id", "kind", "station_id")
+    return raw_files.station_lines(_read_kind(spark, path, "station"))
 
 
-def read_sensor_export(spark: SparkSession, path: str, probe: str = raw_files.DEFAULT_PROBE) -> DataFrame:
-    """The readings in a Latin-1 multi-sensor export, or in a folder or glob of them."""
-    return raw_files.export_lines(_read_kind(spark, path, "export"), probe).drop("site_id", "kind", "station_id")
+def read_sensor_export(
+    spark: SparkSession, path: str, probe: str = raw_files.DEFAULT_PROBE, latin_1: bool = True
+) -> DataFrame:
+    """The readings in a multi-sensor export, or in a folder or glob of them. If it is not ``latin_1``, it is UTF-8."""
+    return raw_files.export_lines(_read_kind(spark, path, "export", latin_1), probe)
 
 
 def read_sensor_directory(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of per-sensor files, faulty ones included; see ``raw_files.skip_bad_files``."""
-    return raw_files.sensor_file_lines(_read_kind(spark, folder, "sensor")).drop("station_id")
+    return raw_files.sensor_file_lines(_read_kind(spark, folder, "sensor"))

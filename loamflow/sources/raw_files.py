@@ -1,9 +1,12 @@
-"""Downloaded CSV files, one row each, turned into typed readings.
+"""Downloaded CSV files turned into typed readings.
 
 Downloads reorder, drop and add columns, while Spark's CSV source binds all files of a scan by
 position. So each file's header is looked up here, and its lines are bound by their own positions.
-That takes one pass, whatever the number of headers. Lines are dealt out in chunks before they are
-parsed, so that a large file is shared among tasks.
+That takes one pass, whatever the number of headers.
+
+Files are parsed in chunks, so that a large one is shared among tasks. A chunk is a row with its
+file's ``header`` cells, some data ``lines``, the number of the ``first_line`` among them, and
+whether it ``opens_file``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loamflow.functions import ColumnLike, as_column
 from loamflow.functions.missing import all_of, finite
 from loamflow.functions.parsing import (
     cell_text,
@@ -62,6 +66,7 @@ def export_headers(probe: str = DEFAULT_PROBE) -> Headers:
 EXPORT_KINDS = ("export", "backup")
 FILE_KEYS = ("site_id", "kind", "file_name")
 LINES_PER_CHUNK = 10_000
+_CHUNK_COLUMNS = ("first_line", "lines", "opens_file")
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
@@ -81,25 +86,50 @@ def current_copies(files: DataFrame) -> DataFrame:
     return files.join(newest, "file_id", "left_semi")
 
 
+def decode_text(raw: ColumnLike, is_latin_1: Column) -> Column:
+    """Latin-1 or UTF-8 bytes as text; bytes that are not valid become U+FFFD."""
+    raw = as_column(raw)
+    return F.when(is_latin_1, F.decode(raw, "ISO-8859-1")).otherwise(F.make_valid_utf8(raw.cast("string")))
+
+
+def header_cells(line: ColumnLike) -> Column:
+    """The texts of a header line's cells."""
+    return F.transform(split_cells(line), cell_text)
+
+
 def decode_files(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by ``lines``, the file's non-empty lines, and ``header``, the cells of the first."""
+    """Replace ``file_bytes`` by the ``header`` cells and the data ``lines``. Empty lines count as neither."""
     raw = F.col("file_bytes")
     marked = F.substring(raw, 1, len(_BYTE_ORDER_MARK)) == F.lit(_BYTE_ORDER_MARK)
     body = F.when(marked, F.substr(raw, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(raw)
-    text = F.when(F.col("kind").isin(*EXPORT_KINDS), F.decode(body, "ISO-8859-1")).otherwise(
-        F.make_valid_utf8(body.cast("string"))
-    )
-    lines = F.split(F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
+    text = F.concat(decode_text(body, F.col("kind").isin(*EXPORT_KINDS)), F.lit("\n"))
     return (
-        files.withColumn("lines", F.array_remove(lines, ""))
-        .withColumn("header", F.transform(split_cells(F.get("lines", 0)), cell_text))
+        files.withColumn("lines", F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), ""))
+        .withColumns({"header": header_cells(F.get("lines", 0)), "lines": F.slice("lines", 2, F.size("lines"))})
         .drop("file_bytes")
     )
 
 
-def data_lines() -> Column:
-    """The lines of a decoded file that follow its header."""
-    return F.slice("lines", 2, F.size("lines"))
+def chunk_files(files: DataFrame) -> DataFrame:
+    """The rows of the table ``raw_files`` as chunks. A file without data lines is one empty chunk."""
+
+    def chunk(start: Column) -> Column:
+        lines = F.slice("all_lines", start, LINES_PER_CHUNK)
+        return F.struct(start.cast("bigint").alias("first_line"), lines.alias("lines"), (start == 1).alias("opens_file"))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all_lines"), F.lit(1)), F.lit(LINES_PER_CHUNK))
+    decoded = decode_files(files).withColumnRenamed("lines", "all_lines")
+    return decoded.select("*", F.inline(F.transform(starts, chunk))).drop("all_lines")
+
+
+def of_kind(chunks: DataFrame, *kinds: str) -> DataFrame:
+    """The chunks of these kinds of file."""
+    return chunks.where(F.col("kind").isin(*kinds))
+
+
+def file_heads(chunks: DataFrame) -> DataFrame:
+    """One row per file, with its ``header``."""
+    return chunks.where("opens_file").drop(*_CHUNK_COLUMNS)
 
 
 def _position(spellings: Sequence[str]) -> Column:
@@ -112,20 +142,19 @@ def _positions(headers: Headers) -> dict[str, Column]:
     return {column: _position(spellings) for column, spellings in headers.items()}
 
 
-def _cells(files: DataFrame, positions: Mapping[str, Column], require_all: bool = False) -> DataFrame:
+def _cells(chunks: DataFrame, positions: Mapping[str, Column], require_all: bool = False) -> DataFrame:
     """One row per data line, with the text of the cell at each of its file's ``positions``."""
-    about = [column for column in files.columns if column != "file_bytes"]
-    placed = decode_files(files).select(*about, "lines", *[place.alias(column) for column, place in positions.items()])
-    usable = all_of([F.size("lines") > 1, *[F.col(column).isNotNull() for column in positions if require_all]])
-    starts = F.sequence(F.lit(2), F.size("lines"), F.lit(LINES_PER_CHUNK))
-    chunks = F.when(usable, F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_CHUNK)))
-    line_no = F.col("chunk").cast("bigint") * LINES_PER_CHUNK + F.col("index") + 1
+    about = [column for column in chunks.columns if column not in ("header", *_CHUNK_COLUMNS)]
+    lines = F.col("lines")
+    if require_all:
+        lines = F.when(all_of(F.col(column).isNotNull() for column in positions), lines)
     texts = [cell_text(F.try_element_at("cells", column)).alias(column) for column in positions]
     return (
-        spread(placed.select(*about, *positions, F.posexplode(chunks).alias("chunk", "lines")), "file_id", "chunk")
-        .select("*", F.posexplode("lines").alias("index", "line"))
+        spread(chunks, "file_id", "first_line")
+        .withColumns(dict(positions))
+        .select("*", F.posexplode(lines).alias("index", "line"))
         .withColumn("cells", split_cells("line"))
-        .select(*about, line_no.alias("line_no"), *texts)
+        .select(*about, (F.col("first_line") + F.col("index")).alias("line_no"), *texts)
     )
 
 
@@ -143,46 +172,46 @@ def _numbers(columns: Sequence[str]) -> dict[str, Column]:
     return {column: finite(parse_number(column)) for column in columns}
 
 
-def station_lines(files: DataFrame) -> DataFrame:
+def station_lines(chunks: DataFrame) -> DataFrame:
     """The data lines of station files. Absent and unreadable cells are null; ``time_text`` is as written."""
-    cells = _cells(files.where(F.col("kind") == "station"), _positions(STATION_HEADERS))
+    cells = _cells(of_kind(chunks, "station"), _positions(STATION_HEADERS))
     values = {"time_text": F.col("ts"), "ts": parse_utc_time("ts"), **_numbers(["lat", "lon", *STATION_MEASURES])}
     return _typed(cells, values)
 
 
-def rain_gauges(files: DataFrame) -> DataFrame:
+def rain_gauges(chunks: DataFrame) -> DataFrame:
     """Per site and station, ``has_rain_gauge``: whether any of its files has the rain header."""
     has_rain = _position(STATION_HEADERS["rain"]).isNotNull()
-    headed = decode_files(files.where(F.col("kind") == "station"))
+    headed = file_heads(of_kind(chunks, "station"))
     return headed.groupBy("site_id", "station_id").agg(F.bool_or(has_rain).alias("has_rain_gauge"))
 
 
-def export_lines(files: DataFrame, probe: str = DEFAULT_PROBE) -> DataFrame:
+def export_lines(chunks: DataFrame, probe: str = DEFAULT_PROBE) -> DataFrame:
     """The data lines of the multi-sensor exports that have all five columns. Unreadable cells are null.
 
     A line's place among the files serves as its ``seq``, the order of arrival.
     """
-    exports = files.where(F.col("kind").isin(*EXPORT_KINDS))
+    exports = of_kind(chunks, *EXPORT_KINDS)
     cells = _cells(exports, _positions(export_headers(probe)), require_all=True)
     sensor = F.when(~F.col("sensor").isin("", "NA"), F.col("sensor"))
     lines = _typed(cells, {"sensor": sensor, "ts": parse_utc_time("ts"), **_numbers(SENSOR_MEASURES)})
     return lines.withColumn("seq", F.struct("file_id", "line_no"))
 
 
-def incomplete_exports(files: DataFrame, probe: str = DEFAULT_PROBE) -> DataFrame:
+def incomplete_exports(chunks: DataFrame, probe: str = DEFAULT_PROBE) -> DataFrame:
     """One row per export and required header that it lacks. Such files give no readings."""
     lacking = [F.when(_position(spellings).isNull(), spellings[0]) for spellings in export_headers(probe).values()]
-    return decode_files(files.where(F.col("kind").isin(*EXPORT_KINDS))).select(
+    return file_heads(of_kind(chunks, *EXPORT_KINDS)).select(
         "file_id", *FILE_KEYS, F.explode(F.array_compact(F.array(*lacking))).alias("missing_header")
     )
 
 
-def sensor_file_lines(files: DataFrame) -> DataFrame:
+def sensor_file_lines(chunks: DataFrame) -> DataFrame:
     """The data lines of per-sensor files, whose time is the first column under any header.
 
     ``fault`` names the line's first cell that is neither blank nor readable.
     """
-    named = files.where((F.col("kind") == "sensor") & is_sensor_file()).withColumn("sensor", sensor_of_file())
+    named = of_kind(chunks, "sensor").where(is_sensor_file()).withColumn("sensor", sensor_of_file())
     cells = _cells(named, {"ts": F.lit(1), **_positions(SENSOR_FILE_HEADERS)})
     blank = {"ts": is_blank_time("ts"), **{column: is_blank_number(column) for column in SOIL_FILE_MEASURES}}
     written = {f"has_{column}": ~is_blank for column, is_blank in blank.items()}
@@ -212,9 +241,9 @@ def skip_bad_files(lines: DataFrame, rejected: DataFrame) -> DataFrame:
     return lines.where(F.col("ts").isNotNull()).join(rejected.select("file_id"), "file_id", "left_anti")
 
 
-def header_drift(files: DataFrame) -> DataFrame:
+def header_drift(chunks: DataFrame) -> DataFrame:
     """Per kind of file and header text: how many files have it, and at which column positions."""
-    layouts = decode_files(files).groupBy("kind", "header").agg(F.count("header").alias("files"))
+    layouts = file_heads(chunks).groupBy("kind", "header").agg(F.count("header").alias("files"))
     headed = layouts.groupBy("kind").agg(F.sum("files").alias("all_files"))
     position = F.col("index") + 1
     first_mention = F.array_position("header", F.col("cell")) == position

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamflow.sources.raw_files import FILE_KEYS, data_lines, decode_files
+from loamflow.sources.raw_files import FILE_KEYS, decode_files
 from loamflow.sources.store import AppendTable, UpsertTable
 from loamflow.streaming.job import LiveJob
 
@@ -28,7 +28,7 @@ class LiveFileIngest(LiveJob):
         measured = batch.withColumns(
             {"digest": F.sha2("file_bytes", 256), "n_bytes": F.octet_length("file_bytes").cast("bigint")}
         )
-        decoded = decode_files(measured).withColumn("lines", data_lines())
+        decoded = decode_files(measured)
         self.copies.write(batch_id, decoded.withColumn("n_lines", F.size("lines").cast("bigint")))
 
         ledger = (

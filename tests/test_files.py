@@ -1,12 +1,16 @@
 """Downloaded CSV files, in a table or in folders. Their damaged content is made up for the tests."""
 
+import shutil
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loamflow.plans import files as jobs
+from loamflow.plans.catalog import statement
 from loamflow.sources import download_folder, raw_files
-from tests.support import assert_rows, at, csv_rows, day, table, write_tables
+from tests.support import assert_rows, assert_same_rows, at, configured, csv_rows, day, run_sql, table, write_tables
 
 STATION = (
     '\ufeff\r\nCalculated Fallen Rain (mm),"Remark",Time,Air Temperature Secondary (°C),Time\r\n'
@@ -68,13 +72,20 @@ def test_one_bad_cell_rejects_a_whole_sensor_file(spark, downloads):
     assert_rows(kept, [("WS-a", 1, None, 30, 0.2), ("WS-a", 3, None, 32, 0.2)])
 
 
-def test_a_long_file_is_numbered_across_its_chunks(spark):
+@pytest.mark.parametrize("source", ["table", "folder"])
+def test_a_long_file_is_numbered_across_its_chunks(spark, tmp_path, source):
     count = 2 * raw_files.LINES_PER_CHUNK + 1
     lines = [f"{at('03-01') + timedelta(seconds=number)},{number}" for number in range(1, count + 1)]
-    content = "\n".join(["Time,Wind Speed (m/s)", *lines]).encode()
-    files = table(spark, "raw_files", [{"file_id": 1, "kind": "station", "file_bytes": content}])
-    readings = raw_files.station_lines(files)
-    assert readings.count() == readings.where("wind = line_no").count() == count
+    content = "\r\n\n".join(["", "Time,Wind Speed (m/s)", *lines]).encode()
+    name = "north + south 100%.csv"
+    if source == "table":
+        files = table(spark, "raw_files", [{"file_id": 1, "kind": "station", "file_name": name, "file_bytes": content}])
+        readings = raw_files.station_lines(raw_files.chunk_files(files))
+    else:
+        (tmp_path / name).write_bytes(content)
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+            readings = download_folder.read_station_csv(spark, str(tmp_path))
+    assert_rows(readings.groupBy("file_name", F.expr("wind = line_no AS in_place")).count(), [(name, True, count)])
 
 
 def test_the_readers_report_what_they_could_not_use(spark, data_dir, downloads, tmp_path):
@@ -99,3 +110,20 @@ def test_radiation_and_evapotranspiration_run_from_a_folder_of_downloads(spark,
     assert_rows(radiation, [(1, "WS-é", day("03-02"), 0.06)])
     days = jobs.et0_from_files(spark, data_dir, downloads=downloads, probe="Acme")
     assert_rows(days.select("date", "t", "lux"), [(day("03-01"), -9999, None), (day("03-02"), 20, 12_000)])
+
+
+@pytest.mark.parametrize("job", [jobs.header_drift_report, jobs.sensor_forcing_from_files, jobs.et0_from_files])
+def test_a_folder_gives_the_same_result_as_a_table_of_its_files(spark, awkward_dir, tmp_path, job, monkeypatch):
+    monkeypatch.setattr(raw_files, "LINES_PER_CHUNK", 7)
+    data_dir = str(shutil.copytree(awkward_dir, tmp_path / "in"))
+    newest = "FROM raw_files QUALIFY file_id = max(file_id) OVER (PARTITION BY site_id, kind, file_name)"
+    files = run_sql(f"FROM ({newest}) WHERE kind <> 'notes'", awkward_dir)
+    pq.write_table(files, f"{data_dir}/raw_files.parquet")
+    for file in files.to_pylist():
+        folder = tmp_path / "downloads" / str(file["site_id"]) / file["kind"] / str(file["station_id"] or "")
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / file["file_name"]).write_bytes(file["file_bytes"])
+
+    expected = run_sql(statement(job), data_dir)
+    assert_same_rows(job(spark, data_dir, downloads=str(tmp_path / "downloads")), expected)
+    assert_same_rows(job(spark, data_dir), expected)
