@@ -65,10 +65,12 @@ INPUTS: Mapping[str, Schema] = {
 }
 
 # Types that are accepted in place of a declared one.
-_WIDENS_TO = {
-    "int": ("tinyint", "smallint"),
-    "bigint": ("tinyint", "smallint", "int"),
-    "double": ("tinyint", "smallint", "int", "bigint", "float"),
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+_ALSO_ACCEPTED = {
+    "int": _INTEGERS,
+    "bigint": _INTEGERS,
+    "double": (*_INTEGERS, "float"),
+    "timestamp_ntz": ("timestamp",),
 }
 
 
@@ -81,6 +83,13 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in schema.items())
 
 
+def _converted(column: str, found: str, declared: str) -> str:
+    if found == "timestamp":
+        # A cast would give the instant's time in the session's zone rather than in UTC.
+        return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({column}) * INTERVAL 1 MICROSECOND AS {column}"
+    return f"CAST({column} AS {declared}) AS {column}"
+
+
 def conform(table: DataFrame, schema: Schema, name: str, optional: Collection[str] = ()) -> DataFrame:
     """Select the declared columns in their declared types, or raise ``SchemaError`` naming every fault.
 
@@ -92,9 +101,9 @@ def conform(table: DataFrame, schema: Schema, name: str, optional: Collection[st
         if column not in found:
             if column not in optional:
                 faults.append(f"required column {column} is absent")
-        elif found[column] not in (kind, *_WIDENS_TO.get(kind, ())):
+        elif found[column] not in (kind, *_ALSO_ACCEPTED.get(kind, ())):
             faults.append(f"column {column} is {found[column]}, not {kind}")
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
     present = [column for column in schema if column in found]
-    return table.selectExpr(*[f"CAST({column} AS {schema[column]}) AS {column}" for column in present])
+    return table.selectExpr(*[_converted(column, found[column], schema[column]) for column in present])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loamflow.parallel import spread
 from loamflow.schemas import Schema, ddl
-from loamflow.sources.folders import publishing
+from loamflow.sources.folders import FileSystem, publishing
 
 MISSING = "NA"
 
@@ -40,13 +40,10 @@ _DIALECT = {
 # Quoted text may span lines, so a file is read by one task and must stay small.
 _ROWS_PER_FILE = 2_000_000
 
-_MANY_SMALL_FILES = {
-    # Tasks move their own files into place, which is safe in a draft that only success publishes.
-    "mapreduce.fileoutputcommitter.algorithm.version": 2,
-    # On a local disk Hadoop would put a hidden checksum file beside each, at twice the cost.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
+# For many small files. A local disk is spared the checksum file that Hadoop would put beside each. Elsewhere
+# tasks move their own files into place, side by side, which is safe in a draft that only success publishes.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 
 
 def write_table_csv(table: DataFrame, path: str) -> None:
@@ -80,8 +77,9 @@ def write_forcing_csv(forcing: DataFrame, path: str, keys: Sequence[str] = ("sit
         .select(*keys, *[F.col(column).alias(header) for column, header in FORCING_HEADERS.items()])
         .sortWithinPartitions(*keys, "Date")
     )
+    options = _WITHOUT_CHECKSUMS if FileSystem(forcing.sparkSession, path).is_local() else _COMMIT_IN_TASKS
     with publishing(forcing.sparkSession, path) as draft:
-        rows.write.options(**_MANY_SMALL_FILES).partitionBy(*keys).csv(draft, header=True, emptyValue="")
+        rows.write.options(**options).partitionBy(*keys).csv(draft, header=True, emptyValue="")
 
 
 def write_forcing_per_sensor(forcing: DataFrame, path: str) -> None:

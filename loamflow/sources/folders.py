@@ -23,6 +23,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_local(self) -> bool:
+        """Whether this is a mounted disk rather than a distributed store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))

@@ -114,8 +114,8 @@ def chunk_files(files: DataFrame) -> DataFrame:
     """The rows of the table ``raw_files`` as chunks. A file without data lines is one empty chunk."""
 
     def chunk(start: Column) -> Column:
-        lines = F.slice("all_lines", start, LINES_PER_CHUNK)
-        return F.struct(start.cast("bigint").alias("first_line"), lines.alias("lines"), (start == 1).alias("opens_file"))
+        lines = F.slice("all_lines", start, LINES_PER_CHUNK).alias("lines")
+        return F.struct(start.cast("bigint").alias("first_line"), lines, (start == 1).alias("opens_file"))
 
     starts = F.sequence(F.lit(1), F.greatest(F.size("all_lines"), F.lit(1)), F.lit(LINES_PER_CHUNK))
     decoded = decode_files(files).withColumnRenamed("lines", "all_lines")

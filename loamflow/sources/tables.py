@@ -9,8 +9,8 @@ from loamflow.schemas import INPUTS, conform, ddl
 from loamflow.sources.folders import FileSystem
 
 
-def _table(name: str) -> cached_property:
-    return cached_property(lambda tables: tables.read(name))
+def _table(name: str, optional: Collection[str] = ()) -> cached_property:
+    return cached_property(lambda tables: tables.read(name, optional))
 
 
 class Tables:
@@ -21,7 +21,7 @@ class Tables:
 
     sites = _table("sites")
     stations = _table("stations")
-    sensors = _table("sensors")
+    sensors = _table("sensors", optional=["treatment", "terrain", "replicate", "installed_on", "interval_s"])
     station_readings = _table("station_readings")
     sensor_readings = _table("sensor_readings")
     backup_readings = _table("backup_readings")

@@ -30,6 +30,11 @@ def test_a_schema_check_widens_numbers_and_names_every_fault(pairs):
         conform(pairs(), {"key": "int", "extra": "int"}, "pairs")
 
 
+def test_an_instant_is_accepted_as_its_time_in_utc(spark):
+    instants = spark.sql("SELECT TIMESTAMP '2025-04-06 02:30:00.5+11:00' AS ts")
+    assert_rows(conform(instants, {"ts": "timestamp_ntz"}, "instants"), [(at("04-05 15:30:00.5"),)])
+
+
 def test_tables_are_staged_in_the_folder_that_the_session_names(spark, pairs):
     assert all(shared_folder(spark) in path for path in stage(pairs(("a", 1))).inputFiles())
     assert shared_folder(spark) == spark.conf.get(CHECKPOINT_DIR)
