@@ -33,11 +33,6 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for a broadcast join if it measures small enough, and else for a shuffled one."""
-    return F.broadcast(table) if _fits_broadcast(table) else table.hint("merge")
-
-
 def join_register(readings: DataFrame, register: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Look raw readings up in a register: by broadcast if it measures small enough, else by a salted shuffle."""
     if _fits_broadcast(register):
@@ -45,6 +40,25 @@ def join_register(readings: DataFrame, register: DataFrame, key: str, how: str =
     return salted_join(readings, register, key, "seq", how)
 
 
+def _salt_crowded(readings: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` to both sides that splits the readings of crowded keys, and copies only those keys' rows."""
+    crowded = crowded_groups(readings.dropna(subset=keys), keys)
+    if crowded is None:
+        return readings.withColumn("_salt", F.lit(0)), table.withColumn("_salt", F.lit(0))
+    salts = F.coalesce("n_tasks", F.lit(1))
+    split = readings.join(crowded, keys, "left").withColumn("_salt", _salt("seq", salts))
+    copied = table.join(crowded, keys, "left").withColumn("_salt", _every_salt(salts))
+    return split.drop("n_tasks"), copied.drop("n_tasks")
+
+
+def balanced_join(readings: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Like ``join_register``, for a table with too many rows to copy them all. It cannot take a stream."""
+    if _fits_broadcast(table):
+        return readings.join(F.broadcast(table), keys)
+    split, copied = _salt_crowded(readings, table, keys)
+    return split.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def as_of_join(readings: DataFrame, states: DataFrame, key: str, tolerance_hours: float) -> DataFrame:
     """Give each reading ``state``: its key's latest row of ``states`` at or before its ``ts``, if recent enough.
 
@@ -58,19 +72,14 @@ def as_of_join(readings: DataFrame, states: DataFrame, key: str, tolerance_hours
 
     ts, tolerance, blocks = F.col("ts"), hours(tolerance_hours), [key, "_block"]
     matchable = F.col(key).isNotNull() & ts.isNotNull()
-    probes = readings.withColumn("_block", block(ts))
     reach = F.explode(F.sequence(block(ts), block(ts + tolerance)))
     offers = states.select(key, "ts", F.struct(*states.drop(key).columns).alias("state"), reach.alias("_block"))
-
-    salts = F.lit(1)
-    if (crowded := crowded_groups(probes.where(matchable), blocks)) is not None:
-        probes, offers = probes.join(crowded, blocks, "left"), offers.join(crowded, blocks, "left")
-        salts = F.coalesce("n_tasks", salts)
+    probes, offers = _salt_crowded(readings.withColumn("_block", block(ts)), offers, blocks)
     # States have no seq, so they sort ahead of readings with the same time.
     so_far = Window.partitionBy(*blocks, "_salt").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        probes.withColumn("_salt", F.when(matchable, _salt("seq", salts)).otherwise(F.col("seq")))
-        .unionByName(offers.withColumn("_salt", _every_salt(salts)), allowMissingColumns=True)
+        probes.withColumn("_salt", F.when(matchable, F.col("_salt")).otherwise(F.col("seq")))
+        .unionByName(offers, allowMissingColumns=True)
         .withColumn("state", F.last("state", ignorenulls=True).over(so_far))
         .where(F.col("seq").isNotNull())
         .select(*readings.columns, F.when(ts - F.col("state.ts") <= tolerance, F.col("state")).alias("state"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.clock import HOUR_SECONDS, hour_number, hours, seconds_between
 from loamflow.operators.cleaning import identified
-from loamflow.operators.joins import broadcast_if_small
+from loamflow.operators.joins import balanced_join
 from loamflow.operators.timegrid import add_utc_date
 
 
@@ -29,10 +29,11 @@ def silences(readings: DataFrame, min_hours: int = 6) -> DataFrame:
 
 def count_recoverable(outages: DataFrame, backup: DataFrame) -> DataFrame:
     """Add ``n_recoverable`` to ``silences``: the backup's distinct times inside each, matched day by day."""
+    day = ["sensor", "date"]
     days = outages.withColumn("date", F.explode(F.sequence(F.to_date("last_seen"), F.to_date("next_seen"))))
+    numbered = add_utc_date(identified(backup)).select(*day, "ts", F.monotonically_increasing_id().alias("seq"))
     found = (
-        add_utc_date(identified(backup))
-        .join(broadcast_if_small(days.drop("hours")), ["sensor", "date"])
+        balanced_join(numbered, days.drop("hours"), day)
         .where((F.col("ts") > F.col("last_seen")) & (F.col("ts") < F.col("next_seen")))
         .groupBy("sensor", "last_seen")
         .agg(F.count_distinct("ts").alias("n_recoverable"))

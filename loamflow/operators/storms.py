@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loamflow.functions.clock import hour_number, hours
 from loamflow.functions.missing import finite, plausible_vwc
 from loamflow.operators.cleaning import identified
-from loamflow.operators.joins import broadcast_if_small, salted_join
+from loamflow.operators.joins import balanced_join, salted_join
 from loamflow.operators.moments import collapse_copies
 from loamflow.operators.ordered import number_runs
 from loamflow.operators.timegrid import add_utc_date
@@ -50,9 +50,9 @@ def storm_response(storms: DataFrame, readings: DataFrame, before_hours: int = 6
     ts, start = F.col("ts"), F.col("start_ts")
     opens, closes = start - hours(before_hours), F.col("end_ts") + hours(after_hours)
     dates = storms.select(*storm, "end_ts", F.explode(F.sequence(F.to_date(opens), F.to_date(closes))).alias("date"))
+    valid = add_utc_date(identified(readings).where(plausible_vwc("vwc1").isNotNull()))
     observed = (
-        add_utc_date(identified(readings).where(plausible_vwc("vwc1").isNotNull()))
-        .join(broadcast_if_small(dates), ["sensor", "date"])
+        balanced_join(valid, dates, ["sensor", "date"])
         .where(ts.between(opens, closes))
         .groupBy(*storm)
         .agg(

@@ -85,10 +85,12 @@ def test_a_register_too_large_to_broadcast_is_joined_with_salt(spark, awkward_di
     assert_same_rows(large, small)
 
 
+@pytest.mark.parametrize("rows_per_task", [10**6, 10])
 @pytest.mark.parametrize(
     "name", ["sensor_outages", "rain_event_response", "readings_with_weather", "stream_station_merge"]
 )
-def test_jobs_give_the_same_result_when_nothing_fits_a_broadcast(spark, awkward_dir, name, monkeypatch):
+def test_jobs_give_the_same_result_when_nothing_fits_a_broadcast(spark, awkward_dir, name, rows_per_task, monkeypatch):
+    monkeypatch.setattr(moments, "ROWS_PER_TASK", rows_per_task)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
     job = jobs()[name]
     assert_same_rows(job(spark, awkward_dir), run_sql(statement(job), awkward_dir))
