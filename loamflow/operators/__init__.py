@@ -3,4 +3,6 @@
 One sensor or station may hold a large share of all readings. So no window here spans all raw
 readings of a key: readings are first reduced to days or hours, whose number the calendar bounds,
 or are cut into blocks that are processed apart and then stitched together.
+
+Most operators are lazy. Those that choose between two plans first run a small job to measure their input.
 """

@@ -29,6 +29,7 @@ def _all_copies(spark: SparkSession, data_dir: str, downloads: str | None) -> Da
 
 def _current_copies(spark: SparkSession, data_dir: str, downloads: str | None) -> DataFrame:
     if downloads:
+        # In a folder, a file that was sent again has already replaced its older copy.
         return read_download_folder(spark, downloads)
     return raw_files.chunk_files(raw_files.current_copies(Deployment(spark, data_dir).raw_files))
 

@@ -1,5 +1,7 @@
 """Evapotranspiration, rain, and the water in the soil."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loamflow.functions.clock import LOCAL_ZONE
@@ -27,17 +29,16 @@ def daily_et0(
     Writes the CSV table ``daily_et0``.
     """
     tables = Deployment(spark, data_dir)
+    tables.check("sensors")
     folder = output_folder(spark, output)
-
-    def read_light() -> DataFrame:
-        if light_input:
-            return read_daily_table(spark, light_input, gapfill.LUX_SERIES)
-        return hand_over(tables.filled_series, f"{folder}/lux_series", gapfill.LUX_SERIES)
-
-    def read_weather() -> DataFrame:
-        if weather_input:
-            return read_daily_table(spark, weather_input, COMBINED_WEATHER)
-        return hand_over(tables.combined_weather(), f"{folder}/combined_weather", COMBINED_WEATHER)
+    if light_input:
+        read_light = partial(read_daily_table, spark, light_input, gapfill.LUX_SERIES)
+    else:
+        read_light = partial(hand_over, tables.filled_series, f"{folder}/lux_series", gapfill.LUX_SERIES)
+    if weather_input:
+        read_weather = partial(read_daily_table, spark, weather_input, COMBINED_WEATHER)
+    else:
+        read_weather = partial(hand_over, tables.combined_weather(), f"{folder}/combined_weather", COMBINED_WEATHER)
 
     light, weather = run_together(spark, read_light, read_weather)
     days = stage(evapotranspiration.daily_et0(weather, fleet.with_site(light, tables.sensors), duration))

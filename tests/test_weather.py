@@ -11,6 +11,7 @@ from loamflow.plans import series, water, weather
 from loamflow.plans.deployment import Deployment
 from loamflow.plans.water_sql import DAILY_ET0
 from loamflow.plans.weather_sql import NEIGHBOUR_SITE_FILL
+from loamflow.schemas import SchemaError
 from loamflow.sources.folders import stage
 from tests.support import (
     arrow_table,
@@ -133,6 +134,13 @@ def test_the_standard_procedure_gives_the_guidelines_example_from_temperatures_a
     assert [result.rs, result.et0] == pytest.approx([22.29, 4.56], abs=0.01)
 
 
+def test_evapotranspiration_checks_its_inputs_before_it_hands_anything_over(spark, data_dir, tmp_path):
+    pq.write_table(arrow_table("stations", []).drop_columns("has_rain_gauge"), f"{data_dir}/stations.parquet")
+    with pytest.raises(SchemaError, match="has_rain_gauge"):
+        water.daily_et0(spark, data_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_evapotranspiration_runs_from_the_tables_that_the_gap_fills_wrote(spark, awkward_dir, tmp_path):
     series.gap_fill_sensors(spark, awkward_dir, str(tmp_path))
     weather.gap_fill_weather(spark, awkward_dir, str(tmp_path))
