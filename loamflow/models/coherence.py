@@ -106,7 +106,7 @@ def coherent_groups(day_values: DataFrame, sites: DataFrame, sensors_per_tile: i
     )
     comparable = series.where(F.size("series") >= MIN_SHARED_DAYS)
     links = _tile_pairs(comparable, sensors_per_tile).mapInArrow(_spanning_links, "left string, right string")
-    components = connected_components(links.where(F.col("left") != F.col("right"))).withColumnRenamed("node", "sensor")
+    components = connected_components(links).withColumnRenamed("node", "sensor")
     members = series.join(components, "sensor", "left").withColumn("component", F.coalesce("component", "sensor"))
     groups = members.groupBy("component").agg(
         F.min("sensor").alias("group_id"),

@@ -1,14 +1,11 @@
 """Connected components: of an edge list in a task, and of a table of any size."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.sources.folders import stage
 
-EDGES_PER_TASK = 500_000
-
 
 def lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``size`` numbered nodes, the lowest node that the edges link it to."""
@@ -21,25 +18,19 @@ def lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _label_remaining(edges: pd.DataFrame) -> pd.DataFrame:
-    ends, nodes = pd.factorize(pd.concat([edges["left"], edges["right"]]))
-    return pd.DataFrame({"node": nodes, "component": nodes[lowest_linked(len(nodes), *np.split(ends, 2))]})
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each ``node`` of the edges ``(left, right)`` with a ``component``, which is some node linked to it.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that the edges ``(left, right)`` link to another, with a ``component``: some node linked to it.
 
-    While the graph is large, every node merges into its neighbour of lowest hash. That shrinks even
-    a long chain by a constant share each time (randomised contraction; Bögeholz et al., 2020).
-    What remains, at most ``edges_per_task`` edges, is labelled in a single task.
+    Every node merges into its neighbour of lowest hash, again and again until no edge is left. That shrinks
+    even a long chain by a constant share each time (randomised contraction; Bögeholz et al., 2020).
     """
-    edges, merges = stage(edges), []
-    while edges.count() > edges_per_task:
+    edges, merges = stage(edges.where(F.col("left") != F.col("right"))), []
+    while not edges.isEmpty():
         ends = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in ("left", "right")]
         offers = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("offer"))
         merges.append(stage(offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))))
@@ -47,8 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         ordered = merged.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
         edges = stage(ordered.where(F.col("left") != F.col("right")).distinct())
 
-    kind = edges.schema["left"].dataType.simpleString()
-    labels = edges.groupBy(F.lit(True)).applyInPandas(_label_remaining, f"node {kind}, component {kind}")
+    labels = merges.pop() if merges else edges.select(F.col("left").alias("node"), F.col("right").alias("component"))
     for merge in reversed(merges):
         labels = _relabel(merge, "component", labels)
     return labels.select("node", "component")

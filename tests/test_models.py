@@ -98,12 +98,11 @@ def test_links_need_nearness_shared_days_and_variation(spark):
     assert groups.count() == len(sensors)
 
 
-@pytest.mark.parametrize("edges_per_task", [10**6, 40])
-def test_components_span_long_chains_and_stars(spark, edges_per_task):
+def test_components_span_long_chains_and_stars(spark):
     nodes = list(range(400))
     Random(4).shuffle(nodes)
     edges = [*pairwise(nodes[:250]), *[(nodes[250], leaf) for leaf in nodes[251:398]], tuple(nodes[398:])]
-    labels = graph.connected_components(spark.createDataFrame(edges, "left bigint, right bigint"), edges_per_task)
+    labels = graph.connected_components(spark.createDataFrame(edges, "left bigint, right bigint"))
     found = frame(labels).groupby("component")["node"].apply(sorted)
     assert sorted(found) == sorted(sorted(part) for part in (nodes[:250], nodes[250:398], nodes[398:]))
 
