@@ -28,14 +28,14 @@ def salted_join(rows: DataFrame, register: DataFrame, key: str, spread_by: str,
     return rows.withColumn("_salt", _salt(spread_by, SALTS)).join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table uncompressed, as neither file sizes nor Spark's estimates bound that."""
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def join_register(readings: DataFrame, register: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Look raw readings up in a register: by broadcast if it measures small enough, else by a salted shuffle."""
-    if _fits_broadcast(register):
+    if fits_broadcast(register):
         return readings.join(F.broadcast(register), key, how)
     return salted_join(readings, register, key, "seq", how)
 
@@ -53,7 +53,7 @@ def _salt_crowded(readings: DataFrame, table: DataFrame, keys: list[str]) -> tup
 
 def balanced_join(readings: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """Like ``join_register``, for a table with too many rows to copy them all. It cannot take a stream."""
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return readings.join(F.broadcast(table), keys)
     split, copied = _salt_crowded(readings, table, keys)
     return split.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")

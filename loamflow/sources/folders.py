@@ -82,11 +82,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
-def _stage(table: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+def _stage(table: DataFrame, compression: str | None = None) -> tuple[DataFrame, Callable[[], None]]:
     spark = table.sparkSession
     parent = shared_folder(spark)
     folder, remove = FileSystem(spark, parent).new_scratch(parent)
-    table.write.parquet(f"{folder}/rows")
+    table.write.parquet(f"{folder}/rows", compression=compression)
     return spark.read.schema(table.schema).parquet(f"{folder}/rows"), remove
 
 
@@ -99,9 +99,9 @@ def stage(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(table: DataFrame) -> Iterator[DataFrame]:
+def staged(table: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like ``stage``, but only for the length of a ``with`` block, as jobs that run batch after batch need."""
-    copy, remove = _stage(table)
+    copy, remove = _stage(table, compression)
     try:
         yield copy
     finally:
