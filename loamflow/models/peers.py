@@ -1,12 +1,13 @@
 """A sensor's missing days estimated from its site: day value = sensor effect + date effect.
 
-The least-squares fit is exact and takes no iteration. Eliminating the sensor effects leaves one
-equation per date, in which two dates are coupled by each sensor that has both, with the weight
-1 / (its number of days). Over a sensor's unbroken runs of days these couplings form rectangles, so
-Spark adds up only their corners. A task then solves a system whose size depends on the site's
-calendar alone, however many sensors the site has.
+Eliminating the sensor effects from the least-squares fit leaves one equation per date, in which two dates are coupled
+by each sensor that has both. Conjugate gradients solve these without ever forming the couplings: a step needs only
+each sensor's mean over its unbroken runs of days, which running sums give. So Spark reduces a site to its dates and
+its distinct patterns of runs, and a task's time and memory per step are linear in those.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,39 +18,61 @@ from loamflow.operators.joins import salted_join
 from loamflow.parallel import spread
 from loamflow.sources.folders import stage
 
+_TOLERANCE = 1e-14
+
 
-def _coupling_corners(days: DataFrame) -> DataFrame:
-    """Per site and two dates, the step there in the ``weight`` and the number of ``links`` that couple dates."""
+def _run_patterns(days: DataFrame) -> DataFrame:
+    """Per site, each distinct set of runs, by their ``firsts`` and ``lasts`` days, and the ``n_sensors`` with it."""
 
-    def edge(at: str, date: Column, sign: int) -> Column:
-        return F.collect_list(F.when(F.col(at), F.struct(F.unix_date(date).alias("day"), F.lit(sign).alias("sign"))))
+    def marked(flag: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col(flag), F.unix_date("date"))))
 
-    edges = F.concat(edge("starts_run", F.col("date"), 1), edge("ends_run", F.date_add("date", 1), -1))
-    sign = F.col("row.sign") * F.col("column.sign")
     return (
         days.groupBy("site_id", "sensor")
-        .agg(edges.alias("edges"), F.count("*").alias("n_days"))
-        .withColumn("row", F.explode("edges"))
-        .withColumn("column", F.explode("edges"))
-        .groupBy("site_id", F.col("row.day").alias("row_day"), F.col("column.day").alias("column_day"))
-        .agg(F.sum(sign / F.col("n_days")).alias("weight"), F.sum(sign).alias("links"))
+        .agg(marked("starts_run").alias("firsts"), marked("ends_run").alias("lasts"))
+        .groupBy(F.col("site_id").alias("pattern_site_id"), "firsts", "lasts")
+        .agg(F.count("*").alias("n_sensors"))
     )
 
 
-def _date_effects(dates: pa.Table, corners: pa.Table) -> pa.Table:
+def _conjugate_gradients(apply: Callable, wanted: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The ``x`` with ``apply(x) = wanted``, for a positive definite map whose diagonal is roughly ``scale``."""
+    x, residual = np.zeros(len(wanted)), wanted.copy()
+    direction, error = residual / scale, residual @ (residual / scale)
+    enough = _TOLERANCE**2 * error
+    while error > enough:
+        image = apply(direction)
+        length = error / (direction @ image)
+        x += length * direction
+        residual -= length * image
+        earlier, error = error, residual @ (residual / scale)
+        direction = residual / scale + error / earlier * direction
+    return x
+
+
+def _date_effects(dates: pa.Table, patterns: pa.Table) -> pa.Table:
     """One site's date effects. They sum to 0 within each ``chain`` of dates that sensors link."""
     dates = dates.sort_by("day")
-    size = len(dates)
-    places = tuple(np.searchsorted(dates["day"], corners[axis]) for axis in ("row_day", "column_day"))
+    size, firsts, lasts = len(dates), patterns["firsts"].combine_chunks(), patterns["lasts"].combine_chunks()
+    pattern = firsts.value_parent_indices().to_numpy()
+    start, end = np.searchsorted(dates["day"], firsts.flatten()), np.searchsorted(dates["day"], lasts.flatten()) + 1
+
+    def over_runs(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each date, the sum of the values of the runs that cover it."""
+        return np.cumsum(np.bincount(start, values, size + 1) - np.bincount(ends, values, size + 1))[:size]
+
+    continued = np.flatnonzero(over_runs(np.ones(len(start)), end - 1))
+    resumed = np.flatnonzero(pattern[1:] == pattern[:-1])
+    chain = lowest_linked(size, np.r_[continued, start[resumed]], np.r_[continued + 1, start[resumed + 1]])
+    chain_size, n_sensors = np.bincount(chain)[chain], dates["n_sensors"].to_numpy()
+    weight = patterns["n_sensors"].to_numpy() / np.bincount(pattern, end - start)
 
-    def matrix(steps: str) -> np.ndarray:
-        marks = np.zeros((size + 1, size + 1))
-        np.add.at(marks, places, corners[steps].to_numpy())
-        return marks.cumsum(0).cumsum(1)[:size, :size]
+    def equations(effect: np.ndarray) -> np.ndarray:
+        running = np.r_[0, np.cumsum(effect)]
+        shared = weight * np.bincount(pattern, running[end] - running[start])
+        return n_sensors * effect - over_runs(shared[pattern], end) + np.bincount(chain, effect)[chain] / chain_size
 
-    chain = lowest_linked(size, *np.nonzero(np.triu(matrix("links"))))
-    equations = np.diag(dates["n_sensors"]) - matrix("weight") + (chain[:, None] == chain)
-    effect = np.linalg.solve(equations, dates["excess"].to_numpy())
+    effect = _conjugate_gradients(equations, dates["excess"].to_numpy(), n_sensors)
     return pa.table({"site_id": dates["site_id"], "date": dates["date"], "date_effect": effect, "chain": chain})
 
 
@@ -69,11 +92,10 @@ def peer_effects(day_values: DataFrame) -> DataFrame:
     dates = days.groupBy("site_id", "date", F.unix_date("date").alias("day")).agg(
         F.count("*").alias("n_sensors"), F.sum("excess").alias("excess")
     )
-    corners = _coupling_corners(days).withColumnRenamed("site_id", "corner_site_id")
     date_effects = stage(
         spread(dates, "site_id")
         .groupBy("site_id")
-        .cogroup(spread(corners, "corner_site_id").groupBy("corner_site_id"))
+        .cogroup(spread(_run_patterns(days), "pattern_site_id").groupBy("pattern_site_id"))
         .applyInArrow(_date_effects, "site_id bigint, date date, date_effect double, chain bigint")
     )
     sensor_effects = (

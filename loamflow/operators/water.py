@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loamflow.functions.stats import clamp
-
 
 def rolling_dryness(weather: DataFrame) -> DataFrame:
     """Per site and date, rain and vapour pressure deficit over the last calendar days, and days since rain."""
@@ -28,20 +26,30 @@ def rolling_dryness(weather: DataFrame) -> DataFrame:
 def soil_water_deficit(days: DataFrame, capacity_mm: float = 60.0) -> DataFrame:
     """Per sensor and date, the running total of ``et0`` less ``rain``, held from 0 to ``capacity_mm`` each day.
 
-    A day without either keeps the deficit and is marked ``carried``. The daily limits make this a
-    fold rather than a sum, so it runs over each sensor's days as an array.
+    A day without either keeps the deficit and is marked ``carried``. The daily limits make this a fold rather than a
+    sum. But any run of days acts like one step: it adds its total, and limits the result to what it makes of an
+    empty and of a full deficit. So the fold runs over whole months, and then over the days of one month.
     """
 
-    def advance(deficits: Column, day: Column) -> Column:
-        before = F.element_at(deficits, -1)
-        return F.array_append(deficits, F.coalesce(clamp(before + day["et0"] - day["rain"], 0, capacity_mm), before))
+    def fold(steps: Column, start: Column) -> Column:
+        return F.aggregate(steps, start, lambda mm, by: F.least(F.greatest(mm + by["change"], by["low"]), by["high"]))
+
+    def step(change: Column, low: Column, high: Column) -> Column:
+        return F.struct(change.alias("change"), low.alias("low"), high.alias("high")).alias("step")
 
-    series = days.groupBy("sensor").agg(F.sort_array(F.collect_list(F.struct("date", "et0", "rain"))).alias("day"))
-    deficits = F.slice(F.aggregate("day", F.array(F.lit(0.0)), advance), 2, F.size("day"))
+    change, empty, full = F.col("et0") - F.col("rain"), F.lit(0.0), F.lit(float(capacity_mm))
+    day = F.struct("date", change.isNull().alias("carried"), step(F.coalesce(change, empty), empty, full))
+    steps = F.col("days.step")
+    month = step(F.aggregate("days.step.change", empty, lambda a, b: a + b), fold(steps, empty), fold(steps, full))
+    earlier = Window.partitionBy("sensor").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        series.withColumn("deficit_mm", deficits)
-        .select("sensor", F.inline(F.arrays_zip("day", "deficit_mm")))
-        .select("sensor", "day.date", "deficit_mm", F.isnull(F.col("day.et0") - F.col("day.rain")).alias("carried"))
+        days.repartition("sensor")
+        .groupBy("sensor", F.trunc("date", "month").alias("month"))
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .withColumn("opening", fold(F.collect_list(month).over(earlier), empty))
+        .select("*", F.posexplode("days").alias("place", "day"))
+        .withColumn("deficit_mm", fold(F.slice(steps, 1, F.col("place") + 1), F.col("opening")))
+        .select("sensor", "day.date", "deficit_mm", "day.carried")
     )
 
 
