@@ -1,16 +1,16 @@
 """Groups of nearby sensors whose daily soil moisture moves together.
 
 Each pair is compared on the dates that it shares, so no index on the series could rule a pair out
-exactly. Only position prunes: sensors are packed into tiles of bounded size within grid cells, and
-tiles of the same or touching cells are compared by matrix products. A comparison emits at most one
-link per sensor, enough to span the groups it found, so pairs never become rows.
+exactly. Only position and dates prune: sensors are packed into tiles of bounded size within grid cells,
+and tiles whose extents are near enough and overlap in time are compared by matrix products. A comparison
+emits at most one link per sensor, enough to span the groups it found, so pairs never become rows.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.geo import EARTH_RADIUS_M, cells_around, grid_cell
@@ -67,32 +67,52 @@ def _spanning_links(tile_pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.record_batch({"left": names.take(linked), "right": names.take(hub[linked])})
 
 
+def _extent() -> list[Column]:
+    """Aggregates: the ``low_`` and ``high_`` ends of some sensors' days, and of their positions in whole metres."""
+    position = grid_cell("lat", "lon", 1.0)
+    ranges = {axis: (position[axis], position[axis] + 1) for axis in "xyz"}
+    ranges["day"] = F.array_min("series.day"), F.array_max("series.day") + 1
+    lows = [F.min(low).alias(f"low_{axis}") for axis, (low, _) in ranges.items()]
+    return lows + [F.max(high).alias(f"high_{axis}") for axis, (_, high) in ranges.items()]
+
+
+def _may_link() -> Column:
+    """Whether two extents leave room for near sensors with enough shared days."""
+
+    def gap(axis: str) -> Column:
+        return F.greatest(f"low_{axis}", f"other_low_{axis}") - F.least(f"high_{axis}", f"other_high_{axis}")
+
+    return (sum(F.greatest(gap(axis), F.lit(0)) ** 2 for axis in "xyz") <= NEAR_M**2) & (gap("day") <= -MIN_SHARED_DAYS)
+
+
 def _tile_pairs(series: DataFrame, sensors_per_tile: int) -> DataFrame:
-    """Each two tiles that may hold near sensors, once, with the ``sensors`` and ``other_sensors`` in them."""
+    """Each two tiles that may hold linked sensors, once, with the ``sensors`` and ``other_sensors`` in them."""
     # A site without a position is near only to itself, so it gets a cell of its own beyond the globe.
     beyond_globe = 2 * EARTH_RADIUS_M // NEAR_M
     apart = F.expr(f"named_struct('x', {beyond_globe}, 'y', 0, 'z', shiftright(xxhash64(site_id), 1))")
     cell = F.when(F.col("lat").isNull(), apart).otherwise(grid_cell("lat", "lon", NEAR_M + 1.0))
     placed = series.withColumn("cell", cell)
     cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / sensors_per_tile).alias("n_tiles"))
-    tiles = (
+    tiles = stage(
         placed.join(cells, "cell")
         .groupBy("cell", F.pmod(F.xxhash64("sensor"), "n_tiles").alias("tile"))
-        .agg(F.collect_list(F.struct(*series.columns)).alias("sensors"))
+        .agg(F.collect_list(F.struct(*series.columns)).alias("sensors"), *_extent())
     )
+    extents, contents = tiles.drop("sensors"), tiles.select("cell", "tile", "sensors")
 
     def other(table: DataFrame) -> DataFrame:
         return table.toDF(*[f"other_{column}" for column in table.columns])
 
     return (
-        cells.withColumn("other_cell", F.explode(cells_around("cell", (-1, 0, 1))))
+        extents.withColumn("other_cell", F.explode(cells_around("cell", (-1, 0, 1))))
         .join(other(cells), "other_cell")
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .repartition("cell", "tile")
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_n_tiles") - 1)))
         .where(F.struct("cell", "tile") <= F.struct("other_cell", "other_tile"))
-        .join(tiles.hint("merge"), ["cell", "tile"])
-        .join(other(tiles).hint("merge"), ["other_cell", "other_tile"])
+        .join(other(extents), ["other_cell", "other_tile"])
+        .where(_may_link())
+        .join(contents.hint("merge"), ["cell", "tile"])
+        .join(other(contents).hint("merge"), ["other_cell", "other_tile"])
         .select("sensors", "other_sensors")
     )
 

@@ -301,4 +301,5 @@ def test_drift_correction_keeps_every_probe_day(spark, any_dir):
     result = frame(models.probe_drift_correction(spark, any_dir))
     assert not result.duplicated(["sensor", "depth", "date"]).any()
     assert (result["depth"] == 1).sum() == run_sql(DAY_VALUES, any_dir).num_rows
-    assert np.allclose(result["corrected"] + result["drift"] + result["shift"], result["vwc"])
+    shallow = result[result["depth"] == 1].merge(run_sql(DAY_VALUES, any_dir).to_pandas(), on=["sensor", "date"])
+    np.testing.assert_allclose(shallow["corrected"] + shallow["drift"] + shallow["shift"], shallow["vwc_y"])
