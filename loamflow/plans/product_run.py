@@ -13,6 +13,7 @@ from loamflow.plans.deployment import Deployment
 from loamflow.sources.folders import FileSystem, publishing
 
 INPUT_TABLES = ("sites", "stations", "station_readings", "sensors", "soil_lines", "sensor_readings", "backup_readings")
+_MARKER = "_FINISHED"
 
 
 @dataclass(frozen=True)
@@ -45,17 +46,20 @@ PRODUCTS = {
 
 
 class ProductRun:
-    """Publishes each product to ``<folder>/<name>``. It appears there only when whole, which records it as finished."""
+    """Publishes each product to ``<folder>/<name>``.
+
+    Only a marker, written last, records it as finished: on an object store the move there is a copy that can stop.
+    """
 
     def __init__(self, tables: Deployment, folder: str):
         tables.check(*INPUT_TABLES)
         self.tables = tables
         self.folder = folder
+        self._files = FileSystem(tables.spark, folder)
 
     def pending(self) -> list[str]:
         """The products not yet published."""
-        files = FileSystem(self.tables.spark, self.folder)
-        return [name for name in PRODUCTS if not files.exists(f"{self.folder}/{name}")]
+        return [name for name in PRODUCTS if not self._files.exists(f"{self.folder}/{name}/{_MARKER}")]
 
     def publish(self, at_most: int) -> bool:
         """Publish up to ``at_most`` of the products whose needs are met, and tell whether the run is complete."""
@@ -68,6 +72,8 @@ class ProductRun:
 
     def read(self, name: str) -> DataFrame:
         """A published product."""
+        if name in self.pending():
+            raise ValueError(f"{name} has not been published in full")
         return self.tables.spark.read.parquet(f"{self.folder}/{name}")
 
     def manifest(self) -> DataFrame:
@@ -95,3 +101,4 @@ class ProductRun:
         product = PRODUCTS[name]
         with publishing(self.tables.spark, f"{self.folder}/{name}") as draft:
             product.build(self.tables, *map(self.read, product.needs)).write.parquet(draft)
+        self._files.touch(f"{self.folder}/{name}/{_MARKER}")
