@@ -5,17 +5,18 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamflow.incremental.calendars import Calendars
 from loamflow.incremental.deliveries import arrived_after, in_ranges
-from loamflow.operators.forcing import pool_weather_totals, sensor_forcing, site_weather_totals, weather_days
-from loamflow.operators.soil import daily_soil_moisture, date_soil_lines, file_day_totals
+from loamflow.operators import forcing
+from loamflow.operators.soil import date_soil_lines, file_day_totals
+from loamflow.operators.timegrid import dates_of
 from loamflow.parallel import run_together
-from loamflow.schemas import FORCING, SITE_DAY, doubles
+from loamflow.schemas import FORCING, SENSOR_DAY, SITE_DAY, doubles
 from loamflow.sources.folders import staged
 from loamflow.sources.raw_files import is_sensor_file, sensor_of_file
 from loamflow.sources.store import AppendTable, UpsertTable
 
 _WEATHER_TOTALS = {
-    "batch_id": "bigint",
     "last_seq": "bigint",
     **SITE_DAY,
     **doubles("min_temperature", "max_temperature", "rain_sum", "vp_sum", "wind_sum"),
@@ -32,37 +33,43 @@ _SOIL_TOTALS = {
     "first_bad_line": "bigint",
     "last_line": "bigint",
 }
+# What is known of each sensor's file, and the site whose days its table has, if it has one.
+_FILES = {"sensor": "string", **dict.fromkeys(("n_totals", "n_faults", "last_line", "table_site"), "bigint")}
 _FORCING = {"sensor": "string", "site_id": "bigint", **FORCING}
 
 
 class StoredForcing:
-    """Deliveries are stored as daily totals, from which the tables of the sensors they affect are rebuilt."""
+    """Deliveries are stored as daily totals. A sensor's table is rebuilt from the earliest day that one changes."""
 
     def __init__(self, spark: SparkSession, folder: str, sites: DataFrame, sensors: DataFrame):
         self.spark = spark
         self.sites = sites
         self.sensors = sensors.select("sensor", "site_id")
-        self.weather = AppendTable(spark, f"{folder}/weather_totals", _WEATHER_TOTALS)
-        self.soil = AppendTable(spark, f"{folder}/soil_totals", _SOIL_TOTALS)
-        self.forcing = UpsertTable(spark, f"{folder}/forcing", _FORCING, ["sensor"])
+        self.weather = AppendTable(spark, f"{folder}/weather_totals", _WEATHER_TOTALS, by_month=True)
+        self.soil = AppendTable(spark, f"{folder}/soil_totals", _SOIL_TOTALS, by_month=True)
+        self.calendars = Calendars(spark, f"{folder}/calendars", {"site_id": "bigint"})
+        self.files = UpsertTable(spark, f"{folder}/files", _FILES, ["sensor"])
+        self.forcing = UpsertTable(spark, f"{folder}/forcing", _FORCING, SENSOR_DAY)
 
     def apply(self, batch_id: int, station_readings: DataFrame, soil_lines: DataFrame) -> None:
-        """Replace the table of every sensor with new lines or new weather; a rejected file loses its table."""
+        """Revise the table of every sensor with new lines or new weather; a rejected file loses its table."""
         if batch_id in self.forcing.batch_ids():
             return
-        batch = F.lit(batch_id).cast("bigint")
-        marks = {"batch_id": batch, "last_seq": station_readings.agg(F.max("seq")).scalar()}
-        new_weather = site_weather_totals(station_readings, self.sites).withColumns(marks)
-        new_soil = file_day_totals(date_soil_lines(soil_lines.where(is_sensor_file()))).withColumn("batch_id", batch)
-        run_together(
-            self.spark, lambda: self.weather.write(batch_id, new_weather), lambda: self.soil.write(batch_id, new_soil)
-        )
+        last_seq = station_readings.agg(F.max("seq")).scalar()
+        new_weather = forcing.site_weather_totals(station_readings, self.sites).withColumn("last_seq", last_seq)
+        new_soil = file_day_totals(date_soil_lines(soil_lines.where(is_sensor_file())))
 
-        in_batch = F.col("batch_id") == batch
-        by_weather = self.sensors.join(self.weather.read().where(in_batch), "site_id", "left_semi")
-        by_soil = self.sensors.join(self._soil_totals().where(in_batch), "sensor", "left_semi")
-        with staged(by_weather.unionByName(by_soil).distinct()) as affected:
-            self.forcing.write(batch_id, self._tables_of(affected), withdraw=affected)
+        def store_weather() -> None:
+            self.weather.write(batch_id, new_weather)
+            self.calendars.follow(self.weather)
+
+        numbered_soil = new_soil.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        run_together(self.spark, store_weather, lambda: self.soil.write(batch_id, numbered_soil))
+        with staged(self._affected(batch_id)) as affected, staged(self._days_to_rebuild(affected)) as days:
+            lost = affected.where(~F.col("site_before").eqNullSafe(F.col("table_site")))
+            lost_days = lost.join(self.calendars.read(), F.col("site_before") == F.col("site_id"))
+            self.files.write(batch_id, affected)
+            self.forcing.write(batch_id, self._rows_on(days), lost_days.withColumn("date", F.explode("dates")))
 
     def catch_up(self, station_readings: DataFrame, soil_lines: DataFrame, batches: int) -> None:
         """Apply, in up to ``batches`` deliveries, the readings and lines of two growing tables that are still new."""
@@ -71,10 +78,10 @@ class StoredForcing:
         if half_applied in (self.weather.last_batch_id(), self.soil.last_batch_id()):
             self.apply(half_applied, no_readings, no_lines)
         if self.forcing.batch_ids():
-            station_readings = arrived_after(station_readings, self.weather.read().agg(F.max("last_seq")).first()[0])
-            file_ends = self.soil.read().groupBy("file_name").agg(F.max("last_line").alias("last_line"))
-            marked = soil_lines.where(is_sensor_file()).join(file_ends, "file_name", "left")
-            soil_lines = marked.where("last_line IS NULL OR line_no > last_line").drop("last_line")
+            station_readings = arrived_after(station_readings, self._last_seq())
+            named = soil_lines.where(is_sensor_file()).withColumn("sensor", sensor_of_file())
+            marked = named.join(self.files.read(), "sensor", "left")
+            soil_lines = marked.where("last_line IS NULL OR line_no > last_line").select(*soil_lines.columns)
 
         cuts = in_ranges(station_readings, "seq", batches).values(), in_ranges(soil_lines, "line_no", batches).values()
         for readings, lines in zip_longest(*cuts):
@@ -89,16 +96,58 @@ class StoredForcing:
         faulty = self.soil.read().where(F.col("n_faults") > 0).groupBy("file_name")
         return faulty.agg(F.min("batch_id").alias("batch_id"), F.min("first_bad_line").alias("first_bad_line"))
 
-    def _soil_totals(self) -> DataFrame:
-        return self.soil.read().withColumn("sensor", sensor_of_file())
+    def _last_seq(self) -> int | None:
+        """How far the station readings have been applied, which every row of the latest batch with any tells."""
+        rows = (self.weather.read_batches([batch_id]).first() for batch_id in reversed(self.weather.batch_ids()))
+        return next((row.last_seq for row in rows if row), None)
+
+    def _affected(self, batch_id: int) -> DataFrame:
+        """The sensors that the batch concerns: their new row of ``files``, ``site_before``, and ``since`` when."""
+        dated_totals = F.when(F.col("date").isNotNull(), F.col("n_totals"))
+        lines = self.soil.read_batches([batch_id]).withColumns({"sensor": sensor_of_file(), "n_totals": dated_totals})
+        weather = self.weather.read_batches([batch_id]).groupBy("site_id").agg(F.min("date").alias("weather_since"))
+        is_live = (F.col("n_faults") == 0) & (F.col("n_totals") > 0)
+        is_new_table = ~F.col("table_site").eqNullSafe(F.col("site_before"))
+        since = F.when(is_new_table, F.expr("DATE '0001-01-01'")).otherwise(F.least("soil_since", "weather_since"))
+        return (
+            self.files.read(before=batch_id)
+            .unionByName(lines, allowMissingColumns=True)
+            .groupBy("sensor")
+            .agg(
+                *[F.sum(total).alias(total) for total in ("n_totals", "n_faults")],
+                *[F.max(mark).alias(mark) for mark in ("last_line", "batch_id")],
+                F.max("table_site").alias("site_before"),
+                F.min("date").alias("soil_since"),
+            )
+            .join(self.sensors, "sensor", "left")
+            .join(weather, "site_id", "left")
+            .withColumn("table_site", F.when(is_live, F.col("site_id")))
+            .withColumn("since", since)
+            .where(F.col("since").isNotNull() | F.col("batch_id").isNotNull())
+            .select(*_FILES, "site_before", "since")
+        )
+
+    def _days_to_rebuild(self, affected: DataFrame) -> DataFrame:
+        """Each live sensor's numbered weather days from ``since``, and the one before, which their runoff needs."""
+        n_earlier = F.size(F.filter("dates", lambda day: day < F.col("since")))
+        from_start = F.posexplode(F.slice("dates", F.col("start") + 1, F.size("dates")))
+        return (
+            affected.select("sensor", F.col("table_site").alias("site_id"), "since")
+            .dropna()
+            .join(self.calendars.read(), "site_id")
+            .withColumn("start", F.greatest(n_earlier - 1, F.lit(0)))
+            .select("sensor", "site_id", "since", "start", from_start.alias("offset", "date"))
+            .withColumn("row_index", (F.col("start") + F.col("offset")).cast("bigint"))
+        )
 
-    def _tables_of(self, sensors: DataFrame) -> DataFrame:
-        weather = self.weather.read().join(sensors.select("site_id").distinct(), "site_id")
-        file_days = (
-            self._soil_totals()
-            .join(sensors, "sensor")
-            .groupBy("site_id", "file_name", "date")
-            .agg(*[F.sum(total).alias(total) for total in ("profile_sum", "n_totals", "n_faults")])
+    def _rows_on(self, days: DataFrame) -> DataFrame:
+        dates = dates_of(days)
+        totals = forcing.pool_weather_totals(self.weather.read_dates(dates), ["site_id"])
+        soil_days = (
+            self.soil.read_dates(dates)
+            .groupBy(sensor_of_file().alias("sensor"), "date")
+            .agg(F.try_divide(F.sum("profile_sum"), F.sum("n_totals")).alias("soil_moisture"))
         )
-        site_days = weather_days(pool_weather_totals(weather, ["site_id"]))
-        return sensor_forcing(site_days, daily_soil_moisture(file_days, ["site_id"]))
+        joined = days.join(forcing.weather_from_totals(totals, ["site_id"]), list(SITE_DAY))
+        rows = forcing.runoff(forcing.soil_moisture_gain(joined.join(soil_days, list(SENSOR_DAY), "left")))
+        return forcing.forcing_layout(rows.where(F.col("date") >= F.col("since")), ["sensor", "site_id"])

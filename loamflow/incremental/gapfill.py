@@ -1,11 +1,12 @@
 """The gap-filled daily series, kept current as readings arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamflow.incremental.calendars import Calendars
 from loamflow.operators.cleaning import clean_sensor_values, identified
-from loamflow.operators.gapfill import FILLED_VALUES, backfill_series, daily_sensor_means, fill_provenance
-from loamflow.operators.timegrid import add_utc_date
+from loamflow.operators.gapfill import FILLED_VALUES, daily_sensor_means, fill_provenance, from_origin, prefer_primary
+from loamflow.operators.timegrid import add_utc_date, dates_of
 from loamflow.schemas import SENSOR_DAY, SENSOR_MEASURES, doubles
 from loamflow.sources.folders import staged
 from loamflow.sources.store import AppendTable, UpsertTable
@@ -16,12 +17,18 @@ _TOTALS = {
 }
 
 
+def _span(dates: str) -> Column:
+    return F.coalesce(F.sequence(F.array_min(dates), F.array_max(dates)), F.array())
+
+
 class StoredGapFill:
     """Each day is stored with the sums and counts behind its means, so a late reading needs no earlier ones."""
 
     def __init__(self, spark: SparkSession, folder: str, backup: DataFrame):
         """Open the series in ``folder``. The daily means of ``backup`` are stored the first time."""
-        self.backup = AppendTable(spark, f"{folder}/backup_days", {**SENSOR_DAY, **doubles(*SENSOR_MEASURES)})
+        means = {**SENSOR_DAY, **doubles(*SENSOR_MEASURES)}
+        self.backup = AppendTable(spark, f"{folder}/backup_days", means, by_month=True)
+        self.calendars = Calendars(spark, f"{folder}/calendars", {"sensor": "string"})
         self.days = UpsertTable(spark, f"{folder}/filled_days", {**SENSOR_DAY, **FILLED_VALUES, **_TOTALS}, SENSOR_DAY)
         self.backup.write(0, daily_sensor_means(backup))
 
@@ -32,23 +39,29 @@ class StoredGapFill:
         sums = [F.sum(measure).alias(f"{measure}_sum") for measure in SENSOR_MEASURES]
         counts = [F.count(measure).alias(f"{measure}_count") for measure in SENSOR_MEASURES]
         by_day = add_utc_date(clean_sensor_values(identified(readings))).groupBy(*SENSOR_DAY)
-        with staged(by_day.agg(*sums, *counts)) as arrived:
-            self.days.write(batch_id, self._changed_days(arrived))
+        self.calendars.follow(self.days)
+        changed = F.explode(F.array_union("touched", F.array_except(_span("dates"), _span("before"))))
+        with (
+            staged(by_day.agg(*sums, *counts)) as arrived,
+            staged(self.calendars.extended(arrived).select("sensor", changed.alias("date"))) as days,
+        ):
+            self.days.write(batch_id, self._filled(days, arrived))
 
     def read(self) -> DataFrame:
         """The series over all readings applied so far."""
         return self.days.read().select(*SENSOR_DAY, *FILLED_VALUES)
 
-    def _changed_days(self, arrived: DataFrame) -> DataFrame:
-        sensors = arrived.select("sensor").distinct()
-        stored = self.days.read().join(sensors, "sensor", "left_semi")
+    def _filled(self, days: DataFrame, arrived: DataFrame) -> DataFrame:
+        dates, keys = dates_of(days), list(SENSOR_DAY)
         primary = (
-            stored.select(*arrived.columns, F.lit(False).alias("touched"))
-            .unionByName(arrived.withColumn("touched", F.lit(True)))
-            .groupBy(*SENSOR_DAY)
-            .agg(*[F.sum(total).alias(total) for total in _TOTALS], F.bool_or("touched").alias("touched"))
+            self.days.read_dates(dates)
+            .join(arrived, keys, "left_semi")
+            .select(*arrived.columns)
+            .unionByName(arrived)
+            .groupBy(*keys)
+            .agg(*[F.sum(total).alias(total) for total in _TOTALS])
             .withColumns({measure: F.try_divide(f"{measure}_sum", f"{measure}_count") for measure in SENSOR_MEASURES})
         )
-        filled = fill_provenance(backfill_series(primary, self.backup.read().join(sensors, "sensor", "left_semi")))
-        is_new = F.col("touched").isNull()
-        return filled.where(is_new | F.col("touched"))
+        paired = days.join(from_origin(primary, "primary"), keys, "left")
+        paired = paired.join(from_origin(self.backup.read_dates(dates), "backup"), keys, "left")
+        return fill_provenance(prefer_primary(paired))

@@ -1,10 +1,11 @@
 """Daily solar radiation, kept current as deliveries bring new and late readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamflow.incremental.calendars import Calendars
 from loamflow.operators.radiation import join_light_days, light_days
-from loamflow.operators.timegrid import add_utc_date, on_dates_of
+from loamflow.operators.timegrid import add_utc_date, around_dates, dates_of
 from loamflow.schemas import SENSOR_DAY, doubles
 from loamflow.sources.folders import staged
 from loamflow.sources.store import UpsertTable
@@ -17,34 +18,47 @@ _DAYS = {
 }
 
 
+def _neighbourhood(series: DataFrame) -> DataFrame:
+    """The touched days with the stored ones next to them, and the ``steps`` by which each lies from a touched one."""
+
+    def around(day: Column) -> Column:
+        place = F.array_position("dates", day).cast("int") - 1
+        steps = F.lit([-1, 0, 1])
+        return F.transform(steps, lambda step: F.struct(F.get("dates", place + step).alias("date"), step.alias("step")))
+
+    days = series.select("sensor", F.inline(F.flatten(F.transform("touched", around)))).dropna()
+    return days.groupBy(*SENSOR_DAY).agg(F.collect_set("step").alias("steps"))
+
+
 class StoredRadiation:
     """Each day is stored with its first and last reading, so a day after a changed one is revised unread."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.days = UpsertTable(spark, f"{folder}/radiation_days", _DAYS, SENSOR_DAY)
+        self.calendars = Calendars(spark, f"{folder}/calendars", {"sensor": "string"})
 
     def load(self, batch_id: int, readings: DataFrame) -> None:
         """Store the days of the first delivery."""
         self.days.write(batch_id, join_light_days(light_days(readings)))
 
     def apply(self, batch_id: int, readings: DataFrame, history: DataFrame) -> None:
-        """Upsert the days whose radiation a further delivery can change.
+        """Upsert the days whose radiation a further delivery changes: its own, and the next stored one after each.
 
-        ``history`` holds the earlier deliveries; only its readings on the delivery's days are used.
+        ``history`` holds the earlier deliveries; only its readings on the delivery's days are read.
         """
         if batch_id in self.days.batch_ids():
             return
-        with staged(add_utc_date(readings).select(*SENSOR_DAY).dropna().distinct()) as touched:
-            same_days = on_dates_of(add_utc_date(history), touched).join(touched, list(SENSOR_DAY), "left_semi")
+        self.calendars.follow(self.days)
+        keys, steps = list(SENSOR_DAY), F.col("steps")
+        series = self.calendars.extended(add_utc_date(readings).select(*keys).dropna())
+        with staged(_neighbourhood(series)) as near:
+            touched, beside = near.where(F.array_contains(steps, 0)), near.where(~F.array_contains(steps, 0))
+            same_days = add_utc_date(history.where(around_dates(dates_of(touched)))).join(touched, keys, "left_semi")
             rebuilt = light_days(readings.unionByName(same_days.drop("date")))
-            other_days = (
-                self.days.read()
-                .join(touched.select("sensor").distinct(), "sensor", "left_semi")
-                .join(touched, list(SENSOR_DAY), "left_anti")
-                .withColumnRenamed("srad", "stored_srad")
-            )
-            days = join_light_days(rebuilt.unionByName(other_days, allowMissingColumns=True))
-            self.days.write(batch_id, days.where(~F.col("srad").eqNullSafe(F.col("stored_srad"))))
+            stored = self.days.read_dates(dates_of(beside)).join(beside, keys).withColumnRenamed("srad", "stored_srad")
+            days = join_light_days(rebuilt.unionByName(stored, allowMissingColumns=True))
+            revised = F.array_contains(steps, 1) & (F.col("srad") != F.col("stored_srad"))
+            self.days.write(batch_id, days.where(steps.isNull() | revised))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The daily radiation now, or as it was before a batch."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loamflow.functions.clock import LOCAL_ZONE, UTC
 from loamflow.functions.missing import all_of, any_of
 from loamflow.functions.stats import pct_missing, root_mean_square
-from loamflow.operators.cleaning import clean_sensor_values, identified
+from loamflow.operators.cleaning import clean_sensor_values, identified, normalize_columns
 from loamflow.operators.reshape import SHORT_LABELS, relabel_variables, stack, stack_aggregates, unpivot_series
 from loamflow.operators.timegrid import add_local_date, calendar_scaffold
 from loamflow.schemas import SENSOR_MEASURES, doubles
@@ -37,6 +37,16 @@ def depth_means(readings: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
     return daily_sensor_means(readings, tz=tz).withColumn("vwc_mean", (F.col("vwc1") + F.col("vwc2")) / 2)
 
 
+def from_origin(table: DataFrame, origin: str, columns: Sequence[str] = SENSOR_MEASURES) -> DataFrame:
+    """Name the measures after the download that they come from, so that two downloads can stand side by side."""
+    return normalize_columns(table, {name: f"{name}_{origin}" if name in columns else name for name in table.columns})
+
+
+def prefer_primary(paired: DataFrame, columns: Sequence[str] = SENSOR_MEASURES) -> DataFrame:
+    """Add each measure: the primary download's value, else the backup's."""
+    return paired.withColumns({column: F.coalesce(f"{column}_primary", f"{column}_backup") for column in columns})
+
+
 def backfill_series(
     primary: DataFrame, backup: DataFrame, keys: Sequence[str] = ("sensor",), columns: Sequence[str] = SENSOR_MEASURES
 ) -> DataFrame:
@@ -45,14 +55,10 @@ def backfill_series(
     Other columns of either daily table ride along. The tables are stacked rather than joined, so one
     shuffle by key serves to pair them, find the span and add the absent dates.
     """
-
-    def labelled(daily: DataFrame, origin: str) -> DataFrame:
-        return daily.withColumnsRenamed({column: f"{column}_{origin}" for column in columns})
-
     stacked = (
-        labelled(primary, "primary")
+        from_origin(primary, "primary", columns)
         .withColumn("_primary_date", F.col("date"))
-        .unionByName(labelled(backup, "backup"), allowMissingColumns=True)
+        .unionByName(from_origin(backup, "backup", columns), allowMissingColumns=True)
     )
     values = [F.max(column).alias(column) for column in stacked.columns if column not in (*keys, "date")]
     paired = stacked.repartition(*keys).groupBy(*keys, "date").agg(*values)
@@ -60,9 +66,7 @@ def backfill_series(
     series = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_span = F.col("date").between(F.min("_primary_date").over(series), F.max("_primary_date").over(series))
     spanned = paired.withColumn("_in_span", in_span).where("_in_span").drop("_in_span", "_primary_date")
-    return calendar_scaffold(spanned, keys).withColumns(
-        {column: F.coalesce(f"{column}_primary", f"{column}_backup") for column in columns}
-    )
+    return prefer_primary(calendar_scaffold(spanned, keys), columns)
 
 
 def fill_provenance(filled: DataFrame, columns: Sequence[str] = SENSOR_MEASURES) -> DataFrame:
@@ -97,6 +101,12 @@ def missingness_by_sensor(filled: DataFrame, keys: Sequence[str] = ("sensor",))
     return filled.groupBy(*keys).agg(F.count("*").alias("n_days"), *shares)
 
 
+def on_line(left: Column, right: Column) -> Column:
+    """The value at the row's ``date`` on the straight line between two points ``(date, value)``."""
+    rise, width = right["value"] - left["value"], F.datediff(right["date"], left["date"])
+    return left["value"] + F.try_divide(rise * F.datediff("date", left["date"]), width)
+
+
 def bridge_gaps(long: DataFrame, keys: Sequence[str], max_days: Column | int) -> DataFrame:
     """In a long daily table, draw straight lines over inner gaps of up to ``max_days`` in ``value``.
 
@@ -108,11 +118,9 @@ def bridge_gaps(long: DataFrame, keys: Sequence[str], max_days: Column | int) ->
     anchors = {"left": anchor.over(series.orderBy("date")), "right": anchor.over(series.orderBy(F.desc("date")))}
 
     left, right = F.col("left"), F.col("right")
-    width = F.datediff(right["date"], left["date"])
-    bridged = ~known & (width <= max_days + 1)
-    line = left["value"] + (right["value"] - left["value"]) * F.datediff("date", left["date"]) / width
+    bridged = ~known & (F.datediff(right["date"], left["date"]) <= max_days + 1)
     results = {
-        "value": F.when(bridged, line).otherwise(F.col("value")),
+        "value": F.when(bridged, on_line(left, right)).otherwise(F.col("value")),
         "source": F.when(known, F.col("source")).when(bridged, "interpolated").otherwise("missing"),
     }
     return long.withColumns(anchors).withColumns(results).drop(*anchors)

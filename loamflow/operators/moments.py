@@ -4,7 +4,7 @@ A block is normally a key's day, which takes one shuffle. A day that holds too m
 runaway logger or a flood of copies, is first reduced by aggregation and cut into bounded blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,6 +47,22 @@ def in_block(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys, "block").orderBy("ts")
 
 
+def with_day_blocks(
+    dated: DataFrame, keys: Sequence[str], thin: Callable[[DataFrame], DataFrame] = lambda busy: busy
+) -> DataFrame:
+    """Add a ``block`` that rises with ``ts`` and ``seq``: the ``date``, or a bounded part of a crowded one.
+
+    The readings of crowded days go through ``thin`` before they are sorted.
+    """
+    day, day_start = [*keys, "date"], F.unix_date("date").cast("bigint") * _BLOCKS_PER_DAY
+    blocked = dated.withColumn("block", day_start)
+    if (crowded := crowded_groups(dated, day)) is None:
+        return blocked
+    busy = thin(dated.join(crowded, day, "left_semi"))
+    cut = with_sorted_blocks(busy, [*keys, "ts", "seq"]).withColumn("block", day_start + F.col("block"))
+    return blocked.join(crowded, day, "left_anti").unionByName(cut)
+
+
 def distinct_moments(
     readings: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), first: bool = False, tz: str = UTC
 ) -> DataFrame:
@@ -56,12 +72,6 @@ def distinct_moments(
     """
     day = [*keys, "date"]
     dated = add_local_date(identified(readings, keys), tz).select(*day, "ts", "seq", *columns)
-    day_start = F.unix_date("date").cast("bigint") * _BLOCKS_PER_DAY
-    blocked = dated.withColumn("block", day_start)
-    if (crowded := crowded_groups(dated, day)) is not None:
-        busy = collapse_copies(dated.join(crowded, day, "left_semi"), day, ["seq", *columns], first)
-        cut = with_sorted_blocks(busy, [*keys, "ts"]).withColumn("block", day_start + F.col("block"))
-        blocked = blocked.join(crowded, day, "left_anti").unionByName(cut)
-
+    blocked = with_day_blocks(dated, keys, lambda busy: collapse_copies(busy, day, ["seq", *columns], first))
     rival = F.lead("ts", -1 if first else 1).over(in_block(*keys).orderBy("ts", "seq"))
     return blocked.withColumn("_rival", rival).where(~F.col("_rival").eqNullSafe(F.col("ts"))).drop("_rival")

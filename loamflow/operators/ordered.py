@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from loamflow.functions import ColumnLike
 from loamflow.sources.folders import stage
 
-ARRIVAL_BLOCK_BITS = 20
+ARRIVALS_PER_BLOCK = 1 << 17
+MAX_ARRIVAL_BLOCKS = 1 << 18
 SORTED_BLOCK_BITS = 16
 
 
@@ -36,8 +37,20 @@ def total(value: ColumnLike) -> Running:
 
 
 def with_arrival_blocks(readings: DataFrame) -> DataFrame:
-    """Add blocks in ``seq`` order. As ``seq`` is unique, none holds more than 2**ARRIVAL_BLOCK_BITS rows."""
-    return readings.withColumn("block", F.shiftright("seq", ARRIVAL_BLOCK_BITS))
+    """Add blocks in ``seq`` order, of about ``ARRIVALS_PER_BLOCK`` rows however dense or sparse ``seq`` is.
+
+    Blocks begin at readings picked by hash. Of more than ``MAX_ARRIVAL_BLOCKS``, that many are picked.
+    """
+    draw = F.xxhash64("seq")
+    picked = readings.select("seq").where(draw % ARRIVALS_PER_BLOCK == 0).orderBy(draw).limit(MAX_ARRIVAL_BLOCKS)
+    starts = sorted(row.seq for row in picked.collect())
+    known = F.from_json(F.lit(str(starts)), "array<bigint>")
+
+    def advance(block: Column, step: Column) -> Column:
+        return F.when(F.get(known, block + step - 1) <= F.col("seq"), block + step).otherwise(block)
+
+    halvings = [1 << bit for bit in reversed(range(max(len(starts).bit_length(), 1)))]
+    return readings.withColumn("block", F.aggregate(F.lit(halvings), F.lit(0), advance))
 
 
 def with_sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,6 +1,10 @@
 """Placing readings on calendars and grids, and ordering daily series."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,9 +33,23 @@ def add_time_bin(readings: DataFrame, step: str = "24 hours") -> DataFrame:
     return readings.withColumn("bin_start", bin_start("ts", step))
 
 
-def on_dates_of(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of ``history`` on a ``date`` that the batch has. The dates are looked up now, to filter the scan."""
-    return history.where(F.col("date").isin([row.date for row in batch.select("date").distinct().collect()]))
+def dates_of(rows: DataFrame) -> set[date]:
+    """The values of ``date`` among the rows, which the calendar bounds. They are looked up now, to narrow a scan."""
+    return {row.date for row in rows.select("date").dropna().distinct().collect()}
+
+
+def around_dates(dates: Collection[date]) -> Column:
+    """Whether ``ts`` lies from the first to the last of the dates in one of their months.
+
+    Unlike a test of its date, such ranges reach the Parquet reader, which then skips whatever lies outside them.
+    """
+
+    def spanning(days: list[date]) -> Column:
+        start, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (days[0], days[-1] + timedelta(days=1)))
+        return (F.col("ts") >= start) & (F.col("ts") < end)
+
+    months = groupby(sorted(dates), lambda day: day.replace(day=1))
+    return reduce(or_, [spanning(list(days)) for _, days in months], F.lit(False))
 
 
 def span_of_days() -> list[Column]:

@@ -1,9 +1,7 @@
 """Live jobs, run until they have caught up with the files of their input table.
 
 Give the same ``output`` again to take only the files that have landed since. ``files_per_batch``
-bounds the size of a micro-batch; the two jobs that depend on ``seq`` order have no bound by default,
-since a table that was not written by arrival has its files in any order. To keep a job running,
-use ``start`` of its class.
+bounds the size of a micro-batch and changes no result. To keep a job running, use ``start`` of its class.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +89,7 @@ def stream_silent_sensors(
 
 
 def stream_solar_radiation(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Integrate light into daily radiation live, never going back for a reading that arrives out of order.
 
@@ -103,7 +101,7 @@ def stream_solar_radiation(
 
 
 def stream_dry_soil_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Raise an alert when a sensor's soil turns dry, and clear it only once the soil has clearly recovered.
 

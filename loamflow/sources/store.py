@@ -5,6 +5,7 @@ thus invisible and can be repeated, nothing is overwritten, and the markers reco
 have been applied. A table has one writer at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from datetime import date
 from uuid import uuid4
@@ -19,12 +20,16 @@ _MARKER = "_COMMITTED"
 
 
 class AppendTable:
-    """A table that holds the rows of all its batches."""
+    """A table that holds the rows of all its batches.
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    With ``by_month`` each batch is laid out by the month of ``date``, so that ``read_dates`` opens no other month.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, by_month: bool = False):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._by_month = by_month
         self._files = FileSystem(spark, path)
 
     def batch_ids(self) -> list[int]:
@@ -41,17 +46,51 @@ class AppendTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Apply a batch, unless one with this number has been applied."""
-        self._commit("batch", batch_id, rows.select(*self.schema).write)
+        self._commit("batch", batch_id, self._writer(rows.select(*self.schema)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the batch ``before``."""
-        return self._scan(self._folders("batch", before).values(), self.schema)
+        return self._assemble(self._pieces(before).values())
+
+    def read_dates(self, dates: Collection[date], before: int | None = None) -> DataFrame:
+        """Like ``read``, but only the rows with one of these dates."""
+        months = {None, *(str(day.replace(day=1)) for day in dates)}
+        pieces = [folders for month, folders in self._pieces(before).items() if month in months]
+        return self._assemble(pieces).where(F.col("date").isin([F.expr(f"DATE '{day}'") for day in sorted(dates)]))
+
+    def read_batches(self, batch_ids: Collection[int]) -> DataFrame:
+        """The rows that these batches brought."""
+        folders = [folder for number, folder in self._folders("batch").items() if number in batch_ids]
+        return self._scan(folders, self.schema)
 
     def _folders(self, kind: str, before: int | None = None) -> dict[int, str]:
         folders = [path.removesuffix(f"/{_MARKER}") for path in self._files.glob(f"{self.path}/{kind}_*/{_MARKER}")]
         numbered = {int(folder.split("_")[-2]): folder for folder in folders}
         return {number: numbered[number] for number in sorted(numbered) if before is None or number < before}
 
+    def _pieces(self, before: int | None = None) -> dict[str | None, list[str]]:
+        """The folders that hold each month, or else the whole table: its last snapshot, and the batches since."""
+        batches, snapshots = self._folders("batch", before), self._folders("snapshot", before)
+        months_in = defaultdict(dict)
+        for path in self._files.glob(f"{self.path}/*/month=*") if self._by_month else ():
+            folder, _, month = path.rpartition("/month=")
+            months_in[folder][month] = path
+
+        pieces = defaultdict(list)
+        for number, batch in batches.items():
+            for folder in filter(None, (batch, snapshots.get(number))):
+                for month, path in (months_in[folder] if self._by_month else {None: folder}).items():
+                    pieces[month] = [*pieces[month], path] if folder == batch else [path]
+        return pieces
+
+    def _assemble(self, pieces: Collection[list[str]]) -> DataFrame:
+        return self._scan([folder for folders in pieces for folder in folders], self.schema)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._by_month:
+            return rows.withColumn("month", F.trunc("date", "month")).write.partitionBy("month")
+        return rows.write
+
     def _commit(self, kind: str, number: int, writer: DataFrameWriter) -> None:
         done = self._folders(kind)
         if number in done:
@@ -64,7 +103,7 @@ class AppendTable:
 
     def _scan(self, folders: Collection[str], schema: Schema) -> DataFrame:
         if folders:
-            return self.spark.read.schema(ddl(schema)).parquet(*folders)
+            return self.spark.read.schema(ddl(schema)).parquet(*folders, recursiveFileLookup=True)
         nulls = [F.lit(None).cast(kind).alias(column) for column, kind in schema.items()]
         return self.spark.range(1).select(*nulls).limit(0)
 
@@ -72,14 +111,15 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table in which a batch replaces all earlier rows of the keys that it holds.
 
-    A batch stores only its changes. After ``snapshot_every`` of them the current rows are written
-    out together, so that the cost of reading does not grow with the table's history.
+    A batch stores only its changes. After ``snapshot_every`` of them to a month, or to a table without months, its
+    current rows are written out together, so that the cost of reading does not grow with the table's history.
+    A table whose keys include ``date`` is laid out by month.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Iterable[str], snapshot_every: int = 24):
-        super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
+        super().__init__(spark, path, schema, by_month="date" in self.keys)
 
     def write(self, batch_id: int, rows: DataFrame, withdraw: DataFrame | None = None) -> None:
         """Apply a batch once. Keys in ``withdraw`` lose their earlier rows even if they get no new ones."""
@@ -88,26 +128,20 @@ class UpsertTable(AppendTable):
             marks = withdraw.select(*self.keys, F.lit(False).alias("_present"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         self._commit_changes("batch", batch_id, changes)
-        if len(self._live_folders()) > self._snapshot_every:
-            self._commit_changes("snapshot", self.batch_ids()[-1], self.read().withColumn("_present", F.lit(True)))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        folders = self._live_folders(before)
-        changes = self._scan(folders, {**self.schema, "_present": "boolean", "_batch": "bigint"})
-        if len(folders) > 1:
+        if scattered := [folders for folders in self._pieces().values() if len(folders) > self._snapshot_every]:
+            current = self._assemble(scattered).withColumn("_present", F.lit(True))
+            self._commit_changes("snapshot", self.last_batch_id(), current)
+
+    def _assemble(self, pieces: Collection[list[str]]) -> DataFrame:
+        stored = {**self.schema, "_present": "boolean", "_batch": "bigint"}
+        changes = self._scan([folder for folders in pieces for folder in folders], stored)
+        if any(len(folders) > 1 for folders in pieces):
             newest = F.max("_batch").over(Window.partitionBy(*self.keys))
             changes = changes.withColumn("_newest", newest).where("_batch = _newest")
         return changes.where("_present").select(*self.schema)
 
     def _commit_changes(self, kind: str, number: int, changes: DataFrame) -> None:
-        self._commit(kind, number, changes.withColumn("_batch", F.lit(number).cast("bigint")).write)
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        snapshots, batches = self._folders("snapshot", before), self._folders("batch", before)
-        if not snapshots:
-            return list(batches.values())
-        covered = max(snapshots)
-        return [snapshots[covered], *[folder for number, folder in batches.items() if number > covered]]
+        self._commit(kind, number, self._writer(changes.withColumn("_batch", F.lit(number).cast("bigint"))))
 
 
 def _month() -> Column:

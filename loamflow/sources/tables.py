@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loamflow.schemas import INPUTS, conform, ddl
@@ -50,12 +51,20 @@ class Tables:
             getattr(self, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, oldest first. By default a batch takes all that have landed."""
-        reader = self.spark.readStream.schema(ddl(INPUTS[name]))
+        """The table as a stream of its files, oldest first. By default a batch takes all that have landed.
+
+        The files that are already there must have the declared columns.
+        """
+        path, layout = self.path(name), ddl(INPUTS[name])
+        try:
+            layout = self.spark.read.parquet(path).schema
+        except AnalysisException as fault:
+            if fault.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        reader = self.spark.readStream.schema(layout)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = self.path(name)
         if FileSystem(self.spark, path).is_file(path):
             # A file stream watches a folder or a pattern, so name the one file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return reader.parquet(path)
+        return conform(reader.parquet(path), INPUTS[name], name)

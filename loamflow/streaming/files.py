@@ -10,11 +10,11 @@ from loamflow.streaming.job import LiveJob
 _FILE = {"site_id": "bigint", "kind": "string", "file_name": "string", "file_id": "bigint"}
 _SIZES = {"n_bytes": "bigint", "n_lines": "bigint"}
 _LEDGER = {**_FILE, "n_copies": "bigint", "n_versions": "bigint", **_SIZES}
-_CONTENTS = {**_FILE, "header": "array<string>", "lines": "array<string>"}
+_LINES = {**_FILE, "header": "array<string>", "line_no": "bigint", "line": "string"}
 
 
 class LiveFileIngest(LiveJob):
-    """A ledger of the files received, and in ``contents`` the header and data lines of each current copy.
+    """A ledger of the files received, and the data lines of each current copy, a row each.
 
     Copies are told apart by SHA-256, so only digests are shuffled to count them.
     """
@@ -22,7 +22,11 @@ class LiveFileIngest(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder, UpsertTable(spark, f"{folder}/ledger", _LEDGER, FILE_KEYS))
         self.copies = AppendTable(spark, f"{folder}/copies", {**_FILE, **_SIZES, "digest": "string"})
-        self.contents = UpsertTable(spark, f"{folder}/contents", _CONTENTS, FILE_KEYS)
+        self._lines = AppendTable(spark, f"{folder}/lines", _LINES)
+
+    def lines(self) -> DataFrame:
+        """The lines of the copies that the ledger holds to be current, with their files' ``header`` cells."""
+        return self._lines.read().join(self.read().select("file_id"), "file_id", "left_semi")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         measured = batch.withColumns(
@@ -42,5 +46,7 @@ class LiveFileIngest(LiveJob):
                 *[F.max_by(size, "file_id").alias(size) for size in _SIZES],
             )
         )
-        self.contents.write(batch_id, decoded.join(ledger.select("file_id"), "file_id", "left_semi"))
+        current = decode_files(batch.join(ledger.select("file_id"), "file_id", "left_semi"))
+        lines = current.select("*", F.posexplode("lines").alias("index", "line"))
+        self._lines.write(batch_id, lines.withColumn("line_no", F.col("index").cast("bigint") + 1))
         self.table.write(batch_id, ledger)

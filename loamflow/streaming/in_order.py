@@ -1,9 +1,12 @@
-"""Live jobs that take each sensor's readings in order of arrival and skip those that go back in time.
+"""Live jobs that take each sensor's readings in order of ``seq`` and skip those that go back in time.
 
-Files must land in ``seq`` order. Each sensor's state lies in a stored table, not in keyed streaming
-state, which would send all of a busy sensor's readings through one task.
+Files may land in any order. Every batch is kept, and normally just carries on from each sensor's stored clock. A
+sensor that gets a ``seq`` below one already applied is replayed from its kept readings instead. The clocks lie in a
+stored table, not in keyed streaming state, which would send all of a busy sensor's readings through one task.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,12 +14,14 @@ from loamflow.functions.missing import plausible_vwc
 from loamflow.operators.cleaning import identified
 from loamflow.operators.ordered import greatest, number_runs, over_earlier_rows, with_arrival_blocks
 from loamflow.operators.radiation import interval_energy, interval_since
-from loamflow.operators.timegrid import add_utc_date, on_dates_of
+from loamflow.operators.timegrid import add_utc_date, dates_of
 from loamflow.schemas import SENSOR_DAY
 from loamflow.sources.folders import staged
-from loamflow.sources.store import UpsertTable
+from loamflow.sources.store import AppendTable, UpsertTable
 from loamflow.streaming.job import LiveJob
 
+_READING = {"seq": "bigint", "sensor": "string", "ts": "timestamp_ntz"}
+_CLOCKS = {"sensor": "string", "clock": "timestamp_ntz", "last_seq": "bigint"}
 _RADIATION_TOTALS = {"srad": "double", "n_accepted": "bigint", "n_skipped": "bigint"}
 _ALERTS = {
     "sensor": "string",
@@ -25,7 +30,7 @@ _ALERTS = {
     "n_readings": "bigint",
     "min_vwc": "double",
 }
-_BEFORE_ALL_BLOCKS = -(2**62)
+_BEFORE_ALL_BLOCKS = -1
 
 
 def _later(ts: str, than: str) -> Column:
@@ -34,23 +39,65 @@ def _later(ts: str, than: str) -> Column:
 
 
 class _ClockedJob(LiveJob):
-    """Keeps each sensor's clock, the latest time among its readings so far."""
+    """Keeps the readings of one ``measure``, and per sensor the latest time and highest ``seq`` applied so far."""
 
-    def __init__(self, folder: str, table: UpsertTable):
+    def __init__(self, folder: str, table: UpsertTable, measure: str):
         super().__init__(folder, table)
-        layout = {"sensor": "string", "clock": "timestamp_ntz"}
-        self.clocks = UpsertTable(table.spark, f"{folder}/clocks", layout, ["sensor"])
+        self.landed = AppendTable(table.spark, f"{folder}/landed", {**_READING, measure: "double"})
+        self.clocks = UpsertTable(table.spark, f"{folder}/clocks", _CLOCKS, ["sensor"])
+        self._catching_up = self._replay_due = False
+
+    @abstractmethod
+    def _upsert(self, batch_id: int, timed: DataFrame, replayed: DataFrame) -> None:
+        """Store the effect of readings that have the ``clock`` they met and whether they are ``accepted``.
+
+        For the ``replayed`` sensors these are all their readings, so their stored rows no longer count.
+        """
 
-    def _with_clock(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Add the ``clock`` that each reading met on arrival, and whether it is ``accepted``."""
-        blocked = with_arrival_blocks(identified(readings))
-        clocks = self.clocks.read(before=batch_id)
-        timed = over_earlier_rows(blocked, {"clock": greatest("ts")}, ["sensor"], ["seq"], initial=clocks)
-        return timed.withColumn("accepted", _later("ts", "clock"))
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return identified(stream).select(*self.landed.schema)
 
-    def _advance(self, batch_id: int, summary: DataFrame) -> None:
-        """Move the clocks to each sensor's greatest ``last_accepted``."""
-        self.clocks.write(batch_id, summary.groupBy("sensor").agg(F.max("last_accepted").alias("clock")).dropna())
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.landed.write(batch_id, batch)
+        if not self._replay_due:
+            self._apply_landed()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Once a batch calls for a replay, the rest of the backlog is only landed, so that one replay serves all."""
+        self._catching_up = True
+        try:
+            self.start(stream).awaitTermination()
+        finally:
+            self._catching_up = self._replay_due = False
+        self._apply_landed()
+        return self.read()
+
+    def _apply_landed(self) -> None:
+        # A stop may have left the clocks ahead of the table, which then follows them first.
+        for through in sorted({self.clocks.last_batch_id(), self.landed.last_batch_id()} - {None}):
+            if batch_ids := range(self.table.next_batch_id(), through + 1):
+                self._apply(batch_ids)
+
+    def _apply(self, batch_ids: range) -> None:
+        batch_id, readings = batch_ids[-1], self.landed.read_batches(batch_ids)
+        extremes = F.min("seq").alias("lowest"), F.max("seq").alias("highest"), F.max("ts").alias("latest")
+        arrived = readings.groupBy("sensor").agg(*extremes).join(self.clocks.read(before=batch_id), "sensor", "left")
+        with staged(arrived) as sensors:
+            rewinds = F.coalesce(F.col("lowest") < F.col("last_seq"), F.lit(False))
+            replayed = sensors.where(rewinds).select("sensor")
+            if replayed.isEmpty():
+                replayed = replayed.limit(0)
+            elif self._catching_up:
+                self._replay_due = True
+                return
+
+            moved = {"clock": F.greatest("clock", "latest"), "last_seq": F.greatest("last_seq", "highest")}
+            self.clocks.write(batch_id, sensors.withColumns(moved))
+            history = self.landed.read(before=batch_ids[0]).join(replayed, "sensor", "left_semi")
+            clocks = sensors.where(~rewinds).select("sensor", "clock")
+            blocked = with_arrival_blocks(readings.unionByName(history))
+            timed = over_earlier_rows(blocked, {"clock": greatest("ts")}, ["sensor"], ["seq"], initial=clocks)
+            self._upsert(batch_id, timed.withColumn("accepted", _later("ts", "clock")), replayed)
 
 
 class LiveSolarRadiation(_ClockedJob):
@@ -58,29 +105,24 @@ class LiveSolarRadiation(_ClockedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         days = UpsertTable(spark, f"{folder}/radiation_days", {**SENSOR_DAY, **_RADIATION_TOTALS}, SENSOR_DAY)
-        super().__init__(folder, days)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("seq", "sensor", "ts", "lux")
+        super().__init__(folder, days, "lux")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(self._day_totals(batch, batch_id)) as added:
-            self._advance(batch_id, added)
-            earlier = on_dates_of(self.table.read(), added).join(added, list(SENSOR_DAY), "left_semi")
-            by_day = earlier.unionByName(added.drop("last_accepted")).groupBy(*SENSOR_DAY)
+    def _upsert(self, batch_id: int, timed: DataFrame, replayed: DataFrame) -> None:
+        with staged(self._day_totals(timed)) as added:
+            stored = self.table.read_dates(dates_of(added)).join(added, list(SENSOR_DAY), "left_semi")
+            by_day = stored.join(replayed, "sensor", "left_anti").unionByName(added).groupBy(*SENSOR_DAY)
             self.table.write(batch_id, by_day.agg(*[F.sum(total).alias(total) for total in _RADIATION_TOTALS]))
 
-    def _day_totals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    @staticmethod
+    def _day_totals(timed: DataFrame) -> DataFrame:
         accepted = F.col("accepted")
-        timed = self._with_clock(batch, batch_id).withColumn("interval_s", F.when(accepted, interval_since("clock")))
         return (
-            add_utc_date(interval_energy(timed))
+            add_utc_date(interval_energy(timed.withColumn("interval_s", F.when(accepted, interval_since("clock")))))
             .groupBy(*SENSOR_DAY)
             .agg(
                 F.coalesce(F.sum("energy"), F.lit(0.0)).alias("srad"),
                 F.count_if(accepted).alias("n_accepted"),
                 F.count_if(~accepted).alias("n_skipped"),
-                F.max(F.when(accepted, F.col("ts"))).alias("last_accepted"),
             )
         )
 
@@ -91,40 +133,36 @@ class LiveDrySoilAlerts(_ClockedJob):
     def __init__(self, spark: SparkSession, folder: str, dry: float = 18.0, recovered: float = 22.0):
         if dry > recovered:
             raise ValueError("the level that opens an alert must not be above the one that closes it")
-        super().__init__(folder, UpsertTable(spark, f"{folder}/alerts", _ALERTS, ["sensor", "opened_ts"]))
+        super().__init__(folder, UpsertTable(spark, f"{folder}/alerts", _ALERTS, ["sensor", "opened_ts"]), "vwc1")
         self.dry = dry
         self.recovered = recovered
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("seq", "sensor", "ts", "vwc1").where(plausible_vwc("vwc1").isNotNull())
+        return super().transform(stream).where(plausible_vwc("vwc1").isNotNull())
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(self._spells(batch, batch_id)) as spells:
-            self._advance(batch_id, spells)
+    def _upsert(self, batch_id: int, timed: DataFrame, replayed: DataFrame) -> None:
+        with staged(self._spells(timed)) as spells:
+            stored = self.table.read()
             # An alert that is still open takes part as a dry spell ahead of the batch.
             still_open = (
-                self.table.read()
-                .join(spells.select("sensor").distinct(), "sensor", "left_semi")
+                stored.join(spells.select("sensor").distinct(), "sensor", "left_semi")
+                .join(replayed, "sensor", "left_anti")
                 .where(F.col("closed_ts").isNull())
                 .withColumns({"ts": F.col("opened_ts"), "level": F.lit("dry"), "block": F.lit(_BEFORE_ALL_BLOCKS)})
             )
-            self.table.write(batch_id, self._alerts(spells.unionByName(still_open, allowMissingColumns=True)))
+            alerts = self._alerts(spells.unionByName(still_open, allowMissingColumns=True))
+            self.table.write(batch_id, alerts, withdraw=stored.join(replayed, "sensor", "left_semi"))
 
-    def _spells(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's accepted readings, reduced to runs at one ``level``: dry, recovered or between."""
+    def _spells(self, timed: DataFrame) -> DataFrame:
+        """The accepted readings, reduced to runs at one ``level``: dry, recovered or between."""
         vwc = F.col("vwc1")
         level = F.when(vwc < self.dry, "dry").when(vwc > self.recovered, "recovered").otherwise("between")
-        accepted = self._with_clock(batch, batch_id).where("accepted").withColumn("level", level)
+        accepted = timed.where("accepted").withColumn("level", level)
         in_block = Window.partitionBy("sensor", "block").orderBy("seq")
         return (
             number_runs(accepted, F.lag("level").over(in_block) == F.col("level"), in_block)
             .groupBy("sensor", "block", "run", "level")
-            .agg(
-                F.min("ts").alias("ts"),
-                F.max("ts").alias("last_accepted"),
-                F.count("*").alias("n_readings"),
-                F.min(vwc).alias("min_vwc"),
-            )
+            .agg(F.min("ts").alias("ts"), F.count("*").alias("n_readings"), F.min(vwc).alias("min_vwc"))
         )
 
     @staticmethod

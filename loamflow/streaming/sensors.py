@@ -7,7 +7,7 @@ from loamflow.functions.clock import hours
 from loamflow.functions.missing import all_of, plausible_vwc
 from loamflow.operators.audit import COUNT_LABELS, daily_observation_counts
 from loamflow.operators.cleaning import identified, null_nans
-from loamflow.operators.timegrid import add_utc_date, on_dates_of
+from loamflow.operators.timegrid import add_utc_date, dates_of
 from loamflow.schemas import INPUTS, SENSOR_DAY, SENSOR_MEASURES, VWC_MEASURES, doubles
 from loamflow.sources.store import AppendTable, UpsertTable
 from loamflow.streaming.job import LiveAggregate, LiveJob
@@ -42,7 +42,7 @@ class LiveDistinctReadings(LiveJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder, AppendTable(spark, f"{folder}/readings", {**_READING, "date": "date"}))
+        super().__init__(folder, AppendTable(spark, f"{folder}/readings", {**_READING, "date": "date"}, by_month=True))
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", INPUTS["sensor_readings"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +50,7 @@ class LiveDistinctReadings(LiveJob):
         readings = null_nans(identified(batch), SENSOR_MEASURES).select(*_READING)
         fresh = readings.distinct()
         if self.table.batch_ids():
-            fresh = _not_among(fresh, on_dates_of(self.table.read(), add_utc_date(readings)))
+            fresh = _not_among(fresh, self.table.read_dates(dates_of(add_utc_date(readings))))
         self.table.write(batch_id, add_utc_date(fresh))
 
     def read(self) -> DataFrame:

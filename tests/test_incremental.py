@@ -1,6 +1,8 @@
 """Stored products equal a full run after every delivery, whatever is repeated or stopped on the way."""
 
 import shutil
+from contextlib import contextmanager
+from datetime import timedelta
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -13,6 +15,7 @@ from loamflow.incremental.forcing import StoredForcing
 from loamflow.incremental.gapfill import StoredGapFill
 from loamflow.incremental.radiation import StoredRadiation
 from loamflow.operators.gapfill import gap_fill_sensors
+from loamflow.operators.timegrid import around_dates
 from loamflow.plans import stored
 from loamflow.plans.catalog import jobs, statement
 from loamflow.plans.deployment import Deployment
@@ -20,11 +23,15 @@ from loamflow.plans.product_run import PRODUCTS, ProductRun
 from loamflow.plans.stored_sql import MERGE_DOWNLOADS, RESUMABLE_PRODUCT_RUN
 from loamflow.schemas import SchemaError
 from loamflow.sources.folders import FileSystem
+from loamflow.sources.store import AppendTable
+from loamflow.streaming.sensors import LiveDistinctReadings
 from tests.support import (
     assert_rows,
     assert_same_rows,
     at,
+    configured,
     day,
+    plan_of,
     records,
     run_sql,
     stopped_at_commit,
@@ -138,6 +145,75 @@ def test_a_later_run_takes_up_what_has_arrived_since(spark, awkward_dir, tmp_pat
     assert_same_rows(result, run_sql(statement(job), awkward_dir).select(result.columns))
 
 
+def deliveries(spark, name, **values):
+    """Half a year of one reading a day, the day after, and then 15 July, which is the one to watch."""
+    times = [at("01-14 12:00") + timedelta(days=number) for number in range(183)]
+    rows = [{"seq": n, "line_no": n, "ts": ts, "time_text": str(ts), **values} for n, ts in enumerate(times)]
+    return [table(spark, name, part) for part in (rows[:-2], rows[-2:-1], rows[-1:])]
+
+
+@contextmanager
+def opening_only_july():
+    """Expect the stored tables that are laid out by month to be opened for that month alone."""
+    scan, opened = AppendTable._scan, set()
+
+    def watched(stored_table, folders, schema):
+        rows = scan(stored_table, folders, schema)
+        opened.update(path.split("month=")[1][:7] for path in rows.inputFiles() if "month=" in path)
+        return rows
+
+    with patch.object(AppendTable, "_scan", watched):
+        yield
+    assert opened == {"2025-07"}
+
+
+def test_a_day_of_readings_costs_the_filled_series_one_month_and_one_row(spark, tmp_path):
+    *earlier, last = deliveries(spark, "sensor_readings", sensor="WS-a", lux=1200)
+    series = StoredGapFill(spark, str(tmp_path), deliveries(spark, "backup_readings", sensor="WS-a", vwc1="20")[0])
+    for batch_id, readings in enumerate(earlier):
+        series.apply(batch_id, readings)
+    with opening_only_july():
+        series.apply(2, last)
+    assert_rows(series.days.read_batches([2]).select("date", "lux"), [(day("07-15"), 1200)])
+
+
+def test_a_day_of_readings_costs_the_radiation_one_month_and_one_row(spark, tmp_path):
+    first, second, last = deliveries(spark, "sensor_readings", sensor="WS-a", lux=1200)
+    radiation = StoredRadiation(spark, str(tmp_path))
+    radiation.load(0, first)
+    radiation.apply(1, second, history=first)
+    with opening_only_july():
+        radiation.apply(2, last, history=first.union(second))
+    assert_rows(radiation.days.read_batches([2]).select("date", "srad"), [(day("07-15"), 0.864)])
+
+
+def test_the_days_of_a_delivery_reach_the_scan_of_the_history(spark, awkward_dir):
+    history = Deployment(spark, awkward_dir).sensor_readings.where(around_dates([day("03-02"), day("07-15")]))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "And(GreaterThanOrEqual(ts,2025-07-15T00:00),LessThan(ts,2025-07-16T00:00))" in plan_of(history)
+
+
+def test_a_day_of_weather_and_lines_costs_the_forcing_one_month_and_one_row(spark, tmp_path):
+    sites = table(spark, "sites", [{"site_id": 1, "preferred_station": 7}])
+    forcing = StoredForcing(spark, str(tmp_path), sites, table(spark, "sensors", [{"sensor": "WS-a", "site_id": 1}]))
+    weather = deliveries(spark, "station_readings", station_id=7, rain=5)
+    lines = deliveries(spark, "soil_lines", file_name="WS-a.csv", vwc1=20, vwc2=20)
+    for batch_id in (0, 1):
+        forcing.apply(batch_id, weather[batch_id], lines[batch_id])
+    with opening_only_july():
+        forcing.apply(2, weather[2], lines[2])
+    assert_rows(forcing.forcing.read_batches([2]).select("date", "row_index", "runoff"), [(day("07-15"), 182, 5)])
+
+
+def test_a_day_of_readings_is_checked_for_repeats_against_one_month(spark, tmp_path):
+    first, second, last = deliveries(spark, "sensor_readings", sensor="WS-a", lux=1200)
+    job = LiveDistinctReadings(spark, str(tmp_path))
+    job.store(first.union(second), 0)
+    with opening_only_july():
+        job.store(second.union(last), 1)
+    assert_rows(job.table.read_batches([1]).select("date"), [(day("07-15"),)])
+
+
 def test_downloads_merge_alike_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path):
     tables, archive = Deployment(spark, awkward_dir), ReadingArchive(spark, str(tmp_path))
     earlier, later = in_halves(tables.sensor_readings)
@@ -166,6 +242,17 @@ def test_a_product_run_resumes_without_rebuilding_or_exposing_anything(spark, aw
         assert_same_rows(run.read(name), run_sql(statement(jobs()[name]), awkward_dir))
 
 
+def test_a_product_that_was_only_partly_copied_into_place_is_built_again(spark, awkward_dir, tmp_path):
+    whole = run_sql(statement(jobs()["observation_audit"]), awkward_dir)
+    (tmp_path / "observation_audit").mkdir()
+    pq.write_table(whole[:3], tmp_path / "observation_audit" / "part-0.parquet")
+    run = ProductRun(Deployment(spark, awkward_dir), str(tmp_path))
+    with pytest.raises(ValueError, match="in full"):
+        run.read("observation_audit")
+    run.publish(at_most=3)
+    assert_same_rows(run.read("observation_audit"), whole)
+
+
 def test_a_product_run_checks_every_input_before_it_writes(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in")
     (tmp_path / "in" / "soil_lines.parquet").write_bytes((tmp_path / "in" / "sites.parquet").read_bytes())

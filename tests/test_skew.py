@@ -21,6 +21,7 @@ def readings(spark, awkward_dir):
 @pytest.mark.parametrize("cut", [ordered.with_arrival_blocks, lambda rows: ordered.with_sorted_blocks(rows, ["seq"])])
 def test_running_values_in_blocks_equal_those_of_one_window(readings, cut, monkeypatch):
     monkeypatch.setattr(ordered, "SORTED_BLOCK_BITS", 6)
+    monkeypatch.setattr(ordered, "ARRIVALS_PER_BLOCK", 64)
     blocked = cut(readings)
     assert blocked.select("block").distinct().count() > 4
     values = {"clock": ordered.greatest("ts"), "position": ordered.total(F.lit(1))}
@@ -31,6 +32,16 @@ def test_running_values_in_blocks_equal_those_of_one_window(readings, cut, monke
     )
 
 
+@pytest.mark.parametrize("seq", ["id", "shiftleft(id, 21)", "IF(id % 1000 = 1, shiftleft(id, 44), -id)"])
+def test_arrival_blocks_are_neither_large_nor_many_whatever_the_gaps(spark, seq, monkeypatch):
+    monkeypatch.setattr(ordered, "ARRIVALS_PER_BLOCK", 1_000)
+    blocks = ordered.with_arrival_blocks(spark.range(200_000).selectExpr(f"{seq} AS seq")).groupBy("block")
+    _, sizes, firsts, lasts = zip(*sorted(blocks.agg(F.count("*"), F.min("seq"), F.max("seq")).collect()), strict=True)
+    assert max(sizes) < 10_000
+    assert len(sizes) < 300
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+
+
 def test_copies_of_one_reading_are_cut_into_bounded_blocks(spark):
     copies = spark.range(200_000).select(F.col("id").alias("seq"), F.lit("WS-a").alias("sensor"), F.lit(0).alias("ts"))
     sizes = ordered.with_sorted_blocks(copies, ["sensor", "ts", "seq"]).groupBy("block").count()
@@ -58,11 +69,16 @@ def test_a_runaway_day_and_a_flood_of_copies_end_up_in_bounded_blocks(spark):
         "daily_completeness",
         "sampling_interval_profile",
         "clean_daily_weather",
+        "sample_intervals",
+        "delivery_quality",
+        "stream_solar_radiation",
+        "stream_dry_soil_alerts",
     ],
 )
 def test_jobs_give_the_same_result_when_days_are_cut_into_blocks(spark, awkward_dir, name, monkeypatch):
     monkeypatch.setattr(moments, "ROWS_PER_TASK", 3 if "files" in name else 25)
     monkeypatch.setattr(ordered, "SORTED_BLOCK_BITS", 1 if "files" in name else 3)
+    monkeypatch.setattr(ordered, "ARRIVALS_PER_BLOCK", 64)
     job = jobs()[name]
     assert_same_rows(job(spark, awkward_dir), run_sql(statement(job), awkward_dir))
 

@@ -101,6 +101,16 @@ def test_upserts_replace_and_withdraw_all_rows_of_a_key(spark, pairs, tmp_path,
     assert len(folders) == min(snapshot_every, 4)
 
 
+def test_only_the_months_that_many_batches_changed_are_compacted(spark, tmp_path):
+    schema = {"date": "date", "value": "int"}
+    table = UpsertTable(spark, str(tmp_path), schema, ["date"], snapshot_every=2)
+    for batch_id, days in enumerate([["03-01", "04-01"], ["04-02"], ["04-01"], ["03-02"]]):
+        table.write(batch_id, spark.createDataFrame([(day(text), batch_id) for text in days], ddl(schema)))
+    assert_rows(table.read(), [(day("03-01"), 0), (day("03-02"), 3), (day("04-01"), 2), (day("04-02"), 1)])
+    assert_rows(table.read_dates([day("04-01"), day("05-01")], before=2), [(day("04-01"), 0)])
+    assert [path.name for path in tmp_path.glob("snapshot_*/month=*")] == ["month=2025-04-01"]
+
+
 def test_a_monthly_table_replaces_only_the_months_written(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path), {"ts": "timestamp_ntz"})
     for batch_id, times in enumerate([["03-01", "04-01", "04-02"], ["04-30"]]):

@@ -6,19 +6,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from loamflow.plans import streams
 from loamflow.plans.catalog import statement
+from loamflow.schemas import SchemaError
 from loamflow.sources.tables import Tables
 from loamflow.streaming.files import LiveFileIngest
-from loamflow.streaming.in_order import LiveDrySoilAlerts
+from loamflow.streaming.in_order import LiveDrySoilAlerts, LiveSolarRadiation
 from loamflow.streaming.sensors import LiveDistinctReadings, LiveSensorStatus
 from tests.support import (
     arrow_table,
     assert_rows,
     assert_same_rows,
     at,
+    day,
     records,
     run_sql,
     stopped_at_commit,
@@ -80,6 +81,62 @@ def test_stops_and_batch_cuts_do_not_show(spark, awkward_dir, tmp_path, job, sou
     assert len(list(tmp_path.glob(f"out/*/{result_table}/*/_COMMITTED"))) == 4
 
 
+# By seq the times are 10:00, 10:10, 10:05 (skipped), 10:20, 10:40 and the next day. No two files are in that order.
+SHUFFLED_FILES = [
+    records("seq sensor ts vwc1 lux", *rows)
+    for rows in (
+        [(3, "WS-a", at("03-01 10:05"), 5, 60_000), (6, "WS-a", at("03-02 10:40"), 20, 0)],
+        [(5, "WS-a", at("03-01 10:40"), 25, 12_000), (1, "WS-a", at("03-01 10:00"), 20, 12_000)],
+        [(2, "WS-a", at("03-01 10:10"), 15, 24_000), (7, "WS-b", at("03-01 10:00"), 30, 12_000)],
+        [(4, "WS-a", at("03-01 10:20"), 12, 36_000)],
+    )
+]
+# 100, 200 and 300 W/m² for ten minutes each, then 100 W/m² for twenty.
+RADIATION_IN_ORDER = [
+    ("WS-a", day("03-01"), 0.48, 4, 1),
+    ("WS-a", day("03-02"), 0, 1, 0),
+    ("WS-b", day("03-01"), 0.06, 1, 0),
+]
+ALERTS_IN_ORDER = [("WS-a", at("03-01 10:10"), at("03-01 10:40"), 2, 12)]
+
+
+@pytest.mark.parametrize(("files_per_batch", "stop_after"), [(1, 0), (2, 0), (None, 0), (1, 2)])
+@pytest.mark.parametrize(
+    ("job", "result_table", "expected"),
+    [
+        (streams.stream_solar_radiation, "radiation_days", RADIATION_IN_ORDER),
+        (streams.stream_dry_soil_alerts, "alerts", ALERTS_IN_ORDER),
+    ],
+)
+def test_files_may_land_in_any_order(spark, tmp_path, job, result_table, expected, files_per_batch, stop_after):
+    landing = Landing(tmp_path / "in", "sensor_readings")
+    for number, rows in enumerate(SHUFFLED_FILES, 1):
+        landing.land(rows)
+        if number == stop_after:
+            with stopped_at_commit(f"/{result_table}/batch_1_"):
+                job(spark, landing.data_dir, str(tmp_path / "out"), files_per_batch)
+    assert_rows(job(spark, landing.data_dir, str(tmp_path / "out"), files_per_batch), expected)
+
+
+def test_a_running_job_replays_a_sensor_as_soon_as_a_lower_seq_lands(spark, tmp_path):
+    landing, job = Landing(tmp_path, "sensor_readings"), LiveSolarRadiation(spark, str(tmp_path / "job"))
+    query = job.start(landing.stream(spark), every="100 milliseconds")
+    try:
+        for rows in (SHUFFLED_FILES[0], sum(SHUFFLED_FILES[1:], [])):
+            landing.land(rows)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), RADIATION_IN_ORDER)
+
+
+def test_a_stream_must_have_its_declared_columns(spark, tmp_path):
+    landing = Landing(tmp_path, "sensor_readings")
+    landing.land(arrow_table("sensor_readings", SHUFFLED_FILES[0]).drop_columns("lux"))
+    with pytest.raises(SchemaError, match="required column lux is absent"):
+        landing.stream(spark)
+
+
 def test_an_alert_is_stored_when_it_opens_and_updated_when_it_closes(spark, tmp_path):
     landing = Landing(tmp_path, "sensor_readings")
 
@@ -120,4 +177,4 @@ def test_only_the_current_copy_of_a_file_keeps_its_lines(spark, tmp_path):
         landing.land([{"file_id": file_id, "site_id": 1, "kind": "export", "file_name": "x", "file_bytes": content}])
         ledger = job.catch_up(landing.stream(spark))
     assert_rows(ledger.select("file_id", "n_copies", "n_versions", "n_lines"), [(3, 3, 2, 1)])
-    assert_rows(job.contents.read().select("header", F.explode("lines")), [(["b (°C)", "c"], "4,5")])
+    assert_rows(job.lines().select("header", "line_no", "line"), [(["b (°C)", "c"], 1, "4,5")])
