@@ -1,18 +1,20 @@
-"""The command line: ``loamflow JOB DATA_DIR [options]``, with each job's parameters as its options."""
+"""The command line: ``loamflow JOB INPUT... [options]``, with each job's parameters as its options."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args
 
 from pyspark.errors import AnalysisException
 
-from loamflow.plans.catalog import Job, jobs
+from loamflow.plans.catalog import Job, commands
 from loamflow.session import build_session
+from loamflow.sources.raw_files import Overrides
 
 _OPTION_HELP = {
-    "output": "folder to write to; default: a new one in spark.checkpoint.dir",
+    "data_dir": "folder that holds the input tables as <name>.parquet",
+    "output": "where to write",
     "station_input": "Parquet table to read in place of station_readings",
     "sensor_input": "Parquet table to read in place of the job's sensor lines or readings",
     "primary_input": "Parquet table to read in place of sensor_readings",
@@ -20,16 +22,26 @@ _OPTION_HELP = {
     "light_input": "the CSV table lux_series",
     "weather_input": "the CSV table combined_weather",
     "downloads": "folder of CSV files to read in place of raw_files",
-    "files_per_batch": "most input files in a micro-batch; default: all that have landed",
 }
 
 
+class _AddHeader(argparse.Action):
+    def __call__(self, parser, options, pair, flag=None):
+        column, found, header = pair.partition("=")
+        if not found:
+            parser.error(f"{flag} takes COLUMN=HEADER")
+        setattr(options, self.dest, {**(getattr(options, self.dest) or {}), column: header})
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
-    for option in list(inspect.signature(job).parameters.values())[2:]:
+    for option in list(inspect.signature(job).parameters.values())[1:]:
         flag = f"--{option.name.replace('_', '-')}"
         kind = (get_args(option.annotation) or [option.annotation])[0]
-        if kind is bool:
+        if option.default is option.empty:
+            command.add_argument(option.name, help=_OPTION_HELP.get(option.name))
+        elif kind == Overrides:
+            command.add_argument(flag, action=_AddHeader, metavar="COLUMN=HEADER", help="may be repeated")
+        elif kind is bool:
             command.add_argument(flag, action="store_true")
         else:
             shown = _OPTION_HELP.get(option.name) if option.default is None else f"default: {option.default}"
@@ -37,21 +49,21 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table, without a preview")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="loamflow", description="Daily products from field-sensor readings.")
-    commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job; by default, per job of ``loamflow.plans``."""
+    parser = argparse.ArgumentParser(prog="loamflow", description="Run a Spark job, and preview or save its result.")
+    choices = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in (offered or commands()).items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = choices.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = build_parser(offered)
     options = vars(parser.parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(message)s")

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamflow.functions.clock import DAY_SECONDS, LOCAL_ZONE, local_day_seconds, seconds_between
+from loamflow.functions.clock import LOCAL_ZONE, local_day_seconds, seconds_between
 from loamflow.functions.missing import any_of, nan_to_null, other_than
 from loamflow.operators.cleaning import identified
 from loamflow.operators.moments import distinct_moments, in_block
-from loamflow.operators.ordered import greatest, over_earlier_rows, total, with_arrival_blocks
+from loamflow.operators.ordered import greatest, number_runs, over_earlier_rows, total, with_arrival_blocks
 from loamflow.operators.reshape import relabel_variables, unpivot_series
 from loamflow.operators.timegrid import add_local_date, add_utc_date, calendar_scaffold, span_of_days
 from loamflow.schemas import SENSOR_MEASURES, VWC_MEASURES
@@ -37,11 +37,13 @@ def daily_observation_counts(
     return flagged.groupBy(*keys, "date").agg(*counts, F.count("*").alias("n_total_rows"))
 
 
-def observation_audit(readings: DataFrame, tz: str = LOCAL_ZONE, zero_is_missing: bool = True) -> DataFrame:
+def observation_audit(
+    readings: DataFrame, tz: str = LOCAL_ZONE, zero_is_missing: bool = True, keys: Sequence[str] = ("sensor",)
+) -> DataFrame:
     """``daily_observation_counts`` with one labelled row per measure."""
-    counts = daily_observation_counts(readings, tz=tz, zero_is_missing=zero_is_missing)
-    long = unpivot_series(counts, ["sensor", "date", "n_total_rows"], list(COUNT_LABELS), "n_obs")
-    return relabel_variables(long, COUNT_LABELS).select("sensor", "date", "variable", "n_obs", "n_total_rows")
+    counts = daily_observation_counts(readings, keys, tz, zero_is_missing)
+    long = unpivot_series(counts, [*keys, "date", "n_total_rows"], list(COUNT_LABELS), "n_obs")
+    return relabel_variables(long, COUNT_LABELS).select(*keys, "date", "variable", "n_obs", "n_total_rows")
 
 
 def sensor_inventory(sensors: DataFrame, primary: DataFrame, backup: DataFrame) -> DataFrame:
@@ -91,17 +93,37 @@ def late_readings(readings: DataFrame) -> DataFrame:
     return timed.where(F.col("clock") > F.col("ts")).withColumn("delay_s", seconds_between("ts", "clock"))
 
 
-def clock_resets(readings: DataFrame, max_delay_days: float = 30) -> DataFrame:
-    """Per sensor and stamped date, the readings too far behind to be merely late, and the clock that they met."""
-    return (
-        add_utc_date(late_readings(readings).where(F.col("delay_s") > max_delay_days * DAY_SECONDS))
+def clock_resets(readings: DataFrame, max_gap_days: int = 30, min_readings: int = 24) -> DataFrame:
+    """Per sensor and stamped date, the readings of a wrong clock, with ``days_off``: negative if it was behind.
+
+    Gaps of over ``max_gap_days`` cut a sensor's dates into eras, and that with the most readings is its true one.
+    Another is wrong if it is too small to be a deployment, or if it arrived out of turn: an earlier era that began
+    to arrive after the true one had, or a later one that had all arrived before the true one ended.
+    """
+    by_date = Window.partitionBy("sensor").orderBy("date")
+    in_era, in_sensor = Window.partitionBy("sensor", "run"), Window.partitionBy("sensor")
+    days = (
+        add_utc_date(identified(readings))
         .groupBy("sensor", "date")
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            F.min("clock").alias("arrived_after"),
-        )
+        .agg(F.count("*").alias("n_readings"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    )
+    about_era = {
+        "size": F.sum("n_readings"),
+        "start": F.min("date"),
+        "end": F.max("date"),
+        "first_seq": F.min("first_seq"),
+        "last_seq": F.max("last_seq"),
+    }
+    era, true = F.col("era"), F.col("true_era")
+    behind = era["start"] < true["start"]
+    out_of_turn = F.when(behind, era["first_seq"] > true["first_seq"]).otherwise(era["last_seq"] < true["last_seq"])
+    days_off = F.datediff("date", F.when(behind, true["start"]).otherwise(true["end"]))
+    return (
+        number_runs(days, F.datediff("date", F.lag("date").over(by_date)) <= max_gap_days, by_date)
+        .withColumn("era", F.struct(*[value.over(in_era).alias(name) for name, value in about_era.items()]))
+        .withColumn("true_era", F.max(era).over(in_sensor))
+        .where((era != true) & (out_of_turn | (era["size"] < min_readings)))
+        .select(*days.columns, days_off.alias("days_off"))
     )
 
 

@@ -9,7 +9,7 @@ from loamflow.functions.geo import coordinate_cell
 from loamflow.functions.missing import all_of
 from loamflow.operators.cleaning import clean_station_values, ensure_columns, fallback_temperature, filter_location
 from loamflow.operators.joins import salted_join
-from loamflow.operators.soil import drop_dead_sensors
+from loamflow.operators.soil import drop_dead_sensors, file_status
 from loamflow.operators.timegrid import add_utc_date, row_index
 from loamflow.schemas import FORCING
 
@@ -126,6 +126,28 @@ def forcing_coverage(forcing: DataFrame) -> DataFrame:
     )
 
 
+def sensors_without_table(file_days: DataFrame, sensors: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every file and every listed sensor that gives no forcing table, with its ``status``.
+
+    Beside those of ``file_status`` that is ``no_file``, ``unlisted`` for a usable file of a sensor without a site,
+    or ``no_weather`` if its site has no weather days.
+    """
+    listed = sensors.select(F.concat("sensor", F.lit(".csv")).alias("file_name"), "site_id")
+    return files_without_table(file_status(file_days).join(listed, "file_name", "full"), weather)
+
+
+def files_without_table(statuses: DataFrame, weather: DataFrame) -> DataFrame:
+    """``sensors_without_table`` for rows of ``file_status`` that name their ``site_id``."""
+    forced = weather.select("site_id").distinct().withColumn("forced", F.lit(True))
+    status = F.coalesce("status", F.lit("no_file"))
+    reason = (
+        F.when(status != "usable", status)
+        .when(F.col("site_id").isNull(), "unlisted")
+        .when(F.col("forced").isNull(), "no_weather")
+    )
+    return statuses.join(forced, "site_id", "left").withColumn("status", reason).dropna(subset="status").drop("forced")
+
+
 def add_radiation(forcing: DataFrame, radiation: DataFrame) -> DataFrame:
     """Fill in each sensor's own ``srad`` and add ``complete``: whether the model can run that day."""
     complete = all_of(F.col(column).isNotNull() for column in MODEL_INPUTS)

@@ -1,17 +1,17 @@
 """Weather that a site missed, borrowed from the nearest site that has it."""
 
-from functools import reduce
+import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamflow.functions.geo import cells_around, great_circle_m, grid_cell
+from loamflow.functions.geo import EARTH_RADIUS_M, cells_around, great_circle_m, grid_cell
 from loamflow.functions.missing import finite
-from loamflow.operators.gapfill import bridge_gaps
-from loamflow.operators.reshape import unpivot_series
+from loamflow.functions.stats import root_mean_square
+from loamflow.operators.gapfill import bridge_gaps, on_line
+from loamflow.operators.reshape import stack, unpivot_series
 from loamflow.operators.timegrid import calendar_scaffold
-from loamflow.sources.folders import stage
 
 BORROWED = ("air_temp", "vp", "wind", "rain")
 MAX_DISTANCE_M = 50_000
@@ -19,8 +19,10 @@ SITES_PER_CELL = 32
 
 _SITE_VALUE = ["site_id", "date", "variable"]
 _WANT = ["lat", "lon", "date", "variable"]
-_RADIUS_RATIO = 4
-_RADIUS_STEPS = 8
+_CELL = ["cell", "date", "variable"]
+# A power of two, so that finer cells nest exactly in coarser ones.
+_SIDE_RATIO = 4
+_LEVELS = 9
 
 
 def located(sites: DataFrame) -> DataFrame:
@@ -28,52 +30,80 @@ def located(sites: DataFrame) -> DataFrame:
     return sites.where(finite("lat").isNotNull() & finite("lon").isNotNull()).select("site_id", "lat", "lon")
 
 
-def _cell_side(radius_m: int) -> float:
-    """Cubes this large let a ball of the radius, and the half metre lost to rounding, touch only two per axis."""
-    return 2.0 * (radius_m + 1)
+def cell_sides(positions: DataFrame, max_distance_m: int, sites_per_cell: int) -> list[float]:
+    """The sides of ever finer grids, down to one in which no cell is crowded. Where sites are sparse, one is enough.
 
-
-def search_radii(positions: DataFrame, max_distance_m: int, sites_per_cell: int) -> list[int]:
-    """Radii that grow to ``max_distance_m``, from one at which no grid cell is crowded.
-
-    Where sites are sparse that is ``max_distance_m`` alone.
+    The first lets a ball of ``max_distance_m``, and the half metre lost to rounding, touch only two cubes per axis.
     """
-    radii = sorted({max_distance_m // _RADIUS_RATIO**step for step in range(_RADIUS_STEPS)}, reverse=True)
-    fullest = dict(
+    sides = [2.0 * (max_distance_m + 1) / _SIDE_RATIO**level for level in range(_LEVELS)]
+    crowded = (
         positions.select("lat", "lon")
         .dropna()
         .distinct()
-        .withColumn("side", F.explode(F.lit([_cell_side(radius) for radius in radii])))
+        .withColumn("side", F.explode(F.lit(sides)))
         .groupBy("side", grid_cell("lat", "lon", "side"))
         .count()
-        .groupBy("side")
-        .max("count")
-        .collect()
+        .where(F.col("count") > sites_per_cell)
     )
-    chosen = [radii[0]]
-    for wider, radius in pairwise(radii):
-        if fullest.get(_cell_side(wider), 0) <= sites_per_cell:
-            break
-        chosen.append(radius)
-    return chosen[::-1]
-
-
-def _nearest_within(wants: DataFrame, offers: DataFrame, radius_m: int) -> DataFrame:
-    """For each want with an offer within the radius, the nearest as ``donor``."""
-    side = _cell_side(radius_m)
-    corner = wants.withColumn("corner", grid_cell("lat", "lon", side, shift=-0.5))
-    searched = corner.withColumn("cell", F.explode(cells_around("corner", (0, 1))))
-    placed = offers.withColumn("cell", grid_cell("donor_lat", "donor_lon", side))
-    distance = F.floor(great_circle_m("lat", "lon", "donor_lat", "donor_lon") + 0.5)
+    return sides[: crowded.select("side").distinct().count() + 1]
+
+
+def _donor_cell(side: float) -> Column:
+    return grid_cell("donor_lat", "donor_lon", side)
+
+
+def _narrow(searched: DataFrame, offers: DataFrame, sides: tuple[float, float], count: int, limit_m: int) -> DataFrame:
+    """Replace each want's cells by those of their parts that may hold one of its ``count`` nearest offers.
+
+    Any one offer in a part shows how far a donor need be at most, and, less the part's width, how near it can be.
+    """
+    side, finer = sides
+    parts = offers.groupBy(_donor_cell(side).alias("cell"), _donor_cell(finer).alias("part"), "date", "variable")
+    width = 2 * EARTH_RADIUS_M * math.asin(min(math.sqrt(3) * finer / (2 * EARTH_RADIUS_M), 1))
+    nearest = Window.partitionBy(*_WANT).orderBy("metres").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        searched.join(placed, ["cell", "date", "variable"])
-        .withColumn("distance_m", distance)
-        .where(F.col("distance_m") <= radius_m)
-        .groupBy(*_WANT)
-        .agg(F.min(F.struct("distance_m", "donor_site_id", "value")).alias("donor"))
+        searched.join(parts.agg(F.min(F.struct("donor_lat", "donor_lon")).alias("one")), _CELL)
+        .withColumn("metres", great_circle_m("lat", "lon", "one.donor_lat", "one.donor_lon"))
+        .withColumn("enough", F.least(F.nth_value("metres", count).over(nearest), F.lit(limit_m)))
+        .where(F.col("metres") - width <= F.col("enough") + 1)
+        .select(*_WANT, F.col("part").alias("cell"))
     )
 
 
+def with_donors(
+    rows: DataFrame,
+    values: DataFrame,
+    count: int,
+    max_distance_m: int = MAX_DISTANCE_M,
+    sites_per_cell: int = SITES_PER_CELL,
+) -> DataFrame:
+    """Add to some of the ``site_values`` their ``donors``: the ``count`` nearest sites that measured it, if any.
+
+    Sites at one position search as one. Where sites crowd, cells are ruled out level by level before any site is
+    joined, so neighbours are never compared all against all.
+    """
+
+    def first(table: DataFrame, keys: list[str], *order: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return table.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+    offers = first(values.dropna(subset=["lat", "value"]), _WANT, "site_id")
+    offers = offers.withColumnsRenamed({column: f"donor_{column}" for column in ("site_id", "lat", "lon")})
+    sides = cell_sides(values, max_distance_m, sites_per_cell)
+    wants = rows.select(*_WANT).dropna().distinct().withColumn("corner", grid_cell("lat", "lon", sides[0], shift=-0.5))
+    searched = wants.select(*_WANT, F.explode(cells_around("corner", (0, 1))).alias("cell"))
+    for step in pairwise(sides):
+        searched = _narrow(searched, offers, step, count, max_distance_m)
+
+    in_reach = (
+        searched.join(offers.withColumn("cell", _donor_cell(sides[-1])), _CELL)
+        .withColumn("distance_m", F.floor(great_circle_m("lat", "lon", "donor_lat", "donor_lon") + 0.5))
+        .where(F.col("distance_m") <= max_distance_m)
+    )
+    donors = F.sort_array(F.collect_list(F.struct("distance_m", "donor_site_id", "value"))).alias("donors")
+    return rows.join(first(in_reach, _WANT, "distance_m", "donor_site_id").groupBy(*_WANT).agg(donors), _WANT, "left")
+
+
 def site_values(weather: DataFrame, sites: DataFrame) -> DataFrame:
     """Daily weather as one ``value`` per site, variable and calendar date of its span, with the site's position."""
     dense = calendar_scaffold(weather.select("site_id", "date", *BORROWED), ["site_id"])
@@ -83,27 +113,40 @@ def site_values(weather: DataFrame, sites: DataFrame) -> DataFrame:
 def borrow_from_neighbours(
     values: DataFrame, max_distance_m: int = MAX_DISTANCE_M, sites_per_cell: int = SITES_PER_CELL
 ) -> DataFrame:
-    """Each gap in ``site_values``, with the value of the nearest site that measured it.
+    """Each gap in ``site_values``, with the value of the nearest site that measured it."""
+    answered = with_donors(values.where(F.col("value").isNull()), values, 1, max_distance_m, sites_per_cell)
+    nearest = answered.withColumn("donor", F.get("donors", 0))
+    return nearest.select(*_SITE_VALUE, "donor.donor_site_id", "donor.distance_m", "donor.value")
 
-    Sites at one position search and offer as one. Where sites crowd, the search widens in steps and
-    only unanswered gaps go on, so neighbours are never compared all against all.
-    """
-    gaps = values.where(F.col("value").isNull()).drop("value")
-    offers = (
-        values.dropna(subset=["lat", "value"])
-        .groupBy(F.col("lat").alias("donor_lat"), F.col("lon").alias("donor_lon"), "date", "variable")
-        .agg(F.min("site_id").alias("donor_site_id"), F.min_by("value", "site_id").alias("value"))
-    )
 
-    wants = gaps.select(*_WANT).dropna().distinct()
-    *inner_radii, widest = search_radii(values, max_distance_m, sites_per_cell)
-    answers = []
-    for radius in inner_radii:
-        answers.append(stage(_nearest_within(wants, offers, radius)))
-        wants = wants.join(answers[-1], _WANT, "left_anti")
-    donors = reduce(DataFrame.unionByName, answers, _nearest_within(wants, offers, widest))
-    answered = gaps.join(donors, _WANT, "left")
-    return answered.select(*_SITE_VALUE, "donor.donor_site_id", "donor.distance_m", "donor.value")
+def fill_skill(
+    values: DataFrame, max_distance_m: int = MAX_DISTANCE_M, sites_per_cell: int = SITES_PER_CELL
+) -> DataFrame:
+    """Per site, variable and ``method`` of filling, its errors when each of the ``site_values`` is hidden in turn."""
+    own_days, value = Window.partitionBy("site_id", "variable").orderBy("date"), F.col("value")
+    point = F.struct("date", "value")
+    around = {"left": F.lag(point).over(own_days), "right": F.lead(point).over(own_days)}
+    # The nearest site with a measured value is its own, or one beside it, so the donor is among the nearest two.
+    hidden = with_donors(values.where(value.isNotNull()), values, 2, max_distance_m, sites_per_cell).withColumns(around)
+    others = F.filter("donors", lambda donor: donor["donor_site_id"] != F.col("site_id"))
+    is_rain = F.col("variable") == "rain"
+    estimates = {
+        "neighbour": F.get(others, 0)["value"],
+        "interpolated": F.when(~is_rain, on_line(F.col("left"), F.col("right"))),
+        "assumed_dry": F.when(is_rain, 0.0),
+    }
+    errors = {method: {"error": estimate - value} for method, estimate in estimates.items()}
+    return (
+        stack(hidden, ["site_id", "variable"], "method", errors)
+        .dropna(subset=["error"])
+        .groupBy("site_id", "variable", "method")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg("error").alias("bias"),
+            F.avg(F.abs("error")).alias("mae"),
+            root_mean_square("error").alias("rmse"),
+        )
+    )
 
 
 def complete_weather(values: DataFrame, max_distance_m: int = MAX_DISTANCE_M, max_days: int = 7) -> DataFrame:

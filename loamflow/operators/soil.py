@@ -99,11 +99,6 @@ def file_status(file_days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def skipped_files(file_days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The status of each file that gives no forcing table."""
-    return file_status(file_days, within).where(F.col("status") != "usable")
-
-
 def drop_dead_sensors(soil_days: DataFrame, keys: Sequence[str] = ("sensor",)) -> DataFrame:
     """Leave out the sensors that have no soil moisture on any day."""
     known_days = F.count("soil_moisture").over(Window.partitionBy(*keys))

@@ -5,6 +5,7 @@ import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from importlib.util import find_spec
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +14,29 @@ from loamflow import plans
 Job = Callable[..., DataFrame]
 
 
+def defined_in(module: ModuleType, *leading: str) -> dict[str, Job]:
+    """The module's own public functions whose parameters begin with ``leading``."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if tuple(inspect.signature(member).parameters)[: len(leading)] == leading
+    }
+
+
+def _find(*leading: str) -> dict[str, Job]:
+    modules = [import_module(entry.name) for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    return {name: job for module in modules for name, job in defined_in(module, *leading).items()}
+
+
 def jobs() -> dict[str, Job]:
-    """Every public function whose first parameters are ``spark`` and ``data_dir``."""
-    found = {}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, member in vars(import_module(entry.name)).items():
-            is_own = inspect.isfunction(member) and member.__module__ == entry.name and not name.startswith("_")
-            if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = member
-    return found
+    """The jobs that read a deployment's folder of tables."""
+    return _find("spark", "data_dir")
+
+
+def commands() -> dict[str, Job]:
+    """The ``jobs``, and those that take plain paths to CSV files instead."""
+    return _find("spark")
 
 
 def statement(job: Job) -> str | None:

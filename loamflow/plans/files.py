@@ -1,37 +1,68 @@
-"""Jobs that start from downloaded CSV files.
+"""Jobs that start from the downloaded CSV files of a whole deployment; see ``single_site`` for plain paths.
 
 They read the table ``raw_files``, or with ``downloads`` a folder of files in the layout that
-``sources.download_folder`` describes.
+``sources.download_folder`` describes. Jobs that make a product list in ``passed_over_files`` what they did not use.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamflow.operators import evapotranspiration, forcing, gapfill, radiation, soil, timegrid, weather
+from loamflow.functions.clock import LOCAL_ZONE
+from loamflow.operators import audit, evapotranspiration, forcing, gapfill, radiation, timegrid, weather
 from loamflow.parallel import run_together
+from loamflow.plans import file_products
 from loamflow.plans.deployment import Deployment
+from loamflow.plans.file_products import SITE_SENSOR, SITE_STATION
+from loamflow.plans.outputs import write_combined_weather, write_filled_series, write_tables
 from loamflow.schemas import SENSOR_MEASURES, SOIL_FILE_MEASURES, STATION_MEASURES
 from loamflow.sources import raw_files
-from loamflow.sources.csv_tables import hand_over, write_forcing_csv, write_table_csv
-from loamflow.sources.download_folder import read_download_folder
-from loamflow.sources.folders import output_folder, stage, stage_together
-from loamflow.sources.raw_files import DEFAULT_PROBE
+from loamflow.sources.csv_tables import hand_over, write_forcing_csv, write_forcing_files
+from loamflow.sources.download_folder import KINDS, files_outside_layout, read_download_folder
+from loamflow.sources.folders import output_folder, stage
+from loamflow.sources.raw_files import (
+    DEFAULT_PROBE,
+    EXPORT_KINDS,
+    FILE_KEYS,
+    STATION_HEADERS,
+    Overrides,
+    export_headers,
+    overridden,
+)
 
-SITE_SENSOR = ("site_id", "sensor")
-SITE_STATION = ("site_id", "station_id")
 
+class _Downloads:
+    """The ``chunks`` of the files of some kinds, or else of all: of their current copies, or of ``all_copies``."""
 
-def _all_copies(spark: SparkSession, data_dir: str, downloads: str | None) -> DataFrame:
-    if downloads:
-        return read_download_folder(spark, downloads)
-    return raw_files.chunk_files(Deployment(spark, data_dir).raw_files)
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None, *kinds: str, all_copies: bool = False):
+        self.tables, self._folder = Deployment(spark, data_dir), folder
+        if folder:
+            # In a folder, a file that was sent again has already replaced its older copy.
+            self.chunks = read_download_folder(spark, folder, kinds or KINDS)
+        else:
+            self._copies = raw_files.of_kind(self.tables.raw_files, *kinds) if kinds else self.tables.raw_files
+            self.chunks = raw_files.chunk_files(self._copies if all_copies else raw_files.current_copies(self._copies))
 
+    def of_kind(self, kind: str) -> DataFrame:
+        return raw_files.of_kind(self.chunks, kind)
 
-def _current_copies(spark: SparkSession, data_dir: str, downloads: str | None) -> DataFrame:
-    if downloads:
-        # In a folder, a file that was sent again has already replaced its older copy.
-        return read_download_folder(spark, downloads)
-    return raw_files.chunk_files(raw_files.current_copies(Deployment(spark, data_dir).raw_files))
+    def passed_over(self, stations: DataFrame | None = None) -> DataFrame:
+        """The files that gave nothing, with the ``reason``; among them those of other than these sites' stations."""
+        if self._folder:
+            strays = files_outside_layout(self.tables.spark, self._folder)
+            reasons = {"outside_layout": strays.withColumnRenamed("path", "file_name")}
+        else:
+            current = raw_files.current_copies(self._copies).select("file_id")
+            reasons = {"replaced": self._copies.drop("file_bytes").join(current, "file_id", "left_anti")}
+        files = self.chunks.groupBy("file_id", *FILE_KEYS, "station_id").agg(F.max(F.size("lines")).alias("most"))
+        reasons["no_lines"] = files.where(F.col("most") == 0)
+        if stations is not None:
+            filled = raw_files.of_kind(files, "station").where(F.col("most") > 0)
+            reasons["station_not_used"] = filled.join(stations, list(SITE_STATION), "left_anti")
+
+        report = files.limit(0)
+        for reason, rows in reasons.items():
+            report = report.unionByName(rows.withColumn("reason", F.lit(reason)), allowMissingColumns=True)
+        return report.select("file_id", *FILE_KEYS, "reason")
 
 
 def read_station_files(
@@ -41,9 +72,8 @@ def read_station_files(
 
     Lines without a readable time stay, and are also listed in ``unreadable_times``.
     """
-    lines = raw_files.station_lines(_all_copies(spark, data_dir, downloads))
-    undated = lines.where(F.col("ts").isNull()).select("file_id", "file_name", "line_no", "time_text")
-    write_table_csv(undated, f"{output_folder(spark, output)}/unreadable_times")
+    lines = raw_files.station_lines(_Downloads(spark, data_dir, downloads, "station", all_copies=True).chunks)
+    write_tables(output_folder(spark, output), unreadable_times=raw_files.unreadable_times(lines))
     return lines.select("file_id", "line_no", "station_id", "ts", "lat", "lon", *STATION_MEASURES)
 
 
@@ -59,9 +89,9 @@ def read_sensor_exports(
     ``probe`` is the model name in the moisture headers. Files that lack a column are listed in
     ``incomplete_exports``.
     """
-    files = _all_copies(spark, data_dir, downloads)
-    write_table_csv(raw_files.incomplete_exports(files, probe), f"{output_folder(spark, output)}/incomplete_exports")
-    lines = raw_files.export_lines(files, probe)
+    files, headers = _Downloads(spark, data_dir, downloads, *EXPORT_KINDS, all_copies=True), export_headers(probe)
+    write_tables(output_folder(spark, output), incomplete_exports=raw_files.missing_headers(files.chunks, headers))
+    lines = raw_files.export_lines(files.chunks, headers)
     return lines.select("file_id", "line_no", "site_id", "kind", "sensor", "ts", *SENSOR_MEASURES)
 
 
@@ -72,9 +102,9 @@ def read_sensor_folder(
 
     A file with an unreadable cell is left out whole, and listed in ``rejected_files``.
     """
-    lines = raw_files.sensor_file_lines(_all_copies(spark, data_dir, downloads))
+    lines = raw_files.sensor_file_lines(_Downloads(spark, data_dir, downloads, "sensor", all_copies=True).chunks)
     rejected = stage(raw_files.rejected_files(lines))
-    write_table_csv(rejected, f"{output_folder(spark, output)}/rejected_files")
+    write_tables(output_folder(spark, output), rejected_files=rejected)
     kept = raw_files.skip_bad_files(lines, rejected)
     return kept.select("file_id", "line_no", *SITE_SENSOR, "ts", *SOIL_FILE_MEASURES)
 
@@ -84,7 +114,32 @@ def header_drift_report(spark: SparkSession, data_dir: str, downloads: str | Non
 
     One row per kind of file and header text. A share below 100% or a range of positions is a drift.
     """
-    return raw_files.header_drift(_all_copies(spark, data_dir, downloads))
+    return raw_files.header_drift(_Downloads(spark, data_dir, downloads, all_copies=True).chunks)
+
+
+def station_forcing_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    downloads: str | None = None,
+    headers: Overrides | None = None,
+) -> DataFrame:
+    """Turn each site's downloaded station export straight into its daily forcing table.
+
+    The rules are those of ``station_forcing``, and an absent column counts as missing. Writes the file
+    ``station_forcing/<site_id>.csv`` per site, and the absent columns to ``incomplete_files``.
+    """
+    files, bound = _Downloads(spark, data_dir, downloads, "station"), overridden(STATION_HEADERS, headers)
+    days = stage(file_products.weather_days(files.chunks, files.tables.sites, bound))
+    folder, stations = output_folder(spark, output), forcing.forcing_stations(files.tables.sites)
+    used = files.chunks.join(stations, list(SITE_STATION), "left_semi")
+    incomplete = raw_files.missing_headers(used, file_products.forcing_headers(bound))
+    run_together(
+        spark,
+        lambda: write_forcing_files(days, f"{folder}/station_forcing", F.col("site_id")),
+        lambda: write_tables(folder, incomplete_files=incomplete, passed_over_files=files.passed_over(stations)),
+    )
+    return days
 
 
 def sensor_forcing_from_files(
@@ -92,29 +147,19 @@ def sensor_forcing_from_files(
 ) -> DataFrame:
     """Build the per-sensor forcing tables straight from each site's station export and sensor files.
 
-    Writes one CSV table per site and sensor to ``sensor_forcing``, and the files that gave none to
+    Writes one CSV table per site and sensor to ``sensor_forcing``, and the sensor files that gave none to
     ``skipped_files``.
     """
-    files, sites = _current_copies(spark, data_dir, downloads), Deployment(spark, data_dir).sites
-    station_files = raw_files.of_kind(files, "station").join(forcing.forcing_stations(sites), list(SITE_STATION))
-    on_site = forcing.taken_on_site(raw_files.station_lines(station_files))
-    sensor_files = raw_files.of_kind(files, "sensor").join(sites, "site_id", "left_semi")
-    weather_days, file_days = stage_together(
-        forcing.weather_days(forcing.weather_totals(on_site, ["site_id"])),
-        soil.file_day_totals(raw_files.sensor_file_lines(sensor_files), ["site_id", "file_name"]),
-    )
-    days = stage(forcing.sensor_forcing(weather_days, soil.daily_soil_moisture(file_days, ["site_id"])))
-
-    # Files without a single data line have no days, but belong in the report.
-    all_files = raw_files.file_heads(sensor_files).join(file_days, ["site_id", "file_name"], "left")
-    skipped = soil.skipped_files(all_files.fillna(0, ["n_lines", "n_faults"]), ["site_id"])
-    folder = output_folder(spark, output)
+    files = _Downloads(spark, data_dir, downloads, "station", "sensor")
+    site_days = file_products.weather_days(files.of_kind("station"), files.tables.sites)
+    days, skipped = file_products.sensor_days(site_days, files.of_kind("sensor"))
+    folder, unused = output_folder(spark, output), files.passed_over(forcing.forcing_stations(files.tables.sites))
     run_together(
         spark,
         lambda: write_forcing_csv(days, f"{folder}/sensor_forcing", SITE_SENSOR),
-        lambda: write_table_csv(skipped, f"{folder}/skipped_files"),
+        lambda: write_tables(folder, skipped_files=skipped, passed_over_files=unused),
     )
-    return forcing.forcing_layout(days, SITE_SENSOR)
+    return days
 
 
 def solar_radiation_from_files(
@@ -128,9 +173,77 @@ def solar_radiation_from_files(
 
     Files that lack a column are listed in ``incomplete_exports``.
     """
-    exports = raw_files.of_kind(_current_copies(spark, data_dir, downloads), "export")
-    write_table_csv(raw_files.incomplete_exports(exports, probe), f"{output_folder(spark, output)}/incomplete_exports")
-    return radiation.daily_solar_radiation(raw_files.export_lines(exports, probe), SITE_SENSOR)
+    files, headers = _Downloads(spark, data_dir, downloads, "export"), export_headers(probe)
+    incomplete = raw_files.missing_headers(files.chunks, headers)
+    write_tables(output_folder(spark, output), incomplete_exports=incomplete, passed_over_files=files.passed_over())
+    return radiation.daily_solar_radiation(raw_files.export_lines(files.chunks, headers), SITE_SENSOR)
+
+
+def observation_audit_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    downloads: str | None = None,
+    headers: Overrides | None = None,
+    count_zeros: bool = False,
+    tz: str = LOCAL_ZONE,
+) -> DataFrame:
+    """Count usable observations per sensor, local day and variable straight from each site's recent export.
+
+    The rules are those of ``observation_audit``. Files that lack a column are listed in ``incomplete_exports``.
+    With ``output``, the counts are also written to ``observation_audit``.
+    """
+    files, bound = _Downloads(spark, data_dir, downloads, "export"), overridden(export_headers(), headers)
+    counts = audit.observation_audit(raw_files.export_lines(files.chunks, bound), tz, not count_zeros, SITE_SENSOR)
+    tables = {"incomplete_exports": raw_files.missing_headers(files.chunks, bound)}
+    if output:
+        counts = stage(counts)
+        tables["observation_audit"] = counts.orderBy(*SITE_SENSOR, "date", "variable")
+    write_tables(output_folder(spark, output), passed_over_files=files.passed_over(), **tables)
+    return counts
+
+
+def gap_fill_sensors_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    downloads: str | None = None,
+    headers: Overrides | None = None,
+    backup_headers: Overrides | None = None,
+) -> DataFrame:
+    """Turn each site's two downloaded sensor exports into the filled daily series and their missingness report.
+
+    The rules and the CSV tables are those of ``gap_fill_sensors``, within each site. ``headers`` hold for both
+    downloads unless ``backup_headers`` says otherwise. Files that lack a column are listed in ``incomplete_exports``.
+    """
+    files = _Downloads(spark, data_dir, downloads, *EXPORT_KINDS)
+    filled, incomplete = file_products.filled_series(files.chunks, headers, backup_headers)
+    filled, reports = stage(filled), {"incomplete_exports": incomplete, "passed_over_files": files.passed_over()}
+    write_filled_series(filled, output_folder(spark, output), ["site_id"], **reports)
+    return filled
+
+
+def gap_fill_weather_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    downloads: str | None = None,
+    step: str = "24 hours",
+    headers: Overrides | None = None,
+) -> DataFrame:
+    """Turn the downloaded exports of each site's two stations into one best-available series and its missingness.
+
+    The rules and the CSV tables are those of ``gap_fill_weather``. Dropped lines are listed in ``unreadable_times``.
+    """
+    files, bound = _Downloads(spark, data_dir, downloads, "station"), overridden(STATION_HEADERS, headers)
+    combined = stage(file_products.combined_weather(files.chunks, files.tables.sites, step, bound))
+    write_combined_weather(
+        combined,
+        output_folder(spark, output),
+        unreadable_times=raw_files.unreadable_times(raw_files.station_lines(files.chunks, bound)),
+        passed_over_files=files.passed_over(weather.station_roles(files.tables.sites)),
+    )
+    return combined
 
 
 def et0_from_files(
@@ -144,20 +257,17 @@ def et0_from_files(
 
     Writes the CSV tables ``lux_series``, ``combined_weather`` and ``daily_et0``.
     """
-    files, sites = _current_copies(spark, data_dir, downloads), Deployment(spark, data_dir).sites
-    station_files = raw_files.of_kind(files, "station")
-    combined = weather.gap_fill_weather(
-        raw_files.station_lines(station_files), sites, raw_files.rain_gauges(station_files), keys=SITE_STATION
-    )
-    readings = raw_files.export_lines(files, probe)
-    filled = gapfill.gap_fill_sensors(readings.where("kind = 'export'"), readings.where("kind = 'backup'"), SITE_SENSOR)
+    files = _Downloads(spark, data_dir, downloads, "station", *EXPORT_KINDS)
+    combined = file_products.combined_weather(files.of_kind("station"), files.tables.sites)
+    filled, incomplete = file_products.filled_series(files.chunks, probe=probe)
 
-    folder = output_folder(spark, output)
-    written_weather, written_light = run_together(
+    folder, unused = output_folder(spark, output), files.passed_over(weather.station_roles(files.tables.sites))
+    written_weather, written_light, _ = run_together(
         spark,
         lambda: hand_over(combined, f"{folder}/combined_weather", weather.COMBINED_WEATHER),
         lambda: hand_over(filled, f"{folder}/lux_series", {"site_id": "bigint", **gapfill.LUX_SERIES}),
+        lambda: write_tables(folder, incomplete_exports=incomplete, passed_over_files=unused),
     )
     days = stage(evapotranspiration.daily_et0(written_weather, written_light))
-    write_table_csv(timegrid.sort_series(days, ["site_id"]), f"{folder}/daily_et0")
+    write_tables(folder, daily_et0=timegrid.sort_series(days, ["site_id"]))
     return days

@@ -2,6 +2,7 @@
 
 from loamflow.plans.common_sql import number, utc_time
 from loamflow.plans.forcing_sql import LINE_TOTAL, sensor_days, site_days
+from loamflow.plans.quality_sql import labelled_counts, observation_counts
 from loamflow.plans.radiation_sql import daily_radiation
 from loamflow.plans.series_sql import filled_series
 from loamflow.plans.water_sql import site_et0
@@ -98,7 +99,7 @@ _STATION_READINGS = f"""
 SELECT site_id, r.* FROM ({READ_STATION_FILES}) r JOIN raw_files USING (file_id) WHERE {_CURRENT}
 """
 
-_WEATHER_DAYS = site_days(
+STATION_FORCING_FROM_FILES = site_days(
     f"SELECT r.* FROM ({_STATION_READINGS}) r JOIN sites USING (site_id) WHERE station_id = preferred_station"
 )
 
@@ -107,7 +108,9 @@ SELECT site_id, sensor, ts::DATE AS date, avg({LINE_TOTAL}) AS soil_moisture
 FROM ({READ_SENSOR_FOLDER}) WHERE {_CURRENT} GROUP BY ALL
 """
 
-SENSOR_FORCING_FROM_FILES = f"SELECT site_id, * EXCLUDE (site_id) FROM ({sensor_days(_WEATHER_DAYS, _SOIL_DAYS)})"
+SENSOR_FORCING_FROM_FILES = f"""
+SELECT site_id, * EXCLUDE (site_id) FROM ({sensor_days(STATION_FORCING_FROM_FILES, _SOIL_DAYS)})
+"""
 
 _PRIMARY = f"SELECT * FROM ({READ_SENSOR_EXPORTS}) WHERE kind = 'export' AND {_CURRENT}"
 _BACKUP = f"SELECT * FROM ({READ_SENSOR_EXPORTS}) WHERE kind = 'backup' AND {_CURRENT}"
@@ -119,9 +122,12 @@ SELECT site_id, station_id, bool_or(list_contains(header, 'Calculated Fallen Rai
 FROM ({_HEADED}) WHERE kind = 'station' AND {_CURRENT} GROUP BY ALL
 """
 
-ET0_FROM_FILES = site_et0(
-    with_vapor_terms(
-        merged_stations(gauged_grid(_STATION_READINGS, _GAUGES, "site_id, station_id"), "g.site_id = s.site_id")
-    ),
-    filled_series(_PRIMARY, _BACKUP, "site_id, sensor"),
+OBSERVATION_AUDIT_FROM_FILES = labelled_counts(observation_counts(_PRIMARY, "site_id, sensor"), "site_id, sensor")
+
+GAP_FILL_SENSORS_FROM_FILES = filled_series(_PRIMARY, _BACKUP, "site_id, sensor")
+
+GAP_FILL_WEATHER_FROM_FILES = with_vapor_terms(
+    merged_stations(gauged_grid(_STATION_READINGS, _GAUGES, "site_id, station_id"), "g.site_id = s.site_id")
 )
+
+ET0_FROM_FILES = site_et0(GAP_FILL_WEATHER_FROM_FILES, GAP_FILL_SENSORS_FROM_FILES)

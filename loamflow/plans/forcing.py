@@ -17,18 +17,21 @@ def station_forcing(
     station_input: str | None = None,
     lat: float | None = None,
     lon: float | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Turn each site's raw station readings into its daily forcing table.
 
     Only readings of the preferred station at the site's location count; ``lat`` and ``lon`` together
-    replace that location. Writes one CSV table per site to ``station_forcing``.
+    replace that location. Writes one CSV table per site to ``station_forcing``, unless this is a ``dry_run``.
     """
     tables = Deployment(spark, data_dir, station_readings=station_input)
     sites = tables.sites
     if lat is not None and lon is not None:
         sites = sites.withColumns({"lat": F.lit(lat), "lon": F.lit(lon)})
-    days = stage(forcing.station_forcing(tables.forcing_readings, sites))
-    write_forcing_csv(days, f"{output_folder(spark, output)}/station_forcing")
+    days = forcing.station_forcing(tables.forcing_readings, sites)
+    if not dry_run:
+        days = stage(days)
+        write_forcing_csv(days, f"{output_folder(spark, output)}/station_forcing")
     return days
 
 
@@ -41,18 +44,18 @@ def sensor_forcing(
 ) -> DataFrame:
     """Build a forcing table for every working sensor: its site's weather, its soil moisture, and runoff.
 
-    Writes one CSV table per sensor to ``sensor_forcing``, the files that gave none to
+    Writes one CSV table per sensor to ``sensor_forcing``, the files and listed sensors that gave none to
     ``skipped_files``, and each table's number of days to ``forcing_coverage``.
     """
     tables = Deployment(spark, data_dir, station_readings=station_input, soil_lines=sensor_input)
     tables.check("sensors")
     weather, file_days = stage_together(tables.weather_days, tables.file_days)
     days = stage(forcing.sensor_forcing(weather, tables.soil_days(file_days)))
-    folder = output_folder(spark, output)
+    folder, skipped = output_folder(spark, output), forcing.sensors_without_table(file_days, tables.sensors, weather)
     run_together(
         spark,
         lambda: write_forcing_per_sensor(days, f"{folder}/sensor_forcing"),
-        lambda: write_table_csv(soil.skipped_files(file_days), f"{folder}/skipped_files"),
+        lambda: write_table_csv(skipped, f"{folder}/skipped_files"),
         lambda: write_table_csv(forcing.forcing_coverage(days), f"{folder}/forcing_coverage"),
     )
     return days

@@ -43,12 +43,13 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.delivery_quality(Deployment(spark, data_dir).sensor_readings)
 
 
-def clock_resets(spark: SparkSession, data_dir: str, max_delay_days: float = 30.0) -> DataFrame:
+def clock_resets(spark: SparkSession, data_dir: str, max_gap_days: int = 30) -> DataFrame:
     """Find readings stamped by a clock that was reset, each of which stretches a filled series by months.
 
-    One row per sensor and date stamped on readings that arrived more than ``max_delay_days`` behind.
+    One row per sensor and wrong date, be it behind or ahead, over ``max_gap_days`` from the bulk of the sensor's
+    readings. A sensor that resumes in good order after a long outage is not reported.
     """
-    return audit.clock_resets(Deployment(spark, data_dir).sensor_readings, max_delay_days)
+    return audit.clock_resets(Deployment(spark, data_dir).sensor_readings, max_gap_days)
 
 
 def sampling_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:

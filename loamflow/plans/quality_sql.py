@@ -3,18 +3,29 @@
 from loamflow.plans.common_sql import LAST_SENSOR_COPIES, SYDNEY_DATE, TIMED_READINGS, not_nan, seconds
 from loamflow.plans.series_sql import BACKUP_VALUES, calendar
 
-OBSERVATION_COUNTS = f"""
-SELECT sensor, {SYDNEY_DATE} AS date, count(nullif({not_nan("vwc1")}, 0)) AS n_vwc1,
-    count(nullif({not_nan("vwc2")}, 0)) AS n_vwc2, count({not_nan("lux")}) AS n_lux, count(*) AS n_total_rows
-FROM ({TIMED_READINGS}) GROUP BY ALL
-"""
 
-OBSERVATION_AUDIT = f"""
-WITH counts AS ({OBSERVATION_COUNTS})
-SELECT sensor, date, 'VWC 1 (Calibrated)' AS variable, n_vwc1 AS n_obs, n_total_rows FROM counts
-UNION ALL SELECT sensor, date, 'VWC 2 (Calibrated)', n_vwc2, n_total_rows FROM counts
-UNION ALL SELECT sensor, date, 'LUX', n_lux, n_total_rows FROM counts
-"""
+def observation_counts(readings: str, keys: str = "sensor") -> str:
+    """The usable observations per local day."""
+    return f"""
+    SELECT {keys}, {SYDNEY_DATE} AS date, count(nullif({not_nan("vwc1")}, 0)) AS n_vwc1,
+        count(nullif({not_nan("vwc2")}, 0)) AS n_vwc2, count({not_nan("lux")}) AS n_lux, count(*) AS n_total_rows
+    FROM ({readings}) WHERE sensor IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+    """
+
+
+def labelled_counts(counts: str, keys: str = "sensor") -> str:
+    """``observation_counts`` with one row per variable."""
+    return f"""
+    WITH counts AS ({counts})
+    SELECT {keys}, date, 'VWC 1 (Calibrated)' AS variable, n_vwc1 AS n_obs, n_total_rows FROM counts
+    UNION ALL SELECT {keys}, date, 'VWC 2 (Calibrated)', n_vwc2, n_total_rows FROM counts
+    UNION ALL SELECT {keys}, date, 'LUX', n_lux, n_total_rows FROM counts
+    """
+
+
+OBSERVATION_COUNTS = observation_counts("FROM sensor_readings")
+
+OBSERVATION_AUDIT = labelled_counts(OBSERVATION_COUNTS)
 
 SENSOR_INVENTORY = """
 SELECT sensor, site_id, coalesce(n_primary, 0) AS n_primary, coalesce(n_backup, 0) AS n_backup,
@@ -53,10 +64,19 @@ FROM arrivals GROUP BY sensor
 """
 
 CLOCK_RESETS = f"""
-SELECT sensor, ts::DATE AS date, count(*) AS n_readings, min(seq) AS first_seq, max(seq) AS last_seq,
-    min(clock) AS arrived_after
-FROM (SELECT *, max(ts) OVER (PARTITION BY sensor ORDER BY seq) AS clock FROM ({TIMED_READINGS}))
-WHERE clock > ts + INTERVAL 30 DAY GROUP BY ALL
+WITH days AS (
+    SELECT *, sum(opens) OVER (PARTITION BY sensor ORDER BY date) AS era FROM (
+        SELECT *, coalesce(date - lag(date) OVER (PARTITION BY sensor ORDER BY date) > 30, true)::INT AS opens FROM (
+            SELECT sensor, ts::DATE AS date, count(*) AS n_readings, min(seq) AS first_seq, max(seq) AS last_seq
+            FROM ({TIMED_READINGS}) GROUP BY ALL))
+), eras AS (
+    SELECT sensor, era, sum(n_readings) AS size, min(date) AS began, max(date) AS ended,
+        min(first_seq) AS low, max(last_seq) AS high
+    FROM days GROUP BY ALL
+), bulk AS (FROM eras QUALIFY row_number() OVER (PARTITION BY sensor ORDER BY size DESC, began DESC) = 1)
+SELECT sensor, date, n_readings, first_seq, last_seq, (date - if(e.era < b.era, b.began, b.ended))::INT AS days_off
+FROM days JOIN eras e USING (sensor, era) JOIN bulk b USING (sensor)
+WHERE e.era < b.era AND (e.size < 24 OR e.low > b.low) OR e.era > b.era AND (e.size < 24 OR e.high < b.high)
 """
 
 SAMPLING_INTERVAL_PROFILE = f"""

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loamflow.functions.clock import LOCAL_ZONE, UTC
 from loamflow.operators import gapfill, probes
-from loamflow.operators.timegrid import sort_series
-from loamflow.parallel import run_together
 from loamflow.plans.deployment import Deployment
+from loamflow.plans.outputs import write_filled_series
 from loamflow.sources.csv_tables import hand_over, write_table_csv
 from loamflow.sources.folders import output_folder, stage
 
@@ -25,14 +24,7 @@ def gap_fill_sensors(
     """
     tables = Deployment(spark, data_dir, sensor_readings=primary_input, backup_readings=backup_input)
     filled = stage(gapfill.gap_fill_sensors(tables.sensor_readings, tables.backup_readings, tz=tz))
-    in_order, report = sort_series(filled, ["sensor"]), gapfill.missingness_by_sensor(filled).orderBy("sensor")
-    folder = output_folder(spark, output)
-    run_together(
-        spark,
-        lambda: write_table_csv(in_order, f"{folder}/filled_series"),
-        lambda: write_table_csv(gapfill.lux_series(in_order), f"{folder}/lux_series"),
-        lambda: write_table_csv(report, f"{folder}/missingness_by_sensor"),
-    )
+    write_filled_series(filled, output_folder(spark, output))
     return filled
 
 

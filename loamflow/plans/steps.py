@@ -128,8 +128,8 @@ def distinct_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solar radiation: the columns of the export that the integration reads."""
-    return radiation.light_readings(Deployment(spark, data_dir).sensor_readings)
+    """Sensor gap fill: the earlier download's daily means, renamed after it to stand beside the recent one's."""
+    return gapfill.from_origin(gapfill.daily_sensor_means(Deployment(spark, data_dir).backup_readings), "backup")
 
 
 def filter_sensor(spark: SparkSession, data_dir: str, sensor: str | None = None) -> DataFrame:
@@ -139,7 +139,7 @@ def filter_sensor(spark: SparkSession, data_dir: str, sensor: str | None = None)
 
 def sample_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solar radiation: the seconds that each reading stands for."""
-    timed = radiation.sample_intervals(normalize_columns(spark, data_dir))
+    timed = radiation.sample_intervals(radiation.light_readings(Deployment(spark, data_dir).sensor_readings))
     return timed.select("seq", "sensor", "ts", "lux", "row_index", "interval_s")
 
 
@@ -149,8 +149,8 @@ def interval_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solar radiation: the readings' energies summed by day, with null for a day that has none."""
-    return radiation.daily_energy(timegrid.add_utc_date(interval_energy(spark, data_dir)), empty_sum=None)
+    """Solar radiation: the readings' energies summed by day, with 0 for a day that has none."""
+    return radiation.daily_energy(timegrid.add_utc_date(interval_energy(spark, data_dir)))
 
 
 def add_local_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,8 +222,9 @@ def add_time_bin(spark: SparkSession, data_dir: str, step: str = "24 hours") ->
 
 
 def resample_to_grid(spark: SparkSession, data_dir: str, step: str = "24 hours") -> DataFrame:
-    """Weather gap fill: each station's own values per bin."""
-    return weather.resample_to_grid(Deployment(spark, data_dir).station_readings, step)
+    """Weather gap fill: each station's own values per bin; one without a gauge has no rain."""
+    tables = Deployment(spark, data_dir)
+    return weather.gauged_grid(tables.station_readings, tables.stations, step)
 
 
 def merge_stations(spark: SparkSession, data_dir: str) -> DataFrame:

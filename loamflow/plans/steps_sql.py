@@ -6,7 +6,7 @@ from loamflow.plans.quality_sql import OBSERVATION_COUNTS
 from loamflow.plans.radiation_sql import FIRST_SENSOR, intervals
 from loamflow.plans.series_sql import BACKUP_VALUES, GAP_FILL_SENSORS, calendar, daily_means
 from loamflow.plans.water_sql import DAILY_ET0
-from loamflow.plans.weather_sql import AVERAGED, GAP_FILL_WEATHER, MERGED_DAYS, MISSING_SHARES, established_grid
+from loamflow.plans.weather_sql import AVERAGED, GAP_FILL_WEATHER, MERGED_DAYS, MISSING_SHARES, gauged_grid
 
 _MEASURES = (*AVERAGED, "rain")
 _WEATHER = "precipitation, min_temperature, max_temperature, vpeff, uavg"
@@ -78,15 +78,19 @@ FORCING_LAYOUT = SENSOR_FORCING
 
 DISTINCT_SENSORS = "SELECT DISTINCT sensor FROM sensor_readings WHERE sensor IS NOT NULL"
 
-NORMALIZE_COLUMNS = "SELECT seq, sensor, ts, lux FROM sensor_readings"
+NORMALIZE_COLUMNS = f"""
+SELECT sensor, date, vwc1 AS vwc1_backup, vwc2 AS vwc2_backup, lux AS lux_backup FROM ({daily_means(BACKUP_VALUES)})
+"""
 
 FILTER_SENSOR = f"SELECT * FROM sensor_readings WHERE sensor = ({FIRST_SENSOR})"
 
-SAMPLE_INTERVALS = intervals(NORMALIZE_COLUMNS)
+SAMPLE_INTERVALS = intervals("SELECT seq, sensor, ts, lux FROM sensor_readings")
 
 INTERVAL_ENERGY = f"SELECT *, {finite('lux')} / 120 * interval_s / 1e6 AS energy FROM ({SAMPLE_INTERVALS})"
 
-DAILY_ENERGY = f"SELECT sensor, ts::DATE AS date, sum(energy) AS srad FROM ({INTERVAL_ENERGY}) GROUP BY ALL"
+DAILY_ENERGY = f"""
+SELECT sensor, ts::DATE AS date, coalesce(sum(energy), 0) AS srad FROM ({INTERVAL_ENERGY}) GROUP BY ALL
+"""
 
 ADD_LOCAL_DATE = f"SELECT *, {SYDNEY_DATE} AS date FROM sensor_readings"
 
@@ -129,7 +133,7 @@ ADD_TIME_BIN = "SELECT seq, station_id, ts, ts::DATE::TIMESTAMP AS bin_start FRO
 
 RESAMPLE_TO_GRID = f"""
 SELECT station_id, bin_start, n_readings, temp_primary, temp_secondary, pressure, rain, rh, vp, wind
-FROM ({established_grid("FROM station_readings")})
+FROM ({gauged_grid("FROM station_readings", "FROM stations")})
 """
 
 MERGE_STATIONS = MERGED_DAYS

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loamflow.functions.clock import LOCAL_ZONE
 from loamflow.operators import evapotranspiration, fleet, gapfill, probes, radiation, storms, timegrid, water
@@ -10,8 +11,13 @@ from loamflow.operators.atmosphere import ESTABLISHED_DURATION
 from loamflow.operators.weather import COMBINED_WEATHER, clean_weather
 from loamflow.parallel import run_together
 from loamflow.plans.deployment import Deployment
+from loamflow.schemas import SENSOR_DAY, SINGLE_SITE, doubles
 from loamflow.sources.csv_tables import hand_over, read_daily_table, write_table_csv
 from loamflow.sources.folders import output_folder, stage
+from loamflow.sources.raw_files import Overrides
+
+_LIGHT = {"site_id": "bigint", **SENSOR_DAY, "lux": "double"}
+_WEATHER = {"site_id": "bigint", "bin_start": "timestamp_ntz", **doubles(*evapotranspiration.SYMBOLS)}
 
 
 def daily_et0(
@@ -21,27 +27,35 @@ def daily_et0(
     light_input: str | None = None,
     weather_input: str | None = None,
     duration: float = ESTABLISHED_DURATION,
+    light_headers: Overrides | None = None,
+    weather_headers: Overrides | None = None,
 ) -> DataFrame:
     """Compute each site's daily reference evapotranspiration from the light and weather CSV tables.
 
     These are ``lux_series`` and ``combined_weather`` as the two gap fills write them; one that is
-    not given is written first. A ``duration`` of 86400 gives radiation in consistent units.
-    Writes the CSV table ``daily_et0``.
+    not given is written first. A table of your own may name the columns otherwise: ``light_headers`` maps
+    ``sensor``, ``date`` and ``lux``, and ``weather_headers`` maps ``bin_start``, ``air_temp``, ``wind`` and ``vp``.
+    Light without a ``site_id`` is placed by the register; weather without one is a single site's, with all the light.
+    A ``duration`` of 86400 gives radiation in consistent units. Writes the CSV table ``daily_et0``.
     """
     tables = Deployment(spark, data_dir)
-    tables.check("sensors")
     folder = output_folder(spark, output)
     if light_input:
-        read_light = partial(read_daily_table, spark, light_input, gapfill.LUX_SERIES)
+        read_light = partial(read_daily_table, spark, light_input, _LIGHT, light_headers, optional=["site_id"])
     else:
+        tables.check("sensors")
         read_light = partial(hand_over, tables.filled_series, f"{folder}/lux_series", gapfill.LUX_SERIES)
     if weather_input:
-        read_weather = partial(read_daily_table, spark, weather_input, COMBINED_WEATHER)
+        read_weather = partial(read_daily_table, spark, weather_input, _WEATHER, weather_headers, optional=["site_id"])
     else:
         read_weather = partial(hand_over, tables.combined_weather(), f"{folder}/combined_weather", COMBINED_WEATHER)
 
     light, weather = run_together(spark, read_light, read_weather)
-    days = stage(evapotranspiration.daily_et0(weather, fleet.with_site(light, tables.sensors), duration))
+    if "site_id" not in weather.columns:
+        weather, light = (table.withColumn("site_id", F.lit(SINGLE_SITE).cast("bigint")) for table in (weather, light))
+    elif "site_id" not in light.columns:
+        light = fleet.with_site(light, tables.sensors)
+    days = stage(evapotranspiration.daily_et0(weather, light, duration))
     write_table_csv(timegrid.sort_series(days, ["site_id"]), f"{folder}/daily_et0")
     return days
 

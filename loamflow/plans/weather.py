@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from loamflow.operators import fleet, neighbours, stations, weather
 from loamflow.operators.neighbours import MAX_DISTANCE_M
-from loamflow.operators.timegrid import sort_series
 from loamflow.parallel import run_together
 from loamflow.plans.deployment import Deployment
-from loamflow.sources.csv_tables import write_table_csv
+from loamflow.plans.outputs import write_combined_weather
 from loamflow.sources.folders import output_folder, publishing, stage
 
 
@@ -21,12 +20,7 @@ def gap_fill_weather(
     corrected one. Writes the CSV tables ``combined_weather`` and ``weather_missingness``.
     """
     combined = stage(Deployment(spark, data_dir).combined_weather(step))
-    folder = output_folder(spark, output)
-    run_together(
-        spark,
-        lambda: write_table_csv(sort_series(combined, ["site_id"], "bin_start"), f"{folder}/combined_weather"),
-        lambda: write_table_csv(weather.missingness_overall(combined, ["site_id"]), f"{folder}/weather_missingness"),
-    )
+    write_combined_weather(combined, output_folder(spark, output))
     return combined
 
 
@@ -125,6 +119,16 @@ def gapless_daily_weather(spark: SparkSession, data_dir: str, max_distance_m: in
     return neighbours.complete_weather(values, max_distance_m)
 
 
+def weather_fill_skill(spark: SparkSession, data_dir: str, max_distance_m: int = MAX_DISTANCE_M) -> DataFrame:
+    """Measure how far filled weather can be trusted, by hiding each known day and estimating it in every way.
+
+    One row per site, variable and method: the nearest neighbour's value, a straight line between the site's own
+    days, or for rain none at all. ``bias`` is the mean excess of the estimates.
+    """
+    tables = Deployment(spark, data_dir)
+    return neighbours.fill_skill(stage(neighbours.site_values(tables.clean_weather, tables.sites)), max_distance_m)
+
+
 def readings_with_weather(spark: SparkSession, data_dir: str, max_age_hours: float = 1.0) -> DataFrame:
     """Attach to every sensor reading the latest weather that its site's preferred station had measured.
 

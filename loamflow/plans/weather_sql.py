@@ -150,6 +150,28 @@ FROM ({_SITE_VALUES}) own LEFT JOIN ({NEIGHBOUR_SITE_FILL}) other USING (site_id
 
 GAPLESS_DAILY_WEATHER = bridged(_WITH_BORROWED, "site_id", "if(d.variable = 'rain', 0, 7)")
 
+WEATHER_FILL_SKILL = f"""
+WITH known AS (SELECT * FROM ({_SITE_VALUES}) WHERE value IS NOT NULL), errors AS (
+    (
+        SELECT own.site_id, own.variable, 'neighbour' AS method, other.value - own.value AS error
+        FROM known own JOIN ({SITE_DISTANCES}) near ON near.site_id = own.site_id AND round(metres) <= 50000
+        JOIN known other ON other.site_id = other_site_id AND other.date = own.date AND other.variable = own.variable
+        QUALIFY row_number() OVER (
+            PARTITION BY own.site_id, own.date, own.variable ORDER BY round(metres), other_site_id) = 1)
+    UNION ALL
+    SELECT own.site_id, own.variable, 'interpolated',
+        a.value + (b.value - a.value) * (own.date - a.date) / (b.date - a.date) - own.value
+    FROM known own
+    ASOF JOIN known a ON a.site_id = own.site_id AND a.variable = own.variable AND own.date > a.date
+    ASOF JOIN known b ON b.site_id = own.site_id AND b.variable = own.variable AND own.date < b.date
+    WHERE own.variable <> 'rain'
+    UNION ALL
+    SELECT site_id, variable, 'assumed_dry', 0 - value FROM known WHERE variable = 'rain')
+SELECT site_id, variable, method, count(*) AS n_days, avg(error) AS bias, avg(abs(error)) AS mae,
+    sqrt(avg(error * error)) AS rmse
+FROM errors GROUP BY ALL
+"""
+
 READINGS_WITH_WEATHER = f"""
 WITH weather AS ({LAST_STATION_COPIES}), matches AS (
     SELECT r.seq, w.ts AS station_ts, coalesce({measured("temp_secondary")}, {measured("temp_primary")}) AS air_temp,

@@ -13,6 +13,8 @@ SOIL_FILE_MEASURES = (*VWC_MEASURES, "vwc1_frac", "vwc2_frac")
 
 SENSOR_DAY: Schema = {"sensor": "string", "date": "date"}
 SITE_DAY: Schema = {"site_id": "bigint", "date": "date"}
+# The ``site_id`` of input that comes from one site and does not name it.
+SINGLE_SITE = 0
 
 
 def doubles(*names: str) -> dict[str, str]:

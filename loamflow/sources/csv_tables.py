@@ -1,12 +1,16 @@
 """Products as CSV: plain tables that can be read back without loss, and model forcing tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from loamflow.parallel import spread
-from loamflow.schemas import Schema, ddl
+from loamflow.schemas import Schema, SchemaError, ddl
 from loamflow.sources.folders import FileSystem, publishing
 
 MISSING = "NA"
@@ -39,6 +43,7 @@ _DIALECT = {
 
 # Quoted text may span lines, so a file is read by one task and must stay small.
 _ROWS_PER_FILE = 2_000_000
+_RENAMES_AT_ONCE = 32
 
 # For many small files. A local disk is spared the checksum file that Hadoop would put beside each. Elsewhere
 # tasks move their own files into place, side by side, which is safe in a draft that only success publishes.
@@ -52,34 +57,85 @@ def write_table_csv(table: DataFrame, path: str) -> None:
         table.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(draft)
 
 
-def read_daily_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a daily table written by ``write_table_csv``, failing on other headers or malformed cells.
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
-    The text columns of a daily table are keys and never null, so ``NA`` in one is a name.
+
+def read_daily_table(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    headers: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
+) -> DataFrame:
+    """Read the declared columns of a daily CSV table, failing on a malformed cell or an absent required column.
+
+    Columns are found by name, or under the header that ``headers`` gives them; any others are left out. The text
+    columns of a daily table are keys and never null, so ``NA`` in one is a name.
     """
-    reader = spark.read.schema(ddl(schema)).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path).fillna(MISSING)
+    if unknown := (headers or {}).keys() - schema.keys():
+        raise SchemaError(f"headers can be given for {', '.join(schema)}, but not for {', '.join(sorted(unknown))}")
+    found, columns = _reader(spark).csv(path).columns, {(headers or {}).get(name, name): name for name in schema}
+    if absent := [header for header, name in columns.items() if header not in found and name not in optional]:
+        raise SchemaError(f"{path}: CSV header does not conform; it lacks {', '.join(absent)}")
+    kinds = [DataType.fromDDL(schema.get(columns.get(header), "string")) for header in found]
+    table = _reader(spark).schema(StructType(list(map(StructField, found, kinds)))).csv(path)
+    named = table.toDF(*[columns.get(header, f"_{place}") for place, header in enumerate(found)])
+    return named.select(*[name for name in schema if name in named.columns]).fillna(MISSING)
 
 
 def hand_over(table: DataFrame, path: str, schema: Schema) -> DataFrame:
     """Write a daily table for the next job, and return it as that job reads it."""
     write_table_csv(table.select(*schema), path)
-    return read_daily_table(table.sparkSession, path, schema)
+    return _reader(table.sparkSession).schema(ddl(schema)).csv(path).fillna(MISSING)
 
 
-def write_forcing_csv(forcing: DataFrame, path: str, keys: Sequence[str] = ("site_id",)) -> None:
-    """Publish one forcing table per value of ``keys``, as the only file in ``<path>/<key>=<value>/``.
-
-    Rows are in date order behind an unnamed row index, and missing values are empty.
-    """
+def _write_forcing_folders(forcing: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """One file per value of ``keys``, in date order behind an unnamed row index; missing values are empty."""
     rows = (
-        spread(forcing, *keys)
+        (spread(forcing, *keys) if keys else forcing.repartition(1))
         .select(*keys, *[F.col(column).alias(header) for column, header in FORCING_HEADERS.items()])
         .sortWithinPartitions(*keys, "Date")
     )
     options = _WITHOUT_CHECKSUMS if FileSystem(forcing.sparkSession, path).is_local() else _COMMIT_IN_TASKS
+    rows.write.options(**options).partitionBy(*keys).csv(path, header=True, emptyValue="")
+
+
+def write_forcing_csv(forcing: DataFrame, path: str, keys: Sequence[str] = ("site_id",)) -> None:
+    """Publish one forcing table per value of ``keys``, as the only file in ``<path>/<key>=<value>/``."""
     with publishing(forcing.sparkSession, path) as draft:
-        rows.write.options(**options).partitionBy(*keys).csv(draft, header=True, emptyValue="")
+        _write_forcing_folders(forcing, draft, keys)
+
+
+@contextmanager
+def _written_beside(forcing: DataFrame, path: str, keys: Sequence[str]) -> Iterator[list[str]]:
+    """The files of the forcing tables, in a scratch folder from which they can be renamed to ``path``."""
+    files = FileSystem(forcing.sparkSession, path)
+    scratch, remove = files.new_scratch(dirname(path.rstrip("/")) or ".")
+    try:
+        _write_forcing_folders(forcing, f"{scratch}/tables", keys)
+        yield files.glob(f"{scratch}/tables/{'*/' * len(keys)}part-*")
+    finally:
+        remove()
+
+
+def write_forcing_files(forcing: DataFrame, path: str, name: Column) -> None:
+    """Publish one forcing table per ``name`` as ``<path>/<name>.csv``, with characters unfit for a path escaped.
+
+    Each file takes a rename, so for millions of tables ``write_forcing_csv`` is the faster.
+    """
+    files, named = FileSystem(forcing.sparkSession, path), forcing.withColumn("file", name.cast("string"))
+    with _written_beside(named, path, ["file"]) as parts, publishing(forcing.sparkSession, path) as draft:
+        files.make_folder(draft)
+        targets = [f"{draft}/{part.split('/')[-2].removeprefix('file=')}.csv" for part in parts]
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(files.move, parts, targets))
+
+
+def write_forcing_file(forcing: DataFrame, path: str) -> None:
+    """Publish the forcing table of a single site or sensor as the file ``path``."""
+    with _written_beside(forcing, path, []) as (part,), publishing(forcing.sparkSession, path) as draft:
+        FileSystem(forcing.sparkSession, path).move(part, draft)
 
 
 def write_forcing_per_sensor(forcing: DataFrame, path: str) -> None:

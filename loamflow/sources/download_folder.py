@@ -6,33 +6,47 @@ A whole deployment's folder holds, for each site::
     <site_id>/export/*.csv                  the recent multi-sensor download
     <site_id>/backup/*.csv                  the earlier one
     <site_id>/sensor/WS-*.csv               one file per sensor
+
+Subfolders and other names, such as a ``.csv.bak`` beside a download, are never taken for data.
 """
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loamflow.sources import raw_files
-from loamflow.sources.folders import stage
-
-_LAYOUT = r"/(\d+)/(station|export|backup|sensor)/(?:(\d+)/)?[^/]+$"
+from loamflow.sources.folders import FileSystem, stage
+
+# For each kind of file, its folders and its names. Stray sensor files are read, so that their status can be told.
+_PLACES = {
+    "station": ("[0-9]*/station/[0-9]*", "*.csv"),
+    "export": ("[0-9]*/export", "*.csv"),
+    "backup": ("[0-9]*/backup", "*.csv"),
+    "sensor": ("[0-9]*/sensor", "*"),
+}
+KINDS = tuple(_PLACES)
+_LAYOUT = r"/(\d+)/(station(?=/\d+/)|(?:export|backup|sensor)(?=/[^/]+$))/(?:(\d+)/)?[^/]+$"
+
+
+def _lines(spark: SparkSession, paths: list[str], names: str) -> DataFrame:
+    """The lines, as bytes, of the files with such ``names`` directly in these folders."""
+    return spark.read.text(paths, lineSep="\n", pathGlobFilter=names).select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").cast("binary"),
+    )
 
 
-def _read_chunks(spark: SparkSession, path: str, is_latin_1: Column) -> DataFrame:
-    """The files under ``path`` as chunks of lines, each file with its ``path`` and a hash of that as ``file_id``.
+def _chunks(raw_lines: DataFrame, is_latin_1: Column) -> DataFrame:
+    """Lines as chunks, each file with its ``path`` and a hash of that as ``file_id``.
 
     Tasks read their own byte ranges of a file. Only the chunks' sizes are brought together, to number the lines.
     """
-    lines = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .select(
-            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").cast("binary"),
-        )
-        .withColumn("line", F.rtrim(raw_files.decode_text("value", is_latin_1), F.lit("\r")))
-        .where(F.col("line") != "")
-    )
+    line = F.rtrim(raw_files.decode_text("value", is_latin_1), F.lit("\r"))
+    lines = raw_lines.withColumn("line", line).where(F.col("line") != "")
     chunk = ["path", "offset", "part"]
     chunks = stage(
         lines.withColumn("part", F.expr(f"place DIV {raw_files.LINES_PER_CHUNK}"))
@@ -58,30 +72,50 @@ def _read_chunks(spark: SparkSession, path: str, is_latin_1: Column) -> DataFram
     )
 
 
-def _read_kind(spark: SparkSession, path: str, kind: str, latin_1: bool = False) -> DataFrame:
+def read_files(spark: SparkSession, path: str, kind: str, latin_1: bool = False) -> DataFrame:
+    """A file of any name, or the ``*.csv`` files of a folder or glob, in the chunks that ``raw_files`` parses."""
+    names = "*" if FileSystem(spark, path).is_file(path) else _PLACES[kind][1]
     about = {"site_id": F.lit(None).cast("bigint"), "kind": F.lit(kind)}
-    return _read_chunks(spark, path, F.lit(latin_1)).withColumns(about)
+    return _chunks(_lines(spark, [path], names), F.lit(latin_1)).withColumns(about)
 
 
-def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files of a deployment's folder, in the chunks that ``raw_files`` parses."""
+def read_download_folder(spark: SparkSession, folder: str, kinds: Collection[str] = KINDS) -> DataFrame:
+    """The files of these kinds in a deployment's folder, as chunks. No other file is opened."""
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise ValueError(f"there is no folder {folder}")
+
+    def lines_of(kind: str) -> DataFrame:
+        folders, names = _PLACES[kind]
+        return _lines(spark, list(filter(files.matches, [f"{folder}/{folders}"])), names)
+
     site_id, kind, station_id = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
     about = {"site_id": site_id.try_cast("bigint"), "kind": kind, "station_id": station_id.try_cast("bigint")}
-    return _read_chunks(spark, folder, kind.isin(*raw_files.EXPORT_KINDS)).where(kind != "").withColumns(about)
+    chunks = [_chunks(lines_of(name), F.lit(name in raw_files.EXPORT_KINDS)).where(kind == name) for name in kinds]
+    return reduce(DataFrame.unionByName, chunks).withColumns(about)
+
+
+def files_outside_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, from the folder on, of each file that ``read_download_folder`` never takes. None is opened."""
+    (root,) = FileSystem(spark, folder).glob(folder)
+    listed = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    path = F.substr("path", F.lit(len(root) + 1))
+    taken = path.rlike(f"^{_LAYOUT}") & (path.endswith(".csv") | path.rlike(r"^/\d+/sensor/"))
+    return listed.where(~taken).select(F.ltrim(path, F.lit("/")).alias("path"))
 
 
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
     """The readings in a station export, or in a folder or glob of them."""
-    return raw_files.station_lines(_read_kind(spark, path, "station"))
+    return raw_files.station_lines(read_files(spark, path, "station"))
 
 
 def read_sensor_export(
     spark: SparkSession, path: str, probe: str = raw_files.DEFAULT_PROBE, latin_1: bool = True
 ) -> DataFrame:
     """The readings in a multi-sensor export, or in a folder or glob of them. If it is not ``latin_1``, it is UTF-8."""
-    return raw_files.export_lines(_read_kind(spark, path, "export", latin_1), probe)
+    return raw_files.export_lines(read_files(spark, path, "export", latin_1), raw_files.export_headers(probe))
 
 
 def read_sensor_directory(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of per-sensor files, faulty ones included; see ``raw_files.skip_bad_files``."""
-    return raw_files.sensor_file_lines(_read_kind(spark, folder, "sensor"))
+    return raw_files.sensor_file_lines(read_files(spark, folder, "sensor"))

@@ -4,7 +4,8 @@ import logging
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,14 @@ class FileSystem:
         """The sorted paths that match ``pattern``."""
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ())
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any path matches ``pattern``."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder, with its parents."""
+        self._fs.mkdirs(self._path(path))
+
     def touch(self, path: str) -> None:
         """Create an empty file."""
         self._fs.create(self._path(path), False).close()
@@ -65,16 +74,23 @@ class FileSystem:
         return folder.toString(), remove
 
 
+@cache
+def _local_folder() -> str:
+    return f"file:{Path(tempfile.mkdtemp(prefix='loamflow-')).resolve()}"
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, which is trusted to be shared, as a ``file:`` mount may be.
+
+    Only a local session may leave it unset. It then gets a temporary folder, and is itself left as it is.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loamflow-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -28,6 +28,8 @@ from loamflow.parallel import spread
 from loamflow.schemas import SENSOR_MEASURES, SOIL_FILE_MEASURES, STATION_MEASURES
 
 Headers = Mapping[str, Sequence[str]]
+# The header of some of our columns in a download that does not use the usual one.
+Overrides = dict[str, str]
 
 # The headers under which each kind of file carries our columns.
 STATION_HEADERS: Headers = {
@@ -62,6 +64,13 @@ def export_headers(probe: str = DEFAULT_PROBE) -> Headers:
     }
 
 
+def overridden(headers: Headers, overrides: Overrides | None) -> Headers:
+    """The headers, with those of some columns replaced."""
+    if unknown := (overrides or {}).keys() - headers.keys():
+        raise ValueError(f"headers can be given for {', '.join(headers)}, but not for {', '.join(sorted(unknown))}")
+    return {**headers, **{column: [header] for column, header in (overrides or {}).items()}}
+
+
 # Multi-sensor exports are Latin-1; every other kind is UTF-8.
 EXPORT_KINDS = ("export", "backup")
 FILE_KEYS = ("site_id", "kind", "file_name")
@@ -172,38 +181,42 @@ def _numbers(columns: Sequence[str]) -> dict[str, Column]:
     return {column: finite(parse_number(column)) for column in columns}
 
 
-def station_lines(chunks: DataFrame) -> DataFrame:
+def station_lines(chunks: DataFrame, headers: Headers = STATION_HEADERS) -> DataFrame:
     """The data lines of station files. Absent and unreadable cells are null; ``time_text`` is as written."""
-    cells = _cells(of_kind(chunks, "station"), _positions(STATION_HEADERS))
+    cells = _cells(of_kind(chunks, "station"), _positions(headers))
     values = {"time_text": F.col("ts"), "ts": parse_utc_time("ts"), **_numbers(["lat", "lon", *STATION_MEASURES])}
     return _typed(cells, values)
 
 
-def rain_gauges(chunks: DataFrame) -> DataFrame:
+def rain_gauges(chunks: DataFrame, headers: Headers = STATION_HEADERS) -> DataFrame:
     """Per site and station, ``has_rain_gauge``: whether any of its files has the rain header."""
-    has_rain = _position(STATION_HEADERS["rain"]).isNotNull()
+    has_rain = _position(headers["rain"]).isNotNull()
     headed = file_heads(of_kind(chunks, "station"))
     return headed.groupBy("site_id", "station_id").agg(F.bool_or(has_rain).alias("has_rain_gauge"))
 
 
-def export_lines(chunks: DataFrame, probe: str = DEFAULT_PROBE) -> DataFrame:
+def export_lines(chunks: DataFrame, headers: Headers = export_headers()) -> DataFrame:
     """The data lines of the multi-sensor exports that have all five columns. Unreadable cells are null.
 
     A line's place among the files serves as its ``seq``, the order of arrival.
     """
     exports = of_kind(chunks, *EXPORT_KINDS)
-    cells = _cells(exports, _positions(export_headers(probe)), require_all=True)
+    cells = _cells(exports, _positions(headers), require_all=True)
     sensor = F.when(~F.col("sensor").isin("", "NA"), F.col("sensor"))
     lines = _typed(cells, {"sensor": sensor, "ts": parse_utc_time("ts"), **_numbers(SENSOR_MEASURES)})
     return lines.withColumn("seq", F.struct("file_id", "line_no"))
 
 
-def incomplete_exports(chunks: DataFrame, probe: str = DEFAULT_PROBE) -> DataFrame:
-    """One row per export and required header that it lacks. Such files give no readings."""
-    lacking = [F.when(_position(spellings).isNull(), spellings[0]) for spellings in export_headers(probe).values()]
-    return file_heads(of_kind(chunks, *EXPORT_KINDS)).select(
-        "file_id", *FILE_KEYS, F.explode(F.array_compact(F.array(*lacking))).alias("missing_header")
-    )
+def missing_headers(chunks: DataFrame, headers: Headers) -> DataFrame:
+    """One row per file and header of these that it lacks."""
+    lacking = [F.when(_position(spellings).isNull(), spellings[0]) for spellings in headers.values()]
+    missing = F.explode(F.array_compact(F.array(*lacking)))
+    return file_heads(chunks).select("file_id", *FILE_KEYS, missing.alias("missing_header"))
+
+
+def unreadable_times(lines: DataFrame) -> DataFrame:
+    """The ``station_lines`` whose time could not be read, with it as written."""
+    return lines.where(F.col("ts").isNull()).select("file_id", "file_name", "line_no", "time_text")
 
 
 def sensor_file_lines(chunks: DataFrame) -> DataFrame:

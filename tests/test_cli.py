@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from loamflow.cli import build_parser, main
-from loamflow.plans.catalog import jobs
+from loamflow.plans.catalog import commands, jobs
 from tests.support import at, write_tables
 
 
@@ -19,7 +19,7 @@ def test_every_job_has_a_command_with_its_options():
 
 def test_every_job_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert [name for name in jobs() if f"`{name}`" not in listing] == []
+    assert [name for name in commands() if f"`{name}`" not in listing] == []
 
 
 def test_a_result_is_previewed_or_saved(spark, tmp_path, capsys):

@@ -2,15 +2,29 @@
 
 import shutil
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loamflow.cli import main
 from loamflow.plans import files as jobs
+from loamflow.plans import single_site, water
 from loamflow.plans.catalog import statement
 from loamflow.sources import download_folder, raw_files
-from tests.support import assert_rows, assert_same_rows, at, configured, csv_rows, day, run_sql, table, write_tables
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    at,
+    configured,
+    csv_rows,
+    day,
+    records,
+    run_sql,
+    table,
+    write_tables,
+)
 
 STATION = (
     '\ufeff\r\nCalculated Fallen Rain (mm),"Remark",Time,Air Temperature Secondary (°C),Time\r\n'
@@ -112,6 +126,123 @@ def test_radiation_and_evapotranspiration_run_from_a_folder_of_downloads(spark,
     assert_rows(days.select("date", "t", "lux"), [(day("03-01"), -9999, None), (day("03-02"), 20, 12_000)])
 
 
+def test_stray_files_change_nothing_and_are_reported(spark, data_dir, downloads, tmp_path):
+    strays = {
+        "1/station/7/weather.csv.bak": STATION,
+        "1/station/7/old/weather.csv": STATION,
+        "1/station/weather.csv": STATION,
+        "1/sensor/old/WS-a.csv": SENSOR_FILES["WS-a.csv"].replace(b"0.2", b"0.9"),
+        "north/station/7/weather.csv": STATION,
+        "1 (copy)/station/7/weather.csv": STATION,
+    }
+    for name, content in {**strays, "1/station/8/spare.csv": STATION}.items():
+        Path(downloads, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(downloads, name).write_bytes(content)
+    days = jobs.sensor_forcing_from_files(spark, data_dir, str(tmp_path), downloads)
+    assert_rows(days.select("precipitation", "soil_moisture"), [(2, 50), (5, 52)])
+    reasons = {row["file_name"]: row["reason"] for row in csv_rows(tmp_path / "passed_over_files")}
+    outside = dict.fromkeys([*strays, "1/notes.txt"], "outside_layout")
+    assert reasons == {**outside, "spare.csv": "station_not_used", "WS-c.csv": "no_lines"}
+    assert download_folder.read_station_csv(spark, f"{downloads}/1/station/7").count() == 3
+    assert download_folder.read_sensor_directory(spark, f"{downloads}/1/sensor").where("sensor = 'WS-a'").count() == 3
+
+
+def test_radiation_opens_only_the_recent_exports(spark, data_dir, downloads, monkeypatch):
+    chunks, opened = download_folder._chunks, []
+
+    def watched(lines, is_latin_1):
+        opened.extend(lines.inputFiles())
+        return chunks(lines, is_latin_1)
+
+    monkeypatch.setattr(download_folder, "_chunks", watched)
+    jobs.solar_radiation_from_files(spark, data_dir, downloads=downloads, probe="Acme")
+    assert [Path(path).name for path in opened] == ["recent.csv"]
+
+
+def test_each_site_gets_a_file_of_the_same_name_on_every_run(spark, tmp_path):
+    copies = [(1, 1, "station", 7, "w.csv", STATION.replace(b'"5"', b"9")), (2, 1, "station", 7, "w.csv", STATION)]
+    copies = records("file_id site_id kind station_id file_name file_bytes", *copies)
+    data_dir = write_tables(tmp_path / "in", sites=[{"site_id": 1, "preferred_station": 7}], raw_files=copies)
+    for _ in range(2):
+        jobs.station_forcing_from_files(spark, data_dir, str(tmp_path / "out"))
+        assert [path.name for path in (tmp_path / "out/station_forcing").iterdir()] == ["1.csv"]
+    assert [row["Precipitation"] for row in csv_rows(tmp_path / "out/station_forcing")] == ["2.0", "5.0"]
+    passed_over = csv_rows(tmp_path / "out/passed_over_files")
+    assert [(row["file_id"], row["reason"]) for row in passed_over] == [("1", "replaced")]
+    assert "Wind Speed (m/s)" in [row["missing_header"] for row in csv_rows(tmp_path / "out/incomplete_files")]
+
+
+def test_forcing_runs_from_plain_paths_to_named_files(spark, downloads, tmp_path):
+    station, out = f"{downloads}/1/station/7/weather.csv", tmp_path / "out"
+    assert single_site.csv_station_forcing(spark, station).count() == 2
+    assert single_site.csv_station_forcing(spark, station, str(out / "elsewhere.csv"), lat=1.0, lon=2.0).count() == 0
+    single_site.csv_station_forcing(spark, station, str(out / "forcing.csv"))
+    _, *written = (out / "forcing.csv").read_text().splitlines()
+    assert written == ["0,2025-03-01,2.0,,,,,,,,,", "1,2025-03-02,5.0,,20.0,20.0,,,,,,"]
+    assert sorted(path.name for path in out.iterdir()) == ["elsewhere.csv", "forcing.csv"]
+
+    single_site.csv_sensor_forcing(spark, station, f"{downloads}/1/sensor", str(out), suffix="_model")
+    assert [path.name for path in (out / "sensor_forcing").iterdir()] == ["WS-a_model.csv"]
+    assert [row["Runoff"] for row in csv_rows(out / "sensor_forcing")] == ["", "3.0"]
+
+
+def test_both_gap_fills_and_evapotranspiration_run_from_plain_paths_with_other_headers(spark, tmp_path):
+    contents = {
+        "recent": "Node,Time,Top,Deep,Lux\nWS-é,2025-03-01T01:00:00Z,20,30,30000\nWS-é,2025-03-03T01:00:00Z,0,30,10\n",
+        "earlier": "Lux,Time,Node,Deep,Upper\n500,2025-03-02T01:00:00Z,WS-é,31,21\n",
+        "north": "Time,T,Wind,Vapor Pressure (kPa)\n2025-03-01T01:00:00Z,20,2,1.4\nnoon,1,1,1\n",
+        "south": "Time,T,Calculated Fallen Rain (mm)\n2025-03-01T02:00:00Z,25,4\n2025-03-02T02:00:00Z,26,NA\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode("latin-1"))
+    recent, earlier, north, south, out = (str(tmp_path / name) for name in (*contents, "out"))
+
+    headers = {"sensor": "Node", "vwc1": "Top", "vwc2": "Deep", "lux": "Lux"}
+    single_site.csv_gap_fill_sensors(spark, recent, earlier, out, headers, backup_headers={"vwc1": "Upper"})
+    filled = [(row["sensor"], row["vwc1"], row["filled_day"]) for row in csv_rows(tmp_path / "out/filled_series")]
+    assert filled == [("WS-é", "20.0", "false"), ("WS-é", "21.0", "true"), ("WS-é", "NA", "false")]
+    assert [row["pct_missing_lux"] for row in csv_rows(tmp_path / "out/missingness_by_sensor")] == ["0.0"]
+
+    overrides = ["--headers", "temp_secondary=T", "--headers", "wind=Wind"]
+    main(["csv_gap_fill_weather", north, south, "--output", out, *overrides])
+    combined = [(row["air_temp"], row["rain"]) for row in csv_rows(tmp_path / "out/combined_weather")]
+    assert combined == [("20.0", "4.0"), ("26.0", "0.0")]
+    assert [row["pct_missing_wind"] for row in csv_rows(tmp_path / "out/weather_missingness")] == ["50.0"]
+    assert [row["time_text"] for row in csv_rows(tmp_path / "out/unreadable_times")] == ["noon"]
+
+    days = water.daily_et0(spark, "unused", light_input=f"{out}/lux_series", weather_input=f"{out}/combined_weather")
+    assert_rows(days.select("date", "lux", "et0"), [(day("03-01"), 30_000, 1.488624), (day("03-02"), 500, None)])
+
+    single_site.csv_observation_audit(spark, recent, out, headers, count_zeros=True)
+    assert [row["n_obs"] for row in csv_rows(tmp_path / "out/observation_audit")] == ["1"] * 6
+    assert_rows(single_site.csv_solar_radiation(spark, recent, out, headers).select("srad"), [(0.0144,), (0.15,)])
+    with pytest.raises(ValueError, match="not for light"):
+        single_site.csv_observation_audit(spark, recent, headers={"light": "Lux"})
+
+
+def test_evapotranspiration_reads_tables_of_your_own_through_their_headers(spark, tmp_path):
+    (tmp_path / "light.csv").write_text("Node,Day,Note,Lux\nWS-a,2025-03-01,x,20000\nWS-b,2025-03-01,NA,40000\n")
+    (tmp_path / "weather.csv").write_text("Ea,bin,wind,T,vp\n1.4,2025-03-01T00:00:00Z,2,20,unused\n")
+    days = water.daily_et0(
+        spark,
+        "unused",
+        light_input=str(tmp_path / "light.csv"),
+        weather_input=str(tmp_path / "weather.csv"),
+        light_headers={"sensor": "Node", "date": "Day", "lux": "Lux"},
+        weather_headers={"bin_start": "bin", "air_temp": "T", "vp": "Ea"},
+    )
+    assert_rows(days.select("lux", "et0"), [(30_000, 1.488624)])
+
+
+def test_evapotranspiration_reads_the_tables_that_the_file_jobs_write(spark, awkward_dir, tmp_path):
+    expected = jobs.et0_from_files(spark, awkward_dir, str(tmp_path / "chain"))
+    jobs.gap_fill_sensors_from_files(spark, awkward_dir, str(tmp_path / "steps"))
+    jobs.gap_fill_weather_from_files(spark, awkward_dir, str(tmp_path / "steps"))
+    for folder in (tmp_path / "chain", tmp_path / "steps"):
+        inputs = {"light_input": f"{folder}/lux_series", "weather_input": f"{folder}/combined_weather"}
+        assert_same_rows(water.daily_et0(spark, awkward_dir, **inputs), expected)
+
+
 @pytest.mark.parametrize("job", [jobs.header_drift_report, jobs.sensor_forcing_from_files, jobs.et0_from_files])
 def test_a_folder_gives_the_same_result_as_a_table_of_its_files(spark, awkward_dir, tmp_path, job, monkeypatch):
     monkeypatch.setattr(raw_files, "LINES_PER_CHUNK", 7)

@@ -6,6 +6,7 @@ import pytest
 from loamflow.operators import cleaning, forcing, soil
 from loamflow.plans import forcing as jobs
 from loamflow.schemas import SchemaError
+from loamflow.sources.folders import FileSystem
 from tests.support import arrow_table, assert_rows, at, csv_rows, day, records, table, write_tables
 
 HEADER = (
@@ -110,6 +111,29 @@ def test_each_live_sensor_gets_a_table_and_the_others_are_reported(spark, data_d
     assert coverage == {"WS-good": ("2", "1"), "WS-early": ("2", "0")}
 
 
+def test_sensors_without_a_file_a_listing_or_weather_are_reported(spark, tmp_path):
+    sensors = records("sensor site_id", ("WS-good", 1), ("WS-spare", 1), ("WS-remote", 2))
+    lines = [{**LINES[0], "file_name": f"WS-{name}.csv"} for name in ("good", "remote", "stranger")]
+    data_dir = write_tables(tmp_path / "in", sites=SITES, station_readings=READINGS, sensors=sensors, soil_lines=lines)
+    jobs.sensor_forcing(spark, data_dir, str(tmp_path))
+    skipped = {row["file_name"]: row["status"] for row in csv_rows(tmp_path / "skipped_files")}
+    assert skipped == {"WS-spare.csv": "no_file", "WS-remote.csv": "no_weather", "WS-stranger.csv": "unlisted"}
+
+
+def test_a_dry_run_writes_nothing(spark, data_dir, tmp_path):
+    assert jobs.station_forcing(spark, data_dir, str(tmp_path / "out"), dry_run=True).count() == 2
+    assert not (tmp_path / "out").exists()
+
+
+def test_tables_are_the_same_when_written_as_on_a_cluster(spark, data_dir, tmp_path, monkeypatch):
+    jobs.station_forcing(spark, data_dir, str(tmp_path / "disk"))
+    monkeypatch.setattr(FileSystem, "is_local", lambda files: False)
+    jobs.station_forcing(spark, data_dir, str(tmp_path / "store"))
+    on_disk, in_store = (csv_rows(tmp_path / name / "station_forcing" / "site_id=1") for name in ("disk", "store"))
+    assert len(in_store) == 2
+    assert in_store == on_disk
+
+
 def test_a_rerun_replaces_earlier_tables(spark, data_dir, tmp_path):
     jobs.sensor_forcing(spark, data_dir, str(tmp_path))
     pq.write_table(arrow_table("soil_lines", LINES[:1]), tmp_path / "fewer.parquet")

@@ -2,8 +2,12 @@
 
 from datetime import timedelta
 
-from loamflow.operators import gapfill
+import pytest
+
+from loamflow.operators import cleaning, gapfill
 from loamflow.plans import series as jobs
+from loamflow.plans import steps
+from loamflow.schemas import SchemaError
 from tests.support import assert_rows, at, csv_rows, day, records, table, write_tables
 
 COLUMNS = "sensor ts vwc1 vwc2 lux"
@@ -58,3 +62,24 @@ def test_the_job_writes_three_ordered_tables_with_missing_values_as_na(spark, tm
     assert [row["vwc2"] for row in csv_rows(tmp_path / "filled_series")] == ["30.0", "31.0", "NA", "NA", "32.0"]
     assert [row["lux"] for row in csv_rows(tmp_path / "lux_series")] == ["100.0", "0.0", "150.0", "NA", "200.0"]
     assert [row["n_days"] for row in csv_rows(tmp_path / "missingness_by_sensor")] == ["5"]
+
+
+def test_either_spelling_of_a_header_is_renamed_and_the_first_wins(spark):
+    spellings = {"VWC 1.0 (%)": "vwc1", "VWC 1.0": "vwc1"}
+    both = spark.createDataFrame([(1, 2, 3)], ["VWC 1.0", "Other", "VWC 1.0 (%)"])
+    assert cleaning.normalize_columns(both, spellings).first().asDict() == {"vwc1": 3}
+    assert cleaning.normalize_columns(both.drop("VWC 1.0 (%)"), spellings).first().asDict() == {"vwc1": 1}
+    with pytest.raises(SchemaError, match="or VWC 1.0 is absent"):
+        cleaning.normalize_columns(both.select("Other"), spellings)
+
+
+def test_downloads_are_compared_on_the_days_that_both_have(spark, tmp_path):
+    primary = records("sensor ts lux", ("WS-a", at("03-01"), 100), ("WS-a", at("03-03"), 200))
+    backup = records("sensor ts lux", *[("WS-a", at(f"03-0{n}"), lux) for n, lux in enumerate(["107", "5", "199"], 1)])
+    report = jobs.backfill_agreement(spark, write_tables(tmp_path, sensor_readings=primary, backup_readings=backup))
+    assert_rows(report.drop("sensor"), [("LUX", 1, 2, 3, 5), ("VWC1", 0, 0, None, None), ("VWC2", 0, 0, None, None)])
+
+
+def test_the_sorted_series_comes_in_order(spark, awkward_dir):
+    keys = [(row.sensor, row.date) for row in steps.sort_series(spark, awkward_dir).collect()]
+    assert keys == sorted(keys)

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
+from random import Random
 
 import pytest
 
@@ -15,6 +16,48 @@ def series(spark, values, hours_apart, start="03-01 20:00"):
     return table(spark, "sensor_readings", records("sensor ts vwc1", *zip(["WS-a"] * len(values), times, values)))
 
 
+def test_wrong_clocks_are_found_in_both_directions_and_outages_are_not(spark):
+    def hourly(start, count):
+        return [start + timedelta(hours=hour) for hour in range(count)]
+
+    reset, future, usual = at("01-01").replace(year=2024), at("01-01").replace(year=2035), hourly(at("03-01"), 96)
+    arrivals = {
+        "one ahead": [*usual[:5], future, *usual[5:]],
+        "reset first": [reset, *usual],
+        "reset for good": [*usual, *hourly(reset, 30)],
+        "long outage": [*usual, *hourly(at("07-01"), 30)],
+        "late": [*usual, at("02-10")],
+    }
+    rows = [{"sensor": sensor, "ts": ts} for sensor, times in arrivals.items() for ts in times]
+    assert_rows(
+        audit.clock_resets(table(spark, "sensor_readings", rows)).select("sensor", "n_readings", "days_off"),
+        [("one ahead", 1, 3590), ("reset first", 1, -425), ("reset for good", 6, -424), ("reset for good", 24, -425)],
+    )
+
+
+def test_wetting_without_rain_on_that_day_or_the_one_before_is_reported(spark):
+    # Two of three probes rise on the 2nd, all on the 4th after rain on the 3rd, and only one on the 5th.
+    moisture = {"a": [10, 14, 14, 20, 30], "b": [10, 12, 12, 20, 20], "c": [10, 10, 10, 20, 20]}
+    rows = [(1, name, day(f"03-0{n}"), float(vwc)) for name, days in moisture.items() for n, vwc in enumerate(days, 1)]
+    rain = [(1, day("03-02"), 0.0), (1, day("03-03"), 8.0)]
+    found = storms.unrecorded_rain(
+        spark.createDataFrame(rows, "site_id int, sensor string, date date, vwc double"),
+        spark.createDataFrame(rain, "site_id int, date date, precipitation double"),
+    )
+    assert_rows(found, [(1, day("03-02"), 3, 2, 2, 0)])
+
+
+def test_the_deficit_carries_across_months_as_in_a_plain_loop(spark):
+    random, rows, deficits = Random(5), [], [0]
+    for number in sorted(random.sample(range(900), 500)):
+        et0, rain = random.uniform(0, 4), random.choice([None, *[0.0] * 9, 25.0])
+        rows.append(("WS-a", day("01-01") + timedelta(days=number), et0, rain))
+        deficits.append(deficits[-1] if rain is None else min(max(deficits[-1] + et0 - rain, 0), 60))
+    found = water.soil_water_deficit(spark.createDataFrame(rows, "sensor string, date date, et0 double, rain double"))
+    assert [row.deficit_mm for row in found.orderBy("date").collect()] == pytest.approx(deficits[1:], abs=1e-9)
+    assert {0, 60} < set(deficits[1:])
+
+
 def test_zero_moisture_can_count_as_observed(spark):
     readings = series(spark, [0, 5, None], hours_apart=1)
     for zero_is_missing, observed in [(True, 1), (False, 2)]:

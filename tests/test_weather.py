@@ -7,10 +7,10 @@ import pytest
 
 from loamflow.operators import atmosphere, neighbours
 from loamflow.operators.weather import gap_fill_weather
-from loamflow.plans import series, water, weather
+from loamflow.plans import series, steps, water, weather
 from loamflow.plans.deployment import Deployment
 from loamflow.plans.water_sql import DAILY_ET0
-from loamflow.plans.weather_sql import NEIGHBOUR_SITE_FILL
+from loamflow.plans.weather_sql import NEIGHBOUR_SITE_FILL, WEATHER_FILL_SKILL
 from loamflow.schemas import SchemaError
 from loamflow.sources.folders import stage
 from tests.support import (
@@ -82,7 +82,7 @@ def test_every_reading_is_either_accepted_or_quarantined(spark, awkward_dir, tmp
     assert_same_rows(quarantined.select(faults.columns), faults)
 
 
-def test_a_widening_search_finds_the_same_donors_among_crowded_sites(spark, tmp_path):
+def test_a_narrowing_search_finds_the_same_donors_among_crowded_sites(spark, tmp_path):
     random = Random(2)
     sites = [
         {"site_id": site, "preferred_station": site, "lat": random.gauss(-35, width), "lon": random.gauss(149, width)}
@@ -96,9 +96,51 @@ def test_a_widening_search_finds_the_same_donors_among_crowded_sites(spark, tmp_
     data_dir = write_tables(tmp_path, sites=sites, station_readings=readings)
     tables = Deployment(spark, data_dir)
     values = stage(neighbours.site_values(tables.clean_weather, tables.sites))
-    assert len(neighbours.search_radii(values, 50_000, sites_per_cell=12)) > 2
+    assert len(neighbours.cell_sides(values, 50_000, sites_per_cell=12)) > 2
     borrowed = neighbours.borrow_from_neighbours(values, sites_per_cell=12)
     assert_same_rows(borrowed, run_sql(NEIGHBOUR_SITE_FILL, data_dir))
+    assert_same_rows(neighbours.fill_skill(values, sites_per_cell=12), run_sql(WEATHER_FILL_SKILL, data_dir))
+
+
+def test_a_station_without_a_gauge_has_no_rain_in_its_own_bins(spark, tmp_path):
+    stations = records("station_id has_rain_gauge", (7, True), (8, False))
+    readings = records("station_id ts", (7, at("03-01")), (8, at("03-01")))
+    grid = steps.resample_to_grid(spark, write_tables(tmp_path, stations=stations, station_readings=readings))
+    assert_rows(grid.select("station_id", "rain"), [(7, 0), (8, None)])
+
+
+@pytest.fixture
+def two_sites(tmp_path):
+    """Two sites 11 km apart. The first misses 2 and 3 March, and the second has only 1 and 2 March."""
+    sites = records("site_id preferred_station lat lon", (1, 1, -35.0, 149.0), (2, 2, -35.1, 149.0))
+    readings = [(1, "03-01", 1, 0), (1, "03-04", 7, 6), (1, "03-05", 5, 0), (2, "03-01", 2, 1), (2, "03-02", 3, 4)]
+    readings = records("station_id ts wind rain", *[(station, at(ts), *values) for station, ts, *values in readings])
+    return write_tables(tmp_path, sites=sites, station_readings=readings)
+
+
+def test_gaps_are_borrowed_first_and_rain_is_never_interpolated(spark, two_sites):
+    days = weather.gapless_daily_weather(spark, two_sites)
+    assert_rows(
+        days.where("site_id = 1 AND variable IN ('rain', 'wind') AND source <> 'measured'").drop("site_id"),
+        [
+            (day("03-02"), "rain", 4, "neighbour"),
+            (day("03-02"), "wind", 3, "neighbour"),
+            (day("03-03"), "rain", None, "missing"),
+            (day("03-03"), "wind", 5, "interpolated"),
+        ],
+    )
+
+
+def test_fill_methods_are_scored_on_hidden_days(spark, two_sites):
+    assert_rows(
+        weather.weather_fill_skill(spark, two_sites).where("site_id = 1").drop("site_id"),
+        [
+            ("rain", "assumed_dry", 3, -2, 2, 12**0.5),
+            ("rain", "neighbour", 1, 1, 1, 1),
+            ("wind", "interpolated", 1, -3, 3, 3),
+            ("wind", "neighbour", 1, 1, 1, 1),
+        ],
+    )
 
 
 @pytest.mark.parametrize(
