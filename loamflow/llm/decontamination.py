@@ -125,9 +125,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """All rows, with each hit word and the separators after it cut from ``text``; clean and null texts stay as they are.
+    """All rows, with each hit word and the separators after it cut from ``text``.
 
-    Columns derived from the text, such as a length, are not updated.
+    Clean and null texts stay as they are. Columns derived from the text, such as a length, are not updated.
     """
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     found = find_contamination(docs, benchmark, **options).where("contaminated").select("key", "spans")

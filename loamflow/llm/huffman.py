@@ -13,7 +13,7 @@ LONGEST_CODE = 25
 
 
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
-    """The code lengths of at most ``max_bits`` that take the fewest bits (package-merge; Larmore and Hirschberg, 1990)."""
+    """The best code lengths of at most ``max_bits``, by package-merge (Larmore and Hirschberg, 1990)."""
     size = len(counts)
     if not 1 <= max_bits <= LONGEST_CODE or size > 1 << max_bits:
         raise ValueError(f"{size} ids cannot be coded in at most {max_bits} bits; up to {LONGEST_CODE} are allowed")
@@ -64,8 +64,8 @@ class Code:
     @cached_property
     def _by_prefix(self) -> tuple[np.ndarray, np.ndarray]:
         """For every string of as many bits as the longest code, the id that it begins with and that code's length."""
-        size = 1 << self._width
-        return tuple(np.resize(np.repeat(part, self._prefixes), size) for part in (self.ids, self.bits.astype(np.uint8)))
+        columns = self.ids, self.bits.astype(np.uint8)
+        return tuple(np.resize(np.repeat(column, self._prefixes), 1 << self._width) for column in columns)
 
     def _blocks(self, n_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each document's blocks begin among all, and for each block its document and its first token."""

@@ -49,7 +49,8 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 """
 
 _ISC_GRANT = """
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"""
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted"""
 
 _ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies."
 

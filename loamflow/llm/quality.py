@@ -138,8 +138,9 @@ def quartiles(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
     def quantile(share: float) -> Column:
         return 2 * F.pow(F.lit(_GROWTH), F.min(F.when(F.col("share") >= share, F.col("bucket")))) / (_GROWTH + 1)
 
-    pairs = ranked.groupBy(*groups, "signal").agg(F.sum("n").alias("n"), F.array(*map(quantile, (0.25, 0.75))).alias("q"))
-    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", "q")))
+    both = F.array(quantile(0.25), quantile(0.75))
+    pairs = ranked.groupBy(*groups, "signal").agg(F.sum("n").alias("n"), both.alias("both"))
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", "both")))
     return pairs.groupBy(*groups).agg(F.max("n").alias("n_docs"), by_signal.alias("quartiles"))
 
 

@@ -112,8 +112,8 @@ def scan_secrets(
     """Bring the ledger in the folder ``ledger`` up to date, and return every row's ``place``, ``blob`` and ``spans``.
 
     ``versions`` has a ``text`` and the ``place`` columns that say where it was found, such as a path and a revision.
-    ``spans`` lists ``kind``, ``start`` and ``end`` in code points, by start and then in the order of the rules. Spans of
-    different rules may overlap.
+    ``spans`` lists ``kind``, ``start`` and ``end`` in code points, by start and then in the order of the rules.
+    Spans of different rules may overlap.
 
     A null text is empty and has no spans. Texts of any length are scanned whole. Null and repeated places are
     reported like any other, once per row. An empty table gives no rows. Other columns are ignored.

@@ -140,8 +140,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """
     votes = labels.groupBy("doc_id").agg((F.avg(F.col("toxic").cast("double")) >= 0.5).alias("toxic"))
     votes = stage(votes.dropna())
-    labelled = docs.select("doc_id", "text").join(votes.hint("broadcast" if fits_broadcast(votes) else "merge"), "doc_id")
-    with staged(labelled.select(uniform(row_key("text")).alias("draw"), "toxic", hashed_terms().alias("terms"))) as rows:
+    labelled = docs.select("doc_id", "text").join(F.broadcast(votes) if fits_broadcast(votes) else votes, "doc_id")
+    examples = labelled.select(uniform(row_key("text")).alias("draw"), "toxic", hashed_terms().alias("terms"))
+    with staged(examples) as rows:
         n_rows, n_toxic = rows.agg(F.count("*"), F.count_if("toxic")).first()
         telling = _telling_terms(rows, n_rows, n_toxic, training)
         terms = np.sort(telling["term"].to_numpy())

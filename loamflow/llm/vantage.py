@@ -155,7 +155,7 @@ def spanning_links(
 
     ``fingerprints`` has distinct non-null values in its only column, ``fingerprint``, and is read three times. A task
     emits at most one link per fingerprint, so the pairs of a dense cluster never become rows. Shards aim at
-    ``shard_size`` fingerprints, or fewer to occupy all cores, and are shaped by a sample of about ``max_sample`` at most.
+    ``shard_size`` fingerprints, or fewer to occupy all cores, and a sample of up to about ``max_sample`` shapes them.
     """
     if not 0 <= max_distance < 2 * _HALF_BITS:
         raise ValueError("max_distance must lie between 0 and 63")

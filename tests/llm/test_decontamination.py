@@ -46,7 +46,8 @@ def test_hits_are_those_of_a_plain_search(spark, request, hashes_per_scan):
     found = decontamination.find_contamination(docs, benchmark(spark), hashes_per_scan=hashes_per_scan)
     ids, texts = zip(*{row[:2] for row in rows}, strict=True)
     expected = [(doc_id, *hits, hits[1] > 0) for doc_id, hits in zip(ids, brute_force.overlaps(texts, ITEMS))]
-    assert in_any_order(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")) == in_any_order(expected)
+    found = found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    assert in_any_order(found) == in_any_order(expected)
 
 
 def test_spans_are_cut_and_the_rest_is_untouched(spark):

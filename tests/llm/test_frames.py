@@ -8,9 +8,10 @@ from tests.support import configured
 
 
 def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark, either_plan):
-    rows = small_table(spark, [(n, key, "old") for n, key in enumerate(["a", None, "b"] * 4)], "n int, k string, v string")
+    keys = ["a", None, "b"] * 4
+    rows = small_table(spark, [(n, key, "old") for n, key in enumerate(keys)], "n int, k string, v string")
     table = small_table(spark, [("a", 1), (None, 2), ("c", 3)], "k string, v int")
-    expected = [(n, key, {"a": 1, None: 2}.get(key)) for n, key in enumerate(["a", None, "b"] * 4)]
+    expected = [(n, key, {"a": 1, None: 2}.get(key)) for n, key in enumerate(keys)]
     assert in_any_order(lookup(rows, table, ["k"], "n")) == in_any_order(expected)
 
 

@@ -20,7 +20,8 @@ def test_harmless_differences_match_and_changed_terms_do_not(spark):
         ("MIT", MIT.upper().replace('"', "”").replace(",", " ;")),
         ("MIT", MIT.replace("sublicense", "sub-\nlicence").replace("HOLDERS", "OWNERS").replace(" and ", " & ")),
         ("MIT", "\r\n".join(f" * {line} " for line in ["Copyright 2020 Example", *textwrap.wrap(MIT, 17)])),
-        ("BSD-3-Clause", "Copyright <year> <owner>\nAll rights reserved.\n" + BSD.replace("1.", "*").replace("2.", "(b)")),
+        ("BSD-3-Clause", "Copyright <year> <owner>\nAll rights reserved.\n" + BSD),
+        ("BSD-3-Clause", BSD.replace("1.", "*").replace("2.", "(b)")),
         (None, MIT.replace("free of charge", "for a fee")),
         (None, MIT + "The Software shall be used for Good, not Evil."),
         (None, TEXTS["Apache-2.0"].replace("2.0", "1.1")),
@@ -55,7 +56,10 @@ def test_odd_rows_against_an_odd_catalogue(spark, either_plan):
 def test_the_job_finds_every_line_that_is_a_notice(spark, sample_dir):
     found = {row.doc_id: row.licenses.split(",") for row in jobs.license_matches(spark, sample_dir).collect()}
     rows = read_rows(sample_dir, "documents")
-    notices = {"MIT": "Released under the MIT License.", "Apache-2.0": "Licensed under the Apache License, Version 2.0."}
+    notices = {
+        "MIT": "Released under the MIT License.",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    }
     assert len(found) == len(rows)
     for name, notice in notices.items():
         carriers = {doc_id for doc_id, text, *_ in rows if notice in text.split("\n")}

@@ -26,7 +26,8 @@ def test_counts_are_those_of_a_plain_loop(spark):
 
 def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
     lengths = np.random.default_rng(2).lognormal(6, 1, 4001).astype(int) + 1
-    measured = spark.createDataFrame([(n % 3, int(length), 100) for n, length in enumerate(lengths)], "part int, word_chars int, n_words int")
+    rows = [(n % 3, int(length), 100) for n, length in enumerate(lengths)]
+    measured = spark.createDataFrame(rows, "part int, word_chars int, n_words int")
     parts = quality.sketch(measured, ["part"], quality.SIGNALS[:1])
     n_docs, found = quality.quartiles(quality.merge_sketches(parts, []), []).first()
     assert n_docs == 4001
@@ -78,6 +79,7 @@ def test_the_job_agrees_with_the_labels(spark, sample_dir):
     judged = {row.doc_id: row for row in jobs.quality_verdicts(spark, sample_dir).collect()}
     for doc_id, text, *_ in read_rows(sample_dir, "documents"):
         assert tuple(judged[doc_id][name] for name in COUNTED) == brute_force.quality_counts(text)
-    undecided = [(judged[doc_id].kept, good) for doc_id, good, _ in read_rows(sample_dir, "labels") if not judged[doc_id].base_failed]
+    labels = read_rows(sample_dir, "labels")
+    undecided = [(judged[doc_id].kept, good) for doc_id, good, _ in labels if not judged[doc_id].base_failed]
     assert np.mean([kept for kept, good in undecided if good]) > 0.99
     assert np.mean([kept for kept, good in undecided if not good]) < 0.1

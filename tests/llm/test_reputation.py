@@ -91,7 +91,8 @@ def test_pages_take_the_labels_of_their_texts(spark):
     def page(body):
         return f"<nav>Menu</nav><article><h1>Title</h1><p>{body}</p></article><footer>Foot</footer>"
 
-    pages = [("a", page("Fish &amp; <b>chips")), ("b", page("Junk")), ("c", page("Other")), ("d", None), ("e", page("Rude"))]
+    pages = [("a", page("Fish &amp; <b>chips")), ("b", page("Junk")), ("c", page("Other"))]
+    pages += [("d", None), ("e", page("Rude"))]
     docs = documents(spark, [(1, "Fish &\nchips"), (2, "Junk"), (3, "Other"), (4, None), (5, "Rude")])
     labels = [(1, 1, 0), (2, 0, None), (3, None, None), (4, 0, 0), (5, 1, 1), (None, 0, 1)]
     outcomes = reputation.page_outcomes(

@@ -38,7 +38,7 @@ def test_further_rules_find_their_secrets():
         "jwt": ".".join(["eyJ" + "X" * 10] * 3),
         "url": "made-up",
     }
-    text = "{pem} {github} {slack} {jwt} https://user:{url}@example.com:80/ and http://example.com:8080/a@b".format(**secrets)
+    text = "{pem} {github} {slack} {jwt} https://user:{url}@example.com/ http://example.com:8080/a@b".format(**secrets)
     assert [(rule.kind, text[start:end]) for rule in RULES for start, end in rule.spans(text)] == list(secrets.items())
 
 

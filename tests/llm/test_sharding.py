@@ -57,7 +57,8 @@ def test_odd_rows_are_written_to_their_shards(spark, tmp_path):
 def test_the_job_places_every_document(spark, sample_dir):
     rows = jobs.shard_assignment(spark, sample_dir).collect()
     texts = [(row[0], row[1].encode()) for row in read_rows(sample_dir, "documents")]
-    assert in_any_order(row[:4] for row in rows) == in_any_order((n, len(b) + 8, zlib.crc32(b), "key") for n, b in texts)
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "key") for doc_id, text in texts]
+    assert in_any_order(row[:4] for row in rows) == in_any_order(expected)
     assert {row.shard for row in rows} == set(range(24))
     assert all(row.grown_shard in (row.shard, 24) for row in rows)
     assert_gapless(rows)

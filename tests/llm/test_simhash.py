@@ -16,8 +16,8 @@ def planted(n_seeds: int, n_dense: int) -> np.ndarray:
     random = np.random.default_rng(3)
 
     def flipped(values, most, among=64):
-        flips = [sum(1 << int(bit) for bit in random.choice(among, random.integers(1, most + 1), False)) for _ in values]
-        return values ^ np.array(flips, np.uint64)
+        flips = [random.choice(among, random.integers(1, most + 1), replace=False).tolist() for _ in values]
+        return values ^ np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
 
     chains = [random.integers(2**64, size=n_seeds, dtype=np.uint64)]
     for _ in range(3):
@@ -56,7 +56,7 @@ def expected_groups(rows: list[tuple]) -> list[tuple]:
     for group, row in zip(groups, rows, strict=True):
         if row[0] is not None:
             smallest[group] = min(smallest.get(group, row[0]), row[0])
-    return [(row[0], f"{bits:016x}", smallest.get(group)) for row, bits, group in zip(rows, prints, groups, strict=True)]
+    return [(row[0], f"{bits:016x}", smallest.get(group)) for row, bits, group in zip(rows, prints, groups)]
 
 
 def test_odd_rows_group_as_defined(spark):

@@ -19,7 +19,8 @@ LABELS = "doc_id bigint, toxic int"
 
 def test_the_score_sums_over_all_pairs_of_known_terms():
     random = np.random.default_rng(7)
-    model = FactorizationMachine(np.array([-1.0]), np.array([-5, 2, 8, 30]), random.normal(size=4), random.normal(size=(3, 4)))
+    weights, vectors = random.normal(size=4), random.normal(size=(3, 4))
+    model = FactorizationMachine(np.array([-1.0]), np.array([-5, 2, 8, 30]), weights, vectors)
     rows = [[30, -5, 8, 999], [], [2], [8, 2]]
     found, _ = model.predict(*model.entries(pa.array(rows, pa.list_(pa.int32()))), len(rows))
     for row, probability in zip(rows, found, strict=True):
@@ -70,6 +71,7 @@ def test_the_job_is_accurate_on_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = {row.doc_id: row for row in jobs.toxicity_scores(spark, data_dir).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in scored.items())
-    held_out = [(scored[doc_id].predicted, toxic) for doc_id, _, toxic in read_rows(data_dir, "labels") if scored[doc_id].held_out]
+    labels = read_rows(data_dir, "labels")
+    held_out = [(scored[doc_id].predicted, toxic) for doc_id, _, toxic in labels if scored[doc_id].held_out]
     assert np.mean([predicted for predicted, toxic in held_out if toxic]) > 0.9
     assert np.mean([toxic for predicted, toxic in held_out if predicted]) > 0.9
