@@ -13,9 +13,10 @@ A token folder holds two Parquet tables, so Spark's commit protocol guards it ag
 
 import math
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import batched, islice
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -37,64 +38,89 @@ MAX_FILES = 1 << 18
 _ID = np.dtype("<u4")
 _SAMPLE_PER_FILE = 16
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_PIECES_PER_CALL = 256
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:;=?]*)")
+
+Pieces = Callable[[str], tuple[str, ...]]
+
+
+def whole_word(word: str) -> tuple[str, ...]:
+    """The pieces of a word for any tokenizer that drops white space and never looks across it."""
+    return (word,)
+
+
+def lower_case_pieces(word: str) -> tuple[str, ...]:
+    """The pieces of a word for such a tokenizer that also lower-cases, and parts letters from punctuation."""
+    plain = _PLAIN_WORD.fullmatch(word)
+    return (plain[1].lower(), plain[2]) if plain else (word,)
 
 
 class _Encoder:
-    """Encodes the slices of one task."""
+    """Encodes the slices of one task.
 
-    def __init__(self, definition: Broadcast, end_id: int, by_word: bool):
-        self._definition, self._by_word = definition, by_word
+    A worker keeps its copy of a broadcast from task to task, so the words that it has met are remembered there.
+    """
+
+    def __init__(self, shared: Broadcast, end_id: int, pieces: Pieces | None):
+        self._shared, self._pieces = shared, pieces
         self._end = np.array([end_id], _ID).tobytes()
-        self._known: dict[str, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark gives a task one core, so the library must not start a thread per core of the machine.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self._definition.value)
+        tokenizer = Tokenizer.from_str(self._shared.value["definition"])
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        for new in batched([word for word in words if word not in self._known], _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+    def _encode_each(self, pieces: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        for some in batched(pieces, _PIECES_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, _ID).tobytes()
-            cuts = (np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * _ID.itemsize).tolist()
-            self._known.update(zip(new, (ids[start:end] for start, end in zip(cuts, cuts[1:])), strict=True))
-        return [self._known[word] for word in words]
+            cuts = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * _ID.itemsize).tolist()
+            yield from zip(some, [ids[start:end] for start, end in pairwise(cuts)], strict=True)
 
-    def __call__(self, piece: pa.RecordBatch) -> list[pa.Array]:
-        if not self._by_word:
-            encodings = self._tokenizer.encode_batch_fast(piece["text"].to_pylist(), add_special_tokens=False)
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        known = self._shared.value["known"]
+        while len(known) > _REMEMBERED_WORDS:
+            # The words met last are mostly the rare ones.
+            known.popitem()
+        ids = list(map(known.get, words))
+        new = {place: self._pieces(words[place]) for place, found in enumerate(ids) if found is None}
+        known.update(self._encode_each({piece for pieces in new.values() for piece in pieces if piece not in known}))
+        for place, pieces in new.items():
+            ids[place] = known[words[place]] = b"".join(map(known.__getitem__, pieces))
+        return ids
+
+    def __call__(self, batch: pa.RecordBatch) -> list[pa.Array]:
+        if not self._pieces:
+            encodings = self._tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
             return [pa.array([np.array(encoding.ids, _ID).tobytes() + self._end for encoding in encodings])]
-        owner, word, vocabulary = split_words(piece["text"])
+        owner, word, vocabulary = split_words(batch["text"])
         spellings = [*self._ids_of_words(vocabulary.to_numpy(zero_copy_only=False).tolist()), self._end]
         cuts = starts_of(np.fromiter(map(len, spellings), np.int64, len(spellings))) // _ID.itemsize
         ids_of = pa.LargeListArray.from_arrays(cuts, np.frombuffer(b"".join(spellings), _ID))
-        n_words = np.bincount(owner, minlength=len(piece))
+        n_words = np.bincount(owner, minlength=len(batch))
         spelled = ids_of.take(np.insert(word, np.cumsum(n_words), len(vocabulary)))
         offsets = spelled.offsets.to_numpy()[starts_of(n_words + 1)] * _ID.itemsize
         return [cut_bytes(spelled.values.to_numpy(), offsets)]
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, pieces: Pieces | None = None) -> DataFrame:
     """A row per input row: ``doc_id`` and the ``ids`` of its whole text, followed by ``end_id``.
 
     ``tokenizer_file`` is a definition for the tokenizers library on the submitting machine; no special tokens are
-    added. Set ``by_word`` if the tokenizer drops white space and never looks across it. Each distinct word is then
-    encoded once per task, which gives the same ids several times faster.
+    added. ``pieces`` says how a word falls into parts that this tokenizer encodes independently, if it does. A worker
+    then encodes each distinct part once rather than whole texts, which gives the same ids several times faster.
 
     A null or empty text is the end id alone, and no text is truncated. Null and repeated ids pass through. An empty
     table gives no rows. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "known": {}})
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
-    return map_slices(texts, "text", _Encoder(definition, end_id, by_word), "ids binary")
+    return map_slices(texts, "text", _Encoder(shared, end_id, pieces), "ids binary")
 
 
 def _flat_ids(piece: pa.RecordBatch) -> np.ndarray:

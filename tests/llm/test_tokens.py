@@ -45,7 +45,10 @@ def test_codes_count_up_by_length_and_then_by_id():
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.lists(st.integers(0, 70_000) | st.integers(0, 3), max_size=60), min_size=1, max_size=6), st.integers(1, 9))
+@given(
+    st.lists(st.lists(st.integers(0, 70_000) | st.integers(0, 3), max_size=60), min_size=1, max_size=6),
+    st.integers(1, 9),
+)
 def test_any_documents_survive_the_round_trip(docs, block_tokens):
     ids, n_tokens = np.array(sum(docs, []), np.uint32), np.array(list(map(len, docs)))
     code = fitted(ids, 12, block_tokens)
@@ -67,12 +70,26 @@ def test_a_cut_payload_is_noticed():
         code.decode(checkpoints, pa.array([payloads[0].as_py()[:-3]]), n_tokens)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_files_give_back_every_row_in_order(spark, tmp_path, name, by_word):
+@settings(deadline=None, max_examples=2000)
+@given(st.text("aSlLtÉßÿ×Þ'.,!?<|>7\u0301Σİ", max_size=8) | st.text(st.characters(min_codepoint=33, max_codepoint=255)))
+def test_a_word_has_the_ids_of_its_pieces(word):
+    in_pieces = b"".join(brute_force.token_bytes(piece)[:-4] for piece in tokens.lower_case_pieces(word))
+    assert in_pieces == brute_force.token_bytes(word)[:-4]
+
+
+@pytest.mark.parametrize(
+    ("name", "pieces"),
+    [
+        ("word_bpe_49k.json", tokens.lower_case_pieces),
+        ("word_bpe_49k.json", tokens.whole_word),
+        ("byte_bpe_50k.json", None),
+    ],
+)
+def test_files_give_back_every_row_in_order(spark, tmp_path, name, pieces):
     rows = [(n * 37 % 101, prose(n, 5 * n)) for n in range(101)] + odd_rows()
     rows += [(500, "It's<|endoftext|>2024: don't  \u0301mark ΑΣ Σ. ﬁn")]
     docs = with_clashing_columns(documents(spark, rows))
-    encoded = tokens.tokenize(docs, f"{os.environ['TOKENIZER_DIR']}/{name}", 1, by_word)
+    encoded = tokens.tokenize(docs, f"{os.environ['TOKENIZER_DIR']}/{name}", 1, pieces)
     tokens.write_token_files(encoded, str(tmp_path / "tokens"), max_bits=11, block_tokens=32, tokens_per_file=20_000)
 
     stored = tokens.read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()
