@@ -104,7 +104,9 @@ def simhash_groups(spark: SparkSession, data_dir: str, max_distance: int = simha
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def benchmark_overlap(spark: SparkSession, data_dir: str, window_words: int = decontamination.WINDOW_WORDS) -> DataFrame:
+def benchmark_overlap(
+    spark: SparkSession, data_dir: str, window_words: int = decontamination.WINDOW_WORDS
+) -> DataFrame:
     """Count for every document the words that it shares with benchmark passages, and tell with which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(docs, benchmark, window_words).select(
@@ -129,7 +131,8 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 24) -> Da
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _of_kinds(*kinds: str) -> Column:
