@@ -9,7 +9,7 @@ from loamflow.functions.geo import coordinate_cell
 from loamflow.functions.missing import all_of
 from loamflow.operators.cleaning import clean_station_values, ensure_columns, fallback_temperature, filter_location
 from loamflow.operators.joins import salted_join
-from loamflow.operators.soil import drop_dead_sensors, file_status
+from loamflow.operators.soil import file_status
 from loamflow.operators.timegrid import add_utc_date, row_index
 from loamflow.schemas import FORCING
 
@@ -93,11 +93,21 @@ def station_forcing(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def attach_soil_moisture(weather: DataFrame, soil_days: DataFrame) -> DataFrame:
-    """Give every live sensor all weather days of its site, with its own soil moisture where it has any."""
+    """Give every live sensor all weather days of its site, with its own soil moisture where it has any.
+
+    The two are stacked rather than joined, so the one shuffle and sort also serve what follows along each sensor.
+    """
     keys = ["site_id", "sensor"]
-    live_days = drop_dead_sensors(soil_days, keys)
-    days = salted_join(weather.drop("soil_moisture"), live_days.select(*keys).distinct(), "site_id", "date")
-    return days.join(live_days, [*keys, "date"], "left")
+    known = soil_days.select(*keys, "date", "soil_moisture").dropna(subset="soil_moisture")
+    days = salted_join(weather.drop("soil_moisture"), known.select(*keys).distinct(), "site_id", "date")
+    soil_first = Window.partitionBy(*keys).orderBy("date", F.asc_nulls_last("own"))
+    same_day = F.lag("date").over(soil_first) == F.col("date")
+    return (
+        days.unionByName(known.withColumnRenamed("soil_moisture", "own"), allowMissingColumns=True)
+        .withColumn("soil_moisture", F.when(same_day, F.lag("own").over(soil_first)))
+        .where(F.col("own").isNull())
+        .select(*keys, *weather.drop("site_id", "soil_moisture").columns, "soil_moisture")
+    )
 
 
 def soil_moisture_gain(forcing: DataFrame, keys: Sequence[str] = ("sensor",)) -> DataFrame:

@@ -6,7 +6,7 @@ runaway logger or a flood of copies, is first reduced by aggregation and cut int
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loamflow.functions.clock import UTC
@@ -18,6 +18,7 @@ from loamflow.sources.folders import stage
 ROWS_PER_TASK = 250_000
 
 _COUNTED_PER_TASK = 100
+_FEW_GROUPS = 1_000
 _BLOCKS_PER_DAY = 2**40
 
 
@@ -33,7 +34,18 @@ def crowded_groups(readings: DataFrame, keys: Sequence[str]) -> DataFrame | None
         .agg(F.ceil(F.count("*") * one_in / ROWS_PER_TASK).alias("n_tasks"))
         .where(F.col("n_tasks") > 1)
     )
-    return None if crowded.isEmpty() else stage(crowded)
+    # A few groups are kept from this one scan. Only many are worth a second, to stage them.
+    found = crowded.limit(_FEW_GROUPS + 1).toArrow()
+    if len(found) > _FEW_GROUPS:
+        return stage(crowded)
+    return readings.sparkSession.createDataFrame(found, crowded.schema) if len(found) else None
+
+
+def _of_groups(readings: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The readings of these groups. Where few values of the first key occur, the scan looks for those alone."""
+    values = [row[0] for row in groups.select(keys[0]).head(_FEW_GROUPS + 1)]
+    narrowed = readings.where(F.col(keys[0]).isin(*set(values))) if len(values) <= _FEW_GROUPS else readings
+    return narrowed.join(groups, list(keys), "left_semi")
 
 
 def collapse_copies(readings: DataFrame, keys: Sequence[str], columns: Sequence[str], first: bool = False) -> DataFrame:
@@ -58,13 +70,13 @@ def with_day_blocks(
     blocked = dated.withColumn("block", day_start)
     if (crowded := crowded_groups(dated, day)) is None:
         return blocked
-    busy = thin(dated.join(crowded, day, "left_semi"))
+    busy = thin(_of_groups(dated, crowded, day))
     cut = with_sorted_blocks(busy, [*keys, "ts", "seq"]).withColumn("block", day_start + F.col("block"))
     return blocked.join(crowded, day, "left_anti").unionByName(cut)
 
 
 def distinct_moments(
-    readings: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), first: bool = False, tz: str = UTC
+    readings: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), first: bool = False, tz: str | Column = UTC
 ) -> DataFrame:
     """The rows of ``collapse_copies``, with their ``date`` in ``tz``, partitioned by key and ``block``.
 
