@@ -5,7 +5,7 @@ Nothing here depends on the session's time zone. That rules out ``date_trunc`` a
 """
 
 import re
-from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError, available_timezones
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,11 +42,20 @@ def _check_zone(tz: str) -> None:
         raise ValueError(f"unknown time zone {tz!r}") from None
 
 
-def local_date(ts: ColumnLike, tz: str) -> Column:
-    """The calendar date of a UTC time in the zone ``tz``, with daylight saving."""
-    if tz == UTC:
-        return F.to_date(ts)
-    _check_zone(tz)
+def known_zone(name: ColumnLike, default: str) -> Column:
+    """The regional time zone, such as Australia/Perth, that a text names in any case; else ``default``."""
+    _check_zone(default)
+    zones = ",".join(sorted(zone for zone in available_timezones() if "/" in zone or zone == UTC))
+    by_lower_case = F.map_from_arrays(F.split(F.lit(zones.lower()), ","), F.split(F.lit(zones), ","))
+    return F.coalesce(by_lower_case[F.lower(F.trim(name))], F.lit(default))
+
+
+def local_date(ts: ColumnLike, tz: str | Column) -> Column:
+    """The calendar date of a UTC time in the zone ``tz``, or in each row's own, with daylight saving."""
+    if isinstance(tz, str):
+        _check_zone(tz)
+        if tz == UTC:
+            return F.to_date(ts)
     # from_utc_timestamp looks the zone up once per task; convert_timezone would do so for each row.
     since_epoch = as_column(ts) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     shifted = F.from_utc_timestamp(F.timestamp_seconds(since_epoch.cast("long")), tz)

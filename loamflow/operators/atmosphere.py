@@ -91,6 +91,16 @@ def extraterrestrial_radiation(days: DataFrame) -> DataFrame:
     return days.withColumn("ra", 24 * 60 / math.pi * SOLAR_CONSTANT * (1 + 0.033 * F.cos(season)) * exposure)
 
 
+def wind_at_two_metres(wind: Column, height_m: Column) -> Column:
+    """Wind measured at another height, brought to 2 m along the profile over short grass (equation 47)."""
+    return F.when(height_m != 2, wind * 4.87 / F.log(67.8 * height_m - 5.42)).otherwise(wind)
+
+
+def pressure_at(elevation_m: Column) -> Column:
+    """The usual air pressure in kPa at an elevation (equation 7)."""
+    return SEA_LEVEL_KPA * ((293 - 0.0065 * elevation_m) / 293) ** 5.26
+
+
 def standard_evapotranspiration(days: DataFrame) -> DataFrame:
     """Add ``ra``, ``rn`` and ``et0`` by the full daily procedure, with its radiation balance.
 

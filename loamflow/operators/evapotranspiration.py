@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamflow.functions.clock import DAY_SECONDS, HOUR_SECONDS
+from loamflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, known_zone
 from loamflow.functions.missing import within
-from loamflow.operators.atmosphere import ESTABLISHED_DURATION, evapotranspiration_terms, standard_evapotranspiration
+from loamflow.operators.atmosphere import (
+    ESTABLISHED_DURATION,
+    evapotranspiration_terms,
+    pressure_at,
+    standard_evapotranspiration,
+    wind_at_two_metres,
+)
 from loamflow.operators.ordered import with_median
 from loamflow.operators.timegrid import add_local_date
 
@@ -41,33 +47,35 @@ def sensor_et0(weather: DataFrame, light: DataFrame) -> DataFrame:
     return evapotranspiration_terms(days, DAY_SECONDS).select("sensor", "site_id", "date", "rs", "et0", "rain")
 
 
-def standard_et0(
-    hourly_weather: DataFrame, radiation: DataFrame, sites: DataFrame, tz: str, min_hours: int = 20
-) -> DataFrame:
-    """Per site and local date with ``min_hours`` of temperatures, ET0 by the full FAO-56 procedure.
+def described_sites(sites: DataFrame, settings: DataFrame, tz: str) -> DataFrame:
+    """Each site's ``lat``, ``elevation_m`` and ``wind_height_m`` where credible, and its ``zone``, else ``tz``."""
+    limits = {"lat": (-90, 90), "elevation_m": (-500, 9_000), "wind_height_m": (0.5, 100)}
+    credible = [within(column, *bounds).alias(column) for column, bounds in limits.items()]
+    joined = sites.join(settings, "site_id", "left")
+    return joined.select("site_id", *credible, known_zone("time_zone", tz).alias("zone"))
+
+
+def standard_et0(hourly_weather: DataFrame, radiation: DataFrame, sites: DataFrame, min_hours: int = 20) -> DataFrame:
+    """Per one of the ``described_sites`` and local date with ``min_hours`` of temperatures, ET0 by FAO-56 in full.
 
     ``radiation`` is capped radiation by sensor, with ``site_id``. The site's is the median of the
     sensors that cover ``min_hours``, which a shaded one cannot drag down; ``rs_measured`` says if there was any.
     """
     weather = (
-        add_local_date(hourly_weather.withColumnRenamed("bin_start", "ts"), tz)
-        .groupBy("site_id", "date")
+        add_local_date(hourly_weather.withColumnRenamed("bin_start", "ts").join(sites, "site_id"), F.col("zone"))
+        .groupBy("site_id", "date", "lat", "elevation_m", "wind_height_m")
         .agg(
             F.count("air_temp").alias("n_hours"),
             F.min("air_temp").alias("t_min"),
             F.max("air_temp").alias("t_max"),
             F.avg("vp").alias("ea"),
-            F.avg("wind").alias("u2"),
-            F.avg("pressure").alias("pressure"),
+            wind_at_two_metres(F.avg("wind"), F.col("wind_height_m")).alias("u2"),
+            F.coalesce(F.avg("pressure"), pressure_at(F.col("elevation_m"))).alias("pressure"),
         )
         .where(F.col("n_hours") >= min_hours)
     )
     covered = radiation.where(F.col("covered_s") >= min_hours * HOUR_SECONDS)
     sunlight = with_median(covered, F.col("srad"), ["site_id", "date"], "rs").select("site_id", "date", "rs").distinct()
-    days = (
-        weather.join(sunlight, ["site_id", "date"], "left")
-        .join(sites.select("site_id", within("lat", -90, 90).alias("lat")), "site_id")
-        .withColumn("rs_measured", F.col("rs").isNotNull())
-    )
+    days = weather.join(sunlight, ["site_id", "date"], "left").withColumn("rs_measured", F.col("rs").isNotNull())
     columns = ["site_id", "date", "t_min", "t_max", "ea", "u2", "ra", "rs", "rs_measured", "rn", "et0"]
     return standard_evapotranspiration(days).select(columns)

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.functions.missing import nan_to_null, plausible_vwc
 from loamflow.functions.parsing import is_blank_time
+from loamflow.functions.stats import MIN_SPREAD, root_mean_square
 from loamflow.operators.cleaning import identified, null_out_of_range
-from loamflow.operators.reshape import DEPTHS, stack_aggregates
+from loamflow.operators.reshape import DEPTHS, stack, stack_aggregates
 from loamflow.operators.timegrid import add_utc_date, parse_timestamps
 from loamflow.schemas import VWC_MEASURES
 from loamflow.sources.raw_files import is_sensor_file, sensor_of_file
@@ -133,3 +134,33 @@ def shallow_day_values(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per listed sensor and UTC date, ``vwc``, the shallow probe's mean, with the sensor's register entry."""
     days = plausible_means(add_utc_date(readings.where(plausible_vwc("vwc1").isNotNull())), "date")
     return days.select("sensor", "date", F.col("vwc1").alias("vwc")).join(sensors, "sensor")
+
+
+def probe_calibration(readings: DataFrame, samples: DataFrame, min_days: int = 3) -> DataFrame:
+    """Per sensor and depth, how the probe's daily means differ from the soil cores taken beside it on those days.
+
+    ``offset + gain * probe`` is the least-squares estimate of a core. That line and the trend of the probe's error
+    need ``min_days`` sampled days, and the line a probe that varied.
+    """
+    sampled = samples.groupBy("sensor", F.col("sample_date").alias("date"), "depth")
+    cores = sampled.agg(F.avg(plausible_vwc("vwc")).alias("core"))
+    depths = {depth: {"probe": F.col(column)} for depth, column in DEPTHS.items()}
+    probes = stack(plausible_means(add_utc_date(readings), "date"), ["sensor", "date"], "depth", depths)
+    error, enough = F.col("probe") - F.col("core"), F.count("*") >= min_days
+
+    def fitted(coefficient: Column) -> Column:
+        return F.when(enough & (F.stddev_pop("probe") >= MIN_SPREAD), coefficient)
+
+    return (
+        probes.join(cores, ["sensor", "date", "depth"])
+        .where(error.isNotNull())
+        .groupBy("sensor", "depth")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg(error).alias("bias"),
+            root_mean_square(error).alias("rmse"),
+            F.when(enough, 30 * F.regr_slope(error, F.unix_date("date"))).alias("drift_per_30_days"),
+            fitted(F.regr_slope("core", "probe")).alias("gain"),
+            fitted(F.regr_intercept("core", "probe")).alias("offset"),
+        )
+    )

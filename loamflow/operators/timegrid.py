@@ -18,7 +18,7 @@ def parse_timestamps(table: DataFrame, column: str = "time_text") -> DataFrame:
     return table.withColumn("ts", parse_utc_time(column))
 
 
-def add_local_date(readings: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
+def add_local_date(readings: DataFrame, tz: str | Column = LOCAL_ZONE) -> DataFrame:
     """Add ``date``, the calendar date of ``ts`` in the zone ``tz``."""
     return readings.withColumn("date", local_date("ts", tz))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loamflow.functions.clock import LOCAL_ZONE
-from loamflow.operators import audit, downloads, fleet, outages, probes
+from loamflow.operators import audit, downloads, fleet, outages, probes, soil
 from loamflow.plans.deployment import Deployment
 from loamflow.sources.folders import stage
 
@@ -105,6 +105,16 @@ def vwc_spikes(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> Da
     return probes.vwc_spikes(Deployment(spark, data_dir).sensor_readings, threshold=threshold)
 
 
+def probe_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every probe against the soil cores taken beside it, and fit the line that corrects it.
+
+    One row per sensor and depth with a sampled day. ``bias`` is the probe's mean excess in percentage points, and
+    ``drift_per_30_days`` how fast that grows. ``offset + gain * reading`` is the calibrated value.
+    """
+    tables = Deployment(spark, data_dir)
+    return soil.probe_calibration(tables.sensor_readings, tables.soil_samples)
+
+
 def approx_fleet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each day how many sensors reported and how many distinct readings they sent, in either download.
 

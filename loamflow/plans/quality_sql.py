@@ -156,3 +156,18 @@ FROM ({_PROBE_VALUES}) WHERE value > 0 AND value <= 100
 WINDOW around AS (PARTITION BY sensor, depth ORDER BY ts ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
 QUALIFY count(*) OVER around = 7 AND abs(value - local_median) > 5
 """
+
+PROBE_CALIBRATION = f"""
+WITH cores AS (
+    SELECT sensor, sample_date AS date, depth, avg(vwc) AS core FROM soil_samples
+    WHERE isfinite(vwc) AND vwc > 0 AND vwc <= 100 GROUP BY ALL
+), probes AS (
+    SELECT sensor, ts::DATE AS date, depth, avg(vwc) AS probe
+    FROM (SELECT sensor, ts, unnest([1, 2]) AS depth, unnest([vwc1, vwc2]) AS vwc FROM sensor_readings)
+    WHERE vwc > 0 AND vwc <= 100 GROUP BY ALL)
+SELECT sensor, depth, count(*) AS n_days, avg(probe - core) AS bias, sqrt(avg((probe - core) ** 2)) AS rmse,
+    CASE WHEN n_days >= 3 THEN 30 * regr_slope(probe - core, date - DATE '2025-01-01') END AS drift_per_30_days,
+    CASE WHEN n_days >= 3 AND stddev_pop(probe) >= 1e-6 THEN regr_slope(core, probe) END AS gain,
+    avg(core) - gain * avg(probe) AS "offset"
+FROM cores JOIN probes USING (sensor, date, depth) GROUP BY sensor, depth
+"""

@@ -21,15 +21,20 @@ def daily_radiation(readings: str, keys: str = "sensor", order: str = "ts, seq")
     """
 
 
+def capped_radiation(readings: str, date: str = SYDNEY_DATE) -> str:
+    """The radiation of the readings per local date, with no interval above an hour."""
+    return f"""
+    SELECT sensor, {date} AS date,
+        sum(lux / 120 * least(interval_s, 3600) / 1e6) FILTER (isfinite(lux) AND lux >= 0) AS srad,
+        coalesce(sum(least(interval_s, 3600)) FILTER (isfinite(lux) AND lux >= 0), 0) AS covered_s,
+        count(*) FILTER (interval_s > 3600) AS n_capped
+    FROM ({intervals(readings)}) GROUP BY ALL
+    """
+
+
 DAILY_SOLAR_RADIATION = daily_radiation("FROM sensor_readings")
 
-CAPPED_SOLAR_RADIATION = f"""
-SELECT sensor, {SYDNEY_DATE} AS date,
-    sum(lux / 120 * least(interval_s, 3600) / 1e6) FILTER (isfinite(lux) AND lux >= 0) AS srad,
-    coalesce(sum(least(interval_s, 3600)) FILTER (isfinite(lux) AND lux >= 0), 0) AS covered_s,
-    count(*) FILTER (interval_s > 3600) AS n_capped
-FROM ({intervals("FROM sensor_readings")}) GROUP BY ALL
-"""
+CAPPED_SOLAR_RADIATION = capped_radiation("FROM sensor_readings")
 
 FIRST_SENSOR = "SELECT sensor FROM sensor_readings WHERE sensor IS NOT NULL ORDER BY seq LIMIT 1"
 

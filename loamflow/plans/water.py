@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loamflow.functions.clock import LOCAL_ZONE
 from loamflow.operators import evapotranspiration, fleet, gapfill, probes, radiation, storms, timegrid, water
 from loamflow.operators.atmosphere import ESTABLISHED_DURATION
+from loamflow.operators.joins import join_register
 from loamflow.operators.weather import COMBINED_WEATHER, clean_weather
 from loamflow.parallel import run_together
 from loamflow.plans.deployment import Deployment
@@ -56,7 +57,7 @@ def daily_et0(
     elif "site_id" not in light.columns:
         light = fleet.with_site(light, tables.sensors)
     days = stage(evapotranspiration.daily_et0(weather, light, duration))
-    write_table_csv(timegrid.sort_series(days, ["site_id"]), f"{folder}/daily_et0")
+    write_table_csv(days.sortWithinPartitions("site_id", "date"), f"{folder}/daily_et0")
     return days
 
 
@@ -81,12 +82,15 @@ def sensor_et0(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_et0(spark: SparkSession, data_dir: str, tz: str = LOCAL_ZONE) -> DataFrame:
     """Compute each site's evapotranspiration per local day by the full FAO-56 procedure, comparable with published ET0.
 
-    Unlike ``daily_et0`` it uses the temperature range, measured pressure and the long-wave loss.
+    Unlike ``daily_et0`` it uses the temperature range, measured pressure and the long-wave loss. ``site_settings``
+    gives a site's elevation, the height of its anemometers and its time zone, which is otherwise ``tz``.
     """
     tables = Deployment(spark, data_dir)
+    sites = stage(evapotranspiration.described_sites(tables.sites, tables.site_settings, tz))
+    zones = tables.sensors.join(sites, "site_id").select("sensor", "zone")
+    light = radiation.capped_solar_radiation(join_register(tables.sensor_readings, zones, "sensor"), tz=F.col("zone"))
     hourly = clean_weather(tables.station_readings, tables.sites, "1 hour")
-    sunlight = fleet.with_site(radiation.capped_solar_radiation(tables.sensor_readings, tz=tz), tables.sensors)
-    return evapotranspiration.standard_et0(hourly, sunlight, tables.sites, tz)
+    return evapotranspiration.standard_et0(hourly, fleet.with_site(light, tables.sensors), sites)
 
 
 def monthly_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,13 @@
 from loamflow.plans.common_sql import (
     DAY_VALUES,
     LAST_STATION_COPIES,
-    SYDNEY_DATE,
     TIMED_READINGS,
     finite,
     plausible,
     saturation,
 )
 from loamflow.plans.forcing_sql import SENSOR_FORCING, STATION_FORCING
-from loamflow.plans.radiation_sql import CAPPED_SOLAR_RADIATION
+from loamflow.plans.radiation_sql import capped_radiation
 from loamflow.plans.series_sql import GAP_FILL_SENSORS
 from loamflow.plans.weather_sql import (
     CLEAN_DAILY_WEATHER,
@@ -63,17 +62,31 @@ _SENSOR_TERMS = et0_terms(
 
 SENSOR_ET0 = f"SELECT sensor, site_id, date, rs, et0 FROM ({_SENSOR_TERMS})"
 
+_ZONE_DATE = "timezone(zone, timezone('UTC', ts))::DATE"
+
+_ZONED_READINGS = "SELECT r.*, zone FROM sensor_readings r JOIN sensors USING (sensor) JOIN described USING (site_id)"
+
 STANDARD_ET0 = f"""
-WITH hourly AS (
+WITH described AS (
+    SELECT site_id, coalesce(zones.name, 'Australia/Sydney') AS zone,
+        CASE WHEN elevation_m BETWEEN -500 AND 9000 THEN 101.3e0 * (1 - 0.0065e0 * elevation_m / 293) ** 5.26e0
+            ELSE 101.3e0 END AS usual_kpa,
+        CASE WHEN wind_height_m BETWEEN 0.5 AND 100 AND wind_height_m <> 2
+            THEN 4.87e0 / ln(67.8e0 * wind_height_m - 5.42e0) ELSE 1 END AS wind_factor
+    FROM sites LEFT JOIN site_settings USING (site_id)
+    LEFT JOIN (SELECT name FROM pg_timezone_names() WHERE name LIKE '%/%' OR name = 'UTC') zones
+        ON lower(zones.name) = lower(trim(time_zone))
+), hourly AS (
     SELECT *, bin_start AS ts FROM ({with_vapor_terms(merged_stations(clean_grid(LAST_STATION_COPIES, "1 HOUR")))})
 ), weather AS (
-    SELECT site_id, {SYDNEY_DATE} AS date, min(air_temp) AS t_min, max(air_temp) AS t_max, (t_min + t_max) / 2 AS t,
-        coalesce(avg(vp), {saturation("t_min")}) AS ea, coalesce(avg(wind), 2) AS u2,
-        coalesce(avg(pressure), 101.3e0) AS kpa
-    FROM hourly GROUP BY site_id, date HAVING count(air_temp) >= 20
+    SELECT site_id, {_ZONE_DATE} AS date, min(air_temp) AS t_min, max(air_temp) AS t_max, (t_min + t_max) / 2 AS t,
+        coalesce(avg(vp), {saturation("t_min")}) AS ea, coalesce(avg(wind * wind_factor), 2) AS u2,
+        coalesce(avg(pressure), any_value(usual_kpa)) AS kpa
+    FROM hourly JOIN described USING (site_id) GROUP BY site_id, date HAVING count(air_temp) >= 20
 ), sunlight AS (
     SELECT site_id, date, median(srad) AS srad
-    FROM ({CAPPED_SOLAR_RADIATION}) JOIN sensors USING (sensor) WHERE covered_s >= 72000 GROUP BY ALL
+    FROM ({capped_radiation(_ZONED_READINGS, _ZONE_DATE)}) JOIN sensors USING (sensor)
+    WHERE covered_s >= 72000 GROUP BY ALL
 ), sun AS (
     SELECT *, CASE WHEN isfinite(lat) AND abs(lat) <= 90 THEN radians(lat) END AS phi,
         2 * pi() * dayofyear(date) / 365 AS season,

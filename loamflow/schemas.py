@@ -64,6 +64,8 @@ INPUTS: Mapping[str, Schema] = {
         "file_bytes": "binary",
     },
     "field_checks": {"sensor": "string", "check_date": "date", "faulty": "boolean"},
+    "site_settings": {"site_id": "bigint", "elevation_m": "double", "time_zone": "string", "wind_height_m": "double"},
+    "soil_samples": {"sensor": "string", "sample_date": "date", "depth": "int", "vwc": "double"},
 }
 
 # Types that are accepted in place of a declared one.

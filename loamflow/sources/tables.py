@@ -29,6 +29,7 @@ class Tables:
     soil_lines = _table("soil_lines")
     raw_files = _table("raw_files")
     field_checks = _table("field_checks")
+    soil_samples = _table("soil_samples")
 
     def __init__(self, spark: SparkSession, data_dir: str, **paths: str | None):
         if unknown := paths.keys() - INPUTS.keys():
@@ -37,6 +38,13 @@ class Tables:
         self._data_dir = data_dir
         self._paths = paths
 
+    @cached_property
+    def site_settings(self) -> DataFrame:
+        """What is known of some sites beside their position; nothing if the deployment has no such table."""
+        if FileSystem(self.spark, path := self.path("site_settings")).exists(path):
+            return self.read("site_settings")
+        return self.spark.createDataFrame([], ddl(INPUTS["site_settings"])).limit(0)
+
     def path(self, name: str) -> str:
         """Where the table is read from."""
         return self._paths.get(name) or f"{self._data_dir}/{name}.parquet"

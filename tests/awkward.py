@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from itertools import cycle
 from random import Random
 
-from loamflow.schemas import SENSOR_MEASURES
+from loamflow.schemas import INPUTS, SENSOR_MEASURES
 from loamflow.sources.raw_files import SENSOR_FILE_HEADERS, STATION_HEADERS, export_headers
 
 NON_VALUES = [None, None, math.nan, math.inf, -math.inf]
@@ -21,6 +21,14 @@ JUNK_TIMES = [
     "0000-01-01 00:00:00",
 ]
 
+SITE_SETTINGS = [
+    (1, 1800.0, " australia/perth", 10.0),
+    (2, math.nan, "ask the farmer", 0.0),
+    (3, None, "Australia/Adelaide", 2.0),
+    (5, 300.0, None, None),
+    (99, 0.0, "UTC", 3.0),
+]
+
 # Sites that share stations, stand on one spot, straddle the date line, or lack a position or a station.
 SITES = [
     (1, -35.125, 149.02, 10, 11),
@@ -226,6 +234,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {"sensor": row["sensor"] or "WS-gone", "check_date": row["ts"].date(), "faulty": verdict}
         for row, verdict in zip(sensor_rows[::20], cycle([True, False, None]))
     ]
+    cores = [
+        {"sensor": check["sensor"], "sample_date": check["check_date"], "depth": depth, "vwc": vwc}
+        for check, depth, vwc in zip(checks, cycle([1, 2, 1]), cycle([21.5, 18, 30, 12, 0, -9999, None, math.nan]))
+    ]
     return {
         "sites": [dict(zip(site_columns, site, strict=True)) for site in SITES],
         "stations": [{"station_id": station, "has_rain_gauge": station != 11} for station in (10, 11, 12, 14)],
@@ -234,6 +246,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "soil_lines": _soil_lines(random, sensor_rows),
         "raw_files": _raw_files(random, station_rows, sensor_rows),
         "field_checks": checks,
+        "site_settings": [dict(zip(INPUTS["site_settings"], site, strict=True)) for site in SITE_SETTINGS],
+        "soil_samples": cores,
         "station_readings": _as_delivered(random, station_rows),
         "sensor_readings": _as_delivered(random, sensor_rows),
     }

@@ -303,3 +303,13 @@ def test_drift_correction_keeps_every_probe_day(spark, any_dir):
     assert (result["depth"] == 1).sum() == run_sql(DAY_VALUES, any_dir).num_rows
     shallow = result[result["depth"] == 1].merge(run_sql(DAY_VALUES, any_dir).to_pandas(), on=["sensor", "date"])
     np.testing.assert_allclose(shallow["corrected"] + shallow["drift"] + shallow["shift"], shallow["vwc_y"])
+
+
+def test_drift_correction_brings_probes_nearer_to_their_soil_cores(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    cores = "SELECT sensor, depth, sample_date AS date, vwc AS core FROM soil_samples WHERE vwc > 0 AND vwc <= 100"
+    days = frame(models.probe_drift_correction(spark, data_dir)).merge(run_sql(cores, data_dir).to_pandas())
+    changed = days[days["corrected"] != days["vwc"]]
+    before, after = ((changed[column] - changed["core"]).abs().mean() for column in ("vwc", "corrected"))
+    assert len(changed) > 20
+    assert after < 0.5 * before

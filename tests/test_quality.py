@@ -8,7 +8,7 @@ import pytest
 
 from loamflow.operators import audit, outages, probes, storms, water
 from loamflow.plans import plots, quality
-from tests.support import assert_rows, at, day, records, run_sql, table
+from tests.support import assert_rows, at, day, records, run_sql, table, write_tables
 
 
 def series(spark, values, hours_apart, start="03-01 20:00"):
@@ -58,6 +58,16 @@ def test_the_deficit_carries_across_months_as_in_a_plain_loop(spark):
     assert {0, 60} < set(deficits[1:])
 
 
+def test_a_probe_is_calibrated_against_its_cores(spark, tmp_path):
+    days = ["03-01", "03-16", "03-31"]
+    readings = [{"sensor": "WS-a", "ts": at(text), "vwc1": vwc, "vwc2": 30} for text, vwc in zip(days, [10, 20, 30])]
+    cores = [("WS-a", day(text), depth, vwc) for depth in (1, 2) for text, vwc in zip(days, [10, 15, 20])]
+    cores += [("WS-a", day("03-01"), 1, -9999), ("WS-a", day("03-02"), 1, 50)]
+    samples = records("sensor sample_date depth vwc", *cores)
+    fits = quality.probe_calibration(spark, write_tables(tmp_path, sensor_readings=readings, soil_samples=samples))
+    assert_rows(fits.drop("sensor", "rmse"), [(1, 3, 5, 10, 0.5, 5), (2, 3, 15, -10, None, None)])
+
+
 def test_zero_moisture_can_count_as_observed(spark):
     readings = series(spark, [0, 5, None], hours_apart=1)
     for zero_is_missing, observed in [(True, 1), (False, 2)]:

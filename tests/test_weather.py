@@ -1,9 +1,11 @@
 """Two stations merged, neighbours borrowed from, and evapotranspiration."""
 
+from datetime import timedelta
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loamflow.operators import atmosphere, neighbours
 from loamflow.operators.weather import gap_fill_weather
@@ -191,3 +193,16 @@ def test_evapotranspiration_runs_from_the_tables_that_the_gap_fills_wrote(spark,
     days = water.daily_et0(spark, register_only, str(tmp_path), **inputs)
     assert_same_rows(days, run_sql(DAILY_ET0, awkward_dir))
     assert len(csv_rows(tmp_path / "daily_et0")) == days.count()
+
+
+def test_the_standard_procedure_follows_each_sites_settings(spark, tmp_path):
+    # A whole day in Perth, of which the default zone sees 21 hours and UTC too few.
+    hours = [at("03-01 16:00") + timedelta(hours=hour) for hour in range(24)]
+    readings = [{"station_id": 7, "ts": ts, "temp_secondary": 10 + n, "wind": 3.2} for n, ts in enumerate(hours)]
+    sites = [{"site_id": site, "lat": -32.0, "preferred_station": 7} for site in (1, 2, 3)]
+    settings = records("site_id time_zone wind_height_m", (1, "australia/perth", 10), (2, "UTC", 2))
+    data_dir = write_tables(tmp_path, sites=sites, site_settings=settings, station_readings=readings)
+    days = water.standard_et0(spark, data_dir)
+    # The guidelines' examples: 3.2 m/s at 10 m are 2.4 at 2 m, and the pressure at 1800 m is 81.8 kPa.
+    assert_rows(days.select("site_id", "t_max", F.round("u2", 1).alias("u2")), [(1, 33, 2.4), (3, 30, 3.2)])
+    assert spark.range(1).select(atmosphere.pressure_at(F.lit(1800))).first()[0] == pytest.approx(81.8, abs=0.05)
