@@ -42,11 +42,12 @@ def url_verdicts(spark: SparkSession, data_dir: str, max_bad_rate: float = 0.5)
 def quality_verdicts(spark: SparkSession, data_dir: str, reach: float = 3.0) -> DataFrame:
     """Keep or reject every document, by limits that adapt to its language and source.
 
-    A row has the document's counts and the signals in which it is an outlier.
+    A row has the document's counts, the signals in which it is an outlier, and the limits that it was held to.
     """
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"), reach=reach)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
+    outliers, limits = F.array_join("outliers", ",").alias("outliers"), judged.colRegex("`(min|max)_.*`")
+    return judged.select("doc_id", *counts, "base_failed", "kept", outliers, limits)
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,10 +161,16 @@ def _with_quartiles(measured: DataFrame, sketches: DataFrame, groups: Sequence[s
     return measured
 
 
-def _beyond_fence(signal: Signal, reach: float) -> Column:
+def _fences(signal: Signal, reach: float) -> dict[str, Column]:
     lower, upper = (F.col("usual")[signal.name][end] for end in (0, 1))
     margin = reach * F.greatest(upper - lower, F.lit(signal.least_spread))
-    return (signal.value() > upper + margin) | (F.lit(signal.two_sided) & (signal.value() < lower - margin))
+    low, high = {f"min_{signal.name}": lower - margin}, {f"max_{signal.name}": upper + margin}
+    return low | high if signal.two_sided else high
+
+
+def _beyond_fence(signal: Signal) -> Column:
+    above = signal.value() > F.col(f"max_{signal.name}")
+    return above | (signal.value() < F.col(f"min_{signal.name}")) if signal.two_sided else above
 
 
 def judge_quality(
@@ -174,12 +180,13 @@ def judge_quality(
     reach: float = 3.0,
     min_docs: int = 50,
 ) -> DataFrame:
-    """A row per input row: ``doc_id``, ``key``, the groups, ``COUNTS``, ``base_failed``, ``outliers`` and ``kept``.
+    """Per input row ``doc_id``, ``key``, the groups, ``COUNTS``, fences, ``base_failed``, ``outliers`` and ``kept``.
 
     Words are runs between ASCII white space. A document fails the base rules with under ``MIN_WORDS`` words, or
-    over ``MAX_REPEAT_PERCENT`` of them in windows that it has twice. ``outliers`` lists the signals that lie more
-    than ``reach`` times the gap between its group's quartiles beyond them. It is kept if neither holds. A group of
-    under ``min_docs`` documents is judged by the merged sketch of the next coarser one: its language, then the corpus.
+    over ``MAX_REPEAT_PERCENT`` of them in windows that it has twice. The fences, ``max_<signal>`` and for some
+    ``min_<signal>``, lie beyond its group's quartiles by ``reach`` times their gap, and ``outliers`` lists the signals
+    that cross one. It is kept if neither holds. A group of under ``min_docs`` documents is judged by the merged sketch
+    of the next coarser one: its language, then the corpus.
 
     A null or empty text counts 0 throughout and fails. Texts of any length are measured whole. Null is a language
     or source like any other. A value on a fence is kept. Repeated rows each count and get the same verdict, whatever
@@ -189,10 +196,14 @@ def judge_quality(
     compared = _with_quartiles(measured, stage(sketch(measured, groups, signals)), groups, min_docs)
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
-    outliers = F.array_compact(F.array(*[F.when(_beyond_fence(signal, reach), signal.name) for signal in signals]))
-    return compared.select(
-        "key.doc_id", "key", *groups, *COUNTS, base_failed.alias("base_failed"), outliers.alias("outliers")
-    ).withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+    fences = {name: fence for signal in signals for name, fence in _fences(signal, reach).items()}
+    outliers = F.array_compact(F.array(*[F.when(_beyond_fence(signal), signal.name) for signal in signals]))
+    return (
+        compared.withColumns(fences)
+        .select("key.doc_id", "key", *groups, *COUNTS, *fences)
+        .withColumns({"base_failed": base_failed, "outliers": outliers})
+        .withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+    )
 
 
 def filter_quality(docs: DataFrame, groups: Sequence[str] = GROUPS, **options) -> DataFrame:
