@@ -13,6 +13,7 @@ from loamflow.operators.joins import fits_broadcast
 from loamflow.sources.folders import stage
 
 KEY_SHARES = 2000
+_SIEVE_WORDS = 1 << 20
 _PARTITION_SHIFT = 33
 
 
@@ -46,6 +47,23 @@ def drop_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return docs.join(unwanted.hint("broadcast" if fits_broadcast(unwanted) else "merge"), key == F.col(name), "anti")
 
 
+def fetch(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Inner-join wide rows to a staged table with one row per integer ``key``, moving as few of them as possible.
+
+    If that table measures too large to broadcast, a bitmap of fixed size over its keys is broadcast instead, which
+    keeps most unwanted texts out of the shuffle.
+    """
+    if fits_broadcast(wanted):
+        return texts.join(F.broadcast(wanted), key)
+    word, bits = unused_name(texts, "word"), unused_name(texts, "bits")
+    hashed = F.xxhash64(F.col(key).cast("bigint"))
+    place = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    sieve = F.broadcast(wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits)))
+    sifted = texts.join(sieve, (place == F.col(word)) & (F.col(bits).bitwiseAND(bit) != 0)).drop(word, bits)
+    return sifted.join(wanted.hint("shuffle_hash"), key)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``rows`` to a table with one row per key. Null keys match, and the table's columns replace namesakes.
 

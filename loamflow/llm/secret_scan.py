@@ -4,7 +4,7 @@ A text is known by its SHA-256, its blob. The ledger tells which versions of whi
 found. A run scans only the pairs of blob and rule version that the ledger lacks, one copy of each blob, and joins the
 findings back to every row that has it. So copies and unchanged history cost a hash, and a changed rule rescans alone.
 
-Each row of the ledger is complete in itself and only ever appended. A run that stops half-way or beside another
+Every run adds a folder of rows that are each complete in themselves. One that stops half-way or runs beside another
 leaves rows missing or doubled, and neither changes a result. The ledger holds positions, never the secrets.
 """
 
@@ -12,14 +12,14 @@ import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamflow.llm.frames import lookup
+from loamflow.llm.frames import fetch, lookup
 from loamflow.llm.texts import map_slices, whole_text
-from loamflow.operators.joins import fits_broadcast
 from loamflow.sources.folders import FileSystem, stage, staged
 
 _FINDINGS = "findings array<struct<rule_version: string, start: bigint, end: bigint>>"
@@ -64,7 +64,7 @@ RULES = (
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger as it is now; empty before the first run."""
     if FileSystem(spark, path).exists(path):
-        return spark.read.schema(LEDGER_LAYOUT).parquet(path)
+        return spark.read.schema(LEDGER_LAYOUT).parquet(path, recursiveFileLookup=True)
     return spark.createDataFrame([], LEDGER_LAYOUT).limit(0)
 
 
@@ -129,8 +129,7 @@ def scan_secrets(
         if not unseen.isEmpty():
             # Should two copies share this short name, a blob is merely scanned once more than it needs to be.
             named = texts.withColumn("copy", F.xxhash64("blob", F.xxhash64("place")))
-            chosen = named.join(unseen.hint("broadcast" if fits_broadcast(unseen) else "shuffle_hash"), "copy")
-            _scan(chosen, rules).write.mode("append").parquet(ledger)
+            _scan(fetch(named, unseen, "copy"), rules).write.parquet(f"{ledger}/run-{uuid4().hex}")
 
     found = lookup(addressed, stage(_spans_by_blob(read_ledger(spark, ledger), rules)), ["blob"], "place")
     return found.select("place.*", F.lower(F.hex("blob")).alias("blob"), F.coalesce("spans", F.array()).alias("spans"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from loamflow.llm.frames import lookup, numbered, small_table, uniform
+from loamflow.llm.frames import fetch, lookup, numbered, small_table, uniform
 from tests.llm.corpus import in_any_order
 from tests.support import configured
 
@@ -25,6 +25,12 @@ def test_lookup_deals_a_key_with_half_the_rows_over_all_tasks(spark, nothing_fit
     assert max(sizes) < 1.3 * min(sizes)
 
 
+def test_fetch_loses_no_wanted_row_to_its_bitmap(spark, either_plan):
+    texts = spark.range(-5000, 5000).select("id", F.lit("kept").alias("word"))
+    wanted = spark.range(-6000, 6000, 7).select(F.col("id").cast("int"), F.lit(1).alias("due"))
+    assert in_any_order(fetch(texts, wanted, "id")) == in_any_order((n, "kept", 1) for n in range(-4999, 5000, 7))
+
+
 def test_numbering_runs_across_partitions(spark):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         rows = numbered(spark.range(1000), F.desc("id"), "place").collect()
