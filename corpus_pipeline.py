@@ -7,6 +7,7 @@ rows is stated by the operator that it calls.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loamflow.cli import main
 from loamflow.llm import decontamination, jobs, mixing, quality, simhash
 from loamflow.llm.texts import word_count
 from loamflow.sources.folders import stage
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for _, prepare in preparations:
         docs = stage(prepare(spark, docs, sf_dir))
     return stage(finish(spark, docs, sf_dir, output) if output else finish(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    main(offered={"run": run})
