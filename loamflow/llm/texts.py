@@ -49,6 +49,8 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, column):
             yield pa.record_batch([*piece.select(kept.names).columns, *compute(piece)], schema=arrow_schema)
+        # The worker outlives the task, and would hold on to what it has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

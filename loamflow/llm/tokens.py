@@ -13,14 +13,13 @@ A token folder holds two Parquet tables, so Spark's commit protocol guards it ag
 
 import math
 import os
-import re
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
-from itertools import batched, pairwise
+from collections.abc import Callable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,74 +36,79 @@ TOKENS_PER_FILE = 128_000_000
 MAX_FILES = 1 << 18
 _ID = np.dtype("<u4")
 _SAMPLE_PER_FILE = 16
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 28 << 20
 _PIECES_PER_CALL = 256
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:;=?]*)")
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:;=?]*)$"
 
-Pieces = Callable[[str], tuple[str, ...]]
+# Cuts each of an array of words into as many pieces, which may be empty.
+Pieces = Callable[[pa.Array], list[pa.Array]]
 
 
-def whole_word(word: str) -> tuple[str, ...]:
-    """The pieces of a word for any tokenizer that drops white space and never looks across it."""
-    return (word,)
+def whole_words(words: pa.Array) -> list[pa.Array]:
+    """The pieces for any tokenizer that drops white space and never looks across it."""
+    return [words]
 
 
-def lower_case_pieces(word: str) -> tuple[str, ...]:
-    """The pieces of a word for such a tokenizer that also lower-cases, and parts letters from punctuation."""
-    plain = _PLAIN_WORD.fullmatch(word)
-    return (plain[1].lower(), plain[2]) if plain else (word,)
+def lower_case_pieces(words: pa.Array) -> list[pa.Array]:
+    """The pieces for such a tokenizer that also lower-cases, and parts letters from the punctuation after them."""
+    letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    return [pc.coalesce(pc.utf8_lower(letters), words), marks.fill_null("")]
 
 
 class _Encoder:
     """Encodes the slices of one task.
 
-    A worker keeps its copy of a broadcast from task to task, so the words that it has met are remembered there.
+    A worker keeps its copy of a broadcast from task to task, so its tokenizer and known pieces stay there.
     """
 
     def __init__(self, shared: Broadcast, end_id: int, pieces: Pieces | None):
         self._shared, self._pieces = shared, pieces
         self._end = np.array([end_id], _ID).tobytes()
 
-    @cached_property
+    @property
     def _tokenizer(self) -> Tokenizer:
-        # Spark gives a task one core, so the library must not start a thread per core of the machine.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self._shared.value["definition"])
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _encode_each(self, pieces: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        for some in batched(pieces, _PIECES_PER_CALL):
+        shared = self._shared.value
+        if "tokenizer" not in shared:
+            # Spark gives a task one core, so the library must not start a thread per core of the machine.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
+            shared["tokenizer"].no_truncation()
+            shared["tokenizer"].no_padding()
+        return shared["tokenizer"]
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        ids, lengths = [], []
+        for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, _ID).tobytes()
-            cuts = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * _ID.itemsize).tolist()
-            yield from zip(some, [ids[start:end] for start, end in pairwise(cuts)], strict=True)
-
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        known = self._shared.value["known"]
-        while len(known) > _REMEMBERED_WORDS:
-            # The words met last are mostly the rare ones.
-            known.popitem()
-        ids = list(map(known.get, words))
-        new = {place: self._pieces(words[place]) for place, found in enumerate(ids) if found is None}
-        known.update(self._encode_each({piece for pieces in new.values() for piece in pieces if piece not in known}))
-        for place, pieces in new.items():
-            ids[place] = known[words[place]] = b"".join(map(known.__getitem__, pieces))
-        return ids
+            ids += encoding.ids
+            lengths += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
+        return cut_bytes(np.array(ids, _ID), starts_of(lengths) * _ID.itemsize)
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. Those met first, which are mostly the frequent ones, are remembered."""
+        shared = self._shared.value
+        known = shared["known"]
+        place = pc.index_in(known["piece"], pieces)
+        met = place.drop_null().to_numpy()
+        unmet = np.flatnonzero(np.bincount(met, minlength=len(pieces)) == 0)
+        new = pa.record_batch({"piece": pieces.take(unmet), "ids": self._encode_each(pieces.take(unmet))})
+        if known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            shared["known"] = pa.concat_batches([known, new])
+        return pa.concat_arrays([known["ids"].filter(place.is_valid()), new["ids"]]).take(np.argsort(np.r_[met, unmet]))
 
     def __call__(self, batch: pa.RecordBatch) -> list[pa.Array]:
         if not self._pieces:
             encodings = self._tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
             return [pa.array([np.array(encoding.ids, _ID).tobytes() + self._end for encoding in encodings])]
         owner, word, vocabulary = split_words(batch["text"])
-        spellings = [*self._ids_of_words(vocabulary.to_numpy(zero_copy_only=False).tolist()), self._end]
-        cuts = starts_of(np.fromiter(map(len, spellings), np.int64, len(spellings))) // _ID.itemsize
-        ids_of = pa.LargeListArray.from_arrays(cuts, np.frombuffer(b"".join(spellings), _ID))
+        pieces = self._pieces(vocabulary)
+        distinct = pa.concat_arrays(pieces).dictionary_encode()
+        ids = self._ids_of(distinct.dictionary).take(distinct.indices)
+        parts = [ids.slice(number * len(vocabulary), len(vocabulary)) for number in range(len(pieces))]
+        ids_of = pa.concat_arrays([pc.binary_join_element_wise(*parts, b""), pa.array([self._end])])
         n_words = np.bincount(owner, minlength=len(batch))
         spelled = ids_of.take(np.insert(word, np.cumsum(n_words), len(vocabulary)))
-        offsets = spelled.offsets.to_numpy()[starts_of(n_words + 1)] * _ID.itemsize
-        return [cut_bytes(spelled.values.to_numpy(), offsets)]
+        return [pc.binary_join(pa.LargeListArray.from_arrays(starts_of(n_words + 1), spelled), b"")]
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, pieces: Pieces | None = None) -> DataFrame:
@@ -118,7 +122,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, pieces: Pieces |
     table gives no rows. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "known": {}})
+    known = pa.record_batch({"piece": [""], "ids": [b""]})
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "known": known})
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
     return map_slices(texts, "text", _Encoder(shared, end_id, pieces), "ids binary")
 
@@ -212,7 +217,8 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode a token folder into ``doc_id``, ``start``, ``n_tokens`` and ``ids``."""
     lengths = spark.read.parquet(f"{path}/code").toArrow()
-    code = Code(lengths["id"].to_numpy(), lengths["bits"].to_numpy(), max(lengths["block_tokens"].to_pylist(), default=1))
+    block_tokens = max(lengths["block_tokens"].to_pylist(), default=BLOCK_TOKENS)
+    code = Code(lengths["id"].to_numpy(), lengths["bits"].to_numpy(), block_tokens)
 
     def decode(piece: pa.RecordBatch) -> list[pa.Array]:
         n_tokens = piece["n_tokens"].to_numpy()

@@ -71,9 +71,13 @@ def test_a_cut_payload_is_noticed():
 
 
 @settings(deadline=None, max_examples=2000)
-@given(st.text("aSlLtÉßÿ×Þ'.,!?<|>7\u0301Σİ", max_size=8) | st.text(st.characters(min_codepoint=33, max_codepoint=255)))
+@given(
+    st.text("aSlLtJI\u030c\u0307Éßÿ×Þ'.,!?<|>7\u0301Σİ", max_size=8)
+    | st.text(st.characters(min_codepoint=33, max_codepoint=255))
+)
 def test_a_word_has_the_ids_of_its_pieces(word):
-    in_pieces = b"".join(brute_force.token_bytes(piece)[:-4] for piece in tokens.lower_case_pieces(word))
+    pieces = [piece[0].as_py() for piece in tokens.lower_case_pieces(pa.array([word]))]
+    in_pieces = b"".join(brute_force.token_bytes(piece)[:-4] for piece in pieces)
     assert in_pieces == brute_force.token_bytes(word)[:-4]
 
 
@@ -81,13 +85,13 @@ def test_a_word_has_the_ids_of_its_pieces(word):
     ("name", "pieces"),
     [
         ("word_bpe_49k.json", tokens.lower_case_pieces),
-        ("word_bpe_49k.json", tokens.whole_word),
+        ("word_bpe_49k.json", tokens.whole_words),
         ("byte_bpe_50k.json", None),
     ],
 )
 def test_files_give_back_every_row_in_order(spark, tmp_path, name, pieces):
     rows = [(n * 37 % 101, prose(n, 5 * n)) for n in range(101)] + odd_rows()
-    rows += [(500, "It's<|endoftext|>2024: don't  \u0301mark ΑΣ Σ. ﬁn")]
+    rows += [(500, "It's<|endoftext|>2024: <|ENDOFTEXT|> J\u030c don't  \u0301mark ΑΣ Σ. ﬁn")]
     docs = with_clashing_columns(documents(spark, rows))
     encoded = tokens.tokenize(docs, f"{os.environ['TOKENIZER_DIR']}/{name}", 1, pieces)
     tokens.write_token_files(encoded, str(tmp_path / "tokens"), max_bits=11, block_tokens=32, tokens_per_file=20_000)
