@@ -35,6 +35,7 @@ BLOCK_TOKENS = 256
 TOKENS_PER_FILE = 128_000_000
 MAX_FILES = 1 << 18
 _ID = np.dtype("<u4")
+_SMALLEST_FILE_TOKENS = 250_000
 _SAMPLE_PER_FILE = 16
 _REMEMBERED_BYTES = 28 << 20
 _PIECES_PER_CALL = 256
@@ -147,8 +148,8 @@ def count_ids(tokens: DataFrame) -> DataFrame:
 
 def _file_bounds(tokens: DataFrame, total: int, tokens_per_file: int) -> np.ndarray:
     """Ids at which a new file begins, from a sample of documents that is weighted by their length."""
-    cores = tokens.sparkSession.sparkContext.defaultParallelism
-    files = min(max(math.ceil(total / tokens_per_file), cores), MAX_FILES)
+    tasks = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = min(max(math.ceil(total / tokens_per_file), min(tasks, total // _SMALLEST_FILE_TOKENS), 1), MAX_FILES)
     sample = tokens.where(uniform("doc_id") * total < F.col("n_tokens") * (files * _SAMPLE_PER_FILE))
     ids = np.sort(sample.select("doc_id").dropna().distinct().toArrow()["doc_id"].to_numpy())
     return np.unique(ids[np.arange(1, files) * len(ids) // files]) if len(ids) else ids
