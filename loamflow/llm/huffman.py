@@ -111,8 +111,8 @@ class Code:
             ids[target[: len(at)] + step] = id_of[prefix]
             at += bits_of[prefix]
 
-        padding = np.append(starts[1:], 8 * len(data))[longest_first] - position
-        ends_document = (np.arange(len(owner)) + 1 == begins[owner + 1])[longest_first]
-        if np.any((padding < 0) | (padding > 7 * ends_document)):
+        ends_document = np.arange(len(owner)) + 1 == begins[owner + 1]
+        padding = np.where(ends_document, 8 * offsets[owner + 1], np.roll(starts, -1))[longest_first] - position
+        if np.any((padding < 0) | (padding > 7 * ends_document[longest_first])):
             raise ValueError("damaged token file: a block does not end at the next checkpoint")
         return ids

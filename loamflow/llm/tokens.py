@@ -215,15 +215,46 @@ def write_token_files(
         coded.write.parquet(f"{draft}/documents")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Decode a token folder into ``doc_id``, ``start``, ``n_tokens`` and ``ids``."""
+def _read_code(spark: SparkSession, path: str) -> Code:
     lengths = spark.read.parquet(f"{path}/code").toArrow()
     block_tokens = max(lengths["block_tokens"].to_pylist(), default=BLOCK_TOKENS)
-    code = Code(lengths["id"].to_numpy(), lengths["bits"].to_numpy(), block_tokens)
+    return Code(lengths["id"].to_numpy(), lengths["bits"].to_numpy(), block_tokens)
+
 
+def _decoded(documents: DataFrame, code: Code) -> DataFrame:
     def decode(piece: pa.RecordBatch) -> list[pa.Array]:
         n_tokens = piece["n_tokens"].to_numpy()
         ids = code.decode(piece["checkpoints"], piece["payload"], n_tokens)
         return [cut_bytes(ids, starts_of(n_tokens) * _ID.itemsize)]
 
-    return map_slices(spark.read.parquet(f"{path}/documents"), "payload", decode, "ids binary", drop=["checkpoints"])
+    return map_slices(documents, "payload", decode, "ids binary", drop=["checkpoints"])
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Decode a token folder into ``doc_id``, ``start``, ``n_tokens`` and ``ids``."""
+    return _decoded(spark.read.parquet(f"{path}/documents"), _read_code(spark, path))
+
+
+def read_token_range(spark: SparkSession, path: str, first: int, end: int) -> DataFrame:
+    """Like ``read_token_files`` for the corpus's tokens from ``first`` up to ``end``, as a resumed training run needs.
+
+    Documents are cut to the range. Of one that begins or ends outside it, only the blocks that reach in are decoded.
+    """
+    code = _read_code(spark, path)
+    size, start, n_tokens = code.block_tokens, F.col("start"), F.col("n_tokens")
+    low, high = F.greatest(first - start, F.lit(0)), F.least(end - start, n_tokens)
+    block, beyond, skipped = F.col("block"), F.col("beyond"), F.col("skipped")
+    needed = F.coalesce(F.shiftright(F.get("checkpoints", beyond) + 7, 3), F.length("payload"))
+    blocks = (
+        spark.read.parquet(f"{path}/documents")
+        .where((start < end) & (low < high))
+        .withColumns({"block": F.floor(low / size).cast("int"), "beyond": F.ceil(high / size).cast("int")})
+        .withColumn("skipped", F.shiftright(F.get("checkpoints", block), 3))
+        .withColumn("payload", F.substring("payload", skipped + 1, needed - skipped))
+        .withColumn("checkpoints", F.slice("checkpoints", block + 1, beyond - block))
+        .withColumn("checkpoints", F.transform("checkpoints", lambda bit: bit - 8 * skipped))
+        .withColumns({"start": start + block * size, "n_tokens": F.least(beyond * size, n_tokens) - block * size})
+        .drop(block, beyond, skipped)
+    )
+    ids = F.substring("ids", low * _ID.itemsize + 1, (high - low) * _ID.itemsize)
+    return _decoded(blocks, code).withColumns({"start": start + low, "n_tokens": high - low, "ids": ids})

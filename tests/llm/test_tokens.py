@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loamflow.llm import jobs, tokens
+from loamflow.llm.frames import small_table
 from loamflow.llm.huffman import Code, code_lengths
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, read_rows, with_clashing_columns
@@ -107,6 +108,17 @@ def test_files_give_back_every_row_in_order(spark, tmp_path, name, pieces):
     assert len(files) > 3
 
 
+def test_any_range_is_decoded_from_its_checkpoints(spark, tmp_path):
+    ids = np.random.default_rng(11).zipf(1.3, 1000).clip(max=2**20).astype("<u4")
+    rows = [(doc_id, part.tobytes()) for doc_id, part in enumerate(np.split(ids, [160, 160, 161, 900]))]
+    table = small_table(spark, [*rows, (9, None)], "doc_id bigint, ids binary")
+    tokens.write_token_files(table, str(tmp_path / "tokens"), block_tokens=16)
+    for first, end in [(0, 2000), (37, 38), (150, 905), (32, 64), (500, 500)]:
+        found = tokens.read_token_range(spark, str(tmp_path / "tokens"), first, end).orderBy("start").collect()
+        assert b"".join(row.ids for row in found) == ids[first:end].tobytes()
+        assert all(row.ids == ids[row.start : row.start + row.n_tokens].tobytes() for row in found)
+
+
 def test_the_job_indexes_the_ids_of_whole_texts(spark, sample_dir, tmp_path):
     expected = brute_force.token_index(read_rows(sample_dir, "documents"))
     assert in_any_order(jobs.token_index(spark, sample_dir, str(tmp_path))) == in_any_order(expected)
