@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.llm.frames import drop_rows, lookup, row_key
@@ -132,16 +132,24 @@ def merge_sketches(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def quartiles(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group ``n_docs`` and ``quartiles``, a map from signal to its lower and upper one within ``SKETCH_ERROR``."""
-    one = Window.partitionBy(*groups, "signal")
-    ranked = sketches.withColumn("share", F.sum("n").over(one.orderBy("bucket")) / F.sum("n").over(one))
 
     def quantile(share: float) -> Column:
-        return 2 * F.pow(F.lit(_GROWTH), F.min(F.when(F.col("share") >= share, F.col("bucket")))) / (_GROWTH + 1)
+        def advance(reached: Column, entry: Column) -> Column:
+            further = entry.withField("n", reached["n"] + entry["n"])
+            return F.when(reached["n"] >= share * F.col("n_docs"), reached).otherwise(further)
 
-    both = F.array(quantile(0.25), quantile(0.75))
-    pairs = ranked.groupBy(*groups, "signal").agg(F.sum("n").alias("n"), both.alias("both"))
-    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", "both")))
-    return pairs.groupBy(*groups).agg(F.max("n").alias("n_docs"), by_signal.alias("quartiles"))
+        reached = F.aggregate(F.slice("entries", 2, F.size("entries")), F.get("entries", 0), advance)
+        return 2 * F.pow(F.lit(_GROWTH), reached["bucket"]) / (_GROWTH + 1)
+
+    entries = F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("entries")
+    by_signal = F.collect_list(F.struct("signal", F.array(quantile(0.25), quantile(0.75))))
+    return (
+        sketches.groupBy(*groups, "signal")
+        .agg(entries, F.sum("n").alias("n_docs"))
+        .groupBy(*groups)
+        .agg(F.map_from_entries(by_signal).alias("quartiles"), F.max("n_docs").alias("n_docs"))
+        .select(*groups, "n_docs", "quartiles")
+    )
 
 
 def _with_quartiles(measured: DataFrame, sketches: DataFrame, groups: Sequence[str], min_docs: int) -> DataFrame:
