@@ -161,7 +161,7 @@ def judge_urls(
     ruling = unused_name(pages, "ruling")
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
     return (
-        lookup(located, hosts, ["host"], "url")
+        lookup(located, hosts, ["host"], "page_id" if "page_id" in pages.columns else "url")
         .withColumn(ruling, _ruling(rules))
         .withColumns({"rule": F.col(ruling)["rule"], "verdict": F.coalesce(F.col(ruling)["verdict"], by_reputation)})
         .drop(ruling)
