@@ -16,9 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamflow.llm.frames import row_key, small_table, uniform
+from loamflow.llm.frames import fetch, row_key, small_table, uniform
 from loamflow.llm.texts import whole_text
-from loamflow.operators.joins import fits_broadcast
 from loamflow.sources.folders import publishing, stage, staged
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -32,17 +31,21 @@ class Training:
     It knows the ``max_terms`` terms that say most about the label, among those whose likelihood-ratio statistic is at
     least ``min_evidence``. It is fitted on at most ``max_rows`` labelled rows, drawn by hash, and on fewer if they
     would hold more than about ``max_entries`` occurrences of those terms.
+
+    The weights are fitted alone for ``weight_steps``, so that the vectors, in ``vector_steps`` more, learn only what
+    weights cannot. Each step hides a ``dropout`` share of the occurrences, so that no term relies on another.
     """
 
     rank: int = 8
     max_terms: int = 50_000
     min_evidence: float = 10.0
     max_rows: int = 200_000
-    max_entries: int = 2_000_000
-    steps: int = 200
-    learning_rate: float = 0.1
-    weight_penalty: float = 0.05
-    vector_penalty: float = 1.0
+    max_entries: int = 1_500_000
+    weight_steps: int = 300
+    vector_steps: int = 50
+    learning_rate: float = 0.2
+    dropout: float = 0.25
+    sparsity: float = 0.1
     seed: int = 0
 
 
@@ -103,31 +106,51 @@ def _telling_terms(examples: DataFrame, n_rows: int, n_toxic: int, training: Tra
     return telling.orderBy(F.desc("evidence"), "term").limit(training.max_terms).select("term", "n").toArrow()
 
 
+def _gradients(model: FactorizationMachine, row: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> list[np.ndarray]:
+    """Of the logistic loss with a slight pull towards 0, by the bias, the weights and the vectors."""
+    probability, sums = model.predict(row, term, len(toxic))
+    error = (probability - toxic)[row]
+    alone = np.bincount(term, error, len(model.terms))
+    together = np.array([np.bincount(term, error * total[row], len(model.terms)) for total in sums])
+    return [
+        (probability - toxic).sum(keepdims=True),
+        alone + 0.01 * model.weights,
+        together.reshape(model.vectors.shape) + (1 - alone) * model.vectors,
+    ]
+
+
+def _strengths(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
+    """From near 0 to 1, how far each term alone moves the odds of the label."""
+    share, n, n_toxic = toxic.mean(), np.bincount(term, minlength=n_terms), np.bincount(term, toxic[row], n_terms)
+    lift = np.log((n_toxic / share + 4) / ((n - n_toxic) / (1 - share) + 4))
+    return np.clip(np.abs(lift) / 4, 0.02, 1)
+
+
 def _fit(terms: np.ndarray, sample: pa.Table, training: Training) -> FactorizationMachine:
-    """Minimise the penalised logistic loss with Adam (Kingma and Ba, 2015)."""
-    toxic = sample["toxic"].to_numpy().astype(float)
+    """Descend with Adam (Kingma and Ba, 2015), and after each step shrink towards 0, weak terms the most."""
+    toxic, random = sample["toxic"].to_numpy().astype(float), np.random.default_rng(training.seed)
     prior = np.log([(toxic.sum() + 1) / (len(toxic) - toxic.sum() + 2)])
-    vectors = np.random.default_rng(training.seed).normal(0, 0.05, (training.rank, len(terms)))
-    model = FactorizationMachine(prior, terms, np.zeros(len(terms)), vectors)
+    model = FactorizationMachine(prior, terms, np.zeros(len(terms)), np.zeros((0, len(terms))))
     row, term = model.entries(sample["terms"].combine_chunks())
-    parameters = model.bias, model.weights, model.vectors
-    moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
-
-    for step in range(1, training.steps + 1) if len(term) else ():
-        probability, sums = model.predict(row, term, len(toxic))
-        error = (probability - toxic)[row]
-        by_term = np.bincount(term, error, len(terms))
-        together = np.array([np.bincount(term, error * total[row], len(terms)) for total in sums])
-        gradients = (
-            (probability - toxic).sum(keepdims=True),
-            by_term + training.weight_penalty * model.weights,
-            together.reshape(vectors.shape) + (training.vector_penalty - by_term) * model.vectors,
-        )
-        for parameter, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.05 * (gradient**2 - square)
-            rate = training.learning_rate * min(1, 4 * (1 - step / (training.steps + 1)))
-            parameter -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
+    if not len(term) or toxic.min() == toxic.max():
+        return model
+
+    strength = _strengths(row, term, toxic, len(terms))
+    paces, penalties = (1, strength, 0.3), (0, training.sparsity / strength, training.sparsity)
+    for rank, steps in ((0, training.weight_steps), (training.rank, training.vector_steps)):
+        model.vectors = random.normal(0, 0.02, (rank, len(terms)))
+        parameters = model.bias, model.weights, model.vectors
+        moments = [np.zeros((2, *values.shape)) for values in parameters]
+        for step in range(1, steps + 1):
+            shown = random.random(len(row)) >= training.dropout
+            gradients = _gradients(model, row[shown], term[shown], toxic)
+            cooled = training.learning_rate * min(1, 4 * (1 - step / (steps + 1)))
+            for values, slope, (mean, square), pace, penalty in zip(parameters, gradients, moments, paces, penalties):
+                mean += 0.1 * (slope - mean)
+                square += 0.05 * (slope**2 - square)
+                rate = pace * cooled / (np.sqrt(square / (1 - 0.95**step)) + penalty + 1e-8)
+                values -= rate * mean / (1 - 0.9**step)
+                values -= np.clip(values, -rate * penalty, rate * penalty)
     return model
 
 
@@ -139,8 +162,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     smoothed share of toxic rows, which for no rows is a third. Other columns are ignored.
     """
     votes = labels.groupBy("doc_id").agg((F.avg(F.col("toxic").cast("double")) >= 0.5).alias("toxic"))
-    votes = stage(votes.dropna())
-    labelled = docs.select("doc_id", "text").join(F.broadcast(votes) if fits_broadcast(votes) else votes, "doc_id")
+    labelled = fetch(docs.select("doc_id", "text"), stage(votes.dropna()), "doc_id")
     examples = labelled.select(uniform(row_key("text")).alias("draw"), "toxic", hashed_terms().alias("terms"))
     with staged(examples) as rows:
         n_rows, n_toxic = rows.agg(F.count("*"), F.count_if("toxic")).first()
@@ -155,8 +177,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
             offsets = np.searchsorted(owner, np.arange(len(term_lists) + 1)).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, term_lists.flatten().filter(known))
 
-        sample = rows.where(F.col("draw") < float(share)).withColumn("terms", known_only("terms")).toArrow()
-    return _fit(terms, sample.sort_by("draw").slice(0, training.max_rows), training)
+        drawn = rows.where(F.col("draw") < float(share)).withColumn("terms", known_only("terms"))
+        sample = drawn.orderBy("draw").limit(training.max_rows).toArrow()
+    return _fit(terms, sample, training)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
