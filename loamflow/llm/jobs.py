@@ -62,7 +62,7 @@ def store_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str
     if not folder:
         raise ValueError(f"give tokenizer_dir, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     path = f"{output_folder(docs.sparkSession, output)}/tokens"
-    encoded = tokens.tokenize(docs, f"{folder}/{TOKENIZER_FILE}", END_ID, tokens.lower_case_pieces)
+    encoded = tokens.tokenize(docs, f"{folder}/{TOKENIZER_FILE}", END_ID, tokens.LOWER_CASE_WORDS)
     tokens.write_token_files(encoded, path)
     stored = tokens.read_token_files(docs.sparkSession, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -16,6 +16,7 @@ import os
 from collections.abc import Callable, Iterator
 from itertools import batched
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,29 +42,35 @@ _REMEMBERED_BYTES = 28 << 20
 _PIECES_PER_CALL = 256
 _PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:;=?]*)$"
 
-# Cuts each of an array of words into as many pieces, which may be empty.
-Pieces = Callable[[pa.Array], list[pa.Array]]
 
+class Shortcut(NamedTuple):
+    """What is known of a tokenizer that drops white space and never looks across it.
 
-def whole_words(words: pa.Array) -> list[pa.Array]:
-    """The pieces for any tokenizer that drops white space and never looks across it."""
-    return [words]
+    ``pieces`` cuts each of an array of words into as many parts, possibly empty, that it encodes independently.
+    Parts that match ``untouched`` pass its normaliser and pre-tokeniser as they are, so they go straight to its model.
+    """
+
+    pieces: Callable[[pa.Array], list[pa.Array]] = lambda words: [words]
+    untouched: str = "^$"
 
 
-def lower_case_pieces(words: pa.Array) -> list[pa.Array]:
-    """The pieces for such a tokenizer that also lower-cases, and parts letters from the punctuation after them."""
+def _letters_and_marks(words: pa.Array) -> list[pa.Array]:
     letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
     return [pc.coalesce(pc.utf8_lower(letters), words), marks.fill_null("")]
 
 
+# For a tokenizer that also lower-cases, and parts runs of letters from the punctuation after them.
+LOWER_CASE_WORDS = Shortcut(_letters_and_marks, "^[a-z]+$")
+
+
 class _Encoder:
     """Encodes the slices of one task.
 
     A worker keeps its copy of a broadcast from task to task, so its tokenizer and known pieces stay there.
     """
 
-    def __init__(self, shared: Broadcast, end_id: int, pieces: Pieces | None):
-        self._shared, self._pieces = shared, pieces
+    def __init__(self, shared: Broadcast, end_id: int, shortcut: Shortcut | None):
+        self._shared, self._shortcut = shared, shortcut
         self._end = np.array([end_id], _ID).tobytes()
 
     @property
@@ -77,7 +84,7 @@ class _Encoder:
             shared["tokenizer"].no_padding()
         return shared["tokenizer"]
 
-    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+    def _by_tokenizer(self, pieces: pa.Array) -> pa.Array:
         ids, lengths = [], []
         for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
@@ -85,6 +92,13 @@ class _Encoder:
             lengths += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
         return cut_bytes(np.array(ids, _ID), starts_of(lengths) * _ID.itemsize)
 
+    def _by_model(self, pieces: pa.Array) -> pa.Array:
+        ids, ends = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, pieces.to_numpy(zero_copy_only=False)):
+            ids += [token.id for token in tokens]
+            ends.append(len(ids))
+        return cut_bytes(np.array(ids, _ID), np.array(ends) * _ID.itemsize)
+
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces. Those met first, which are mostly the frequent ones, are remembered."""
         shared = self._shared.value
@@ -92,17 +106,20 @@ class _Encoder:
         place = pc.index_in(known["piece"], pieces)
         met = place.drop_null().to_numpy()
         unmet = np.flatnonzero(np.bincount(met, minlength=len(pieces)) == 0)
-        new = pa.record_batch({"piece": pieces.take(unmet), "ids": self._encode_each(pieces.take(unmet))})
+        is_plain = np.asarray(pc.match_substring_regex(pieces.take(unmet), self._shortcut.untouched))
+        plain, other = unmet[is_plain], unmet[~is_plain]
+        ids = pa.concat_arrays([self._by_model(pieces.take(plain)), self._by_tokenizer(pieces.take(other))])
+        new = pa.record_batch({"piece": pieces.take(np.r_[plain, other]), "ids": ids})
         if known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
             shared["known"] = pa.concat_batches([known, new])
-        return pa.concat_arrays([known["ids"].filter(place.is_valid()), new["ids"]]).take(np.argsort(np.r_[met, unmet]))
+        return pa.concat_arrays([known["ids"].filter(place.is_valid()), ids]).take(np.argsort(np.r_[met, plain, other]))
 
     def __call__(self, batch: pa.RecordBatch) -> list[pa.Array]:
-        if not self._pieces:
+        if not self._shortcut:
             encodings = self._tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
             return [pa.array([np.array(encoding.ids, _ID).tobytes() + self._end for encoding in encodings])]
         owner, word, vocabulary = split_words(batch["text"])
-        pieces = self._pieces(vocabulary)
+        pieces = self._shortcut.pieces(vocabulary)
         distinct = pa.concat_arrays(pieces).dictionary_encode()
         ids = self._ids_of(distinct.dictionary).take(distinct.indices)
         parts = [ids.slice(number * len(vocabulary), len(vocabulary)) for number in range(len(pieces))]
@@ -112,12 +129,12 @@ class _Encoder:
         return [pc.binary_join(pa.LargeListArray.from_arrays(starts_of(n_words + 1), spelled), b"")]
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, pieces: Pieces | None = None) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, shortcut: Shortcut | None = None) -> DataFrame:
     """A row per input row: ``doc_id`` and the ``ids`` of its whole text, followed by ``end_id``.
 
     ``tokenizer_file`` is a definition for the tokenizers library on the submitting machine; no special tokens are
-    added. ``pieces`` says how a word falls into parts that this tokenizer encodes independently, if it does. A worker
-    then encodes each distinct part once rather than whole texts, which gives the same ids several times faster.
+    added. With a ``shortcut`` that holds for this tokenizer, a worker encodes each distinct piece of a word once
+    rather than whole texts, which gives the same ids several times faster.
 
     A null or empty text is the end id alone, and no text is truncated. Null and repeated ids pass through. An empty
     table gives no rows. Other columns are ignored.
@@ -126,7 +143,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, pieces: Pieces |
     known = pa.record_batch({"piece": [""], "ids": [b""]})
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "known": known})
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
-    return map_slices(texts, "text", _Encoder(shared, end_id, pieces), "ids binary")
+    return map_slices(texts, "text", _Encoder(shared, end_id, shortcut), "ids binary")
 
 
 def _flat_ids(piece: pa.RecordBatch) -> np.ndarray:

@@ -77,24 +77,32 @@ def test_a_cut_payload_is_noticed():
     | st.text(st.characters(min_codepoint=33, max_codepoint=255))
 )
 def test_a_word_has_the_ids_of_its_pieces(word):
-    pieces = [piece[0].as_py() for piece in tokens.lower_case_pieces(pa.array([word]))]
+    pieces = [piece[0].as_py() for piece in tokens.LOWER_CASE_WORDS.pieces(pa.array([word]))]
     in_pieces = b"".join(brute_force.token_bytes(piece)[:-4] for piece in pieces)
     assert in_pieces == brute_force.token_bytes(word)[:-4]
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.from_regex(tokens.LOWER_CASE_WORDS.untouched, fullmatch=True))
+def test_an_untouched_piece_needs_only_the_model(piece):
+    tokenizer = brute_force.tokenizer("word_bpe_49k.json")
+    by_model = [token.id for token in tokenizer.model.tokenize(piece)]
+    assert by_model == tokenizer.encode(piece, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize(
-    ("name", "pieces"),
+    ("name", "shortcut"),
     [
-        ("word_bpe_49k.json", tokens.lower_case_pieces),
-        ("word_bpe_49k.json", tokens.whole_words),
+        ("word_bpe_49k.json", tokens.LOWER_CASE_WORDS),
+        ("word_bpe_49k.json", tokens.Shortcut()),
         ("byte_bpe_50k.json", None),
     ],
 )
-def test_files_give_back_every_row_in_order(spark, tmp_path, name, pieces):
+def test_files_give_back_every_row_in_order(spark, tmp_path, name, shortcut):
     rows = [(n * 37 % 101, prose(n, 5 * n)) for n in range(101)] + odd_rows()
     rows += [(500, "It's<|endoftext|>2024: <|ENDOFTEXT|> J\u030c don't  \u0301mark ΑΣ Σ. ﬁn")]
     docs = with_clashing_columns(documents(spark, rows))
-    encoded = tokens.tokenize(docs, f"{os.environ['TOKENIZER_DIR']}/{name}", 1, pieces)
+    encoded = tokens.tokenize(docs, f"{os.environ['TOKENIZER_DIR']}/{name}", 1, shortcut)
     tokens.write_token_files(encoded, str(tmp_path / "tokens"), max_bits=11, block_tokens=32, tokens_per_file=20_000)
 
     stored = tokens.read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()
