@@ -30,16 +30,21 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into about ``SLICE_BYTES`` of ``column``, which bounds the arrays made from them."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into about ``slice_bytes`` of ``column``, which bounds the arrays made from them."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // slice_bytes
         for start, length in zip(*np.unique(filled, return_index=True, return_counts=True)[1:], strict=True):
             yield batch.slice(start, length)
 
 
 def map_slices(
-    rows: DataFrame, column: str, compute: Callable[[pa.RecordBatch], Sequence], layout: str, drop: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[pa.RecordBatch], Sequence],
+    layout: str,
+    drop: Sequence[str] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace a non-null text or binary ``column`` by the arrays of ``layout`` that ``compute`` makes per slice."""
     kept = rows.drop(column, *drop).schema
@@ -47,7 +52,7 @@ def map_slices(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, column):
+        for piece in slices(batches, column, slice_bytes):
             yield pa.record_batch([*piece.select(kept.names).columns, *compute(piece)], schema=arrow_schema)
         # The worker outlives the task, and would hold on to what it has freed.
         pa.default_memory_pool().release_unused()

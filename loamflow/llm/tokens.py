@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from loamflow.llm.frames import small_table, uniform
 from loamflow.llm.huffman import Code, code_lengths
@@ -38,6 +38,7 @@ MAX_FILES = 1 << 18
 _ID = np.dtype("<u4")
 _SMALLEST_FILE_TOKENS = 250_000
 _SAMPLE_PER_FILE = 16
+_TEXT_SLICE_BYTES = 5 << 20
 _REMEMBERED_BYTES = 28 << 20
 _PIECES_PER_CALL = 256
 _PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:;=?]*)$"
@@ -47,11 +48,12 @@ class Shortcut(NamedTuple):
     """What is known of a tokenizer that drops white space and never looks across it.
 
     ``pieces`` cuts each of an array of words into as many parts, possibly empty, that it encodes independently.
-    Parts that match ``untouched`` pass its normaliser and pre-tokeniser as they are, so they go straight to its model.
+    Those that match ``plain`` need no normalising or splitting, and go straight to its model as ``spell`` writes them.
     """
 
     pieces: Callable[[pa.Array], list[pa.Array]] = lambda words: [words]
-    untouched: str = "^$"
+    plain: str = "^$"
+    spell: Callable[[list[str]], list[str]] = list
 
 
 def _letters_and_marks(words: pa.Array) -> list[pa.Array]:
@@ -59,8 +61,13 @@ def _letters_and_marks(words: pa.Array) -> list[pa.Array]:
     return [pc.coalesce(pc.utf8_lower(letters), words), marks.fill_null("")]
 
 
-# For a tokenizer that also lower-cases, and parts runs of letters from the punctuation after them.
-LOWER_CASE_WORDS = Shortcut(_letters_and_marks, "^[a-z]+$")
+def _in_byte_alphabet(pieces: list[str]) -> list[str]:
+    spell = normalizers.ByteLevel().normalize_str
+    return [piece if piece.isascii() else spell(piece) for piece in pieces]
+
+
+# For a byte-level tokenizer that also lower-cases, and parts runs of letters from the punctuation after them.
+LOWER_CASE_WORDS = Shortcut(_letters_and_marks, "^[a-zß-öø-ÿ]+$", _in_byte_alphabet)
 
 
 class _Encoder:
@@ -93,8 +100,8 @@ class _Encoder:
         return cut_bytes(np.array(ids, _ID), starts_of(lengths) * _ID.itemsize)
 
     def _by_model(self, pieces: pa.Array) -> pa.Array:
-        ids, ends = [], [0]
-        for tokens in map(self._tokenizer.model.tokenize, pieces.to_numpy(zero_copy_only=False)):
+        ids, ends, spelled = [], [0], self._shortcut.spell(pieces.to_numpy(zero_copy_only=False).tolist())
+        for tokens in map(self._tokenizer.model.tokenize, spelled):
             ids += [token.id for token in tokens]
             ends.append(len(ids))
         return cut_bytes(np.array(ids, _ID), np.array(ends) * _ID.itemsize)
@@ -106,7 +113,7 @@ class _Encoder:
         place = pc.index_in(known["piece"], pieces)
         met = place.drop_null().to_numpy()
         unmet = np.flatnonzero(np.bincount(met, minlength=len(pieces)) == 0)
-        is_plain = np.asarray(pc.match_substring_regex(pieces.take(unmet), self._shortcut.untouched))
+        is_plain = np.asarray(pc.match_substring_regex(pieces.take(unmet), self._shortcut.plain))
         plain, other = unmet[is_plain], unmet[~is_plain]
         ids = pa.concat_arrays([self._by_model(pieces.take(plain)), self._by_tokenizer(pieces.take(other))])
         new = pa.record_batch({"piece": pieces.take(np.r_[plain, other]), "ids": ids})
@@ -143,7 +150,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, shortcut: Shortc
     known = pa.record_batch({"piece": [""], "ids": [b""]})
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "known": known})
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
-    return map_slices(texts, "text", _Encoder(shared, end_id, shortcut), "ids binary")
+    return map_slices(texts, "text", _Encoder(shared, end_id, shortcut), "ids binary", slice_bytes=_TEXT_SLICE_BYTES)
 
 
 def _flat_ids(piece: pa.RecordBatch) -> np.ndarray:

@@ -83,10 +83,10 @@ def test_a_word_has_the_ids_of_its_pieces(word):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.from_regex(tokens.LOWER_CASE_WORDS.untouched, fullmatch=True))
-def test_an_untouched_piece_needs_only_the_model(piece):
+@given(st.from_regex(tokens.LOWER_CASE_WORDS.plain, fullmatch=True))
+def test_a_plain_piece_needs_only_the_model(piece):
     tokenizer = brute_force.tokenizer("word_bpe_49k.json")
-    by_model = [token.id for token in tokenizer.model.tokenize(piece)]
+    by_model = [token.id for token in tokenizer.model.tokenize(*tokens.LOWER_CASE_WORDS.spell([piece]))]
     assert by_model == tokenizer.encode(piece, add_special_tokens=False).ids
 
 
