@@ -23,9 +23,9 @@ FOLDS = 5
 RECORD_HEADER_BYTES = 8
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, max_bad_rate: float = 0.5) -> DataFrame:

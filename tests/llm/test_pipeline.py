@@ -1,6 +1,5 @@
 """The pipeline against its stages done by plain loops, and every job on empty and odd tables."""
 
-import inspect
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
@@ -9,15 +8,12 @@ import pytest
 
 import corpus_pipeline
 from loamflow.llm import jobs
+from loamflow.plans.catalog import defined_in
 from loamflow.sources.folders import stage
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_any_order, odd_rows, read_rows, with_clashing_columns, write_corpus
 
-JOBS = [
-    job
-    for _, job in inspect.getmembers(jobs, inspect.isfunction)
-    if job is not jobs.read_table and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-]
+JOBS = list(defined_in(jobs, "spark", "data_dir").values())
 
 
 def stage_results(spark, docs, data_dir) -> list[list[tuple]]:
