@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loamflow.functions.geo import EARTH_RADIUS_M, cells_around, grid_cell
 from loamflow.functions.stats import MIN_SPREAD
 from loamflow.models.graph import connected_components, lowest_linked
+from loamflow.operators.joins import hub_join, hubs_among
 from loamflow.operators.neighbours import located
 from loamflow.sources.folders import stage
 
@@ -127,10 +128,9 @@ def coherent_groups(day_values: DataFrame, sites: DataFrame, sensors_per_tile: i
     comparable = series.where(F.size("series") >= MIN_SHARED_DAYS)
     links = _tile_pairs(comparable, sensors_per_tile).mapInArrow(_spanning_links, "left string, right string")
     components = connected_components(links).withColumnRenamed("node", "sensor")
-    members = series.join(components, "sensor", "left").withColumn("component", F.coalesce("component", "sensor"))
-    groups = members.groupBy("component").agg(
-        F.min("sensor").alias("group_id"),
-        F.count("*").alias("group_size"),
-        F.count_distinct("site_id").alias("n_sites"),
-    )
-    return members.join(groups, "component").select("sensor", "group_id", "group_size", "n_sites")
+    labelled = series.join(components, "sensor", "left")
+    members = stage(labelled.select("sensor", "site_id", F.coalesce("component", "sensor").alias("component")))
+    about = {"group_id": F.min("sensor"), "group_size": F.count("*"), "n_sites": F.count_distinct("site_id")}
+    groups = stage(members.groupBy("component").agg(*[value.alias(name) for name, value in about.items()]))
+    largest = hubs_among(groups, "component", "group_size", members.count())
+    return hub_join(members, groups, "component", "sensor", largest).select("sensor", *about)

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loamflow.operators.joins import hub_join, hubs_among
 from loamflow.sources.folders import stage
 
 
@@ -18,27 +19,40 @@ def lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _relabel(rows: DataFrame, columns: list[str], labels: DataFrame, hubs: list) -> DataFrame:
+    """Replace the nodes in ``columns`` by their labels. Rows are dealt by what they were, as many may become equal."""
+    rows = rows.withColumn("_draw", F.xxhash64(*rows.columns))
+    for column in columns:
+        renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+        labelled = hub_join(rows, renamed, column, "_draw", hubs)
+        rows = labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return rows.drop("_draw")
+
+
+def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``degree`` and, as ``component``, the one of lowest hash among it and its neighbours."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("left", "right")]
+    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), F.count("*").alias("degree"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that the edges ``(left, right)`` link to another, with a ``component``: some node linked to it.
 
     Every node merges into its neighbour of lowest hash, again and again until no edge is left. That shrinks
-    even a long chain by a constant share each time (randomised contraction; Bögeholz et al., 2020).
+    even a long chain by a constant share each time (randomised contraction; Bögeholz et al., 2020). The edges of
+    a node that has very many are spread over tasks, and so are the nodes that merge into it.
     """
-    edges, merges = stage(edges.where(F.col("left") != F.col("right"))), []
-    while not edges.isEmpty():
-        ends = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in ("left", "right")]
-        offers = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("offer"))
-        merges.append(stage(offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))))
-        merged = _relabel(_relabel(edges, "left", merges[-1]), "right", merges[-1])
+    edges, steps = stage(edges.where(F.col("left") != F.col("right"))), []
+    while n_edges := edges.count():
+        merge = stage(_merge_into_neighbours(edges, seed=len(steps)))
+        hubs = hubs_among(merge, "node", "degree", 2 * n_edges)
+        steps.append((merge.drop("degree"), hubs))
+        merged = _relabel(edges, ["left", "right"], merge, hubs)
         ordered = merged.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
         edges = stage(ordered.where(F.col("left") != F.col("right")).distinct())
 
-    labels = merges.pop() if merges else edges.select(F.col("left").alias("node"), F.col("right").alias("component"))
-    for merge in reversed(merges):
-        labels = _relabel(merge, "component", labels)
+    labels = steps.pop()[0] if steps else edges.select(F.col("left").alias("node"), F.col("right").alias("component"))
+    for merge, hubs in reversed(steps):
+        labels = _relabel(merge, ["component"], labels, hubs)
     return labels.select("node", "component")

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.functions.clock import hour_number, hours
-from loamflow.operators.moments import crowded_groups
+from loamflow.operators.moments import ROWS_PER_TASK, crowded_groups
 
 SALTS = 32
+HUB_SHARES = 1_000
 BROADCAST_BYTES = 32 << 20
 _AS_OF_BLOCK_HOURS = 12
 
@@ -28,6 +29,21 @@ def salted_join(rows: DataFrame, register: DataFrame, key: str, spread_by: str,
     return rows.withColumn("_salt", _salt(spread_by, SALTS)).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def hubs_among(sizes: DataFrame, key: str, size: str, n_rows: int) -> list:
+    """The keys whose ``size`` is too much for one task. Each has over one in ``HUB_SHARES`` rows, so they are few."""
+    share = max(n_rows // HUB_SHARES, ROWS_PER_TASK)
+    return [row[key] for row in sizes.where(F.col(size) > share).select(key).collect()]
+
+
+def hub_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, hubs: list) -> DataFrame:
+    """Left-join on ``key``. Only the ``hubs`` are salted, so only their rows of ``table`` are copied."""
+    if not hubs:
+        return rows.join(table, key, "left")
+    salts = F.when(F.col(key).isin(hubs), HUB_SHARES).otherwise(1)
+    copies = table.withColumn("_salt", _every_salt(salts)).hint("merge")
+    return rows.withColumn("_salt", _salt(spread_by, salts)).join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table uncompressed, as neither file sizes nor Spark's estimates bound that."""
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES

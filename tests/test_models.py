@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from loamflow.models import calibration, coherence, drift, faults, forecast, graph, peers, regimes, vapor
+from loamflow.operators import joins
 from loamflow.plans import models
 from loamflow.plans.common_sql import DAY_VALUES
 from loamflow.plans.deployment import Deployment
@@ -98,7 +99,9 @@ def test_links_need_nearness_shared_days_and_variation(spark):
     assert groups.count() == len(sensors)
 
 
-def test_components_span_long_chains_and_stars(spark):
+@pytest.mark.parametrize("rows_per_task", [10**6, 20], ids=["plain", "salted"])
+def test_components_span_long_chains_and_stars(spark, rows_per_task, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task)
     nodes = list(range(400))
     Random(4).shuffle(nodes)
     edges = [*pairwise(nodes[:250]), *[(nodes[250], leaf) for leaf in nodes[251:398]], tuple(nodes[398:])]

@@ -121,6 +121,18 @@ def test_salt_spreads_one_key_over_all_tasks(spark):
     assert max(sizes) < 1_200
 
 
+def test_only_a_hub_is_salted_and_it_fills_all_tasks_evenly(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    rows = spark.range(40_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    counts = rows.groupBy("key").count()
+    hubs = joins.hubs_among(counts, "key", "count", 40_000)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.hub_join(rows, counts, "key", "id", hubs).where("count = IF(key = 0, 20000, 1)")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert (hubs, sum(sizes)) == ([0], 40_000)
+    assert max(sizes) < 1.3 * min(sizes)
+
+
 @pytest.mark.parametrize(("tolerance", "rows_per_task"), [(1, 10**6), (1, 7), (30, 7)])
 def test_the_as_of_join_matches_a_search_of_all_states(spark, tolerance, rows_per_task, monkeypatch):
     monkeypatch.setattr(moments, "ROWS_PER_TASK", rows_per_task)
