@@ -35,13 +35,12 @@ _DIALECT = {
     "header": True,
     "nullValue": MISSING,
     "escape": '"',
-    "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Quoted text may span lines, so a file is read by one task and must stay small.
+# Quoted text may span lines. Such a file is read by one task, so all must stay small.
 _ROWS_PER_FILE = 2_000_000
 _RENAMES_AT_ONCE = 32
 
@@ -54,11 +53,16 @@ _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 def write_table_csv(table: DataFrame, path: str) -> None:
     """Publish a folder of headed CSV files, with missing values as ``NA``. By name, the files keep the rows' order."""
     with publishing(table.sparkSession, path) as draft:
-        table.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(draft)
+        table.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(draft)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def _reader(spark: SparkSession, spans_lines: bool = True) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")
+
+
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quote open, so that the files cannot be split at just any line end."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def read_daily_table(
@@ -71,15 +75,17 @@ def read_daily_table(
     """Read the declared columns of a daily CSV table, failing on a malformed cell or an absent required column.
 
     Columns are found by name, or under the header that ``headers`` gives them; any others are left out. The text
-    columns of a daily table are keys and never null, so ``NA`` in one is a name.
+    columns of a daily table are keys and never null, so ``NA`` in one is a name. Lines may end in LF or CRLF. A large
+    file is read by many tasks, unless quoted text spans lines.
     """
     if unknown := (headers or {}).keys() - schema.keys():
         raise SchemaError(f"headers can be given for {', '.join(schema)}, but not for {', '.join(sorted(unknown))}")
-    found, columns = _reader(spark).csv(path).columns, {(headers or {}).get(name, name): name for name in schema}
+    reader = _reader(spark, _spans_lines(spark, path))
+    found, columns = reader.csv(path).columns, {(headers or {}).get(name, name): name for name in schema}
     if absent := [header for header, name in columns.items() if header not in found and name not in optional]:
         raise SchemaError(f"{path}: CSV header does not conform; it lacks {', '.join(absent)}")
     kinds = [DataType.fromDDL(schema.get(columns.get(header), "string")) for header in found]
-    table = _reader(spark).schema(StructType(list(map(StructField, found, kinds)))).csv(path)
+    table = reader.schema(StructType(list(map(StructField, found, kinds)))).csv(path)
     named = table.toDF(*[columns.get(header, f"_{place}") for place, header in enumerate(found)])
     return named.select(*[name for name in schema if name in named.columns]).fillna(MISSING)
 

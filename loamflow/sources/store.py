@@ -23,13 +23,19 @@ class AppendTable:
     """A table that holds the rows of all its batches.
 
     With ``by_month`` each batch is laid out by the month of ``date``, so that ``read_dates`` opens no other month.
+
+    Every ``merge_every`` batches are also written out together, and likewise every so many of those. A read thus
+    opens few folders however long the history is, while a row is copied only once per such level.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, by_month: bool = False):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, by_month: bool = False, merge_every: int = 24):
+        if merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
         self.spark = spark
         self.path = path
         self.schema = schema
         self._by_month = by_month
+        self._merge_every = merge_every
         self._files = FileSystem(spark, path)
 
     def batch_ids(self) -> list[int]:
@@ -47,6 +53,7 @@ class AppendTable:
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Apply a batch, unless one with this number has been applied."""
         self._commit("batch", batch_id, self._writer(rows.select(*self.schema)))
+        self._merge_latest()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the batch ``before``."""
@@ -68,9 +75,29 @@ class AppendTable:
         numbered = {int(folder.split("_")[-2]): folder for folder in folders}
         return {number: numbered[number] for number in sorted(numbered) if before is None or number < before}
 
+    def _runs(self, before: int | None = None) -> dict[int, str]:
+        """The fewest folders that hold every batch once, each under the number of its last batch."""
+        merged, runs = self._folders("merged", before), {}
+        for number, folder in self._folders("batch", before).items():
+            first = int(merged[number].split("_")[-3]) if number in merged else number
+            while runs and next(reversed(runs)) >= first:
+                runs.popitem()
+            runs[number] = merged.get(number, folder)
+        return runs
+
+    def _merge_latest(self) -> None:
+        batch_ids, span = self.batch_ids(), 1
+        while len(batch_ids) % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        if span > 1:
+            first = batch_ids[-span]
+            rows = self._scan([folder for number, folder in self._runs().items() if number >= first], self.schema)
+            packed = rows.hint("rebalance", "date") if self._by_month else rows.hint("rebalance")
+            self._commit(f"merged_{first}", batch_ids[-1], self._writer(packed))
+
     def _pieces(self, before: int | None = None) -> dict[str | None, list[str]]:
         """The folders that hold each month, or else the whole table: its last snapshot, and the batches since."""
-        batches, snapshots = self._folders("batch", before), self._folders("snapshot", before)
+        batches, snapshots = self._runs(before), self._folders("snapshot", before)
         months_in = defaultdict(dict)
         for path in self._files.glob(f"{self.path}/*/month=*") if self._by_month else ():
             folder, _, month = path.rpartition("/month=")

@@ -10,7 +10,7 @@ from loamflow.schemas import SchemaError, conform, ddl
 from loamflow.sources.csv_tables import hand_over, read_daily_table, write_table_csv
 from loamflow.sources.folders import CHECKPOINT_DIR, shared_folder, stage
 from loamflow.sources.store import AppendTable, MonthlyTable, UpsertTable
-from tests.support import assert_rows, assert_same_rows, at, csv_rows, day
+from tests.support import assert_rows, assert_same_rows, at, configured, csv_rows, day, stopped_at_commit
 
 PAIRS = {"key": "string", "value": "int"}
 
@@ -57,10 +57,11 @@ def test_a_failed_write_leaves_the_published_table_and_a_good_one_keeps_it_aside
     assert [csv_rows(old) for old in (tmp_path / "_superseded").iterdir()] == [[{"key": "first", "value": "1"}]]
 
 
-def test_a_daily_table_survives_csv_exactly(spark, tmp_path):
+@pytest.mark.parametrize("broken_names", [[], ["a\nb", "a\r\nb", "a\rb"]], ids=["one line each", "line breaks"])
+def test_a_daily_table_survives_csv_exactly(spark, tmp_path, broken_names):
     schema = {"sensor": "string", "date": "date", "ts": "timestamp_ntz", "lux": "double", "filled": "boolean"}
     names = ["NA", "", " ", " a ", "a,b", '"', '""', 'a"b', "é°日", "#x", "\\", '\\"']
-    names += ["a\nb", "a\r\nb", "a\rb", "\ta", "\0"]
+    names += [*broken_names, "\ta", "\0"]
     values = [None, 0.0, 1e-300, 0.1 + 0.2, 1.7976931348623157e308]
     rows = [
         (name, day("10-05"), at("10-05 02:30:00.000001"), values[number % 5], [True, False, None][number % 3])
@@ -68,6 +69,17 @@ def test_a_daily_table_survives_csv_exactly(spark, tmp_path):
     ]
     table = spark.createDataFrame(rows, ddl(schema))
     assert_same_rows(hand_over(table, str(tmp_path / "table"), schema), table, tolerance=0)
+    assert_same_rows(read_daily_table(spark, str(tmp_path / "table"), schema), table, tolerance=0)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_large_daily_file_is_read_by_many_tasks(spark, tmp_path, line_end):
+    lines = ["key,value", *[f'"plot {number}, east",{number}' for number in range(1000, 3000)], ""]
+    (tmp_path / "table.csv").write_bytes(line_end.join(lines).encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        table = read_daily_table(spark, str(tmp_path / "table.csv"), PAIRS)
+        assert table.select(F.spark_partition_id()).distinct().count() > 5
+        assert_rows(table, [(f"plot {number}, east", number) for number in range(1000, 3000)])
 
 
 def test_a_daily_table_with_other_headers_is_refused(spark, pairs, tmp_path):
@@ -88,6 +100,32 @@ def test_a_batch_counts_once_and_only_when_whole(spark, pairs, tmp_path):
         table.write(1, pairs())
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_appended_batches_are_merged_level_by_level(spark, tmp_path, by_month):
+    schema = {"date": "date", "value": "int"}
+    table = AppendTable(spark, str(tmp_path), schema, by_month, merge_every=2)
+    rows = [(day(f"0{3 + number // 3}-0{1 + number}"), number) for number in range(7)]
+    for date, number in rows:
+        table.write(10 * number, spark.range(1).select(F.lit(date).alias("date"), F.lit(number).alias("value")))
+    assert_rows(table.read(), rows)
+    assert_rows(table.read(before=30), rows[:3])
+    assert_rows(table.read_batches([10]), rows[1:2])
+    assert_rows(table.read_dates([day("03-03"), day("04-05")]), [rows[2], rows[4]])
+    opened = {path.partition(f"{tmp_path}/")[2].split("/")[0].rpartition("_")[0] for path in table.read().inputFiles()}
+    assert opened == {"merged_0_30", "merged_40_50", "batch_60"}
+
+
+def test_a_stopped_merge_changes_nothing_and_is_made_up_for(spark, pairs, tmp_path):
+    table = AppendTable(spark, str(tmp_path), PAIRS, merge_every=2)
+    table.write(0, pairs(("a", 0)))
+    with stopped_at_commit("/merged_"):
+        table.write(1, pairs(("a", 1)))
+    assert_rows(table.read(), [("a", 0), ("a", 1)])
+    table.write(1, pairs(("a", 1)))
+    assert_rows(table.read(), [("a", 0), ("a", 1)])
+    assert len(table.read().inputFiles()) == 1
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 24])
 def test_upserts_replace_and_withdraw_all_rows_of_a_key(spark, pairs, tmp_path, snapshot_every):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every)
