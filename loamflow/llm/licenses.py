@@ -5,12 +5,13 @@ With all that removed they are equal, so a hash join on their SHA-256 finds them
 Documents and known licences go through the same expressions.
 """
 
+import json
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamflow.llm.frames import row_key, small_table
+from loamflow.llm.frames import row_key
 from loamflow.llm.license_catalog import EQUIVALENT_SPELLINGS, known_licenses
 from loamflow.llm.texts import whole_text
 from loamflow.operators.joins import SALTS, fits_broadcast
@@ -51,6 +52,13 @@ def _digest(words: Column) -> Column:
     return F.sha2(F.trim(words), 256)
 
 
+def built_in_licenses(spark: SparkSession) -> DataFrame:
+    """The catalogue of this package as rows of ``license`` and ``text``, to which your own can be added."""
+    records = json.dumps([{"license": name, "text": text} for name, text in known_licenses()])
+    rows = F.from_json(F.lit(records), "array<struct<license: string, text: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def license_digests(known: DataFrame) -> DataFrame:
     """Each canonical ``digest`` of a table of ``license`` and ``text``, with the first licence by name that has it."""
     canonical = _canonical_lines(known.where(F.col("license").isNotNull()), F.col("license"))
@@ -77,7 +85,7 @@ def match_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame
     in id, null included, and text are reported once. An empty table gives no rows. Other columns are ignored.
     """
     if known is None:
-        known = small_table(docs.sparkSession, known_licenses(), "license string, text string")
+        known = built_in_licenses(docs.sparkSession)
     # The entire text is unit 0, and its lines follow.
     units = F.posexplode(F.concat(F.array(_unwrapped()), F.split("lines", "\n"))).alias("unit", "words")
     digested = _canonical_lines(docs, row_key("text").alias("key")).select("key", units)
