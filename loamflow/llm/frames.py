@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,6 +64,19 @@ def fetch(texts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return sifted.join(wanted.hint("shuffle_hash"), key)
 
 
+def one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """One document for each ``key`` in the one-column table ``wanted``, picked by a hash of all its columns.
+
+    The others are set aside by ``fetch``, and a task passes on only its own pick of each key.
+    """
+    name, short, rank = (unused_name(docs, name) for name in ("wanted", "short", "rank"))
+    wanted = stage(wanted.toDF(name).withColumn(short, F.xxhash64(name)))
+    hashed = docs.withColumns({rank: F.xxhash64(F.to_json(F.struct("*"))), short: F.xxhash64(key)})
+    copies = fetch(hashed, wanted, short).where(key == F.col(name))
+    ranked = copies.withColumn(rank, F.row_number().over(Window.partitionBy(name).orderBy(rank)))
+    return ranked.where(F.col(rank) == 1).drop(name, short, rank)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``rows`` to a table with one row per key. Null keys match, and the table's columns replace namesakes.
 
@@ -95,13 +108,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
 def numbered(table: DataFrame, order: Column, name: str) -> DataFrame:
     """Add each row's position from 0 in the given order. Only one count per partition is gathered."""
     ordered = stage(table.orderBy(order).withColumn(name, F.monotonically_increasing_id()))
-    part = F.shiftright(name, _PARTITION_SHIFT)
-    counts = sorted(ordered.groupBy(part).count().collect())
-    starts = accumulate((count for _, count in counts), initial=0)
-    shifts = [(number, start - (number << _PARTITION_SHIFT)) for (number, _), start in zip(counts, starts)]
-    offsets = F.broadcast(small_table(table.sparkSession, shifts, "_part bigint, _shift bigint"))
-    placed = ordered.join(offsets, part == F.col("_part"))
-    return placed.withColumn(name, F.col(name) + F.col("_shift")).drop("_part", "_shift")
+    part, within = F.shiftright(name, _PARTITION_SHIFT).cast("int"), F.col(name) % (1 << _PARTITION_SHIFT)
+    counts = dict(ordered.groupBy(part).count().collect())
+    starts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    return ordered.withColumn(name, F.from_json(F.lit(str(list(starts))), "array<bigint>")[part] + within)
 
 
 def uniform(*inputs: Column | str) -> Column:

@@ -5,10 +5,10 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamflow.llm.frames import drop_rows, lookup, row_key, unused_name
+from loamflow.llm.frames import drop_rows, lookup, one_row_each, row_key
 from loamflow.llm.texts import map_slices, whole_text
 from loamflow.llm.vantage import SHARD_SIZE, spanning_links
 from loamflow.models.graph import connected_components
@@ -89,9 +89,6 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     groups = near_duplicate_groups(docs, **options)
     keys = groups.groupBy("key", "is_first").count()
     surplus = stage(keys.where(~F.col("is_first") | (F.col("count") > 1)))
-    kept = drop_rows(docs, row_key("text"), surplus.where(~F.col("is_first")).select("key"))
-    if surplus.where("is_first").isEmpty():
-        return kept
-    copy, copies = unused_name(docs, "copy"), Window.partitionBy(row_key("text"))
-    kept = kept.withColumn(copy, F.xxhash64(F.to_json(F.struct("*"))))
-    return kept.withColumn(copy, F.row_number().over(copies.orderBy(copy))).where(F.col(copy) == 1).drop(copy)
+    single = drop_rows(docs, row_key("text"), surplus.select("key"))
+    repeated = surplus.where("is_first").select("key")
+    return single if repeated.isEmpty() else single.union(one_row_each(docs, row_key("text"), repeated))

@@ -15,7 +15,8 @@ SYLLABLES = "ka lo mi ne su ta ri po da ve ü é".split()
 # Names that the operators use for columns of their own, and two that need quoting.
 CLASHING = (
     "key words marks start width rank first count copy unwanted spans rate copies weight size order tie cell before "
-    "terms ids file blob place due lines digest ruling labels n fingerprint kept _key _salt _salts Known a.b c`d"
+    "wanted short terms ids file blob place due lines digest ruling labels n fingerprint kept _key _salt _salts "
+    "Known a.b c`d"
 ).split()
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from loamflow.llm.frames import fetch, lookup, numbered, small_table, uniform
+from loamflow.llm.frames import fetch, lookup, numbered, one_row_each, small_table, uniform
 from tests.llm.corpus import in_any_order
-from tests.support import configured
+from tests.support import configured, plan_of
 
 
 def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark, either_plan):
@@ -31,6 +31,13 @@ def test_fetch_loses_no_wanted_row_to_its_bitmap(spark, either_plan):
     assert in_any_order(fetch(texts, wanted, "id")) == in_any_order((n, "kept", 1) for n in range(-4999, 5000, 7))
 
 
+def test_one_row_stays_of_each_wanted_key_and_copies_are_thinned_before_the_shuffle(spark, either_plan):
+    docs = spark.range(9000).select((F.col("id") % 3).alias("doc_id"), F.lit("kept").alias("rank"))
+    picked = one_row_each(docs, F.col("doc_id"), spark.range(1, 5))
+    assert plan_of(picked).count("WindowGroupLimit") == 2
+    assert in_any_order(picked) == [(1, "kept"), (2, "kept")]
+
+
 def test_numbering_runs_across_partitions(spark):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         rows = numbered(spark.range(1000), F.desc("id"), "place").collect()
