@@ -5,13 +5,15 @@ appended, a row either stays where it is or moves to a new one, and no more move
 """
 
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamflow.llm.frames import lookup, unused_name
+from loamflow.llm.frames import lookup, numbered, unused_name
 from loamflow.sources.folders import publishing, stage
 
+ROWS_PER_TASK = 250_000
 # The multiplier of the published algorithm's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
 _MODULUS = Decimal(1 << 64)
@@ -42,12 +44,29 @@ def shard_of(key: str, shards: int) -> Column:
     return jump_hash(F.xxhash64(F.col(key).cast("string")), shards)
 
 
+def _rank_in_cells(rows: DataFrame, cell: str, order: list[str], crowded: dict[int, int]) -> DataFrame:
+    """Add ``slot``, each row's position from 0 in its ``cell``.
+
+    The ``crowded`` cells, given in ascending order with their sizes, take a range sort instead of a window. That
+    splits even the copies of one row, once staging has fixed a number for each.
+    """
+    cells, position = list(crowded), F.row_number().over(Window.partitionBy(cell).orderBy(*order))
+    ranked = rows.where(~F.col(cell).isin(cells)).withColumn("slot", position.cast("bigint") - 1)
+    if not crowded:
+        return ranked
+    distinct = stage(rows.where(F.col(cell).isin(cells)).withColumn("slot", F.monotonically_increasing_id()))
+    starts = F.map_from_arrays(F.lit(cells), F.lit(list(accumulate(crowded.values(), initial=0))[:-1]))
+    through = numbered(distinct, F.struct(cell, *order, "slot"), "slot")
+    return ranked.union(through.withColumn("slot", F.col("slot") - starts.cast("map<bigint, bigint>")[F.col(cell)]))
+
+
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """All rows with their ``shard``, and their ``slot`` in it: gapless from 0, in the order of a hash of ``doc_id``.
 
-    No task holds a whole shard, even if one ``key`` has most rows. Shards are cut into cells by the top bits of that
-    hash, rows are numbered within their cell, and the counts of the cells before it are added. ``docs`` is read
-    twice, the first time for those two columns only.
+    No task holds a whole shard, even if one ``key`` or id has most rows. Shards are cut into cells by the top bits of
+    that hash, rows are numbered within their cell, and the counts of the cells before it are added. A cell with more
+    than one shuffle partition's share of the rows is split further. ``docs`` is read twice, the first time for those
+    two columns only, and once more if there is such a cell.
 
     A null key is a key like any other. Rows with one id get neighbouring slots, in the order of a hash of all their
     columns. Texts pass through whatever they are. ``shard`` and ``slot`` replace any namesakes, and other columns
@@ -62,13 +81,14 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
             order: F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string")),
             tie: F.xxhash64(F.to_json(F.struct("*"))),
         }
-    ).withColumn(cell, F.shiftright(order, 64 - cell_bits))
-
-    through = F.sum("count").over(Window.partitionBy("shard").orderBy(cell))
-    cells = placed.groupBy("shard", cell).count().select("shard", cell, (through - F.col("count")).alias(before))
-    ranked = placed.withColumn("slot", F.row_number().over(Window.partitionBy("shard", cell).orderBy(order, tie)))
-    located = lookup(ranked, stage(cells), ["shard", cell], order)
-    return located.withColumn("slot", F.col(before) + F.col("slot") - 1).drop(order, tie, cell, before)
+    ).withColumn(cell, F.shiftleft(F.col("shard").cast("bigint"), cell_bits) + F.shiftright(order, 64 - cell_bits))
+
+    size, through = F.col("count"), F.sum("count").over(Window.partitionBy("shard").orderBy(cell))
+    cells = stage(placed.groupBy("shard", cell).count().select(cell, size, (through - size).alias(before)))
+    share = max((cells.agg(F.sum(size)).first()[0] or 0) // partitions, ROWS_PER_TASK)
+    crowded = dict(sorted(cells.where(size > share).select(cell, size).collect()))
+    located = lookup(_rank_in_cells(placed, cell, [order, tie], crowded), cells.select(cell, before), [cell], "slot")
+    return located.withColumn("slot", F.col(before) + F.col("slot")).drop(order, tie, cell, before)
 
 
 def moved_rows(docs: DataFrame, shards: int, grown_shards: int, key: str = "doc_id") -> DataFrame:

@@ -46,6 +46,19 @@ def test_a_hot_key_is_numbered_by_many_tasks_and_alike_in_any_session(spark):
     assert in_any_order(sharding.assign_shards(docs, 2, key="host")) == in_any_order(row[:-1] for row in rows)
 
 
+def test_hot_ids_and_copies_of_one_row_are_numbered_by_many_tasks(spark, monkeypatch):
+    docs = spark.range(12_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS doc_id", "IF(id % 3 = 0, 'copy', string(id)) AS text"
+    )
+    expected = in_any_order(sharding.assign_shards(with_clashing_columns(docs), 3))
+    monkeypatch.setattr(sharding, "ROWS_PER_TASK", 100)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = sharding.assign_shards(with_clashing_columns(docs), 3)
+        rows = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert in_any_order(row[:-1] for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
 def test_odd_rows_are_written_to_their_shards(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, odd_rows())).withColumn("slot", F.lit("stale"))
     sharding.write_shards(docs, str(tmp_path / "shards"), 3)
