@@ -4,11 +4,15 @@ Beside a weight, each term has a short vector, and every two terms of a document
 its score. So the model can learn that an insult and the mention of a group are toxic together but not apart, which
 no sum of weights can. The pairs are never listed: their sum follows from the sum of the vectors.
 
-Terms are chosen from counts over all training rows, the parameters are fitted on a bounded sample of those rows, and
-documents are scored where they lie.
+Every term is hashed into a table of fixed size, whatever it says about the label alone. The table is fitted on a
+bounded sample of the training rows, and documents are scored where they lie.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from math import ceil
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +25,27 @@ from loamflow.llm.texts import whole_text
 from loamflow.sources.folders import publishing, stage, staged
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
-_MODEL_LAYOUT = "bias double, terms array<int>, weights array<double>, vectors array<array<double>>"
+SLOTS = 1 << 20
+_MODEL_LAYOUT = "bias double, terms array<int>, weights array<double>, vectors array<array<double>>, mask int"
+_BATCH_LAYOUT = pa.schema({"toxic": pa.float64(), "terms": pa.list_(pa.int32())})
+# A row with more terms than this has less say in each vector, or the many pairs of long texts would drown all others.
+_FULL_SAY_TERMS = 30
+# The vector of a term in this many rows learns at half pace, so that rare terms do not learn their rows by heart.
+_HALF_PACE_ROWS = 100
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    It knows the ``max_terms`` terms that say most about the label, among those whose likelihood-ratio statistic is at
-    least ``min_evidence``. It is fitted on at most ``max_rows`` labelled rows, drawn by hash, and on fewer if they
-    would hold more than about ``max_entries`` occurrences of those terms.
+    It is fitted on all terms of at most ``max_rows`` labelled rows, drawn by hash. These are cut into batches of about
+    ``max_entries`` occurrences, and each step takes the next. Steps are added if some batch would get no turn.
 
     The weights are fitted alone for ``weight_steps``, so that the vectors, in ``vector_steps`` more, learn only what
     weights cannot. Each step hides a ``dropout`` share of the occurrences, so that no term relies on another.
     """
 
     rank: int = 8
-    max_terms: int = 50_000
-    min_evidence: float = 10.0
     max_rows: int = 200_000
     max_entries: int = 1_500_000
     weight_steps: int = 300
@@ -51,16 +58,21 @@ class Training:
 
 @dataclass
 class FactorizationMachine:
-    """A ``bias``, and for each of the ascending hashed ``terms`` a weight and a column of ``vectors``."""
+    """A ``bias``, and for each of the ascending hashed ``terms`` a weight and a column of ``vectors``.
+
+    A term is looked up by its slot, the bits of its hash that ``mask`` keeps. Slots that are not listed hold zeros.
+    """
 
     bias: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
     vectors: np.ndarray
+    mask: int = -1
 
     def entries(self, term_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence of a known term, its row and its position in ``terms``."""
-        known = pc.index_in(term_lists.flatten(), pa.array(self.terms, pa.int32()))
+        slots = pa.array(term_lists.flatten().to_numpy() & self.mask)
+        known = pc.index_in(slots, pa.array(self.terms, pa.int32()))
         return pc.list_parent_indices(term_lists).filter(known.is_valid()).to_numpy(), known.drop_null().to_numpy()
 
     def predict(self, row: np.ndarray, term: np.ndarray, n_rows: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -73,16 +85,17 @@ class FactorizationMachine:
 
 def save_model(spark: SparkSession, model: FactorizationMachine, path: str) -> None:
     """Store the model as a Parquet table of one row."""
-    row = (model.bias.item(), model.terms.tolist(), model.weights.tolist(), model.vectors.tolist())
+    row = (model.bias.item(), model.terms.tolist(), model.weights.tolist(), model.vectors.tolist(), model.mask)
     with publishing(spark, path) as draft:
         small_table(spark, [row], _MODEL_LAYOUT).write.parquet(draft)
 
 
 def load_model(spark: SparkSession, path: str) -> FactorizationMachine:
-    """The model that ``save_model`` stored."""
-    bias, terms, weights, vectors = map(np.array, spark.read.schema(_MODEL_LAYOUT).parquet(path).first())
+    """The model that ``save_model`` stored. One without a mask looks terms up by their whole hash."""
+    *arrays, mask = spark.read.schema(_MODEL_LAYOUT).parquet(path).first()
+    bias, terms, weights, vectors = map(np.array, arrays)
     vectors = vectors.reshape(len(vectors), len(terms))
-    return FactorizationMachine(bias.reshape(1), terms.astype(np.int32), weights, vectors)
+    return FactorizationMachine(bias.reshape(1), terms.astype(np.int32), weights, vectors, -1 if mask is None else mask)
 
 
 def hashed_terms() -> Column:
@@ -91,59 +104,84 @@ def hashed_terms() -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.hash(F.lower(term))))
 
 
-def _telling_terms(examples: DataFrame, n_rows: int, n_toxic: int, training: Training) -> pa.Table:
-    """The ``term`` and row count ``n`` of the terms whose presence is least independent of the label."""
+def _draw_batches(rows: DataFrame, training: Training) -> Iterator[pa.Table]:
+    """The sample of the rows in the order of their ``draw``, one batch at a time."""
+    share, room = min(training.max_rows / max(rows.count(), 1), 1.0), training.max_rows
+    # Sorted files let each batch skip the pages of the others.
+    with staged(rows.where(F.col("draw") < share).sortWithinPartitions("draw")) as drawn:
+        n_entries = drawn.agg(F.sum(F.size("terms"))).first()[0] or 1
+        for low, high in pairwise(np.linspace(0, share, ceil(n_entries / training.max_entries) + 1).tolist()):
+            batch = drawn.where((F.col("draw") >= low) & (F.col("draw") < high)).orderBy("draw").limit(room).toArrow()
+            room -= len(batch)
+            if len(batch):
+                yield batch.select(_BATCH_LAYOUT.names).cast(_BATCH_LAYOUT).combine_chunks()
 
-    def x_log_x(*counts: Column | int) -> Column:
-        return sum(F.lit(count) * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
 
-    n, toxic = F.col("n"), F.col("toxic")
-    cells = x_log_x(toxic, n - toxic, n_toxic - toxic, n_rows - n_toxic - n + toxic)
-    evidence = 2 * (cells + x_log_x(n_rows) - x_log_x(n, n_rows - n, n_toxic, n_rows - n_toxic))
-    occurrences = examples.select(F.explode("terms").alias("term"), "toxic")
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("n"), F.count_if("toxic").alias("toxic"))
-    telling = counts.withColumn("evidence", F.abs(evidence)).where(F.col("evidence") >= training.min_evidence)
-    return telling.orderBy(F.desc("evidence"), "term").limit(training.max_terms).select("term", "n").toArrow()
+def _occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the slot of each occurrence of a term, and the label of each row."""
+    slots = batch["terms"].flatten().to_numpy() & (SLOTS - 1)
+    return pc.list_parent_indices(batch["terms"]).to_numpy(), slots, batch["toxic"].to_numpy()
 
 
-def _gradients(model: FactorizationMachine, row: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> list[np.ndarray]:
-    """Of the logistic loss with a slight pull towards 0, by the bias, the weights and the vectors."""
+def _gradients(
+    model: FactorizationMachine, row: np.ndarray, term: np.ndarray, toxic: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray | int]:
+    """Of the logistic loss with a pull towards 0, by the bias, the weights and the vectors.
+
+    Long rows count less for the vectors. The other two results are the noise in the gradients of each term's weight
+    and vector: the size that they would have if the rows' errors had random signs.
+    """
+
+    def by_term(of_rows: np.ndarray) -> np.ndarray:
+        return np.bincount(term, of_rows[row], len(model.terms)).astype(np.float32)
+
     probability, sums = model.predict(row, term, len(toxic))
-    error = (probability - toxic)[row]
-    alone = np.bincount(term, error, len(model.terms))
-    together = np.array([np.bincount(term, error * total[row], len(model.terms)) for total in sums])
-    return [
-        (probability - toxic).sum(keepdims=True),
-        alone + 0.01 * model.weights,
-        together.reshape(model.vectors.shape) + (1 - alone) * model.vectors,
-    ]
-
-
-def _strengths(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
-    """From near 0 to 1, how far each term alone moves the odds of the label."""
-    share, n, n_toxic = toxic.mean(), np.bincount(term, minlength=n_terms), np.bincount(term, toxic[row], n_terms)
+    error = probability - toxic
+    linear = [error.sum(keepdims=True), by_term(error) + 0.01 * model.weights]
+    weight_noise = np.sqrt(by_term(error**2))
+    if not sums:
+        return [*linear, np.zeros_like(model.vectors)], weight_noise, 0
+    error *= _FULL_SAY_TERMS / np.maximum(np.bincount(row, minlength=len(toxic)), _FULL_SAY_TERMS)
+    together = np.array([by_term(error * total) for total in sums])
+    vector_noise = np.sqrt(by_term(error**2 * np.square(sums).mean(axis=0)))
+    return [*linear, together + (1 - by_term(error)) * model.vectors], weight_noise, vector_noise
+
+
+def _strengths(n: np.ndarray, n_toxic: np.ndarray, share: float) -> np.ndarray:
+    """From near 0 to 1, how far a term in ``n`` rows moves the odds of a label that a ``share`` of all rows has."""
     lift = np.log((n_toxic / share + 4) / ((n - n_toxic) / (1 - share) + 4))
-    return np.clip(np.abs(lift) / 4, 0.02, 1)
-
-
-def _fit(terms: np.ndarray, sample: pa.Table, training: Training) -> FactorizationMachine:
-    """Descend with Adam (Kingma and Ba, 2015), and after each step shrink towards 0, weak terms the most."""
-    toxic, random = sample["toxic"].to_numpy().astype(float), np.random.default_rng(training.seed)
-    prior = np.log([(toxic.sum() + 1) / (len(toxic) - toxic.sum() + 2)])
-    model = FactorizationMachine(prior, terms, np.zeros(len(terms)), np.zeros((0, len(terms))))
-    row, term = model.entries(sample["terms"].combine_chunks())
-    if not len(term) or toxic.min() == toxic.max():
-        return model
-
-    strength = _strengths(row, term, toxic, len(terms))
-    paces, penalties = (1, strength, 0.3), (0, training.sparsity / strength, training.sparsity)
-    for rank, steps in ((0, training.weight_steps), (training.rank, training.vector_steps)):
-        model.vectors = random.normal(0, 0.02, (rank, len(terms)))
-        parameters = model.bias, model.weights, model.vectors
-        moments = [np.zeros((2, *values.shape)) for values in parameters]
+    return np.clip(np.abs(lift) / 4, 0.02, 1).astype(np.float32)
+
+
+def _fit(sample: pa.RecordBatchFileReader, training: Training) -> FactorizationMachine:
+    """Descend with Adam (Kingma and Ba, 2015), and after each step shrink towards 0.
+
+    Values with noisy gradients shrink the most. So do the weights of terms that are weak alone, but not their vectors.
+    """
+    n_batches, (n, n_toxic), rows, toxic_rows = sample.num_record_batches, np.zeros((2, SLOTS)), 0, 0
+    for row, slot, toxic in map(_occurrences, map(sample.get_batch, range(n_batches))):
+        n += np.bincount(slot, minlength=SLOTS)
+        n_toxic += np.bincount(slot, toxic[row], SLOTS)
+        rows, toxic_rows = rows + len(toxic), toxic_rows + toxic.sum()
+    terms, positions, random = np.flatnonzero(n), np.cumsum(n > 0) - 1, np.random.default_rng(training.seed)
+    prior, weights = np.log([(toxic_rows + 1) / (rows - toxic_rows + 2)]), np.zeros(len(terms), np.float32)
+    model = FactorizationMachine(prior, terms, weights, np.zeros((0, len(terms))), SLOTS - 1)
+    if not len(terms) or toxic_rows in (0, rows):
+        return _compact(model)
+
+    strength = _strengths(n[terms], n_toxic[terms], toxic_rows / rows)
+    support = (n[terms] / (n[terms] + _HALF_PACE_ROWS)).astype(np.float32)
+    paces = 1, strength, 0.3 * support
+    for rank, least_steps in ((0, training.weight_steps), (training.rank, training.vector_steps)):
+        model.vectors = random.normal(0, 0.02, (rank, len(terms))).astype(np.float32) * support
+        parameters, steps = (model.bias, model.weights, model.vectors), max(least_steps, n_batches)
+        moments = [np.zeros((2, *values.shape), values.dtype) for values in parameters]
         for step in range(1, steps + 1):
-            shown = random.random(len(row)) >= training.dropout
-            gradients = _gradients(model, row[shown], term[shown], toxic)
+            row, slot, toxic = _occurrences(sample.get_batch(step % n_batches))
+            shown = np.flatnonzero(random.random(len(row), np.float32) >= training.dropout)
+            gradients, weight_noise, vector_noise = _gradients(model, row[shown], positions[slot[shown]], toxic)
+            weight_penalty = training.sparsity / strength + (1 - strength) ** 2 * weight_noise
+            penalties = 0, weight_penalty, training.sparsity + vector_noise
             cooled = training.learning_rate * min(1, 4 * (1 - step / (steps + 1)))
             for values, slope, (mean, square), pace, penalty in zip(parameters, gradients, moments, paces, penalties):
                 mean += 0.1 * (slope - mean)
@@ -151,35 +189,33 @@ def _fit(terms: np.ndarray, sample: pa.Table, training: Training) -> Factorizati
                 rate = pace * cooled / (np.sqrt(square / (1 - 0.95**step)) + penalty + 1e-8)
                 values -= rate * mean / (1 - 0.9**step)
                 values -= np.clip(values, -rate * penalty, rate * penalty)
-    return model
+    return _compact(model)
+
+
+def _compact(model: FactorizationMachine) -> FactorizationMachine:
+    """The same model in doubles, without listing the slots that hold only zeros."""
+    used = (model.weights != 0) | model.vectors.any(axis=0)
+    weights, vectors = model.weights[used].astype(float), model.vectors[:, used].astype(float)
+    return FactorizationMachine(model.bias, model.terms[used].astype(np.int32), weights, vectors, model.mask)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> FactorizationMachine:
     """Fit a model to the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1. The text is its only input.
 
     Null ids and null labels teach nothing. An id with several labels has that of the majority, and is toxic on a
-    tie. Repeated documents each count. Without labels, or without telling terms, the model gives every text the
-    smoothed share of toxic rows, which for no rows is a third. Other columns are ignored.
+    tie. Repeated documents each count. Without labels of both kinds, or without any terms, the model gives every text
+    the smoothed share of toxic rows, which for no rows is a third. Other columns are ignored.
+
+    The sample waits in a temporary file, at four bytes an occurrence, so that only one batch is in memory at a time.
     """
     votes = labels.groupBy("doc_id").agg((F.avg(F.col("toxic").cast("double")) >= 0.5).alias("toxic"))
     labelled = fetch(docs.select("doc_id", "text"), stage(votes.dropna()), "doc_id")
     examples = labelled.select(uniform(row_key("text")).alias("draw"), "toxic", hashed_terms().alias("terms"))
-    with staged(examples) as rows:
-        n_rows, n_toxic = rows.agg(F.count("*"), F.count_if("toxic")).first()
-        telling = _telling_terms(rows, n_rows, n_toxic, training)
-        terms = np.sort(telling["term"].to_numpy())
-        share = min(training.max_rows / max(n_rows, 1), training.max_entries / max(telling["n"].to_numpy().sum(), 1))
-
-        @F.arrow_udf("array<int>")
-        def known_only(term_lists: pa.Array) -> pa.Array:
-            known = pc.is_in(term_lists.flatten(), pa.array(terms))
-            owner = pc.list_parent_indices(term_lists).filter(known).to_numpy()
-            offsets = np.searchsorted(owner, np.arange(len(term_lists) + 1)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, term_lists.flatten().filter(known))
-
-        drawn = rows.where(F.col("draw") < float(share)).withColumn("terms", known_only("terms"))
-        sample = drawn.orderBy("draw").limit(training.max_rows).toArrow()
-    return _fit(terms, sample, training)
+    with TemporaryFile() as spool:
+        with staged(examples) as rows, pa.ipc.new_file(spool, _BATCH_LAYOUT) as writer:
+            for batch in _draw_batches(rows, training):
+                writer.write_table(batch)
+        return _fit(pa.ipc.open_file(pa.PythonFile(spool, "r")), training)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loamflow.llm import jobs, toxicity
 from loamflow.llm.frames import small_table
@@ -38,14 +39,40 @@ def test_pairs_are_learned_that_weights_alone_cannot_express(spark):
         rows.append((doc_id, f"{('Grelks', 'Snorves')[group]} {filler} are {('blarg', 'zint')[word]}!"))
         labels.append((doc_id, int(word == group)))
 
-    def held_out_accuracy(rank):
-        training = Training(rank=rank, min_evidence=0, max_rows=1000)
+    def held_out_accuracy(training):
         model = toxicity.train_toxicity(documents(spark, rows), small_table(spark, labels[300:], LABELS), training)
         scored = toxicity.score_toxicity(documents(spark, rows[:300]), model).collect()
         return np.mean([row.predicted == labels[row.doc_id][1] for row in scored])
 
-    assert held_out_accuracy(rank=8) > 0.97
-    assert held_out_accuracy(rank=0) < 0.7
+    assert held_out_accuracy(Training()) > 0.97
+    assert held_out_accuracy(Training(max_rows=1000)) > 0.97
+    assert held_out_accuracy(Training(max_entries=4000)) > 0.97
+    assert held_out_accuracy(Training(rank=0)) < 0.7
+
+
+def test_every_term_of_a_large_vocabulary_is_learned(spark):
+    # The words are made up: each is the whole text of three documents, and every other one is toxic.
+    word = F.col("id") % 60_000
+    rows = spark.range(180_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("w"), word).alias("text"), (word % 2).alias("toxic")
+    )
+    scored = toxicity.score_toxicity(rows, toxicity.train_toxicity(rows, rows))
+    assert scored.where("predicted = toxic").count() > 0.97 * 180_000
+
+
+def test_batches_hold_every_row_of_the_sample_whole(spark):
+    rows = [(n / 40, n % 2 == 0, list(range(n))) for n in range(40)]
+    table = small_table(spark, rows[::-1], "draw double, toxic boolean, terms array<int>")
+    batches = list(toxicity._draw_batches(table, Training(max_entries=200)))
+    assert len(batches) == 4
+    assert pa.concat_tables(batches).to_pylist() == [{"toxic": toxic, "terms": terms} for _, toxic, terms in rows]
+
+
+def test_a_stored_model_without_a_mask_knows_whole_hashes(spark, tmp_path):
+    layout = "bias double, terms array<int>, weights array<double>, vectors array<array<double>>"
+    small_table(spark, [(0.0, [-5], [1.0], [[0.0]])], layout).write.parquet(str(tmp_path / "model"))
+    model = toxicity.load_model(spark, str(tmp_path / "model"))
+    assert model.entries(pa.array([[toxicity.SLOTS - 5], [-5]], pa.list_(pa.int32())))[0].tolist() == [1]
 
 
 def test_odd_rows_are_scored_by_a_saved_model(spark, tmp_path, either_plan):
