@@ -46,6 +46,12 @@ class Rule:
         return ((start, end) for start, end in found if end - start >= self.min_length)
 
 
+_PEM_BEGIN = r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----"
+# Giving up at the next BEGIN keeps the search linear in a text with many of them.
+_PEM_THROUGH_END = r"(?:[^-]++|(?!-----BEGIN |-----END \1-----)-)*+-----END \1-----"
+# A key without an END line reaches as far as its lines of headers and base64 do, whose breaks may be escaped.
+_PEM_CUT_SHORT = r"(?:(?:[ \t]*+(?:[\r\n]|\\[rn]))++[ \t]*+(?:[\w-]++: [^\r\n\\]*+|[A-Za-z0-9+/=]++))*+"
+
 BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
@@ -53,11 +59,11 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
+    Rule("pem", f"{_PEM_BEGIN}(?:{_PEM_THROUGH_END}|{_PEM_CUT_SHORT})"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url", r"://[^\s/:@]{1,128}:([^\s/@]{1,128})@", 1, 6),
+    Rule("url", r"://[^\s/:@]++:([^\s/@]++)@", 1, 6),
 )
 
 

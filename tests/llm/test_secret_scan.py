@@ -42,6 +42,25 @@ def test_further_rules_find_their_secrets():
     assert [(rule.kind, text[start:end]) for rule in RULES for start, end in rule.spans(text)] == list(secrets.items())
 
 
+def secrets_of(kind, text):
+    return [text[start:end] for rule in RULES if rule.kind == kind for start, end in rule.spans(text)]
+
+
+def test_url_credentials_of_any_length_are_found():
+    for user, password in [("user", "X" * 200), ("u" * 200, "made-up"), ("u" * 50_000, "X:" * 50_000)]:
+        assert secrets_of("url", f"https://{user}:{password}@example.com/") == [password]
+        assert secrets_of("url", f"https://{user}:{password}/a@b") == []
+
+
+def test_a_private_key_is_spanned_whole():
+    for label in ("PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"):
+        for newline in ("\n", "\r\n", "\\n", "\n  "):
+            cut_short = newline.join([f"-----BEGIN {label}-----", "DEK-Info: MADE-UP,00", "", *["TEST" * 16] * 200])
+            key = f"{cut_short}{newline}-----END {label}-----"
+            assert secrets_of("pem", f"a {key}\nb\n{cut_short}\n{key} c {cut_short}") == [key, cut_short] * 2
+    assert len(secrets_of("pem", "-----BEGIN PRIVATE KEY-----\n" * 50_000)) == 50_000
+
+
 def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     ledger, scanned = str(tmp_path / "ledger"), [0]
 
