@@ -1,5 +1,7 @@
 """Well-known licence texts and notices, by SPDX identifier."""
 
+from importlib.resources import files
+
 # Spellings that mean the same in a licence, each with the one that replaces it.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -115,7 +117,7 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
-# The full text of short licences, and the standard header of long ones.
+# The full text of short licences, and the standard header of long ones, whose full texts are in license_texts/.
 TEXTS = {
     "0BSD": _ISC_GRANT + "." + _ISC_DISCLAIMER,
     "Apache-2.0": _APACHE_HEADER,
@@ -150,6 +152,17 @@ NAMES = {
 
 _SUBJECTS = ["", "This work is", "This file is", "This project is", "This software is"]
 _GRANTS = ["licensed under", "released under", "distributed under", "available under"]
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts(identifier: str) -> list[str]:
+    """The licence's text in ``license_texts/``, if any, and the shorter forms that leave out how to apply it."""
+    file = files("loamflow.llm") / "license_texts" / f"{identifier}.txt"
+    if not file.is_file():
+        return []
+    text = file.read_text(encoding="utf-8")
+    terms, end, _ = text.partition(_END_OF_TERMS)
+    return [text, terms + end, terms] if end else [text]
 
 
 def known_licenses() -> list[tuple[str, str]]:
@@ -161,5 +174,6 @@ def known_licenses() -> list[tuple[str, str]]:
         texts = [f"SPDX-License-Identifier: {identifier}", f"License: {identifier}"]
         texts += [f"{subject} {grant} {title}." for subject in _SUBJECTS for grant in _GRANTS for title in titles]
         texts += [title + TEXTS[identifier] for title in ("", *titles) if identifier in TEXTS]
+        texts += long_texts(identifier)
         known += [(identifier, text) for text in texts]
     return known

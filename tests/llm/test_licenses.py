@@ -2,6 +2,7 @@
 
 import textwrap
 from hashlib import sha256
+from importlib.resources import files
 
 from loamflow.llm import jobs
 from loamflow.llm.frames import small_table
@@ -31,6 +32,20 @@ def test_harmless_differences_match_and_changed_terms_do_not(spark):
     assert [row.license for row in found.orderBy("doc_id").collect()] == [name for name, _ in cases]
 
 
+def test_long_licences_match_by_their_entire_text(spark):
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    texts = {name: (files("loamflow.llm") / "license_texts" / f"{name}.txt").read_text("utf-8") for name in names}
+    cases = [
+        *texts.items(),
+        *[(name, textwrap.indent(text, "# ").replace("\n", "\r\n")) for name, text in texts.items()],
+        ("Apache-2.0", texts["Apache-2.0"].partition("APPENDIX")[0]),
+        ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Example Ltd.")),
+        *[(None, text.replace(" not ", " ", 1)) for text in texts.values()],
+    ]
+    found = match_licenses(documents(spark, [(number, text) for number, (_, text) in enumerate(cases)]))
+    assert [row.license for row in found.orderBy("doc_id").collect()] == [name for name, _ in cases]
+
+
 def test_notices_count_as_entire_lines_only(spark):
     rows = [
         (1, f"// SPDX-License-Identifier: MPL-2.0\n{prose(1, 70_000)}\nLICENCED UNDER THE MIT LICENCE\nLicense: MIT"),
