@@ -110,7 +110,7 @@ def secrets(text: str | None) -> list[tuple[str, int, int]]:
     """The spans of assignments, access keys and long hexadecimal numbers."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text.translate(_LOWER)) if len(m[2]) >= 8]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text.translate(_LOWER)) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])

@@ -46,6 +46,11 @@ def secrets_of(kind, text):
     return [text[start:end] for rule in RULES if rule.kind == kind for start, end in rule.spans(text)]
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_must_be_long():
+    text = f'😀 my_Token = "{HEX}" password=1234567 passwd:12345678'
+    assert secrets_of("assign", text) == [f'Token = "{HEX}', "passwd:12345678"]
+
+
 def test_url_credentials_of_any_length_are_found():
     for user, password in [("user", "X" * 200), ("u" * 200, "made-up"), ("u" * 50_000, "X:" * 50_000)]:
         assert secrets_of("url", f"https://{user}:{password}@example.com/") == [password]
