@@ -52,6 +52,14 @@ def _donor_cell(side: float) -> Column:
     return grid_cell("donor_lat", "donor_lon", side)
 
 
+def _join_days(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with sites times days, so that neither may be broadcast.
+
+    Spark would judge them by their files, in which positions, dates and variables compress to almost nothing.
+    """
+    return left.join(right.hint("merge"), keys, how)
+
+
 def _narrow(searched: DataFrame, offers: DataFrame, sides: tuple[float, float], count: int, limit_m: int) -> DataFrame:
     """Replace each want's cells by those of their parts that may hold one of its ``count`` nearest offers.
 
@@ -62,7 +70,7 @@ def _narrow(searched: DataFrame, offers: DataFrame, sides: tuple[float, float],
     width = 2 * EARTH_RADIUS_M * math.asin(min(math.sqrt(3) * finer / (2 * EARTH_RADIUS_M), 1))
     nearest = Window.partitionBy(*_WANT).orderBy("metres").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        searched.join(parts.agg(F.min(F.struct("donor_lat", "donor_lon")).alias("one")), _CELL)
+        _join_days(searched, parts.agg(F.min(F.struct("donor_lat", "donor_lon")).alias("one")), _CELL)
         .withColumn("metres", great_circle_m("lat", "lon", "one.donor_lat", "one.donor_lon"))
         .withColumn("enough", F.least(F.nth_value("metres", count).over(nearest), F.lit(limit_m)))
         .where(F.col("metres") - width <= F.col("enough") + 1)
@@ -96,12 +104,13 @@ def with_donors(
         searched = _narrow(searched, offers, step, count, max_distance_m)
 
     in_reach = (
-        searched.join(offers.withColumn("cell", _donor_cell(sides[-1])), _CELL)
+        _join_days(searched, offers.withColumn("cell", _donor_cell(sides[-1])), _CELL)
         .withColumn("distance_m", F.floor(great_circle_m("lat", "lon", "donor_lat", "donor_lon") + 0.5))
         .where(F.col("distance_m") <= max_distance_m)
     )
     donors = F.sort_array(F.collect_list(F.struct("distance_m", "donor_site_id", "value"))).alias("donors")
-    return rows.join(first(in_reach, _WANT, "distance_m", "donor_site_id").groupBy(*_WANT).agg(donors), _WANT, "left")
+    answers = first(in_reach, _WANT, "distance_m", "donor_site_id").groupBy(*_WANT).agg(donors)
+    return _join_days(rows, answers, _WANT, "left")
 
 
 def site_values(weather: DataFrame, sites: DataFrame) -> DataFrame:
@@ -155,7 +164,7 @@ def complete_weather(values: DataFrame, max_distance_m: int = MAX_DISTANCE_M, ma
     Rain is never interpolated, as the days around say little about it.
     """
     borrowed = borrow_from_neighbours(values, max_distance_m).select(*_SITE_VALUE, F.col("value").alias("borrowed"))
-    merged = values.join(borrowed, _SITE_VALUE, "left").select(
+    merged = _join_days(values, borrowed, _SITE_VALUE, "left").select(
         *_SITE_VALUE,
         F.coalesce("value", "borrowed").alias("value"),
         F.when(F.col("value").isNotNull(), "measured").otherwise("neighbour").alias("source"),

@@ -40,6 +40,11 @@ def test_nothing_runs_in_python_in_one_task_or_on_all_pairs(spark, sample_dir, n
     assert not re.search("Python|SinglePartition|Cartesian|Broadcast", plan)
 
 
+@pytest.mark.parametrize("name", ["weather_fill_skill", "neighbour_site_fill", "gapless_daily_weather"])
+def test_the_days_of_all_sites_are_never_broadcast_however_small_their_files(spark, awkward_dir, name):
+    assert "Broadcast" not in plan_of(jobs()[name](spark, awkward_dir))
+
+
 def test_scans_read_only_what_is_needed(spark, sample_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         light = plan_of(jobs()["daily_solar_radiation"](spark, sample_dir))
