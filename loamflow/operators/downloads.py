@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.missing import any_of
 from loamflow.operators.cleaning import clean_sensor_values, identified
+from loamflow.operators.moments import reduce_in_portions
 from loamflow.schemas import SENSOR_MEASURES, doubles
 
 # A value from the primary download carries its seq, so that claims can be settled again in any order.
@@ -41,11 +42,12 @@ def _origins() -> list[Column]:
 
 def settle(rival_claims: DataFrame) -> DataFrame:
     """One claim per sensor and time: for each measure the last primary value, else the greatest backup value."""
-    return rival_claims.groupBy("sensor", "ts").agg(
+    winners = [
         *[F.coalesce(_primary_value(measure), F.max(measure)).alias(measure) for measure in SENSOR_MEASURES],
         *[F.max(f"{measure}_seq").alias(f"{measure}_seq") for measure in SENSOR_MEASURES],
         *_origins(),
-    )
+    ]
+    return reduce_in_portions(rival_claims, "sensor", "ts", lambda rows, keys: rows.groupBy(*keys).agg(*winners))
 
 
 def merged_readings(settled: DataFrame) -> DataFrame:

@@ -189,7 +189,7 @@ class MonthlyTable(AppendTable):
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         by_month = rows.select(*self.schema, _month())
-        self._commit("batch", batch_id, by_month.write.partitionBy("month"))
+        self._commit("batch", batch_id, by_month.write.partitionBy("month").option("compression", "zstd"))
 
     def read(self, before: int | None = None, months: Collection[date] | None = None) -> DataFrame:
         """The table, or only the ``months`` that begin on the given days."""
