@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamflow import parallel
-from loamflow.operators import downloads, moments
+from loamflow.operators import downloads, moments, probes
 from loamflow.plans.catalog import jobs, statement
 from tests.support import assert_same_rows, plan_of, run_sql
 
@@ -41,6 +41,8 @@ def assert_portioned(query, step: str) -> None:
     "name",
     [
         "merge_downloads",
+        "stuck_probes",
+        "daily_solar_radiation",
     ],
 )
 def test_jobs_give_the_same_result_in_portions(spark, awkward_dir, name, rows_per_task, monkeypatch):
@@ -65,3 +67,9 @@ def test_a_flood_of_copies_is_not_dealt_to_one_task(readings):
     [row] = moments.reduce_in_portions(flood, "sensor", "ts", largest_share).collect()
     assert row.copies == N_READINGS
     assert row.share < N_READINGS / 3
+
+
+def test_probe_values_are_put_in_order_in_portions_with_no_further_shuffle(readings):
+    stuck = probes.stuck_probes(readings)
+    assert_portioned(stuck, "AS (?:_rival|repeats)#")
+    assert plan_of(stuck).count("Exchange ") == 2
