@@ -9,7 +9,7 @@ from loamflow.functions.clock import hour_number, hours
 from loamflow.functions.missing import all_of, any_of, finite, plausible_vwc
 from loamflow.functions.stats import correlation
 from loamflow.operators.cleaning import identified, null_non_finite
-from loamflow.operators.moments import distinct_moments, in_block
+from loamflow.operators.moments import distinct_moments, in_block, reduce_in_portions
 from loamflow.operators.ordered import number_runs
 from loamflow.operators.reshape import SHORT_LABELS, by_depth, stack_aggregates
 from loamflow.operators.soil import plausible_means
@@ -148,5 +148,7 @@ def chart_envelope(readings: DataFrame, step: str = "6 hours") -> DataFrame:
             "closing": F.max_by(measure, position),
         }
     binned = add_time_bin(null_non_finite(identified(readings), SENSOR_MEASURES), step)
-    envelope = stack_aggregates(binned, ["sensor", "bin_start"], "variable", parts)
+    envelope = reduce_in_portions(
+        binned, "sensor", "bin_start", lambda rows, keys: stack_aggregates(rows, keys, "variable", parts)
+    )
     return envelope.where(F.col("n_values") > 0).select("sensor", "variable", "bin_start", *parts["LUX"])

@@ -43,6 +43,7 @@ def assert_portioned(query, step: str) -> None:
         "merge_downloads",
         "stuck_probes",
         "daily_solar_radiation",
+        "chart_envelope",
     ],
 )
 def test_jobs_give_the_same_result_in_portions(spark, awkward_dir, name, rows_per_task, monkeypatch):
@@ -73,3 +74,9 @@ def test_probe_values_are_put_in_order_in_portions_with_no_further_shuffle(readi
     stuck = probes.stuck_probes(readings)
     assert_portioned(stuck, "AS (?:_rival|repeats)#")
     assert plan_of(stuck).count("Exchange ") == 2
+
+
+def test_the_envelope_sorts_portions_and_not_whole_input_splits(readings):
+    envelope = probes.chart_envelope(readings)
+    assert_portioned(envelope, "partial_min_by")
+    assert plan_of(envelope).count("Exchange ") == 1
