@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loamflow.functions.clock import LOCAL_ZONE, local_day_seconds, seconds_between
 from loamflow.functions.missing import any_of, nan_to_null, other_than
 from loamflow.operators.cleaning import identified
-from loamflow.operators.moments import distinct_moments, in_block
+from loamflow.operators.moments import distinct_moments, in_block, reduce_in_portions
 from loamflow.operators.ordered import greatest, number_runs, over_earlier_rows, total, with_arrival_blocks
 from loamflow.operators.reshape import relabel_variables, unpivot_series
 from loamflow.operators.timegrid import add_local_date, add_utc_date, calendar_scaffold, span_of_days
@@ -136,10 +136,10 @@ def delivery_quality(readings: DataFrame) -> DataFrame:
         return F.min(value) != F.max(value)
 
     dated, copies = F.col("ts").isNotNull(), F.col("copies")
+    named = readings.where(F.col("sensor").isNotNull())
+    per_time = [F.count("*").alias("copies"), any_of(map(disputed, SENSOR_MEASURES)).alias("disputed")]
     repeats = (
-        readings.where(F.col("sensor").isNotNull())
-        .groupBy("sensor", "ts")
-        .agg(F.count("*").alias("copies"), any_of(map(disputed, SENSOR_MEASURES)).alias("disputed"))
+        reduce_in_portions(named, "sensor", "ts", lambda rows, keys: rows.groupBy(*keys).agg(*per_time))
         .groupBy("sensor")
         .agg(
             F.sum(copies).alias("n_rows"),

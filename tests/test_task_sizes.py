@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamflow import parallel
-from loamflow.operators import downloads, moments, probes
+from loamflow.operators import audit, downloads, moments, probes
 from loamflow.plans.catalog import jobs, statement
 from tests.support import assert_same_rows, plan_of, run_sql
 
@@ -44,6 +44,8 @@ def assert_portioned(query, step: str) -> None:
         "stuck_probes",
         "daily_solar_radiation",
         "chart_envelope",
+        "delivery_quality",
+        "sample_intervals",
     ],
 )
 def test_jobs_give_the_same_result_in_portions(spark, awkward_dir, name, rows_per_task, monkeypatch):
@@ -80,3 +82,9 @@ def test_the_envelope_sorts_portions_and_not_whole_input_splits(readings):
     envelope = probes.chart_envelope(readings)
     assert_portioned(envelope, "partial_min_by")
     assert plan_of(envelope).count("Exchange ") == 1
+
+
+def test_repeats_and_delays_are_found_in_portions(readings):
+    report = audit.delivery_quality(readings)
+    assert_portioned(report, r"HashAggregate\(keys=\[sensor#\d+, (?:ts|block)#")
+    assert_portioned(report, "AS _?clock#")
