@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamflow import parallel
-from loamflow.operators import audit, downloads, moments, probes
+from loamflow.operators import audit, downloads, moments, probes, weather
 from loamflow.plans.catalog import jobs, statement
+from loamflow.schemas import STATION_MEASURES
 from tests.support import assert_same_rows, plan_of, run_sql
 
 N_READINGS = 40_000
@@ -46,6 +47,7 @@ def assert_portioned(query, step: str) -> None:
         "chart_envelope",
         "delivery_quality",
         "sample_intervals",
+        "ten_minute_weather",
     ],
 )
 def test_jobs_give_the_same_result_in_portions(spark, awkward_dir, name, rows_per_task, monkeypatch):
@@ -88,3 +90,12 @@ def test_repeats_and_delays_are_found_in_portions(readings):
     report = audit.delivery_quality(readings)
     assert_portioned(report, r"HashAggregate\(keys=\[sensor#\d+, (?:ts|block)#")
     assert_portioned(report, "AS _?clock#")
+
+
+def test_short_weather_bins_are_filled_in_portions(spark, readings):
+    measures = [F.col("lux").alias(measure) for measure in STATION_MEASURES]
+    of_stations = readings.select("seq", "ts", (F.col("seq") % 1000).alias("station_id"), *measures)
+    sites = spark.range(500).selectExpr("id AS site_id", "id AS preferred_station", "id + 500 AS fallback_station")
+    combined = weather.clean_weather(of_stations, sites, "10 minutes")
+    assert_portioned(combined, r"HashAggregate\(keys=\[site_id")
+    assert combined.count() == N_READINGS // 2
